@@ -41,7 +41,7 @@ def predict_interest(rsvps: DataFrame, learn_until_ms: int) -> DataFrame:
         )
     )
     training = examples.where("training")
-    (overall,) = training.selectExpr("coalesce(avg(label), 0.5D)").first()
+    (overall,) = training.selectExpr("coalesce(avg(label), 0D)").first()
     probability = F.lit(overall)
     if 0 < overall < 1:
         for identity in _IDENTITIES:

@@ -8,7 +8,7 @@ from groundswell.functions.counts import retained
 from groundswell.functions.text import distinct_names
 from groundswell.operators.mentions import as_answers, counted_mentions, lead_mentions
 from groundswell.operators.partitioning import spread
-from groundswell.operators.repeats import arrival_order, earliest, first_per_key, window_turns
+from groundswell.operators.repeats import arrival_order, earliest, first_per_key, window_turns, with_last_seen
 from groundswell.settings import Settings
 
 
@@ -78,7 +78,8 @@ def counting_rules_compared(rsvps: DataFrame, as_of: int, settings: Settings) ->
     ``as_coded`` that first topic again in every sliding window up to ``as_of`` that holds the RSVP.
     """
     leads = lead_mentions(as_answers(rsvps))
-    turns = window_turns(leads, settings.repeat_window_ms // MINUTE_MS)
+    sightings = with_last_seen(leads, ["rsvp_id"], ["topic", "weight"], MINUTE_MS)
+    turns = window_turns(sightings, settings.repeat_window_ms)
     windows_won = f"greatest(least(to_minute, {as_of // MINUTE_MS}) - from_minute + 1, 0)"
     return _add_up_per_topic(
         counted_mentions(rsvps).selectExpr("topic", "weight AS documented"),

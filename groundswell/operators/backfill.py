@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.operators.mentions import counted_mentions
+from groundswell.operators.saved import as_saved_state
 from groundswell.operators.spells import state_at
 from groundswell.settings import Settings
 from groundswell.sources.messages import decode_messages
@@ -12,5 +13,4 @@ from groundswell.sources.messages import decode_messages
 def rebuild_state(lines: DataFrame, as_of: int, settings: Settings, run_id: int = 0) -> DataFrame:
     """The state at ``as_of``, as saved states, had each answer arrived the moment it was given."""
     messages = decode_messages(lines.select("line_text"), "line_text").withColumn("arrival_ms", F.col("mtime"))
-    state = state_at(counted_mentions(messages), as_of, settings)
-    return state.selectExpr("topic", f"{run_id}L AS run_id", "last_seen_ms", "counts")
+    return as_saved_state(state_at(counted_mentions(messages), as_of, settings), run_id)

@@ -22,14 +22,13 @@ def as_answers(rsvps: DataFrame) -> DataFrame:
     Null ``rsvp_id``, ``mtime`` and ``guests`` become 0. Added are ``interested``, ``weight``,
     ``bucket`` and ``names``: the group's topic names and then the event's name, still uncleaned.
     """
-    return rsvps.fillna(0, ["rsvp_id", "mtime", "guests"]).withColumns(
-        {
-            "interested": is_interested("response"),
-            "weight": F.expr("1 + guests"),
-            "bucket": hour_bucket("mtime"),
-            "names": F.expr(_NAMES),
-        }
-    )
+    filled = rsvps.fillna(0, ["rsvp_id", "mtime", "guests"])
+    return with_credit(filled.withColumns({"interested": is_interested("response"), "names": F.expr(_NAMES)}))
+
+
+def with_credit(answers: DataFrame) -> DataFrame:
+    """Add how many people an answer brings (``weight``) and the hour that gets them (``bucket``)."""
+    return answers.withColumns({"weight": F.expr("1 + guests"), "bucket": hour_bucket("mtime")})
 
 
 def mentions_of(answers: DataFrame) -> DataFrame:

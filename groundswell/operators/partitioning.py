@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition into the session's full number of shuffle partitions.
+    """Hash-partition into the configured number of shuffle partitions, or else one per core.
 
     Left alone, Spark merges partitions by their size in the shuffle, which is too few when the next
     step turns each row into many.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(partitions), *keys)

@@ -32,33 +32,37 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def first_after_pause(
+def with_last_seen(
     rows: DataFrame,
     keys: Sequence[str],
     carried: Sequence[str],
-    pause_ms: int,
+    slot_ms: int,
     recent: DataFrame | None = None,
+    busy: Column | None = None,
 ) -> DataFrame:
-    """Drop each row whose key last arrived, dropped or not, at most ``pause_ms`` before.
+    """Add ``seen_ms``, the time at which a row's key arrived last before it, or null if it did not.
 
-    Time is cut into slots as long as the pause. Only a slot's first row can pass, and only the
-    slot's last arrival matters to later ones, so the ordered step sees one row per key and slot.
+    A row that follows another of its key within one slot of ``slot_ms`` is a repeat by any rule, and
+    may be left out. That is done ahead of the shuffle, so the ordered step sees one row per key and
+    slot. It costs a sort; if the ``busy`` rows are known, the others are spared it.
 
     ``recent`` holds the keys' ``last_ms`` from earlier input (see ``recent_arrivals``). Returned are
     the keys, the arrival order and the ``carried`` columns.
     """
-    slots = rows.groupBy(*keys, period("arrival_ms", pause_ms).alias("slot")).agg(
-        earliest(rows, *carried).alias("first"), F.max("arrival_ms").alias("last_ms")
+    order = arrival_order(rows)
+    busy = F.lit(True) if busy is None else busy
+    sightings = (
+        rows.where(busy)
+        .groupBy(*keys, period("arrival_ms", slot_ms))
+        .agg(earliest(rows, *carried).alias("first"), F.max("arrival_ms").alias("last_ms"))
+        .select(*keys, "first.*", "last_ms")
     )
+    sightings = sightings.union(rows.where(~busy).withColumn("last_ms", F.col("arrival_ms")).select(sightings.columns))
     if recent is not None:
-        # Having no slot, these sort before all new rows.
-        slots = slots.unionByName(recent, allowMissingColumns=True)
-    before = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        slots.withColumn("seen_ms", F.max("last_ms").over(before))
-        .where(f"slot IS NOT NULL AND (seen_ms IS NULL OR first.arrival_ms - seen_ms > {pause_ms})")
-        .select(*keys, "first.*")
-    )
+        # Having no arrival of their own, these sort before all new rows.
+        sightings = sightings.unionByName(recent, allowMissingColumns=True)
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return sightings.withColumn("seen_ms", F.max("last_ms").over(before)).where("arrival_ms IS NOT NULL").drop("last_ms")
 
 
 def recent_arrivals(rows: DataFrame, keys: Sequence[str], since_ms: int, recent: DataFrame) -> DataFrame:
@@ -67,35 +71,21 @@ def recent_arrivals(rows: DataFrame, keys: Sequence[str], since_ms: int, recent:
     return arrivals.where(f"last_ms >= {since_ms}").groupBy(*keys).agg(F.max("last_ms").alias("last_ms"))
 
 
-def window_turns(leads: DataFrame, window_minutes: int, recent: DataFrame | None = None) -> DataFrame:
-    """Find which mention stands for its RSVP in each window that slides by one minute.
+def first_after_pause(sightings: DataFrame, pause_ms: int) -> DataFrame:
+    """Of rows ``with_last_seen``, drop those whose key last came at most ``pause_ms`` before."""
+    return sightings.where(f"seen_ms IS NULL OR arrival_ms - seen_ms > {pause_ms}").drop("seen_ms")
+
 
-    The window of minute ``m`` holds the arrivals of the ``window_minutes`` minutes through ``m``,
-    and an RSVP's first mention in it wins. The windows that a mention wins are consecutive, so they
-    are returned as ``from_minute`` and ``to_minute`` and no row is shuffled once per window.
+def window_turns(sightings: DataFrame, window_ms: int) -> DataFrame:
+    """Of rows ``with_last_seen`` by the minute, find which stands for its key in each sliding window.
 
-    ``leads`` has one mention per answer; ``recent`` is as for ``first_after_pause``.
+    A window ends with every minute, and a key's first row in it wins. The windows that a row wins
+    are consecutive, so they are added as ``from_minute`` and ``to_minute`` and no row is shuffled
+    once per window.
     """
-    minutes = leads.groupBy("rsvp_id", period("arrival_ms", MINUTE_MS).alias("minute")).agg(
-        earliest(leads, "topic", "weight", "bucket").alias("first")
-    )
-    if recent is not None:
-        seen = recent.select("rsvp_id", period("last_ms", MINUTE_MS).alias("minute"))
-        minutes = minutes.unionByName(seen, allowMissingColumns=True)
-    before = (
-        Window.partitionBy("rsvp_id")
-        .orderBy(F.isnotnull("first"), "minute")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        minutes.withColumn("seen_minute", F.max("minute").over(before))
-        .selectExpr(
-            "rsvp_id",
-            "first.topic",
-            "first.weight",
-            "first.bucket",
-            f"greatest(minute, seen_minute + {window_minutes}) AS from_minute",
-            f"minute + {window_minutes - 1} AS to_minute",
-        )
-        .where("topic IS NOT NULL AND from_minute <= to_minute")
-    )
+    length, minute = window_ms // MINUTE_MS, period("arrival_ms", MINUTE_MS)
+    turns = {
+        "from_minute": F.greatest(minute, period("seen_ms", MINUTE_MS) + length),
+        "to_minute": minute + (length - 1),
+    }
+    return sightings.withColumns(turns).where("from_minute <= to_minute")

@@ -24,6 +24,11 @@ _MERGED = """if(size(_starts) = size(_entries), _entries, transform(_starts, (st
     ) AS attendance)))"""
 
 
+def as_saved_state(state: DataFrame, run_id: int) -> DataFrame:
+    """Live topics in the layout in which states are saved."""
+    return state.selectExpr("topic", f"{run_id}L AS run_id", "last_seen_ms", "counts")
+
+
 def tidy(states: DataFrame) -> DataFrame:
     """Make saved ``counts`` proper: no nulls, one entry per hour, oldest first. Needs no shuffle."""
     return (

@@ -8,11 +8,11 @@ from groundswell.functions.clock import bucket_of
 
 
 class Span(NamedTuple):
-    """The first and last of some times, both 0 if there are none."""
+    """The first and last time among some rows, both 0 if there is none."""
 
     first_ms: int
     last_ms: int
-    empty: bool = False
+    rows: int
 
     @property
     def first_bucket(self) -> int:
@@ -27,5 +27,4 @@ class Span(NamedTuple):
 
 def arrival_span(rows: DataFrame, time: str = "arrival_ms") -> Span:
     """Find the span of a time column. This runs a job that reads only that column."""
-    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
-    return Span(0, 0, empty=True) if first is None else Span(first, last)
+    return Span(*rows.selectExpr(f"coalesce(min({time}), 0)", f"coalesce(max({time}), 0)", "count(*)").first())

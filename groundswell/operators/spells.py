@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import hour_bucket, period
+from groundswell.functions.clock import bucket_of, hour_bucket, period
 from groundswell.functions.counts import COUNTS_TYPE, collect_counts
 from groundswell.settings import Settings
 
@@ -64,35 +64,45 @@ def spells(rows: DataFrame, timeout_ms: Column | int, keys: Sequence[str] = TOPI
     )
 
 
-def live_state(
-    rows: DataFrame, as_of: Column | int, settings: Settings, keys: Sequence[str] = TOPIC
-) -> DataFrame:
-    """The state of the topics that are alive at ``as_of``, from their activity up to then.
+def with_survival(rows: DataFrame, as_of: Column | int, timeout_ms: int, keys: Sequence[str] = TOPIC) -> DataFrame:
+    """Mark the activity rows that ``survive``: no pause between them and ``as_of`` is too long."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("last_ms"))
+    resumed_ms = F.min("first_ms").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    paused = rows.withColumn("_pause", F.coalesce(resumed_ms, F.lit(as_of)) - F.col("last_ms"))
+    return paused.withColumn("survives", F.max("_pause").over(newest_first) <= timeout_ms).drop("_pause")
 
-    Besides the columns of ``STATE_SCHEMA`` there is ``forgotten``: the attendance in kept hours
-    that was lost with earlier spells. If ``as_of`` is a column, it must be one of the keys.
+
+def live_state(rows: DataFrame, as_of: Column | int, settings: Settings, keys: Sequence[str] = TOPIC) -> DataFrame:
+    """The topics that are alive at ``as_of`` in ``STATE_SCHEMA``, from their activity up to then.
+
+    If ``as_of`` is a column, it must be one of the keys.
     """
-    as_of = F.lit(as_of)
-    kept = F.col("bucket") >= hour_bucket(as_of) - settings.kept_hours
-    hours = (
-        with_spell_no(rows, settings.idle_timeout_ms, keys)
-        .withColumn("current", F.col("spell_no") == F.max("spell_no").over(Window.partitionBy(*keys)))
-        .groupBy(*keys, F.when(kept, F.col("bucket")).alias("hour"), "current")
-        .agg(
-            F.min("first_ms").alias("first_ms"),
-            F.max("last_ms").alias("last_ms"),
-            F.sum("attendance").alias("attendance"),
-        )
-    )
+    kept = F.col("bucket") >= hour_bucket(F.lit(as_of)) - settings.kept_hours
     return (
-        hours.withColumn("bucket", F.expr("if(current, hour, NULL)"))
+        with_survival(rows, as_of, settings.idle_timeout_ms, keys)
+        .where("survives")
+        .groupBy(*keys, F.when(kept, F.col("bucket")).alias("bucket"))
+        .agg(F.max("last_ms").alias("last_ms"), F.sum("attendance").alias("attendance"))
         .groupBy(*keys)
+        .agg(F.max("last_ms").alias("last_seen_ms"), collect_counts().alias("counts"))
+    )
+
+
+def live_totals(mentions: DataFrame, as_of: int, settings: Settings) -> DataFrame:
+    """Per live topic, the attendance and number of its kept hours, and what resets took from them."""
+    rows = activity(mentions, settings.idle_timeout_ms, "bucket")
+    return (
+        with_survival(rows, as_of, settings.idle_timeout_ms)
+        .withColumn("kept", F.col("bucket") >= bucket_of(as_of) - settings.kept_hours)
+        .groupBy("topic")
         .agg(
-            F.max("last_ms").alias("last_seen_ms"),
-            collect_counts().alias("counts"),
-            F.expr("sum(if(current OR hour IS NULL, 0, attendance)) AS forgotten"),
+            F.expr("sum(if(kept AND survives, attendance, 0)) AS attendance"),
+            F.expr("count(DISTINCT if(kept AND survives, bucket, NULL)) AS bucket_count"),
+            F.expr("sum(if(kept AND NOT survives, attendance, 0)) AS forgotten"),
+            F.expr("bool_or(survives) AS live"),
         )
-        .where(as_of - F.col("last_seen_ms") <= settings.idle_timeout_ms)
+        .where("live")
+        .drop("live")
     )
 
 

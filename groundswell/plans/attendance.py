@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.functions.counts import total_attendance
 from groundswell.operators import attendance
 from groundswell.operators.mentions import MENTION_KEY, as_answers, counted_mentions, mentions_of, numbered_mentions
 from groundswell.operators.repeats import earliest
 from groundswell.operators.span import arrival_span
-from groundswell.operators.spells import state_at
+from groundswell.operators.spells import live_totals
 from groundswell.settings import Settings
 from groundswell.sources.tables import RSVPS
 
@@ -53,13 +52,7 @@ def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_totals(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Total each live topic's kept hours without decay, beside what the idle timeout cost it."""
     rsvps = RSVPS.read(spark, data_dir)
-    state = state_at(counted_mentions(rsvps), arrival_span(rsvps).last_ms, settings)
-    return state.select(
-        "topic",
-        total_attendance("counts").alias("attendance"),
-        F.size("counts").cast("bigint").alias("bucket_count"),
-        "forgotten",
-    )
+    return live_totals(counted_mentions(rsvps), arrival_span(rsvps).last_ms, settings)
 
 
 def trend_drivers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

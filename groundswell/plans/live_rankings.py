@@ -5,8 +5,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.functions.clock import MINUTE_MS
-from groundswell.plans.replays import replay_log, replay_rsvps, subscribe_to
 from groundswell.operators.span import arrival_span
+from groundswell.plans.replays import replay_log, replay_rsvps, subscribe_to
 from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Settings
 from groundswell.sinks.rankings import RankingFolder, print_ranking
 from groundswell.sinks.service import FolderCache, HttpCache, ServicePush
@@ -72,10 +72,10 @@ def stream_trending_wall_clock(
     published = RankingFolder(home / "rankings")
     job = TrendingJob(home / "checkpoint", TOP_TWENTY, [print_ranking, published])
     records = FolderBroker(BROKER_LOG.pattern(data_dir)).subscribe(spark, "wall-clock", PRODUCTION_CHANNELS)
-    end_ms = arrival_span(BROKER_LOG.read(spark, data_dir)).last_ms
+    next_minute = arrival_span(BROKER_LOG.read(spark, data_dir)).last_ms // MINUTE_MS + 1
     for minutes in minutes_of_silence:
-        behind_ms = time.time_ns() // 10**6 - (end_ms + minutes * MINUTE_MS)
-        job.start(decode_messages(with_heartbeat(records, behind_ms)), UNTIL_CAUGHT_UP).awaitTermination()
+        timed = with_heartbeat(records, behind_ms=time.time_ns() // 10**6 - (next_minute + minutes) * MINUTE_MS)
+        job.start(decode_messages(timed), UNTIL_CAUGHT_UP).awaitTermination()
     return published.history().select("refresh", "rank", "topic", "trend")
 
 

@@ -5,7 +5,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.sources.broker import FolderBroker
-from groundswell.sources.messages import DEFAULTS, decode_messages
+from groundswell.sources.messages import decode_messages
 from groundswell.sources.replay import Replay
 from groundswell.sources.tables import BROKER_LOG, RSVPS
 from groundswell.storage.folders import Folder
@@ -14,6 +14,12 @@ from groundswell.streaming.job import AS_INPUT_COMES, StatefulJob
 
 Job = TypeVar("Job", bound=StatefulJob)
 
+# A replay copies its table, so it is given no more than counting needs.
+_COUNTED_COLUMNS = (
+    *("delivery_id", "arrival_ms", "rsvp_id", "mtime", "response", "guests", "event_name"),
+    "arrays_zip(group_topics.topic_name) AS group_topics",
+)
+
 
 def job_folders(spark: SparkSession, purpose: str) -> tuple[Folder, Folder]:
     """New folders for a job's checkpoint and for its output."""
@@ -23,7 +29,7 @@ def job_folders(spark: SparkSession, purpose: str) -> tuple[Folder, Folder]:
 
 def replay_rsvps(job: Job, data_dir: str) -> Job:
     """Play the decoded deliveries to a job, and return it for its results to be read."""
-    rsvps = RSVPS.read(job.checkpoint.spark, data_dir).select("delivery_id", "arrival_ms", *DEFAULTS)
+    rsvps = RSVPS.read(job.checkpoint.spark, data_dir).selectExpr(*_COUNTED_COLUMNS)
     with Replay(rsvps) as replay:
         replay.play(job.start(replay.stream(), AS_INPUT_COMES))
     return job

@@ -64,8 +64,8 @@ decoded AS (
            if(malformed, 0, read_rsvp_id) AS rsvp_id,
            if(malformed, 0, read_mtime) AS mtime,
            if(malformed, 0, read_guests) AS guests,
-           list_transform(if(malformed, [], entries),
-                          lambda e: {{'urlkey': e ->> 'urlkey', 'topic_name': e ->> 'topic_name'}}) AS group_topics,
+           list_transform(if(malformed, [], entries), lambda e: CASE WHEN json_type(e) = 'OBJECT'
+               THEN {{'urlkey': e ->> 'urlkey', 'topic_name': e ->> 'topic_name'}} END) AS group_topics,
            if(malformed, '', coalesce(doc ->> '$.event.event_name', '')) AS event_name
     FROM judged)"""
 

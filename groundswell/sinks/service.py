@@ -6,9 +6,9 @@ order of the refreshes, so a service that shows its largest key is never set bac
 
 import json
 import logging
-import time
 from dataclasses import asdict, dataclass
 from http.client import HTTPException
+from time import sleep
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -85,5 +85,5 @@ class ServicePush:
                 if isinstance(error, HTTPError) and error.code < 500 and error.code not in _RETRY_STATUSES:
                     raise
                 log.warning("ranking %s was not delivered and will be sent again: %s", key, error)
-                time.sleep(self.first_wait_seconds * 2**failures)
+                sleep(self.first_wait_seconds * 2**failures)
         return self.cache.put(key, document)

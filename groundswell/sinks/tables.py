@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from groundswell.functions.clock import DAY_MS, bucket_of, period
 from groundswell.operators.mentions import MENTION_KEY, counted_mentions
@@ -12,13 +13,17 @@ from groundswell.storage.versions import Versions
 def replace_table(rows: DataFrame, folder: Folder, *divided_by: str) -> DataFrame:
     """Publish rows as the folder's newest version, which replaces the others, and read them back.
 
-    Readers take ``Versions(folder).latest()``. Until the write is complete that is the old content.
+    Until the write is complete, ``latest_table`` goes on returning the old content.
     """
-    versions = Versions(folder)
-    with versions.superseding() as draft:
+    with Versions(folder).superseding() as draft:
         balanced = rows.hint("rebalance", *divided_by) if divided_by else rows
         balanced.write.partitionBy(*divided_by).parquet(draft.path)
-    return versions.latest().read(rows.schema)
+    return latest_table(folder, rows.schema)
+
+
+def latest_table(folder: Folder, schema: StructType | str) -> DataFrame:
+    """What ``replace_table`` last put into a folder, or the folder itself if it is a plain table."""
+    return (Versions(folder).latest() or folder).read(schema)
 
 
 class AttendanceTable:

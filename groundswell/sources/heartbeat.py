@@ -7,13 +7,15 @@ input. One heartbeat per trigger supplies both, and being empty it counts for no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.functions.clock import MINUTE_MS, period
 
-def with_heartbeat(records: DataFrame, behind_ms: int = 0) -> DataFrame:
+
+def with_heartbeat(records: DataFrame, tick_ms: int = MINUTE_MS, behind_ms: int = 0) -> DataFrame:
     """Add to a stream one record per trigger that holds only the wall clock as ``arrival_ms``.
 
+    The clock is read in whole ticks; ``behind_ms`` sets it back, for carrying on from a recording.
     Spark logs each trigger's time, so a batch that is done again gets the same heartbeat.
-    ``behind_ms`` sets the clock back, for carrying on from a recording.
     """
     beats = records.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    now = F.unix_millis(F.current_timestamp()) - behind_ms
+    now = period(F.unix_millis(F.current_timestamp()) - behind_ms, tick_ms) * tick_ms
     return records.unionByName(beats.select(now.alias("arrival_ms")), allowMissingColumns=True)

@@ -16,18 +16,26 @@ from groundswell.operators.span import arrival_span
 from groundswell.storage.versions import Versions
 from groundswell.storage.workspace import workspace
 
+_ROWS_PER_CORE_AND_STRETCH = 1_000_000
+
 
 class Replay:
-    """A table with ``arrival_ms``, ready to be played. Leaving the ``with`` block drops the copy."""
+    """A table with ``arrival_ms``, ready to be played. Leaving the ``with`` block drops the copy.
+
+    Catching up is fastest in large batches, so by default there are as few ``stretches`` as the
+    cluster can comfortably hold one of, but at least two.
+    """
 
-    def __init__(self, table: DataFrame, stretches: int = 3):
-        self.span = arrival_span(table)
+    def __init__(self, table: DataFrame, stretches: int | None = None):
+        span = arrival_span(table)
+        capacity = _ROWS_PER_CORE_AND_STRETCH * table.sparkSession.sparkContext.defaultParallelism
+        stretches = stretches or 2 + span.rows // capacity
         self._schema = table.schema
         self._home = workspace(table.sparkSession, "replay")
         self.inbox = (self._home / "inbox").create()
         self._waiting = Versions(self._home / "waiting", "stretch")
-        length = (self.span.last_ms - self.span.first_ms) // stretches + 1
-        cut = table.withColumn("stretch", quotient(F.col("arrival_ms") - self.span.first_ms, length))
+        length = (span.last_ms - span.first_ms) // stretches + 1
+        cut = table.withColumn("stretch", quotient(F.col("arrival_ms") - span.first_ms, length))
         cut.write.partitionBy("stretch").parquet(self._waiting.folder.path)
 
     def __enter__(self) -> Replay:

@@ -47,7 +47,7 @@ RSVPS = Table(
     "rsvps",
     ("delivery_id",),
     f"""delivery_id bigint, arrival_ms bigint, rsvp_id bigint, mtime bigint, response string,
-    guests bigint, visibility string, member_id bigint, event_id string, event_name string,
+    guests bigint, member_id bigint, event_id string, event_name string,
     event_time bigint, group_id bigint, group_city string, group_country string,
     group_lat double, group_lon double, group_topics {TOPICS_TYPE}""",
 )

@@ -10,6 +10,7 @@ from groundswell.operators.spells import STATE_SCHEMA, live_state, state_as_acti
 from groundswell.settings import Settings
 from groundswell.storage.folders import Folder
 from groundswell.storage.versions import Versions
+from groundswell.storage.workspace import materialize
 from groundswell.streaming.job import MicroBatch, StatefulJob
 
 
@@ -32,9 +33,10 @@ class HourlyJob(StatefulJob):
 
     def step(self, batch: MicroBatch) -> None:
         gains = tick_activity(batch.counted_mentions(self.settings.repeat_window_ms), HOUR_MS, self.settings)
-        rows = batch.cached(state_as_activity(batch.before.table("topics", STATE_SCHEMA)).unionByName(gains))
+        known = state_as_activity(batch.before.table("topics", STATE_SCHEMA))
+        rows = materialize(known.unionByName(gains), batch.scratch)
         self._close(rows, batch.since_ms // HOUR_MS, batch.as_of // HOUR_MS - 1)
-        batch.keep("topics", live_state(rows, batch.as_of, self.settings).drop("forgotten"))
+        batch.keep("topics", live_state(rows, batch.as_of, self.settings))
 
     def _close(self, rows: DataFrame, first: int, last: int) -> None:
         first = max([first, *(hour + 1 for hour in self._reports.numbers())]) if first <= last else first

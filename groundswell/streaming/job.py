@@ -12,16 +12,21 @@ to arrive at the clock's time.
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundswell.operators.mentions import MENTION_KEY, as_answers, mentions_of
-from groundswell.operators.repeats import arrival_order, first_after_pause, recent_arrivals
-from groundswell.operators.span import Span, arrival_span
+from groundswell.functions.clock import MINUTE_MS
+from groundswell.operators.mentions import MENTION_KEY, as_answers, lead_mentions, mentions_of, with_credit
+from groundswell.operators.repeats import (
+    arrival_order,
+    first_after_pause,
+    recent_arrivals,
+    window_turns,
+    with_last_seen,
+)
 from groundswell.settings import Settings
 from groundswell.storage.folders import Folder
 from groundswell.storage.versions import Versions
@@ -36,6 +41,14 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _NOTES = "notes.json"
 
+# What one pass tells about a micro-batch. The busy ids come from a sketch and only choose between
+# two exact plans; an id that is not among them has few rows, or about a thousandth of them at most.
+_OUTLINE = (
+    "min(arrival_ms) AS first_ms",
+    "max(arrival_ms) AS last_ms",
+    "filter(approx_top_k(rsvp_id, 1000) FILTER (WHERE interested), id -> id.count > 1000).item AS busy_ids",
+)
+
 
 class State:
     """What a job knew after one micro-batch: named tables, and a few numbers in ``notes``."""
@@ -71,49 +84,50 @@ class MicroBatch:
         since_ms: the clock before the step, or the first arrival if there was no step before.
         as_of: the clock after the step.
         notes: numbers to keep for the next step.
+        scratch: a folder for intermediate tables that is removed when the step ends.
     """
 
-    def __init__(self, number: int, answers: DataFrame, span: Span, before: State, draft: Folder, exits: ExitStack):
+    def __init__(self, number: int, rows: DataFrame, outline: Row, before: State, draft: Folder, scratch: Folder):
         self.number = number
         self.before = before
-        self.since_ms = span.first_ms if before.is_initial else before.as_of
-        self.as_of = max(self.since_ms, span.last_ms)
+        self.scratch = scratch
+        self.since_ms = outline.first_ms if before.is_initial else before.as_of
+        self.as_of = max(self.since_ms, outline.last_ms)
         self.notes = {**before.notes, "as_of": self.as_of}
-        self.answers = answers
-        if span.first_ms < self.since_ms:
-            self.answers = answers.withColumn("arrival_ms", F.greatest("arrival_ms", F.lit(self.since_ms)))
+        if outline.first_ms < self.since_ms:
+            rows = rows.withColumn("arrival_ms", F.greatest("arrival_ms", F.lit(self.since_ms)))
+        self.answers = with_credit(rows)
+        self._busy = F.col("rsvp_id").isin(outline.busy_ids) if outline.busy_ids else F.lit(False)
         self._draft = draft
-        self._exits = exits
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table for the next step and return the stored copy."""
         return (self._draft / name).write(rows)
 
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the step ends."""
-        self._exits.callback(rows.unpersist)
-        return rows.persist()
-
-    def scratch(self) -> Folder:
-        """A folder for intermediate tables that is removed when the step ends."""
-        return self._exits.enter_context(workspace(self.answers.sparkSession, "step"))
-
-    def recall_arrivals(self, rows: DataFrame, keys: tuple[str, ...], window_ms: int) -> DataFrame:
-        """Return when keys last arrived before this step, and remember those of ``rows`` in turn.
-
-        A key is forgotten once it has not arrived for longer than ``window_ms``.
-        """
+    def counted_mentions(self, window_ms: int) -> DataFrame:
+        """The step's mentions, except those that repeat one of at most ``window_ms`` before."""
+        return self.first_after_pause(mentions_of(self.answers), MENTION_KEY, ["weight", "bucket"], window_ms)
+
+    def first_after_pause(
+        self, rows: DataFrame, keys: Sequence[str], carried: Sequence[str], window_ms: int
+    ) -> DataFrame:
+        """The rows whose key has not arrived, in this step or before, for over ``window_ms``."""
+        recent = self._recall_arrivals(rows, keys, window_ms)
+        return first_after_pause(with_last_seen(rows, keys, carried, window_ms, recent, self._busy), window_ms)
+
+    def window_turns(self, window_ms: int) -> DataFrame:
+        """Each answer's first mention, with the sliding windows in which it stands for its RSVP."""
+        leads, carried = lead_mentions(self.answers), ["topic", "weight", "bucket"]
+        recent = self._recall_arrivals(leads, ["rsvp_id"], window_ms)
+        return window_turns(with_last_seen(leads, ["rsvp_id"], carried, MINUTE_MS, recent, self._busy), window_ms)
+
+    def _recall_arrivals(self, rows: DataFrame, keys: Sequence[str], window_ms: int) -> DataFrame:
+        """Return when keys last arrived before this step, and keep the same for the next one."""
         key_types = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
         recent = self.before.table("recent", f"{key_types}, last_ms bigint")
         self.keep("recent", recent_arrivals(rows, keys, self.as_of - window_ms, recent))
         return recent
 
-    def counted_mentions(self, window_ms: int) -> DataFrame:
-        """The step's mentions, except those that repeat one of at most ``window_ms`` before."""
-        mentions = mentions_of(self.answers)
-        recent = self.recall_arrivals(mentions, MENTION_KEY, window_ms)
-        return first_after_pause(mentions, MENTION_KEY, ["weight", "bucket"], window_ms, recent)
-
 
 class StatefulJob(ABC):
     """A job over a stream of RSVPs, with its read positions and state under one folder."""
@@ -133,7 +147,7 @@ class StatefulJob(ABC):
 
     def start(self, rsvps: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         """Start or resume on a stream that has ``arrival_ms`` and the six RSVP fields."""
-        needed = [*arrival_order(rsvps), "rsvp_id", "mtime", "guests", "interested", "weight", "bucket", "names"]
+        needed = [*arrival_order(rsvps), "rsvp_id", "mtime", "guests", "interested", "names"]
         writer = as_answers(rsvps).select(*dict.fromkeys(needed)).writeStream.foreachBatch(self._run)
         return writer.trigger(**trigger).start(checkpointLocation=(self.checkpoint / "progress").path)
 
@@ -141,17 +155,19 @@ class StatefulJob(ABC):
         """The latest committed state, which batch jobs may read while the stream runs."""
         return State(self.checkpoint.spark, self._states.latest())
 
-    def _run(self, answers: DataFrame, number: int) -> None:
+    def _run(self, rows: DataFrame, number: int) -> None:
         committed = max(self._states.numbers(), default=-1)
         if number <= committed:
             return
-        with ExitStack() as exits:
-            exits.callback(answers.persist().unpersist)
-            span = arrival_span(answers)
-            if span.empty:
+        rows.persist()
+        try:
+            (outline,) = rows.selectExpr(*_OUTLINE).collect()
+            if outline.last_ms is None:
                 return
-            with self._states.publishing(number) as draft:
-                batch = MicroBatch(number, answers, span, self.state(), draft, exits)
+            with workspace(rows.sparkSession, "step") as scratch, self._states.publishing(number) as draft:
+                batch = MicroBatch(number, rows, outline, self.state(), draft, scratch)
                 self.step(batch)
                 draft.write_text(_NOTES, json.dumps(batch.notes))
+        finally:
+            rows.unpersist()
         self._states.retire(below=committed)

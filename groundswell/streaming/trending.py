@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.clock import MINUTE_MS, bucket_of, period
 from groundswell.functions.counts import COUNTS_TYPE
-from groundswell.operators.mentions import lead_mentions
 from groundswell.operators.ranking import rank_state, with_scores
-from groundswell.operators.repeats import window_turns
 from groundswell.operators.saved import tidy
 from groundswell.operators.spells import STATE_SCHEMA, activity, live_state, state_as_activity
 from groundswell.settings import Settings
 from groundswell.sinks.rankings import Ranking, RankingSink
 from groundswell.storage.folders import Folder
+from groundswell.storage.workspace import materialize
 from groundswell.streaming.job import MicroBatch, StatefulJob
 
 # The topics that the windowed count starts with, so that a new job shows something at once.
@@ -65,7 +64,7 @@ class TrendingJob(StatefulJob):
             known = tidy(self._seed).withColumn("last_seen_ms", F.lit(self._idle_clock(batch.since_ms)))
         rows = state_as_activity(known).unionByName(self._gains(batch))
         live = live_state(rows, self._idle_clock(batch.as_of), self.settings)
-        topics = batch.keep("topics", live.drop("forgotten"))
+        topics = batch.keep("topics", live)
         if self._sinks:
             entries = rank_state(topics, batch.as_of, self.settings).collect()
             ranking = Ranking(batch.number, batch.as_of, [entry.asDict() for entry in entries])
@@ -92,14 +91,13 @@ class WindowedTrendingJob(TrendingJob):
     _OWED = "topic string, bucket bigint, from_minute bigint, to_minute bigint, weight bigint"
 
     def _gains(self, batch: MicroBatch) -> DataFrame:
-        window_ms, minute = self.settings.repeat_window_ms, batch.as_of // MINUTE_MS
-        leads = lead_mentions(batch.answers)
-        turns = window_turns(leads, window_ms // MINUTE_MS, batch.recall_arrivals(leads, ("rsvp_id",), window_ms))
-        owed = batch.cached(
-            turns.drop("rsvp_id")
-            .unionByName(batch.before.table("owed", self._OWED))
+        minute = batch.as_of // MINUTE_MS
+        owed = materialize(
+            batch.window_turns(self.settings.repeat_window_ms)
+            .unionByName(batch.before.table("owed", self._OWED), allowMissingColumns=True)
             .groupBy("topic", "bucket", "from_minute", "to_minute")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum("weight").alias("weight")),
+            batch.scratch,
         )
         later = owed.where(f"to_minute > {minute}")
         batch.keep("owed", later.withColumn("from_minute", F.expr(f"greatest(from_minute, {minute + 1})")))

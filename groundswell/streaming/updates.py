@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.clock import MINUTE_MS
-from groundswell.operators.mentions import lead_mentions
-from groundswell.operators.repeats import first_after_pause, window_turns
 from groundswell.operators.running_totals import HELD_SCHEMA, running_totals
 from groundswell.operators.spells import activity, spells
 from groundswell.settings import Settings
 from groundswell.storage.folders import Folder
 from groundswell.storage.versions import AppendLog
+from groundswell.storage.workspace import materialize
 from groundswell.streaming.job import MicroBatch, StatefulJob
 
 
@@ -43,9 +42,8 @@ class CleanFeedJob(AppendingJob):
     SCHEMA = "delivery_id bigint, rsvp_id bigint, arrival_ms bigint, mtime bigint, guests bigint"
 
     def _advance(self, batch: MicroBatch) -> DataFrame:
-        window_ms, positive = self.settings.repeat_window_ms, batch.answers.where("interested")
-        recent = batch.recall_arrivals(positive, ("rsvp_id",), window_ms)
-        return first_after_pause(positive, ["rsvp_id"], ["mtime", "guests"], window_ms, recent)
+        positive = batch.answers.where("interested")
+        return batch.first_after_pause(positive, ["rsvp_id"], ["mtime", "guests"], self.settings.repeat_window_ms)
 
 
 class SlidingWindowJob(AppendingJob):
@@ -58,8 +56,7 @@ class SlidingWindowJob(AppendingJob):
     SCHEMA = "window_end_ms bigint, rsvp_id bigint, topic string, weight bigint, bucket bigint"
 
     def _advance(self, batch: MicroBatch) -> DataFrame:
-        window_ms, leads = self.settings.repeat_window_ms, lead_mentions(batch.answers)
-        turns = window_turns(leads, window_ms // MINUTE_MS, batch.recall_arrivals(leads, ("rsvp_id",), window_ms))
+        turns = batch.window_turns(self.settings.repeat_window_ms)
         return turns.withColumn("minute", F.explode(F.sequence("from_minute", "to_minute"))).selectExpr(
             f"(minute + 1) * {MINUTE_MS} AS window_end_ms", "rsvp_id", "topic", "weight", "bucket"
         )
@@ -75,7 +72,8 @@ class IdleExpiryJob(AppendingJob):
     def _advance(self, batch: MicroBatch) -> DataFrame:
         timeout_ms = self.settings.idle_timeout_ms
         gains = activity(batch.counted_mentions(self.settings.repeat_window_ms), timeout_ms)
-        known = batch.cached(spells(gains.unionByName(batch.before.table("open", self._OPEN)), timeout_ms))
+        rows = gains.unionByName(batch.before.table("open", self._OPEN))
+        known = materialize(spells(rows, timeout_ms), batch.scratch)
         expired = F.col("last_ms") < batch.as_of - timeout_ms
         batch.keep("open", known.where(~expired).drop("spell_no"))
         return known.where(expired).selectExpr(
@@ -91,6 +89,6 @@ class RunningTotalsJob(AppendingJob):
     def _advance(self, batch: MicroBatch) -> DataFrame:
         counted = batch.counted_mentions(self.settings.repeat_window_ms)
         held = batch.before.table("held", HELD_SCHEMA)
-        updates, held = running_totals(counted, held, self.settings, batch.scratch())
+        updates, held = running_totals(counted, held, self.settings, batch.scratch)
         batch.keep("held", held.where(F.col("arrival_ms") >= batch.as_of - self.settings.idle_timeout_ms))
         return updates
