@@ -1,7 +1,7 @@
 """Trending topics in a feed of event RSVPs, over stored tables or live streams, on PySpark."""
 
 from groundswell.session import open_session
-from groundswell.settings import NEVER, Settings
+from groundswell.settings import NEVER, Counting, Settings
 from groundswell.storage.folders import Folder
 
-__all__ = ["NEVER", "Folder", "Settings", "open_session"]
+__all__ = ["NEVER", "Counting", "Folder", "Settings", "open_session"]

@@ -11,11 +11,11 @@ from groundswell.operators.saved import as_saved_state
 from groundswell.plans.catalog import ready_made_jobs
 from groundswell.plans.states import backfill_files
 from groundswell.session import open_session
-from groundswell.settings import PRODUCTION_CHANNELS, Settings
+from groundswell.settings import PRODUCTION_CHANNELS, Counting, Settings
 from groundswell.sinks.rankings import RankingFolder, RankingSink, print_ranking
 from groundswell.sinks.service import HttpCache, ServicePush
 from groundswell.sinks.tables import latest_table, replace_table
-from groundswell.sources.broker import connect
+from groundswell.sources.broker import Broker, connect
 from groundswell.sources.heartbeat import with_heartbeat
 from groundswell.sources.lines import stream_lines
 from groundswell.sources.messages import decode_messages
@@ -38,7 +38,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type, seed = (WindowedTrendingJob, empty_topics(spark)) if args.windowed else (TrendingJob, None)
     if args.seed:
         seed = latest_table(Folder(spark, args.seed), SAVED_STATES.schema)
-    records = connect(args.brokers).subscribe(spark, args.group, args.channels)
+    records = _broker(args).subscribe(spark, args.group, args.channels)
     rsvps = decode_messages(records if args.catch_up else with_heartbeat(records))
     job = job_type(Folder(spark, args.checkpoint), args.settings, sinks, seed)
     job.start(rsvps, _trigger(args)).awaitTermination()
@@ -47,12 +47,12 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the lines of JSON-lines files to a broker channel as the files land."""
     lines, checkpoint = stream_lines(spark, args.files), Folder(spark, args.checkpoint)
-    start_relay(lines, connect(args.brokers), args.channel, checkpoint, _trigger(args)).awaitTermination()
+    start_relay(lines, _broker(args), args.channel, checkpoint, _trigger(args)).awaitTermination()
 
 
 def rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the topics of a stored broker log once."""
-    listed = rank_log(BROKER_LOG.read(spark, args.data_dir), args.channels, args.settings, args.as_of)
+    listed = rank_log(BROKER_LOG.read(spark, args.data_dir), args.channels, args.settings, args.as_of, args.counting)
     listed.show(args.top_n, truncate=False)
 
 
@@ -92,6 +92,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(spark, args)
 
 
+def _broker(args: argparse.Namespace) -> Broker:
+    return connect(args.brokers, **dict(args.kafka))
+
+
 def _trigger(args: argparse.Namespace) -> Trigger:
     return UNTIL_CAUGHT_UP if args.catch_up else {"processingTime": args.every}
 
@@ -106,13 +110,17 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--checkpoint", required=True, help="shared folder from which a restart continues")
     streaming.add_argument("--every", default="1 minute", help="time between micro-batches")
     streaming.add_argument("--catch-up", action="store_true", help="process what is there, by its own clock, and stop")
+    streaming.add_argument(
+        "--kafka", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="for the Kafka connector"
+    )
 
     parser = argparse.ArgumentParser(prog="groundswell", description=__doc__)
     parser.add_argument("--log-level", default="WARN", choices=["DEBUG", "INFO", "WARN", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command, *parents: argparse.ArgumentParser, **positional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, parents=parents, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        added = commands.add_parser(command.__name__, parents=parents, help=purpose, description=purpose)
         added.set_defaults(command=command)
         for name, text in positional.items():
             added.add_argument(name, help=text)
@@ -129,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(rank, ranking, data_dir="folder that holds rsvp_messages.parquet")
     options.add_argument("--channels", default=PRODUCTION_CHANNELS, help="comma-separated")
     options.add_argument("--as-of", type=int, help="epoch milliseconds; by default the last arrival")
+    options.add_argument("--counting", choices=Counting, type=Counting, default=Counting.EVERY_TOPIC)
 
     options = add(backfill, ranking, files="file, folder or glob", output="folder for the state")
     options.add_argument("--as-of", type=int, required=True, help="epoch milliseconds")

@@ -30,6 +30,11 @@ def hour_bucket(ms: Column | str) -> Column:
     return quotient(ms, HOUR_MS)
 
 
+def end_of_bucket(bucket: Column) -> Column:
+    """The last time whose ``hour_bucket`` is the given one."""
+    return bucket * HOUR_MS + F.when(bucket < 0, 0).otherwise(HOUR_MS - 1)
+
+
 def epoch_day(ms: Column | str) -> Column:
     """The day of a time."""
     return quotient(ms, DAY_MS)
@@ -38,3 +43,8 @@ def epoch_day(ms: Column | str) -> Column:
 def bucket_of(ms: int) -> int:
     """``hour_bucket`` for a plain number."""
     return ms // HOUR_MS if ms >= 0 else -(-ms // HOUR_MS)
+
+
+def start_of_minute(ms: int) -> int:
+    """The first millisecond of the minute that holds a time."""
+    return ms - ms % MINUTE_MS

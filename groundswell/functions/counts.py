@@ -16,8 +16,8 @@ _LARGEST_SCORE = float(2**63 - 1)
 
 
 def collect_counts(attendance: str = "attendance") -> Column:
-    """Aggregate rows that each hold one ``bucket``, skipping those in which it is null."""
-    entry = f"if(bucket IS NULL, NULL, struct(bucket, {attendance} AS attendance))"
+    """Aggregate rows that each hold one ``bucket``, skipping those in which either value is null."""
+    entry = f"if(bucket IS NULL OR {attendance} IS NULL, NULL, struct(bucket, {attendance} AS attendance))"
     return F.expr(f"sort_array(collect_list({entry}))")
 
 
@@ -28,7 +28,7 @@ def retained(counts: Column | str, oldest: Column | int) -> Column:
 
 def total_attendance(counts: Column | str) -> Column:
     """The undecayed sum of all hours."""
-    return F.aggregate(column(counts)["attendance"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return F.aggregate(column(counts)["attendance"], F.lit(0).cast("bigint"), F.try_add)
 
 
 def decay_coefficient(bucket: Column | str, now: Column | int, decay: Column | float) -> Column:

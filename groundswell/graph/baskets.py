@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.text import trimmed
 from groundswell.operators.mentions import as_answers, mentions_of
+from groundswell.operators.partitioning import with_summary
 from groundswell.storage.workspace import materialize
 
 
@@ -21,5 +22,4 @@ def rsvp_baskets(rsvps: DataFrame) -> DataFrame:
 
 def linked_members(members: DataFrame) -> DataFrame:
     """The members that share their basket with others, and the number of those as ``links``."""
-    widths = members.groupBy("basket").agg((F.count("*") - 1).alias("links"))
-    return members.join(widths.where("links > 0"), "basket")
+    return with_summary(members, "basket", F.expr("count(*) - 1 AS links")).where("links > 0")

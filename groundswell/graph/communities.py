@@ -19,7 +19,7 @@ def communities(members: DataFrame, tolerance: float = 0.004, wide: int = WIDE_B
     """
     links = Overlaps(members, wide).best_link_candidates(1, ["topic"])
     heaviest = materialize(top_per_group(links, ["topic"], 1, score="shared", name="other"))
-    clusters = materialize(connected_components(heaviest.select("topic"), heaviest))
+    clusters = connected_components(heaviest.select("topic"), heaviest)
     seats = linked_members(members).join(clusters, "topic").groupBy("basket", "label", "links").count()
     mergers = _mergers(materialize(seats), tolerance)
     merged = clusters.replace(mergers, subset="label") if mergers else clusters

@@ -1,11 +1,13 @@
 """Connected components, and the clusters of names that stand for one topic."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.functions.text import trimmed
+from groundswell.operators.partitioning import with_summary
 from groundswell.storage.workspace import Iterate, materialize
 
 
@@ -25,20 +27,18 @@ def connected_components(topics: DataFrame, edges: DataFrame) -> DataFrame:
         merges.append(materialize(_leaders(edges, seed)))
         edges = _follow(_follow(edges, "topic", merges[-1]), "other", merges[-1])
 
-    # Later merges are the smaller ones, so they are resolved first.
     labelled = topics.withColumn("label", F.col("topic"))
-    if not merges:
-        return labelled
-    resolved = merges.pop()
-    while merges:
-        resolved = _follow(merges.pop(), "leader", resolved)
-    return _follow(labelled, "label", resolved)
+    if merges:
+        # Later merges are the smaller ones, so they are resolved first.
+        resolved = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
+        labelled = _follow(labelled, "label", resolved)
+    return materialize(labelled)
 
 
 def name_clusters(labelled: DataFrame, name: str, size: str) -> DataFrame:
     """Replace each ``label`` by the smallest topic that has it and the number of those that do."""
-    clusters = labelled.groupBy("label").agg(F.min("topic").alias(name), F.count("*").alias(size))
-    return labelled.join(clusters, "label").select("topic", name, size)
+    named = with_summary(labelled, "label", F.min("topic").alias(name), F.count("*").alias(size))
+    return named.select("topic", name, size)
 
 
 def alias_clusters(rsvps: DataFrame) -> DataFrame:
@@ -47,9 +47,9 @@ def alias_clusters(rsvps: DataFrame) -> DataFrame:
         trimmed("topic_name").alias("topic"), trimmed("urlkey").alias("urlkey")
     )
     entries = materialize(entries.where("topic != ''").distinct())
-    anchors = entries.where("urlkey != ''").groupBy("urlkey").agg(F.min("topic").alias("other"))
-    labelled = connected_components(entries.select("topic").distinct(), entries.join(anchors, "urlkey"))
-    return name_clusters(labelled, "canonical", "cluster_size")
+    # Tying each name to the smallest of its key connects them all without pairing them.
+    edges = with_summary(entries.where("urlkey != ''"), "urlkey", F.min("topic").alias("other"))
+    return name_clusters(connected_components(entries.select("topic").distinct(), edges), "canonical", "cluster_size")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,8 +59,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return f"struct(xxhash64({seed}, {node}) AS draw, {node} AS node)"
 
     arcs = edges.selectExpr("inline(array((topic AS node, other AS near), (other AS node, topic AS near)))")
-    nearby = arcs.groupBy("near").agg(F.expr(f"min(least({priority('node')}, {priority('near')})) AS best"))
-    return arcs.join(nearby, "near").groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    best = F.expr(f"min(least({priority('node')}, {priority('near')})) AS best")
+    return with_summary(arcs, "near", best).groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
 def _follow(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.counts import trend
+from groundswell.functions.counts import collect_counts, trend
 from groundswell.operators.attendance import trailing_hours
-from groundswell.operators.ranking import top, top_per_group
+from groundswell.operators.ranking import lowest_listed, top, top_per_group
 from groundswell.operators.span import Span
 from groundswell.settings import Settings
+from groundswell.storage.workspace import materialize
 
 
 def backtest_decays(hourly: DataFrame, span: Span, decays_in_tenths: Sequence[int], settings: Settings) -> DataFrame:
@@ -17,10 +18,16 @@ def backtest_decays(hourly: DataFrame, span: Span, decays_in_tenths: Sequence[in
 
     ``best`` marks the decay that captured most, the smallest if several did.
     """
+    if min(decays_in_tenths) < 0:
+        raise ValueError("only decays of 0 and more can be tried")
     decays = F.explode(F.lit(sorted(set(decays_in_tenths)))).alias("decay_tenths")
     scored = (
-        trailing_hours(hourly, settings.kept_hours, span.last_bucket - 1)
-        .where(F.col("now") >= span.first_bucket)
+        _contenders(materialize(hourly), span, settings)
+        .groupBy("now", "topic")
+        .agg(
+            collect_counts("if(age < 0, 0, attendance)").alias("counts"),
+            F.expr("sum(if(age < 0, attendance, 0)) AS following"),
+        )
         .select("*", decays)
         .withColumn("trend", trend("counts", F.col("now"), F.col("decay_tenths") / 10))
     )
@@ -33,3 +40,23 @@ def backtest_decays(hourly: DataFrame, span: Span, decays_in_tenths: Sequence[in
     )
     ranked = top(captured, len(decays_in_tenths), score="captured", name="decay_tenths")
     return ranked.selectExpr("decay_tenths", "captured", "rank = 1 AS best")
+
+
+def _contenders(hourly: DataFrame, span: Span, settings: Settings) -> DataFrame:
+    """The trailing hours of only those topics that some decay could put on an hour's list.
+
+    Under any decay the present hour counts in full and the others at most in full. That bounds a
+    score from both sides, and rules out nearly all topics before any is scored.
+    """
+    trailing = trailing_hours(hourly, settings.kept_hours, span.first_bucket, span.last_bucket - 1)
+    bounds = materialize(
+        trailing.where("age >= 0")
+        .groupBy("now", "topic")
+        .agg(
+            F.expr("sum(if(age = 0, attendance, least(attendance, 0))) AS worst"),
+            F.expr("sum(if(age = 0, attendance, greatest(attendance, 0))) AS best"),
+        )
+    )
+    bars = lowest_listed(bounds.where("worst > 0"), ["now"], settings.top_n, "worst")
+    hopeful = materialize(bounds.join(bars, "now", "left").where("bar IS NULL OR best >= bar"))
+    return trailing.join(hopeful, ["now", "topic"], "semi")

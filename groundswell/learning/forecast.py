@@ -1,6 +1,8 @@
 """Forecasting a topic's attendance in an hour from the 24 hours before it."""
 
-from pyspark.ml.regression import LinearRegression
+import math
+
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +10,19 @@ from groundswell.learning.linear import fit_linear
 from groundswell.operators.attendance import trailing_hours
 from groundswell.storage.workspace import materialize
 
-
-def _sum_over_hours(term: str) -> str:
-    return f"aggregate(counts, 0D, (total, hour) -> total + {term})"
-
-
+# Each feature sums a term over a topic's past hours. ``level`` is ln(1 + attendance).
 _HISTORY = {
-    "last_hour": "if(element_at(counts, -1).bucket = now, ln(1 + element_at(counts, -1).attendance), 0)",
-    "day_ago": "if(counts[0].bucket = now - 23, ln(1 + counts[0].attendance), 0)",
-    "recent_level": _sum_over_hours("ln(1 + hour.attendance) / (2 + now - hour.bucket)"),
-    "daily_level": _sum_over_hours("ln(1 + hour.attendance) / 24"),
-    "daily_mean": f"ln(1 + {_sum_over_hours('hour.attendance / 24')})",
-    "active_share": "size(counts) / 24",
+    "last_hour": "if(age = 0, level, 0)",
+    "day_ago": "if(age = 23, level, 0)",
+    "recent_level": "level / (2 + age)",
+    "daily_level": "level / 24",
+    "active_share": "1 / 24",
 }
 
-_TIME_OF_DAY = {
-    f"level_{wave}": f"daily_level * {wave}(2 * pi() * pmod(now, 24) / 24)" for wave in ("sin", "cos")
-}
+# How much of its level a topic shows depends on the time of day.
+_TIME_OF_DAY = {f"level_{wave}": f"daily_level * {wave}(2 * pi() * pmod(now, 24) / 24)" for wave in ("sin", "cos")}
+
+_HIGHEST_LEVEL = math.log(2**63)
 
 
 def forecast_attendance(hourly: DataFrame, first: int, last: int) -> DataFrame:
@@ -34,18 +32,26 @@ def forecast_attendance(hourly: DataFrame, first: int, last: int) -> DataFrame:
     rest. It learns in a single pass from the hours before ``first``; if there are none, a topic's
     mean level is the forecast. Negative totals count as 0.
     """
-    positive = materialize(hourly.where("attendance > 0").select("topic", "bucket", "attendance"))
-    examples = (
-        trailing_hours(positive, 23, last - 1)
-        .withColumns({name: F.expr(sql) for name, sql in _HISTORY.items()})
-        .withColumns({name: F.expr(sql) for name, sql in _TIME_OF_DAY.items()})
-        .withColumns({"bucket": F.col("now") + 1, "label": F.log1p("following")})
-    )
+    positive = materialize(hourly.where("attendance > 0").withColumn("level", F.log1p("attendance")))
     level = F.col("daily_level")
     if not positive.where(F.col("bucket") < first - 1).isEmpty():
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        level = fit_linear(regression, examples.where(f"bucket < {first}"), [*_HISTORY, *_TIME_OF_DAY])
-    predicted = F.greatest(F.expm1(level), F.lit(0.0))
-    return examples.where(f"bucket >= {first}").select(
-        "topic", "bucket", F.col("following").alias("actual"), predicted.alias("predicted")
+        regression = GeneralizedLinearRegression(regParam=1e-4)
+        level = fit_linear(regression, _examples(positive, None, first - 2), [*_HISTORY, *_TIME_OF_DAY])
+    predicted = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(_HIGHEST_LEVEL)))
+    return _examples(positive, first - 1, last - 1).select(
+        "topic", F.expr("now + 1 AS bucket"), "actual", predicted.alias("predicted")
+    )
+
+
+def _examples(hourly: DataFrame, first: int | None, last: int) -> DataFrame:
+    """The features of each recently active topic at each hour ``now``, and the next hour's outcome."""
+    return (
+        trailing_hours(hourly, 23, first, last)
+        .groupBy("topic", "now")
+        .agg(
+            F.expr("sum(if(age < 0, attendance, 0)) AS actual"),
+            *(F.expr(f"sum(if(age < 0, 0, {term})) AS {name}") for name, term in _HISTORY.items()),
+        )
+        .where("active_share > 0")
+        .selectExpr("*", "log1p(actual) AS label", *(f"{sql} AS {name}" for name, sql in _TIME_OF_DAY.items()))
     )

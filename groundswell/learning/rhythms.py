@@ -50,7 +50,11 @@ def _summarize(profiles: DataFrame, cluster: Column, previous: Column) -> tuple[
     rows = (
         profiles.select("profile", cluster.alias("cluster"), previous.alias("previous"))
         .groupBy("cluster")
-        .agg(F.expr("count(*) AS topics"), F.expr("count_if(cluster != previous) AS moved"), F.expr(f"array({mean}) AS mean"))
+        .agg(
+            F.count("*").alias("topics"),
+            F.expr("count_if(cluster != previous) AS moved"),
+            F.expr(f"array({mean}) AS mean"),
+        )
         .collect()
     )
     moving_share = sum(row.moved for row in rows) / max(sum(row.topics for row in rows), 1)

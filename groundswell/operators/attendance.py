@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundswell.functions.clock import MINUTE_MS, epoch_minute
-from groundswell.functions.counts import retained
 from groundswell.functions.text import distinct_names
-from groundswell.operators.mentions import as_answers, counted_mentions, lead_mentions
+from groundswell.operators.mentions import as_answers, counted_leads, counted_mentions, windowed_leads
 from groundswell.operators.partitioning import spread
-from groundswell.operators.repeats import arrival_order, earliest, first_per_key, window_turns, with_last_seen
+from groundswell.operators.repeats import arrival_order, earliest, first_per_key
 from groundswell.settings import Settings
 
 
@@ -77,14 +76,11 @@ def counting_rules_compared(rsvps: DataFrame, as_of: int, settings: Settings) ->
     ``documented`` counts every topic of an RSVP once, ``first_only`` just its first topic, and
     ``as_coded`` that first topic again in every sliding window up to ``as_of`` that holds the RSVP.
     """
-    leads = lead_mentions(as_answers(rsvps))
-    sightings = with_last_seen(leads, ["rsvp_id"], ["topic", "weight"], MINUTE_MS)
-    turns = window_turns(sightings, settings.repeat_window_ms)
     windows_won = f"greatest(least(to_minute, {as_of // MINUTE_MS}) - from_minute + 1, 0)"
     return _add_up_per_topic(
         counted_mentions(rsvps).selectExpr("topic", "weight AS documented"),
-        first_per_key(leads, ["rsvp_id"]).selectExpr("topic", "weight AS first_only"),
-        turns.selectExpr("topic", f"weight * {windows_won} AS as_coded"),
+        counted_leads(rsvps).selectExpr("topic", "weight AS first_only"),
+        windowed_leads(rsvps, settings.repeat_window_ms).selectExpr("topic", f"weight * {windows_won} AS as_coded"),
     )
 
 
@@ -111,30 +107,18 @@ def bursts(hourly: DataFrame, first: int, last: int, at_least: int = 5, deviatio
     )
 
 
-def trailing_hours(hourly: DataFrame, reach: int, last: int) -> DataFrame:
-    """A topic's recent past at each hour ``now``, up to ``last``, in which it has one.
+def trailing_hours(hourly: DataFrame, reach: int, first: int | None, last: int) -> DataFrame:
+    """Repeat each hour for every ``now`` from ``first`` (if any) to ``last`` that it matters to.
 
-    ``counts`` holds its hours from ``now - reach`` to ``now``, and ``following`` is its attendance
-    in the hour after.
+    That is where its ``age`` is from 0 to ``reach``, and where it is the hour to come, at age -1.
+    The result is partitioned by topic, so grouping it by topic and ``now`` needs no shuffle.
     """
-    by_hour = Window.partitionBy("topic").orderBy("bucket")
-    hour = F.struct("bucket", "attendance")
+    since = "bucket - 1" if first is None else f"greatest(bucket - 1, {first})"
+    until = f"least(bucket + {reach}, {last})"
     return (
-        spread(hourly.where(F.col("bucket") <= last + 1), "topic")
-        .select(
-            "topic",
-            "bucket",
-            F.sort_array(F.collect_list(hour).over(by_hour.rangeBetween(-reach, 0))).alias("counts"),
-            F.lead(hour).over(by_hour).alias("next"),
-        )
-        .where(F.col("bucket") <= last)
-        .withColumn("now", F.expr(f"explode(sequence(bucket, least(bucket + {reach}, next.bucket - 1, {last})))"))
-        .select(
-            "topic",
-            "now",
-            retained("counts", F.col("now") - reach).alias("counts"),
-            F.expr("if(next.bucket = now + 1, next.attendance, 0) AS following"),
-        )
+        spread(hourly.where(f"{since} <= {until}"), "topic")
+        .withColumn("now", F.expr(f"explode(sequence({since}, {until}))"))
+        .withColumn("age", F.expr("now - bucket"))
     )
 
 

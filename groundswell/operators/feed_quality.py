@@ -119,7 +119,8 @@ def outages(lines: DataFrame, silence_ms: int = 10 * MINUTE_MS) -> DataFrame:
         .agg(F.min("arrival_ms").alias("to_ms"), F.max("arrival_ms").alias("last_ms"))
         .withColumn("from_ms", F.lag("last_ms").over(Window.partitionBy("relay").orderBy("slot")))
         .where(f"to_ms - from_ms > {silence_ms}")
-        .select("relay", "from_ms", "to_ms", F.explode(F.sequence(period("from_ms", silence_ms), "slot")).alias("covered"))
+        .withColumn("covered", F.explode(F.sequence(period("from_ms", silence_ms), "slot")))
+        .select("relay", "from_ms", "to_ms", "covered")
     )
     meanwhile = F.expr("covered = slot AND arrival_ms > from_ms AND arrival_ms < to_ms")
     return (

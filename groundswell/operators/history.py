@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import HOUR_MS, hour_bucket, period
-from groundswell.functions.counts import collect_counts, trend
+from groundswell.functions.clock import HOUR_MS, end_of_bucket, hour_bucket, period
+from groundswell.functions.counts import collect_counts, decay_coefficient, trend
 from groundswell.operators.ordering import numbered
 from groundswell.operators.partitioning import spread
-from groundswell.operators.ranking import top_per_group, with_scores
+from groundswell.operators.ranking import lowest_listed, top_per_group, with_scores
 from groundswell.operators.span import Span
-from groundswell.operators.spells import activity, live_state, with_spell_no
+from groundswell.operators.spells import activity, kept_bucket, live_state, with_spell_end
 from groundswell.settings import Settings
 from groundswell.storage.workspace import materialize
 
@@ -100,12 +100,12 @@ def list_changes(listed: DataFrame, ticks: Ticks) -> DataFrame:
 def movers(mentions: DataFrame, as_of: int, earlier: int, settings: Settings) -> DataFrame:
     """Every topic's place in the full ranking at two times, and its ``climb`` between them."""
     seen = mentions.where(F.col("arrival_ms") <= as_of)
-    rows = activity(seen, settings.idle_timeout_ms, "bucket", F.col("arrival_ms") <= earlier)
+    rows = activity(seen, settings.idle_timeout_ms, kept_bucket(earlier, settings), F.col("arrival_ms") <= earlier)
     twice = rows.withColumn("as_of", F.expr(f"explode(array({as_of}L, {earlier}L))")).where("last_ms <= as_of")
     state = live_state(twice, F.col("as_of"), settings, ["as_of", "topic"])
     scored = state.select("as_of", "topic", trend("counts", hour_bucket("as_of"), settings.decay).alias("trend"))
     return (
-        numbered(scored, ["as_of"], [F.desc("trend"), "topic"], "rank")
+        numbered(materialize(scored), ["as_of"], [F.desc("trend"), "topic"], "rank")
         .groupBy("topic")
         .agg(
             *(
@@ -124,32 +124,25 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     A holding ends when the hour gains more, grows too old, or goes with its idle topic. One more
     row per spell, with a null bucket, keeps a topic alive even while it has no kept hour.
     """
-    spell = Window.partitionBy("topic", "spell_no")
-    hour = Window.partitionBy("topic", "spell_no", "bucket").orderBy("last_ms")
-    idle_ms = F.max("last_ms").over(spell) + settings.idle_timeout_ms + 1
-    last_kept_hour = F.col("bucket") + settings.kept_hours
-    too_old_ms = last_kept_hour * HOUR_MS + F.when(last_kept_hour < 0, 1).otherwise(HOUR_MS)
-    marked = with_spell_no(spread(rows, "topic"), settings.idle_timeout_ms).select(
-        "topic",
-        "bucket",
-        "last_ms",
-        F.min("first_ms").over(spell).alias("born_ms"),
-        idle_ms.alias("idle_ms"),
-        F.sum("attendance").over(hour).alias("attendance"),
-        F.least(F.lead("last_ms").over(hour), too_old_ms).alias("replaced_ms"),
-        F.row_number().over(spell.orderBy("bucket", "last_ms")).alias("nth"),
+    same_hour = Window.partitionBy("topic", "idle_ms", "bucket").orderBy("last_ms")
+    too_old_ms = end_of_bucket(F.col("bucket") + settings.kept_hours) + 1
+    marked = with_spell_end(spread(rows, "topic"), settings.idle_timeout_ms).withColumns(
+        {
+            "total": F.sum("attendance").over(same_hour),
+            "until_ms": F.least(F.lead("last_ms").over(same_hour), too_old_ms, "idle_ms"),
+        }
     )
     both = """inline(slice(array(
-        (bucket, attendance, last_ms AS from_ms, least(replaced_ms, idle_ms) AS until_ms),
-        (NULL AS bucket, NULL AS attendance, born_ms AS from_ms, idle_ms AS until_ms)
-    ), 1, if(nth = 1, 2, 1)))"""
+        (bucket, total AS attendance, until_ms),
+        (NULL AS bucket, NULL AS attendance, idle_ms AS until_ms)
+    ), 1, if(opens, 2, 1)))"""
     return (
-        marked.selectExpr("topic", both)
+        marked.selectExpr("topic", "last_ms", both)
         .select(
             "topic",
             "bucket",
             "attendance",
-            F.greatest(period("from_ms", ticks.length_ms), F.lit(ticks.first)).alias("from_tick"),
+            F.greatest(period("last_ms", ticks.length_ms), F.lit(ticks.first)).alias("from_tick"),
             F.least(period("until_ms", ticks.length_ms) - 1, F.lit(ticks.last)).alias("to_tick"),
         )
         .where("from_tick <= to_tick")
@@ -159,7 +152,7 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
 def _scored(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     state = (
         held.withColumn("tick", F.explode(F.sequence("from_tick", "to_tick")))
-        .groupBy(*(["hour"] if "hour" in held.columns else []), "tick", "topic")
+        .groupBy("tick", "topic")
         .agg(collect_counts().alias("counts"))
         .withColumn("as_of", ticks.end_of(F.col("tick")))
     )
@@ -170,43 +163,43 @@ def _scored(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
 def _contenders(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     """Cut holdings at the hours, and keep a topic's hour only if it can make the list in it.
 
-    Coefficients are fixed within an hour, so a score stays between those of each bucket's least and
-    greatest holding. A topic whose best case is beaten by the worst cases of a full list of topics
-    that live through the hour is never listed, and need not be scored tick by tick.
+    A topic whose best case is below the worst cases of a full list of topics that live through the
+    hour is never listed, and need not be scored tick by tick.
     """
     n = ticks.per_hour
-    pieces = held.withColumn(
-        "hour", F.explode(F.sequence(period("from_tick", n), period("to_tick", n)))
-    ).withColumns(
-        {
-            "from_tick": F.expr(f"greatest(from_tick, hour * {n})"),
-            "to_tick": F.expr(f"least(to_tick, hour * {n} + {n - 1})"),
-        }
+    pieces = (
+        held.withColumn("hour", F.explode(F.sequence(period("from_tick", n), period("to_tick", n))))
+        .withColumn("from_tick", F.expr(f"greatest(from_tick, hour * {n})"))
+        .withColumn("to_tick", F.expr(f"least(to_tick, hour * {n} + {n - 1})"))
     )
+    bounds = materialize(_score_bounds(pieces, ticks, settings))
+    bars = lowest_listed(bounds.where("steady"), ["hour"], settings.top_n, "worst")
+    hopeful = materialize(bounds.join(bars, "hour", "left").where("bar IS NULL OR best >= bar"))
+    return spread(pieces.join(hopeful, ["hour", "topic"], "semi"), "topic")
+
+
+def _score_bounds(pieces: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
+    """Per topic and hour, its ``worst`` and ``best`` score, and whether it is ``steady``: always alive.
+
+    Coefficients are fixed within an hour, so a score stays between those of each bucket's least and
+    greatest holding. One point of leeway on each side covers rounding.
+    """
+    n = ticks.per_hour
     ticks_in_hour = f"least({ticks.last}, hour * {n} + {n - 1}) - greatest({ticks.first}, hour * {n}) + 1"
     now = hour_bucket((F.col("hour") + 1) * HOUR_MS - 1)
-    bounds = materialize(
-        spread(pieces, "hour", "topic")
-        .groupBy("hour", "topic", "bucket")
+    return (
+        pieces.groupBy("hour", "topic", "bucket")
         .agg(
             F.expr(f"sum(to_tick - from_tick + 1) = {ticks_in_hour} AS throughout"),
             F.min("attendance").alias("low"),
             F.max("attendance").alias("high"),
         )
+        .withColumn("coefficient", decay_coefficient("bucket", now, settings.decay))
+        .fillna(0, ["low", "high"])
         .groupBy("hour", "topic")
         .agg(
             F.expr("bool_or(bucket IS NULL AND throughout) AS steady"),
-            trend(collect_counts("if(throughout, low, least(low, 0))"), now, settings.decay).alias("worst"),
-            trend(collect_counts("if(throughout, high, greatest(high, 0))"), now, settings.decay).alias("best"),
+            F.expr("rint(sum(if(throughout, low, least(low, 0)) * coefficient)) - 1 AS worst"),
+            F.expr("rint(sum(if(throughout, high, greatest(high, 0)) * coefficient)) + 1 AS best"),
         )
     )
-    bars = (
-        top_per_group(bounds.where("steady"), ["hour"], settings.top_n, score="worst")
-        .groupBy("hour")
-        .agg(F.expr("max_by(struct(worst, topic), rank) AS bar"), F.count("*").alias("places"))
-        .where(F.col("places") == settings.top_n)
-    )
-    hopeful = bounds.join(bars, "hour", "left").where(
-        "bar IS NULL OR best > bar.worst OR best = bar.worst AND topic <= bar.topic"
-    )
-    return spread(pieces.join(hopeful, ["hour", "topic"], "semi"), "hour", "topic")

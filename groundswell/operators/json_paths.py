@@ -1,14 +1,25 @@
 """A census of the JSON paths in raw messages, for spotting changes in the feed's schema."""
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CENSUS = "path string, json_type string, occurrences bigint, line_count bigint, first_arrival_ms bigint"
+# This module's code travels with the job, so executors do not need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COLUMNS = {
+    "path": "string",
+    "json_type": "string",
+    "occurrences": "bigint",
+    "line_count": "bigint",
+    "first_arrival_ms": "bigint",
+}
 
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -20,46 +31,9 @@ def path_census(lines: DataFrame) -> DataFrame:
     functions cannot descend to an unknown depth, so tasks walk their lines in Python, tallying each
     Arrow batch before anything is shuffled.
     """
-
-    # These are local functions so that they travel with the job and executors need no install.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not standard JSON")
-
-    def paths(root: dict) -> Iterator[tuple[str, type]]:
-        pending = [("$", root)]
-        for path, value in pending:
-            kind = type(value)
-            yield path, kind
-            if kind is dict:
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif kind is list:
-                pending += [(f"{path}[]", element) for element in value]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode
-        for batch in batches:
-            occurrences, line_counts, first_ms = Counter(), Counter(), {}
-            for text, arrival_ms in zip(*batch.sort_by([("arrival_ms", "descending")]).to_pydict().values()):
-                try:
-                    root = decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if type(root) is dict:
-                    found = list(paths(root))
-                    arrivals = dict.fromkeys(found, arrival_ms)
-                    occurrences.update(found)
-                    line_counts.update(arrivals.keys())
-                    first_ms.update(arrivals)
-            rows = [
-                (path.encode(errors="replace").decode(), _TYPE_NAMES[kind], n, line_counts[path, kind], first_ms[path, kind])
-                for (path, kind), n in occurrences.items()
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), [field.split()[0] for field in _CENSUS.split(",")])
-
     return (
         lines.select("line_text", "arrival_ms")
-        .mapInArrow(tally, _CENSUS)
+        .mapInArrow(_tally, ", ".join(map(" ".join, _COLUMNS.items())))
         .groupBy("path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -67,3 +41,45 @@ def path_census(lines: DataFrame) -> DataFrame:
             F.min("first_arrival_ms").alias("first_arrival_ms"),
         )
     )
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, line_counts, first_ms = Counter(), Counter(), {}
+        newest_first = batch.sort_by([("arrival_ms", "descending")]).to_pydict()
+        for text, arrival_ms in zip(newest_first["line_text"], newest_first["arrival_ms"]):
+            found = _typed_paths(text)
+            arrivals = dict.fromkeys(found, arrival_ms)
+            occurrences.update(found)
+            line_counts.update(arrivals.keys())
+            first_ms.update(arrivals)
+        rows = [
+            (_storable(path), _TYPE_NAMES[kind], count, line_counts[path, kind], first_ms[path, kind])
+            for (path, kind), count in occurrences.items()
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), list(_COLUMNS))
+
+
+def _typed_paths(text: str) -> list[tuple[str, type]]:
+    """The path and type of every value in a JSON object; nothing for any other text."""
+    try:
+        root = json.loads(text, parse_int=float, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return []
+    values = [("$", root)] if type(root) is dict else []
+    for path, value in values:
+        if type(value) is dict:
+            values.extend((f"{path}.{key}", member) for key, member in value.items())
+        elif type(value) is list:
+            values.extend((f"{path}[]", element) for element in value)
+    return [(path, type(value)) for path, value in values]
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not standard JSON")
+
+
+def _storable(path: str) -> str:
+    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold."""
+    return path.encode(errors="replace").decode()

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import hour_bucket
+from groundswell.functions.clock import hour_bucket, start_of_minute
 from groundswell.functions.counts import retained, trend
-from groundswell.operators.mentions import MENTION_KEY, as_answers, counted_mentions, mentions_of
+from groundswell.operators.mentions import (
+    MENTION_KEY,
+    as_answers,
+    counted_leads,
+    counted_mentions,
+    mentions_of,
+    windowed_leads,
+)
 from groundswell.operators.ranking import rank_state, top_per_group
 from groundswell.operators.repeats import first_per_key
 from groundswell.operators.span import arrival_span
-from groundswell.operators.spells import activity, live_state, state_at
-from groundswell.settings import Settings
+from groundswell.operators.spells import activity, kept_bucket, live_state, state_at, window_activity
+from groundswell.settings import Counting, Settings
 from groundswell.sources.broker import subscribed
 from groundswell.sources.messages import decode_messages
 from groundswell.storage.workspace import materialize
@@ -19,13 +26,27 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def rank_log(records: DataFrame, channels: str, settings: Settings, as_of: int | None = None) -> DataFrame:
+def rank_log(
+    records: DataFrame,
+    channels: str,
+    settings: Settings,
+    as_of: int | None = None,
+    counting: Counting = Counting.EVERY_TOPIC,
+) -> DataFrame:
     """The trending topics of some channels at ``as_of``, by default when their last record came."""
     records = records.where(subscribed(channels))
     if as_of is None:
         as_of = arrival_span(records).last_ms
-    mentions = counted_mentions(decode_messages(records.where(F.col("arrival_ms") <= as_of)))
-    return rank_state(state_at(mentions, as_of, settings), as_of, settings)
+    rsvps = decode_messages(records.where(F.col("arrival_ms") <= as_of))
+    match Counting(counting):
+        case Counting.EVERY_TOPIC:
+            state = state_at(counted_mentions(rsvps), as_of, settings)
+        case Counting.FIRST_TOPIC:
+            state = state_at(counted_leads(rsvps), as_of, settings)
+        case Counting.WINDOWED:
+            rows = window_activity(windowed_leads(rsvps, settings.repeat_window_ms), as_of, settings)
+            state = live_state(rows, start_of_minute(as_of), settings)
+    return rank_state(state, as_of, settings)
 
 
 def read_requests(typed: DataFrame) -> DataFrame:
@@ -63,7 +84,7 @@ def rank_requests(records: DataFrame, requests: DataFrame) -> DataFrame:
     routes = wanted.selectExpr("subscription", "as_of", "explode(reached) AS channel").distinct()
     mentions = mentions_of(as_answers(decode_messages(records))).join(routes, "channel")
     counted = first_per_key(mentions, [*MENTION_KEY, "subscription"])
-    rows = activity(counted, widest.idle_timeout_ms, "subscription", "as_of", "bucket")
+    rows = activity(counted, widest.idle_timeout_ms, "subscription", "as_of", kept_bucket(F.col("as_of"), widest))
     state = live_state(rows, F.col("as_of"), widest, ["topic", "subscription", "as_of"])
 
     now = hour_bucket("as_of")

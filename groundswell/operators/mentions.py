@@ -7,9 +7,9 @@ many people as the RSVP brings and belongs to the hour in which the answer was g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import hour_bucket
+from groundswell.functions.clock import MINUTE_MS, hour_bucket
 from groundswell.functions.text import is_interested, trimmed
-from groundswell.operators.repeats import first_per_key
+from groundswell.operators.repeats import arrival_order, first_per_key, window_turns, with_last_seen
 
 MENTION_KEY = ("rsvp_id", "topic")
 
@@ -27,8 +27,12 @@ def as_answers(rsvps: DataFrame) -> DataFrame:
 
 
 def with_credit(answers: DataFrame) -> DataFrame:
-    """Add how many people an answer brings (``weight``) and the hour that gets them (``bucket``)."""
-    return answers.withColumns({"weight": F.expr("1 + guests"), "bucket": hour_bucket("mtime")})
+    """Add how many people an answer brings (``weight``) and the hour that gets them (``bucket``).
+
+    Guests have no range check. What overflows 64 bits, here or in a topic's state, is left out, so
+    that one absurd message cannot stop a job at every restart.
+    """
+    return answers.withColumns({"weight": F.expr("try_add(guests, 1)"), "bucket": hour_bucket("mtime")})
 
 
 def mentions_of(answers: DataFrame) -> DataFrame:
@@ -53,3 +57,14 @@ def lead_mentions(answers: DataFrame) -> DataFrame:
 def counted_mentions(rsvps: DataFrame) -> DataFrame:
     """The first mention of each topic by each RSVP, however far apart the repeats are."""
     return first_per_key(mentions_of(as_answers(rsvps)), MENTION_KEY)
+
+
+def counted_leads(rsvps: DataFrame) -> DataFrame:
+    """The very first mention of each RSVP, whatever its topic."""
+    return first_per_key(lead_mentions(as_answers(rsvps)), ["rsvp_id"], [*arrival_order(rsvps), "topic"])
+
+
+def windowed_leads(rsvps: DataFrame, window_ms: int) -> DataFrame:
+    """Each answer's first mention, with the sliding windows in which it stands for its RSVP."""
+    leads = lead_mentions(as_answers(rsvps))
+    return window_turns(with_last_seen(leads, ["rsvp_id"], ["topic", "weight", "bucket"], MINUTE_MS), window_ms)

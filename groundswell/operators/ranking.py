@@ -54,6 +54,11 @@ def top_per_group(
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
 
 
+def lowest_listed(rows: DataFrame, keys: Sequence[str], n: int, score: str) -> DataFrame:
+    """For each key with at least ``n`` topics, the score of the ``n``-th as ``bar``."""
+    return top_per_group(rows, keys, n, score).where(F.col("rank") == n).select(*keys, F.col(score).alias("bar"))
+
+
 def rank_state(state: DataFrame, as_of: int, settings: Settings) -> DataFrame:
     """The published list of a live state: ``rank``, ``topic`` and ``trend``."""
     score = trend("counts", bucket_of(as_of), settings.decay)

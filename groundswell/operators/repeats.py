@@ -47,9 +47,9 @@ def with_last_seen(
     slot. It costs a sort; if the ``busy`` rows are known, the others are spared it.
 
     ``recent`` holds the keys' ``last_ms`` from earlier input (see ``recent_arrivals``). Returned are
-    the keys, the arrival order and the ``carried`` columns.
+    the keys, the arrival order and the ``carried`` columns, which also settle any remaining tie.
     """
-    order = arrival_order(rows)
+    order = dict.fromkeys([*arrival_order(rows), *carried])
     busy = F.lit(True) if busy is None else busy
     sightings = (
         rows.where(busy)
@@ -62,7 +62,8 @@ def with_last_seen(
         # Having no arrival of their own, these sort before all new rows.
         sightings = sightings.unionByName(recent, allowMissingColumns=True)
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sightings.withColumn("seen_ms", F.max("last_ms").over(before)).where("arrival_ms IS NOT NULL").drop("last_ms")
+    seen = sightings.withColumn("seen_ms", F.max("last_ms").over(before))
+    return seen.where("arrival_ms IS NOT NULL").drop("last_ms")
 
 
 def recent_arrivals(rows: DataFrame, keys: Sequence[str], since_ms: int, recent: DataFrame) -> DataFrame:

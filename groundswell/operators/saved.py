@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.clock import bucket_of, hour_bucket
 from groundswell.functions.counts import retained, total_attendance, trend
 from groundswell.functions.json import encode
+from groundswell.operators.partitioning import with_summary
 from groundswell.operators.ranking import top_per_group
 from groundswell.settings import Settings
 
@@ -69,9 +70,8 @@ def as_json(states: DataFrame) -> DataFrame:
 
 def ranking_texts(states: DataFrame, settings: Settings) -> DataFrame:
     """Each run's list as it stood at its last update: the names, one per line, over all its hours."""
-    times = states.groupBy("run_id").agg(F.coalesce(F.max("last_seen_ms"), F.lit(0)).alias("time_ms"))
-    score = trend("counts", hour_bucket("time_ms"), settings.decay)
-    scored = states.join(times, "run_id").select("run_id", "time_ms", "topic", score.alias("trend"))
+    timed = with_summary(states, "run_id", F.expr("coalesce(max(last_seen_ms), 0) AS time_ms"))
+    scored = timed.withColumn("trend", trend("counts", hour_bucket("time_ms"), settings.decay))
     return (
         top_per_group(scored, ["run_id"], settings.top_n)
         .groupBy("run_id", "time_ms")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import bucket_of, hour_bucket, period
+from groundswell.functions.clock import MINUTE_MS, hour_bucket, period
 from groundswell.functions.counts import COUNTS_TYPE, collect_counts
 from groundswell.settings import Settings
 
@@ -31,10 +31,32 @@ def activity(mentions: DataFrame, timeout_ms: int, *by: Column | str) -> DataFra
         F.min("arrival_ms").alias("first_ms"),
         F.max("arrival_ms").alias("last_ms"),
         F.count("*").alias("mentions"),
-        F.sum("weight").alias("attendance"),
+        F.try_sum("weight").alias("attendance"),
     ).drop("slot")
 
 
+def kept_bucket(as_of: Column | int, settings: Settings) -> Column:
+    """``bucket``, or null if it is too old at ``as_of``. Old mentions still keep a topic alive."""
+    oldest = hour_bucket(F.lit(as_of)) - settings.kept_hours
+    return F.when(F.col("bucket") >= oldest, F.col("bucket")).alias("bucket")
+
+
+def window_activity(turns: DataFrame, as_of: int, settings: Settings) -> DataFrame:
+    """Activity rows for mentions that count in each minute of their ``window_turns``, up to ``as_of``."""
+    minute = as_of // MINUTE_MS
+    due = turns.where(f"from_minute <= {minute}").withColumn("to_minute", F.expr(f"least(to_minute, {minute})"))
+    slot = period(F.col("from_minute") * MINUTE_MS, settings.idle_timeout_ms).alias("slot")
+    return (
+        due.groupBy("topic", slot, kept_bucket(as_of, settings))
+        .agg(
+            (F.min("from_minute") * MINUTE_MS).alias("first_ms"),
+            (F.max("to_minute") * MINUTE_MS).alias("last_ms"),
+            F.expr("try_sum(try_multiply(weight, to_minute - from_minute + 1)) AS attendance"),
+        )
+        .drop("slot")
+    )
+
+
 def state_as_activity(state: DataFrame) -> DataFrame:
     """Topic state as activity rows, so that new activity can be added to it."""
     return state.selectExpr(
@@ -64,12 +86,19 @@ def spells(rows: DataFrame, timeout_ms: Column | int, keys: Sequence[str] = TOPI
     )
 
 
-def with_survival(rows: DataFrame, as_of: Column | int, timeout_ms: int, keys: Sequence[str] = TOPIC) -> DataFrame:
-    """Mark the activity rows that ``survive``: no pause between them and ``as_of`` is too long."""
+def with_spell_end(rows: DataFrame, timeout_ms: int, keys: Sequence[str] = TOPIC) -> DataFrame:
+    """Give each activity row ``idle_ms``, the first moment at which its spell is over.
+
+    One row of each spell, the earliest, is marked as the one that ``opens`` it.
+    """
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("last_ms"))
     resumed_ms = F.min("first_ms").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    paused = rows.withColumn("_pause", F.coalesce(resumed_ms, F.lit(as_of)) - F.col("last_ms"))
-    return paused.withColumn("survives", F.max("_pause").over(newest_first) <= timeout_ms).drop("_pause")
+    ends = F.coalesce(resumed_ms - F.col("last_ms") > timeout_ms, F.lit(True))
+    marks = {
+        "idle_ms": F.expr(f"min(if(_ends, last_ms + {timeout_ms + 1}, NULL))").over(newest_first),
+        "opens": F.lead("_ends", 1, True).over(newest_first),
+    }
+    return rows.withColumn("_ends", ends).withColumns(marks).drop("_ends")
 
 
 def live_state(rows: DataFrame, as_of: Column | int, settings: Settings, keys: Sequence[str] = TOPIC) -> DataFrame:
@@ -77,12 +106,11 @@ def live_state(rows: DataFrame, as_of: Column | int, settings: Settings, keys: S
 
     If ``as_of`` is a column, it must be one of the keys.
     """
-    kept = F.col("bucket") >= hour_bucket(F.lit(as_of)) - settings.kept_hours
     return (
-        with_survival(rows, as_of, settings.idle_timeout_ms, keys)
-        .where("survives")
-        .groupBy(*keys, F.when(kept, F.col("bucket")).alias("bucket"))
-        .agg(F.max("last_ms").alias("last_ms"), F.sum("attendance").alias("attendance"))
+        with_spell_end(rows, settings.idle_timeout_ms, keys)
+        .where(F.col("idle_ms") > as_of)
+        .groupBy(*keys, kept_bucket(as_of, settings))
+        .agg(F.max("last_ms").alias("last_ms"), F.try_sum("attendance").alias("attendance"))
         .groupBy(*keys)
         .agg(F.max("last_ms").alias("last_seen_ms"), collect_counts().alias("counts"))
     )
@@ -90,15 +118,15 @@ def live_state(rows: DataFrame, as_of: Column | int, settings: Settings, keys: S
 
 def live_totals(mentions: DataFrame, as_of: int, settings: Settings) -> DataFrame:
     """Per live topic, the attendance and number of its kept hours, and what resets took from them."""
-    rows = activity(mentions, settings.idle_timeout_ms, "bucket")
+    rows = activity(mentions, settings.idle_timeout_ms, kept_bucket(as_of, settings))
     return (
-        with_survival(rows, as_of, settings.idle_timeout_ms)
-        .withColumn("kept", F.col("bucket") >= bucket_of(as_of) - settings.kept_hours)
+        with_spell_end(rows, settings.idle_timeout_ms)
+        .withColumns({"survives": F.col("idle_ms") > as_of, "kept": F.expr("if(bucket IS NULL, 0, attendance)")})
         .groupBy("topic")
         .agg(
-            F.expr("sum(if(kept AND survives, attendance, 0)) AS attendance"),
-            F.expr("count(DISTINCT if(kept AND survives, bucket, NULL)) AS bucket_count"),
-            F.expr("sum(if(kept AND NOT survives, attendance, 0)) AS forgotten"),
+            F.expr("sum(if(survives, kept, 0)) AS attendance"),
+            F.expr("count(DISTINCT if(survives, bucket, NULL)) AS bucket_count"),
+            F.expr("sum(if(survives, 0, kept)) AS forgotten"),
             F.expr("bool_or(survives) AS live"),
         )
         .where("live")
@@ -109,4 +137,4 @@ def live_totals(mentions: DataFrame, as_of: int, settings: Settings) -> DataFram
 def state_at(mentions: DataFrame, as_of: int, settings: Settings) -> DataFrame:
     """``live_state`` straight from counted mentions. Those that arrive later are not seen."""
     seen = mentions.where(F.col("arrival_ms") <= as_of)
-    return live_state(activity(seen, settings.idle_timeout_ms, "bucket"), as_of, settings)
+    return live_state(activity(seen, settings.idle_timeout_ms, kept_bucket(as_of, settings)), as_of, settings)

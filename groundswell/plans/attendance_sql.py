@@ -1,10 +1,11 @@
 """The results of ``attendance`` in plain DuckDB SQL."""
 
-from groundswell.plans.sql_parts import IS_YES, STORED_FEED, WINDOW_WINNERS, live_topics
+from groundswell.plans.sql_parts import IS_YES, STORED_FEED, live_topics, window_winners
 
 INTERESTED_DELIVERIES = f"""
 WITH {STORED_FEED}
-SELECT delivery_id, rsvp_id, weight, bucket, (SELECT now FROM clock) - bucket AS age_hours FROM answers WHERE {IS_YES}"""
+SELECT delivery_id, rsvp_id, weight, bucket, (SELECT now FROM clock) - bucket AS age_hours
+FROM answers WHERE {IS_YES}"""
 
 ALL_MENTIONS = f"WITH {STORED_FEED} SELECT delivery_id, pos, topic, rsvp_id, weight, bucket FROM mentions"
 
@@ -55,7 +56,7 @@ SELECT topic, sum(weight)::BIGINT AS gross, coalesce(sum(final_weight), 0)::BIGI
 FROM counted LEFT JOIN standing USING (rsvp_id, topic) GROUP BY ALL"""
 
 COUNTING_RULES_COMPARED = f"""
-WITH {STORED_FEED}, {WINDOW_WINNERS.format(order="turn")},
+WITH {STORED_FEED}, {window_winners("turn")},
 leads AS (SELECT * FROM mentions QUALIFY row_number() OVER (PARTITION BY rsvp_id ORDER BY turn, pos) = 1)
 SELECT topic, sum(weight)::BIGINT AS documented,
        (SELECT coalesce(sum(weight), 0)::BIGINT FROM leads WHERE leads.topic = counted.topic) AS first_only,

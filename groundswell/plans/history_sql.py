@@ -42,7 +42,8 @@ SELECT timeout_minutes,
        (SELECT count(*) FROM stays WHERE timeout_minutes = t.timeout_minutes
           AND next_ms - arrival_ms > timeout_minutes * 60000) AS resets,
        (SELECT coalesce(max(live), 0)::BIGINT FROM levels WHERE timeout_minutes = t.timeout_minutes) AS peak_live,
-       (SELECT count(*) FROM stays JOIN clock ON until_ms > as_of WHERE timeout_minutes = t.timeout_minutes) AS final_live
+       (SELECT count(*) FROM stays JOIN clock ON until_ms > as_of
+        WHERE timeout_minutes = t.timeout_minutes) AS final_live
 FROM timeouts AS t"""
 
 TOPIC_BURSTS = f"""

@@ -1,6 +1,6 @@
 """The results of ``ingest`` in plain DuckDB SQL, computed at once instead of batch by batch."""
 
-from groundswell.plans.sql_parts import DECODED_LOG, DELIVERY_MENTIONS, IS_YES, WINDOW_WINNERS
+from groundswell.plans.sql_parts import DECODED_LOG, DELIVERY_MENTIONS, IS_YES, window_winners
 
 RELAYED_RECORDS = """
 SELECT line_id, 'live' AS channel, false AS has_key, line_text AS value_text, strlen(line_text) AS value_bytes
@@ -23,7 +23,8 @@ FROM decoded GROUP BY 1, 2"""
 LATEST_ANSWERS = """
 SELECT rsvp_id, delivery_id, mtime, response, guests, event_id, count(*) OVER (PARTITION BY rsvp_id) AS deliveries
 FROM rsvps WHERE rsvp_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY rsvp_id ORDER BY mtime DESC NULLS LAST, arrival_ms DESC, delivery_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY rsvp_id ORDER BY mtime DESC NULLS LAST, arrival_ms DESC, delivery_id DESC) = 1"""
 
 CLEAN_FEED = f"""
 WITH {DELIVERY_MENTIONS}
@@ -31,5 +32,5 @@ SELECT delivery_id, rsvp_id, arrival_ms, mtime, guests FROM answers WHERE {IS_YE
 QUALIFY coalesce(arrival_ms - lag(arrival_ms) OVER (PARTITION BY rsvp_id ORDER BY turn) > 600000, true)"""
 
 SLIDING_WINDOWS = f"""
-WITH {DELIVERY_MENTIONS}, {WINDOW_WINNERS.format(order="turn")}
+WITH {DELIVERY_MENTIONS}, {window_winners("turn")}
 SELECT (minute + 1) * 60000 AS window_end_ms, rsvp_id, topic, weight, bucket FROM winners"""

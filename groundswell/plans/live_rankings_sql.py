@@ -7,10 +7,10 @@ from groundswell.plans.sql_parts import (
     DELIVERY_MENTIONS,
     MESSAGE_MENTIONS,
     SAVED_HOURS,
-    WINDOW_WINNERS,
     final_clock,
     live_topics,
     place,
+    window_winners,
 )
 
 _STREAMED_TOPICS = f"{MESSAGE_MENTIONS}, {COUNTED_AFTER_PAUSE}, {final_clock('decoded')}, {live_topics()}"
@@ -24,7 +24,7 @@ RANKING_OF_RELAYED_LINES = f"""
 WITH {DECODED_LINES}, {_STREAMED_TOPICS} SELECT {place()}, topic, trend FROM topics QUALIFY rank <= 10"""
 
 WINDOWED_RANKING = f"""
-WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {WINDOW_WINNERS.format(order="arrival_ms, mtime, guests, topic")},
+WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {window_winners("arrival_ms, mtime, guests, topic")},
 clock AS (SELECT min(arrival_ms) // 60000 * 60000 AS start_ms, max(arrival_ms) // 60000 * 60000 AS as_of FROM decoded),
 counted AS (
     SELECT topic, minute * 60000 AS arrival_ms, bucket, weight FROM winners JOIN clock ON minute * 60000 <= as_of

@@ -9,7 +9,8 @@ objects AS (
 
 
 def _typed(path: str, sql_type: str, json_types: str) -> str:
-    return f"CASE WHEN json_type(doc, '{path}') SIMILAR TO '{json_types}' THEN try_cast(doc ->> '{path}' AS {sql_type}) END"
+    value = f"try_cast(doc ->> '{path}' AS {sql_type})"
+    return f"CASE WHEN json_type(doc, '{path}') SIMILAR TO '{json_types}' THEN {value} END"
 
 
 DECODED_RECORDS = f"""

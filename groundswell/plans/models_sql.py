@@ -7,7 +7,8 @@ WITH {STORED_FEED},
 hours AS (SELECT topic, bucket, sum(weight)::BIGINT AS total FROM counted GROUP BY ALL),
 decays AS (SELECT unnest([0, 5, 10, 20, 30]) AS decay_tenths),
 trials AS (
-    SELECT decay_tenths, unnest((SELECT range(min(arrival_ms) // 3600000, max(arrival_ms) // 3600000) FROM rsvps)) AS now
+    SELECT decay_tenths,
+           unnest((SELECT range(min(arrival_ms) // 3600000, max(arrival_ms) // 3600000) FROM rsvps)) AS now
     FROM decays),
 scored AS (
     SELECT decay_tenths, now, topic, {score(decay="decay_tenths / 10")} AS trend

@@ -11,7 +11,7 @@ from groundswell.operators.mentions import counted_mentions
 from groundswell.operators.ranking import explain_ranking, top
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import state_at
-from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Settings
+from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Counting, Settings
 from groundswell.sources.tables import BROKER_LOG, JOB_ARGUMENTS, RSVPS
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,16 @@ def trending_topics(
     return rank_log(BROKER_LOG.read(spark, data_dir), channels, Settings(top_n, last_days, decay), as_of)
 
 
+def trending_first_topics(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:
+    """Rank the stored broker log by each RSVP's first topic only, so that long topic lists gain nothing."""
+    return rank_log(BROKER_LOG.read(spark, data_dir), PRODUCTION_CHANNELS, settings, counting=Counting.FIRST_TOPIC)
+
+
+def trending_windowed(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:
+    """Rank the stored broker log with windowed counting, to check that stream without replaying it."""
+    return rank_log(BROKER_LOG.read(spark, data_dir), PRODUCTION_CHANNELS, settings, counting=Counting.WINDOWED)
+
+
 def rankings_by_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored request the ranking that it asks for, and log those that are rejected."""
     requests = read_requests(JOB_ARGUMENTS.read(spark, data_dir))

@@ -12,12 +12,29 @@ from groundswell.plans.sql_parts import (
     place,
     score,
     trim,
+    window_winners,
 )
 
 TRENDING_TOPICS = f"""
 WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {COUNTED_ONCE}, {final_clock("decoded")}, {live_topics()}
 SELECT {place()}, topic, trend FROM topics QUALIFY rank <= 20"""
 
+TRENDING_FIRST_TOPICS = f"""
+WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {final_clock("decoded")},
+counted AS (
+    SELECT * FROM mentions WHERE pos = 0
+    QUALIFY row_number() OVER (PARTITION BY rsvp_id ORDER BY arrival_ms, mtime, guests, topic) = 1),
+{live_topics()}
+SELECT {place()}, topic, trend FROM topics QUALIFY rank <= 20"""
+
+TRENDING_WINDOWED = f"""
+WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {window_winners("arrival_ms, mtime, guests, topic")},
+clock AS (SELECT max(arrival_ms) // 60000 * 60000 AS as_of FROM decoded),
+counted AS (
+    SELECT topic, minute * 60000 AS arrival_ms, bucket, weight FROM winners JOIN clock ON minute * 60000 <= as_of),
+{live_topics()}
+SELECT {place()}, topic, trend FROM topics QUALIFY rank <= 20"""
+
 RANKINGS_BY_ARGUMENTS = f"""
 WITH {DECODED_LOG}, {MESSAGE_MENTIONS},
 requests AS (
@@ -99,7 +116,8 @@ TRENDING_FOLDED_NAMES = rf"""
 WITH {STORED_FEED},
 folded AS (SELECT *, trim(regexp_replace(lower(topic), '[\x00-\x20\xA0]+', ' ', 'g'), ' ') AS name FROM mentions),
 firsts AS (SELECT * FROM folded QUALIFY row_number() OVER (PARTITION BY rsvp_id, name ORDER BY turn) = 1),
-hours AS (SELECT name, now, bucket, sum(weight)::BIGINT AS total FROM firsts JOIN clock ON bucket >= now - 24 GROUP BY ALL)
+hours AS (
+    SELECT name, now, bucket, sum(weight)::BIGINT AS total FROM firsts JOIN clock ON bucket >= now - 24 GROUP BY ALL)
 SELECT name AS topic, spellings, trend
 FROM (SELECT name, {score()} AS trend FROM hours GROUP BY name)
 JOIN (SELECT name, count(DISTINCT topic) AS spellings FROM folded GROUP BY name) USING (name)"""

@@ -1,7 +1,4 @@
-"""The pieces of DuckDB SQL that the plain statements of the jobs' results share.
-
-Upper-case names and ``live_topics`` are lists of common table expressions; the rest are expressions.
-"""
+"""The expressions and common table expressions that the jobs' plain DuckDB statements share."""
 
 
 def trim(text: str) -> str:
@@ -95,7 +92,8 @@ def live_topics(kept_hours: int = 24) -> str:
 paused AS (
     SELECT *, arrival_ms - lag(arrival_ms) OVER (PARTITION BY topic ORDER BY arrival_ms) > 4200000 AS reset
     FROM counted),
-spelled AS (SELECT *, count(*) FILTER (reset) OVER (PARTITION BY topic ORDER BY arrival_ms) + 1 AS spell_no FROM paused),
+spelled AS (
+    SELECT *, count(*) FILTER (reset) OVER (PARTITION BY topic ORDER BY arrival_ms) + 1 AS spell_no FROM paused),
 alive AS (
     SELECT as_of, topic, spell_no
     FROM (SELECT topic, spell_no, min(arrival_ms) AS first_ms, max(arrival_ms) AS last_ms FROM spelled GROUP BY ALL)
@@ -110,6 +108,14 @@ topics AS (
     FROM hours GROUP BY as_of, topic, spell_no)"""
 
 
+def window_winners(order: str) -> str:
+    """``winners``: for each ``minute`` and RSVP, its first leading mention of the last ten minutes."""
+    return f"""
+winners AS (
+    SELECT * FROM (SELECT *, arrival_ms // 60000 + unnest(range(10)) AS minute FROM mentions WHERE pos = 0)
+    QUALIFY row_number() OVER (PARTITION BY minute, rsvp_id ORDER BY {order}) = 1)"""
+
+
 def ticking_clock(length_ms: int) -> str:
     """``clock``: the last millisecond of every period in which the deliveries arrive."""
     return f"""
@@ -139,11 +145,6 @@ counted AS (
     SELECT * FROM mentions
     QUALIFY coalesce(arrival_ms - lag(arrival_ms) OVER (PARTITION BY rsvp_id, topic ORDER BY turn) > 600000, true))"""
 
-WINDOW_WINNERS = """
-winners AS (
-    SELECT * FROM (SELECT *, arrival_ms // 60000 + unnest(range(10)) AS minute FROM mentions WHERE pos = 0)
-    QUALIFY row_number() OVER (PARTITION BY minute, rsvp_id ORDER BY {order}) = 1)"""
-
 SAVED_HOURS = """
 saved_hours AS (
     SELECT run_id, topic, last_seen_ms, bucket, total

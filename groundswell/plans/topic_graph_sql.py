@@ -9,7 +9,8 @@ pairs AS (
     SELECT a.topic, b.topic AS related, count(*) AS shared, count(*) / (a.size + b.size - count(*)) AS similarity
     FROM sized AS a JOIN sized AS b ON a.rsvp_id = b.rsvp_id AND a.topic <> b.topic
     GROUP BY a.topic, b.topic, a.size, b.size HAVING shared >= 2)
-SELECT topic, {place("similarity", "related", within="topic")}, related, shared, similarity FROM pairs QUALIFY rank <= 5"""
+SELECT topic, {place("similarity", "related", within="topic")}, related, shared, similarity
+FROM pairs QUALIFY rank <= 5"""
 
 ALIAS_CLUSTERS = f"""
 WITH RECURSIVE entries AS (

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from enum import StrEnum
 
 from groundswell.functions.clock import MINUTE_MS
 
@@ -9,6 +10,19 @@ NEVER = 2**61
 """An idle timeout that no pause can reach."""
 
 
+class Counting(StrEnum):
+    """What a positive RSVP adds to a batch ranking."""
+
+    EVERY_TOPIC = "every-topic"
+    """Its weight, once, to each topic of its group and to its event's name."""
+
+    FIRST_TOPIC = "first-topic"
+    """Its weight, once, to the first of those alone."""
+
+    WINDOWED = "windowed"
+    """Its weight to the first of those, again in every minute for which the repeat window holds it."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """How topics are counted, kept and ranked.

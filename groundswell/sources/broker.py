@@ -4,7 +4,8 @@ Both hand out records in the layout of ``BROKER_LOG``. A Kafka topic is called a
 a partition a *shard*, because "topic" already means what an RSVP is about.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,13 @@ def records_as_text(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster. Spark needs its ``spark-sql-kafka-0-10`` package to reach one."""
+    """A Kafka cluster. Spark needs its ``spark-sql-kafka-0-10`` package to reach one.
+
+    ``extra`` holds further options of that connector, such as for security or ``startingOffsets``.
+    """
 
     servers: str
+    extra: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, group: str, channels: str) -> DataFrame:
         """Stream the records of the listed channels."""
@@ -38,7 +43,7 @@ class KafkaBroker:
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer that sends each record to the channel it names."""
         writer = self.to_kafka(records).writeStream.format("kafka")
-        return writer.option("kafka.bootstrap.servers", self.servers)
+        return writer.option("kafka.bootstrap.servers", self.servers).options(**self.extra)
 
     def options(self, group: str, channels: str) -> dict[str, str]:
         """The connector's options for a subscription."""
@@ -46,6 +51,7 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "kafka.group.id": group,
             "subscribe": ",".join(dict.fromkeys(channels.split(","))),
+            **self.extra,
         }
 
     @staticmethod
@@ -85,6 +91,6 @@ class FolderBroker:
 Broker = KafkaBroker | FolderBroker
 
 
-def connect(brokers: str) -> Broker:
+def connect(brokers: str, **kafka_options: str) -> Broker:
     """The broker at ``host:port,host:port``, or the folder at an address that has a slash."""
-    return FolderBroker(brokers) if "/" in brokers else KafkaBroker(brokers)
+    return FolderBroker(brokers) if "/" in brokers else KafkaBroker(brokers, kafka_options)

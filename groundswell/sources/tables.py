@@ -5,13 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.functions.counts import COUNTS_TYPE
-from groundswell.storage.folders import Folder
+from groundswell.operators.partitioning import spread_if_small
 
 TOPICS_TYPE = "array<struct<urlkey: string, topic_name: string>>"
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**19
-
 
 @dataclass(frozen=True)
 class Table:
@@ -22,17 +19,8 @@ class Table:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the whole table.
-
-        The feed compresses so well that a table too small to be split among the cores can still be
-        seconds of decoding. Such a table is spread over them first; a larger one is read as it is.
-        """
-        stored = Folder(spark, data_dir) / f"{self.name}.parquet"
-        rows = stored.read(self.schema)
-        cores = spark.sparkContext.defaultParallelism
-        if _WORTH_SPREADING_BYTES < stored.size() < _SMALLEST_SPLIT_BYTES * cores / 2:
-            return rows.repartition(cores, *self.row_key)
-        return rows
+        """Read the whole table."""
+        return spread_if_small(spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet"), *self.row_key)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Stream the table's files where they lie, in no particular order."""

@@ -57,18 +57,19 @@ class AppendLog:
     """A table that grows by one numbered batch of rows at a time."""
 
     def __init__(self, folder: Folder, schema: str):
-        self._batches = Versions(folder.create(), "batch")
+        self._folder = folder.create()
         self._schema = schema
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless it was added before."""
-        if number not in self._batches:
-            with self._batches.publishing(number) as draft:
+        name = f"batch={number}"
+        if not (self._folder / name).exists():
+            with self._folder.publishing(name) as draft:
                 rows.write.parquet(draft.path)
 
     def read(self) -> DataFrame:
         """All rows added so far."""
-        return self._batches.folder.read(self._schema).drop("batch")
+        return self._folder.read(self._schema).drop("batch")
 
 
 class UpsertTable:

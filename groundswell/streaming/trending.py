@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import MINUTE_MS, bucket_of, period
+from groundswell.functions.clock import MINUTE_MS, bucket_of, start_of_minute
 from groundswell.functions.counts import COUNTS_TYPE
 from groundswell.operators.ranking import rank_state, with_scores
 from groundswell.operators.saved import tidy
-from groundswell.operators.spells import STATE_SCHEMA, activity, live_state, state_as_activity
+from groundswell.operators.spells import (
+    STATE_SCHEMA,
+    activity,
+    kept_bucket,
+    live_state,
+    state_as_activity,
+    window_activity,
+)
 from groundswell.settings import Settings
 from groundswell.sinks.rankings import Ranking, RankingSink
 from groundswell.storage.folders import Folder
@@ -74,7 +81,8 @@ class TrendingJob(StatefulJob):
     def _gains(self, batch: MicroBatch) -> DataFrame:
         """The activity rows that a micro-batch adds."""
         counted = batch.counted_mentions(self.settings.repeat_window_ms)
-        return activity(counted, self.settings.idle_timeout_ms, "bucket").drop("mentions")
+        rows = activity(counted, self.settings.idle_timeout_ms, kept_bucket(batch.as_of, self.settings))
+        return rows.drop("mentions")
 
     def _idle_clock(self, ms: int) -> int:
         """A time at the precision with which idleness is judged."""
@@ -91,28 +99,18 @@ class WindowedTrendingJob(TrendingJob):
     _OWED = "topic string, bucket bigint, from_minute bigint, to_minute bigint, weight bigint"
 
     def _gains(self, batch: MicroBatch) -> DataFrame:
+        """The gains of the minutes so far. Those of the minutes to come are kept as ``owed``."""
         minute = batch.as_of // MINUTE_MS
         owed = materialize(
             batch.window_turns(self.settings.repeat_window_ms)
             .unionByName(batch.before.table("owed", self._OWED), allowMissingColumns=True)
             .groupBy("topic", "bucket", "from_minute", "to_minute")
-            .agg(F.sum("weight").alias("weight")),
+            .agg(F.try_sum("weight").alias("weight")),
             batch.scratch,
         )
         later = owed.where(f"to_minute > {minute}")
         batch.keep("owed", later.withColumn("from_minute", F.expr(f"greatest(from_minute, {minute + 1})")))
-
-        due = owed.where(f"from_minute <= {minute}").withColumn("to_minute", F.expr(f"least(to_minute, {minute})"))
-        slot = period(F.col("from_minute") * MINUTE_MS, self.settings.idle_timeout_ms).alias("slot")
-        return (
-            due.groupBy("topic", "bucket", slot)
-            .agg(
-                (F.min("from_minute") * MINUTE_MS).alias("first_ms"),
-                (F.max("to_minute") * MINUTE_MS).alias("last_ms"),
-                F.expr("sum(weight * (to_minute - from_minute + 1)) AS attendance"),
-            )
-            .drop("slot")
-        )
+        return window_activity(owed, batch.as_of, self.settings)
 
     def _idle_clock(self, ms: int) -> int:
-        return ms - ms % MINUTE_MS
+        return start_of_minute(ms)

@@ -8,13 +8,20 @@ from tests.feeds import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone far from UTC shows that no result depends on it.
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    # The tests are thousands of tiny jobs, which never repay the optimizing compiler or plan reports.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "4g",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows that no result depends on it.
-    session = open_session(
-        "local[*]", **{"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"}
-    )
+    session = open_session("local[*]", **SESSION)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

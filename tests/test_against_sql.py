@@ -33,6 +33,8 @@ STATEMENTS = {
     live_rankings.stream_trending_warm_start: live_rankings_sql.WARM_START_RANKING,
     live_rankings.feed_to_ranking: live_rankings_sql.RANKING_OF_RELAYED_LINES,
     rankings.trending_topics: rankings_sql.TRENDING_TOPICS,
+    rankings.trending_first_topics: rankings_sql.TRENDING_FIRST_TOPICS,
+    rankings.trending_windowed: rankings_sql.TRENDING_WINDOWED,
     rankings.rankings_by_arguments: rankings_sql.RANKINGS_BY_ARGUMENTS,
     rankings.popular_topics: rankings_sql.POPULAR_TOPICS,
     rankings.trend_breakdown: rankings_sql.TREND_BREAKDOWN,

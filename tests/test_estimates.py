@@ -63,7 +63,8 @@ def test_rolling_reach(spark, data_dir):
         (topic, bucket): len(set().union(*(hours.get((topic, bucket - age), ()) for age in range(25))))
         for topic, bucket in hours
     }
-    assert_close_counts({row[:2]: row.members for row in estimates.approx_rolling_reach(spark, data_dir).collect()}, exact)
+    rows = estimates.approx_rolling_reach(spark, data_dir).collect()
+    assert_close_counts({row[:2]: row.members for row in rows}, exact)
 
 
 def assert_quantiles(rows, lags: dict[int, list[int]]):

@@ -44,7 +44,8 @@ def assert_sound_communities(rows, links):
 
     def surplus(these, those):
         between = sum(weight for topic in these for other, weight in links[topic].items() if other in those)
-        return between / total - np.prod([sum(links[topic].total() for topic in side) / total for side in (these, those)])
+        shares = [sum(links[topic].total() for topic in side) / total for side in (these, those)]
+        return between / total - np.prod(shares)
 
     found = grouped(row[:2] for row in rows)
     assert sorted(row.topic for row in rows) == sorted(links)
@@ -76,7 +77,7 @@ def test_one_basket_of_everything_costs_a_few_candidates_per_topic(spark):
 
 
 def test_frequent_sets_are_exact_with_wide_baskets(members, baskets):
-    counts = Counter(topics for basket in baskets for size in (2, 3, 4) for topics in combinations(sorted(basket), size))
+    counts = Counter(topics for basket in baskets for n in (2, 3, 4) for topics in combinations(sorted(basket), n))
     for needed in (3, 5):
         found = frequent_sets(members, min_baskets=needed).collect()
         expected = [(topics, n) for topics, n in counts.items() if n >= needed]

@@ -59,7 +59,8 @@ def test_landed_files_are_relayed_ranked_saved_and_used_as_a_seed(spark, tmp_pat
 
     landing, broker = tmp_path / "landing", tmp_path / "broker"
     landing.mkdir()
-    for number, lines in enumerate([[message(delivery(1, 0, ["A"], "E")), "", "{"], [message(delivery(2, 0, [], "E"))]]):
+    files = [[message(delivery(1, 0, ["A"], "E")), "", "{"], [message(delivery(2, 0, [], "E"))]]
+    for number, lines in enumerate(files):
         (landing / f"{number}.jsonl").write_text("\n".join(lines))
         command("relay", landing, broker, "live", "--checkpoint", tmp_path / "relay", "--catch-up")
     assert spark.read.parquet(str(broker)).count() == 4

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from groundswell import NEVER, Settings
+from groundswell import NEVER, Counting, Settings
 from groundswell.functions.counts import COUNTS_TYPE, trend
 from groundswell.operators.history import Ticks, rankings, tick_activity
 from groundswell.operators.log_ranking import rank_log
@@ -20,9 +20,9 @@ from groundswell.sources.tables import RSVPS
 from tests.feeds import EVENING, HOUR, MINUTE, as_table, at, delivery, records_of
 
 
-def ranking(spark, deliveries, as_of=None, **settings) -> list[tuple[str, int]]:
+def ranking(spark, deliveries, as_of=None, counting=Counting.EVERY_TOPIC, **settings) -> list[tuple[str, int]]:
     records = spark.createDataFrame(as_table("rsvp_messages", records_of(deliveries)))
-    listed = rank_log(records, "live", Settings(**settings), as_of).collect()
+    listed = rank_log(records, "live", Settings(**settings), as_of, counting).collect()
     assert [entry.rank for entry in listed] == list(range(1, len(listed) + 1))
     return [(entry.topic, entry.trend) for entry in listed]
 
@@ -59,6 +59,8 @@ def test_score(spark, by_age, decay, expected):
         ({"top_n": 2**31 - 1}, [("E3", 4), ("A", 3), ("E2", 2), ("B", 1), ("C", 1)]),
         ({"idle_timeout_ms": NEVER}, [("E3", 4), ("A", 3), ("B", 2), ("E2", 2), ("C", 1), ("E1", 1)]),
         ({"idle_timeout_ms": NEVER, "decay": 0}, [("A", 6), ("B", 4), ("E3", 4), ("E1", 3), ("E2", 3), ("C", 2)]),
+        ({"counting": Counting.FIRST_TOPIC}, [("E3", 4), ("A", 2), ("B", 1)]),
+        ({"counting": Counting.WINDOWED}, [("A", 23), ("E3", 12), ("B", 6)]),
     ],
 )
 def test_an_evening_of_rsvps(spark, settings, expected):

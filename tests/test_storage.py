@@ -67,7 +67,8 @@ def test_the_attendance_table_survives_repeated_and_interrupted_merges(spark, fo
     def crash(*_):
         raise RuntimeError
 
-    saved = [{"topic": "A", "run_id": 1, "counts": [{"bucket": START_BUCKET - age, "attendance": 5} for age in (0, 30)]}]
+    hours = [{"bucket": START_BUCKET - age, "attendance": 5} for age in (0, 30)]
+    saved = [{"topic": "A", "run_id": 1, "counts": hours}]
     table = AttendanceTable(folder, kept_hours=48)
     table.create(spark.createDataFrame(as_table("saved_states", saved)))
     table.merge(day(0, 1))

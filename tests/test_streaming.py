@@ -21,7 +21,7 @@ from groundswell.sources.broker import FolderBroker, KafkaBroker, connect
 from groundswell.sources.heartbeat import with_heartbeat
 from groundswell.sources.messages import decode_messages
 from groundswell.sources.replay import Replay
-from groundswell.sources.tables import BROKER_LOG, RSVPS
+from groundswell.sources.tables import BROKER_LOG
 from groundswell.streaming.hourly import HourlyJob, RankingChangesJob, SnapshotJob
 from groundswell.streaming.job import AS_INPUT_COMES, UNTIL_CAUGHT_UP
 from groundswell.streaming.tallies import FeedHealthJob, LateCreditsJob, LatestAnswersJob
@@ -105,6 +105,13 @@ def test_windowed_counting_owes_its_gains_across_batches(spark, folder):
     assert job.ranking().collect() == [(1, "A", 23), (2, "E3", 12), (3, "B", 6)]
 
 
+def test_of_simultaneous_messages_the_smallest_topic_wins_the_window(folder):
+    inbox, job = Inbox(folder, BROKER_LOG), WindowedTrendingJob(folder / "checkpoint")
+    inbox.drop(records_of([delivery(1, 0, [topic]) for topic in "BAC"]))
+    job.start(decode_messages(inbox.stream), UNTIL_CAUGHT_UP).awaitTermination()
+    assert job.ranking().collect() == [(1, "A", 1)]
+
+
 def test_a_resumed_job_reads_nothing_twice_and_still_knows_its_repeats(folder, capsys):
     inbox, checkpoint = Inbox(folder), folder / "checkpoint"
     inbox.feed(TrendingJob(checkpoint), [delivery(1, 0, ["A"], "E", guests=2)])
@@ -141,10 +148,18 @@ def test_rows_from_before_the_clock_count_and_their_repeats_do_not(folder):
     assert job.ranking().collect() == [(1, "A", 2)]
 
 
+def test_absurd_numbers_of_guests_do_not_stop_the_job(folder):
+    inbox, job = Inbox(folder), TrendingJob(folder / "checkpoint")
+    absurd = [delivery(number, 0, event="absurd", guests=2**63 - number) for number in (1, 2, 3)]
+    inbox.feed(job, [*absurd, delivery(4, 0, event="plain")])
+    assert job.ranking().collect() == [(1, "plain", 1), (2, "absurd", 0)]
+
+
 def test_a_very_busy_id_is_counted_like_any_other(folder):
     rng = random.Random(0)
     minutes = [start + rng.random() * 25 for start in (0, 36, 70) for _ in range(500)]
-    rows = [delivery(rng.choice([None] * 9 + [5]), minute, event=rng.choice("ABCDEFGH" * 9 + "xyz")) for minute in minutes]
+    ids, events = [None] * 9 + [5], "ABCDEFGH" * 9 + "xyz"
+    rows = [delivery(rng.choice(ids), minute, event=rng.choice(events)) for minute in minutes]
     rows = model.in_arrival_order(rows * 2)
     inbox, job = Inbox(folder), RunningTotalsJob(folder / "checkpoint", folder / "output")
     inbox.feed(job, rows[:1500])
@@ -234,11 +249,12 @@ def test_subscribing_to_the_stored_log_hands_on_every_record(spark, awkward_dir)
 
 
 def test_kafka_rows_become_records_and_back(spark):
-    broker = connect("one:9092,two:9092")
+    broker = connect("one:9092,two:9092", startingOffsets="earliest")
     assert broker.options("ranking", "live,mirror,live") == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "kafka.group.id": "ranking",
         "subscribe": "live,mirror",
+        "startingOffsets": "earliest",
     }
     rows = spark.sql(
         """SELECT binary(NULL) AS key, binary('{}') AS value, 'live' AS topic, 3 AS partition, 9L AS offset,
@@ -290,4 +306,5 @@ def test_every_refresh_is_pushed_as_it_stood_at_its_time(spark, awkward_dir, tmp
     for ranking in sent:
         expected = ranking_in_sql(read_rows(awkward_dir, "rsvp_messages"), ranking["as_of"], tmp_path)
         assert ranking["entries"] == expected.sort_by("rank").to_pylist()
-    assert sorted(mirrored) == [(r["refresh"], r["as_of"], *entry.values()) for r in sent for entry in r["entries"]] != []
+    entries = [(r["refresh"], r["as_of"], *entry.values()) for r in sent for entry in r["entries"]]
+    assert entries and sorted(mirrored) == entries
