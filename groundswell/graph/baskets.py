@@ -8,6 +8,9 @@ from groundswell.operators.mentions import as_answers, mentions_of
 from groundswell.operators.partitioning import with_summary
 from groundswell.storage.workspace import materialize
 
+WIDE_BASKET = 128
+"""A basket with more topics than this is *wide*: too large to have its pairs listed."""
+
 
 def group_baskets(rsvps: DataFrame) -> DataFrame:
     """Every topic that a group has listed in any delivery, whatever the answer."""
@@ -23,3 +26,17 @@ def rsvp_baskets(rsvps: DataFrame) -> DataFrame:
 def linked_members(members: DataFrame) -> DataFrame:
     """The members that share their basket with others, and the number of those as ``links``."""
     return with_summary(members, "basket", F.expr("count(*) - 1 AS links")).where("links > 0")
+
+
+def wide_baskets(members: DataFrame, wide: int) -> DataFrame:
+    """The baskets that hold more than ``wide`` topics, with their ``width``."""
+    return members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide)
+
+
+def topics_with_notes(members: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per topic, the number of its baskets as ``size``, and a note of which ``wide`` ones it is in."""
+    return (
+        members.join(wide, "basket", "left")
+        .groupBy("topic")
+        .agg(F.count("*").alias("size"), F.expr("sort_array(collect_list(nvl2(width, basket, NULL))) AS wide"))
+    )

@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.graph.baskets import linked_members
+from groundswell.graph.baskets import WIDE_BASKET, linked_members
 from groundswell.graph.components import connected_components, name_clusters
-from groundswell.graph.overlap import WIDE_BASKET, Overlaps
+from groundswell.graph.overlap import Overlaps
 from groundswell.operators.ranking import top_per_group
 from groundswell.storage.workspace import materialize
 

@@ -1,7 +1,8 @@
 """Bundles of topics that many baskets hold together.
 
 Spark's FP-growth cannot be told a largest size, and two baskets that share sixty topics would have
-it list 2**60 sets. So sets are grown here one topic at a time, and only from frequent ones.
+it list 2**60 sets. So sets are grown here one topic at a time, and only from frequent ones. A set is
+written as a ``stem`` and an ``ending``, its last item in name order.
 """
 
 import math
@@ -11,34 +12,53 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.graph.baskets import WIDE_BASKET, topics_with_notes, wide_baskets
 from groundswell.operators.partitioning import spread
 from groundswell.storage.workspace import materialize
 
+_WIDE_BASKETS_OF_SET = "size(aggregate(stem, ending.wide, (common, item) -> array_intersect(common, item.wide)))"
+
 
 def frequent_sets(
-    members: DataFrame, min_share: Fraction = Fraction(1, 1000), min_baskets: int = 2, max_size: int = 4
+    members: DataFrame,
+    min_share: Fraction = Fraction(1, 1000),
+    min_baskets: int = 2,
+    max_size: int = 4,
+    wide: int = WIDE_BASKET,
 ) -> DataFrame:
-    """Every set of two to ``max_size`` topics that enough baskets hold: ``topics`` and ``baskets``.
-
-    Rare topics are dropped first. At most ``1 / min_share`` times the mean basket width remain,
-    which bounds the work for even the widest basket, whatever the size of the input.
-    """
+    """Every set of two to ``max_size`` topics that enough baskets hold: ``topics`` and ``baskets``."""
     needed = max(min_baskets, math.ceil(min_share * members.select("basket").distinct().count()))
-    held = members.selectExpr("basket", "1L AS baskets", "cast(array() AS array<string>) AS stem", "topic AS ending")
-    found = []
-    for size in range(1, max_size + 1):
+    held, found = _single_items(members, needed, wide), []
+    for size in range(2, max_size + 1):
+        held = _grow(held)
         counted = held.groupBy("stem", "ending").agg(F.sum("baskets").alias("baskets"))
+        counted = counted.withColumn("baskets", F.expr(f"baskets + {_WIDE_BASKETS_OF_SET}"))
         frequent = counted.where(F.col("baskets") >= needed)
         if size < max_size:
             frequent = materialize(frequent)
-            held = _grow(held.join(frequent, ["stem", "ending"], "semi"))
-        if size > 1:
-            found.append(frequent.selectExpr("array_append(stem, ending) AS topics", "baskets"))
+            held = held.join(frequent, ["stem", "ending"], "semi")
+        found.append(frequent.selectExpr("array_append(stem.topic, ending.topic) AS topics", "baskets"))
     return reduce(DataFrame.union, found)
 
 
+def _single_items(members: DataFrame, needed: int, wide: int) -> DataFrame:
+    """The frequent topics of the baskets from which sets are grown.
+
+    A frequent set is in ``needed`` baskets, so one fewer can be set aside without losing any. That is
+    done with the widest. Each item notes which of those it is in, and sets are counted from the notes.
+    """
+    aside = materialize(wide_baskets(members, wide).orderBy(F.desc("width"), "basket").limit(needed - 1))
+    items = materialize(topics_with_notes(members, aside).where(F.col("size") >= needed))
+    return (
+        members.join(aside, "basket", "anti")
+        .join(items, "topic")
+        .selectExpr("basket", "1L AS baskets", "struct(topic, wide) AS ending")
+        .withColumn("stem", F.array_repeat("ending", 0))
+    )
+
+
 def _grow(held: DataFrame) -> DataFrame:
-    """Join the sets of a basket that differ only in their last topic into sets that are one larger.
+    """Join the sets of a basket that differ only in their ending into sets that are one larger.
 
     Baskets that offer the same endings for a stem grow alike from there on, and go on as one.
     """

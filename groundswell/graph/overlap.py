@@ -11,29 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundswell.graph.baskets import WIDE_BASKET, topics_with_notes, wide_baskets
 from groundswell.operators.partitioning import spread
 from groundswell.operators.ranking import top_per_group
 from groundswell.storage.workspace import materialize
 
-WIDE_BASKET = 128
-
 
 class Overlaps:
     """The links among the topics of some members. A basket is wide above ``wide`` topics."""
 
     def __init__(self, members: DataFrame, wide: int = WIDE_BASKET):
-        wide_baskets = materialize(members.groupBy("basket").count().where(F.col("count") > wide))
-        self._any_wide = not wide_baskets.isEmpty()
-        self._narrow = members.join(wide_baskets, "basket", "anti")
-        self._topics = materialize(
-            members.join(wide_baskets, "basket", "left")
-            .groupBy("topic")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("sort_array(collect_list(if(count IS NULL, NULL, basket))) AS wide"),
-            )
-            .withColumn("kin", F.expr("if(size(wide) > 0, sha2(to_json(wide), 256), NULL)"))
-        )
+        aside = materialize(wide_baskets(members, wide))
+        kin = F.expr("if(size(wide) > 0, sha2(to_json(wide), 256), NULL)")
+        self._any_wide = not aside.isEmpty()
+        self._narrow = members.join(aside, "basket", "anti")
+        self._topics = materialize(topics_with_notes(members, aside).withColumn("kin", kin))
 
     def best_link_candidates(self, keep: int, prefer: Sequence[str], min_shared: int = 1) -> DataFrame:
         """Links among which each topic's best ``keep`` are sure to be.

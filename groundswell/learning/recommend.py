@@ -9,9 +9,10 @@ from groundswell.operators.partitioning import spread
 from groundswell.operators.ranking import top_per_group
 from groundswell.storage.workspace import materialize
 
-# A member belongs to two circles: their peers (closeness 1), if they have any, and everyone (0).
-_CIRCLES = "inline(slice(array((0 AS closeness, 0L AS circle), (1 AS closeness, home AS circle)), 1, nvl2(home, 2, 1)))"
-_CIRCLE = ["closeness", "circle"]
+# A circle is a set of members with a list of topics: the peers of one home group, or everyone.
+_CIRCLE = ["of_peers", "circle"]
+_PEERS = ["true AS of_peers", "home AS circle"]
+_EVERYONE = ["false AS of_peers", "0L AS circle"]
 
 
 def recommend(rsvps: DataFrame, length: int = 10) -> DataFrame:
@@ -19,35 +20,43 @@ def recommend(rsvps: DataFrame, length: int = 10) -> DataFrame:
 
     A member's peers are those who answer most often to the same group as they do. Topics are ranked
     by how many peers have them, and when these run out, by how many members do.
-
-    A member can skip no more entries of a list than they have topics, so only that many entries
-    plus ``length`` are fetched. The lists are exact, and the work grows with the ties, not with
-    members times topics.
     """
-    known = rsvps.where("member_id IS NOT NULL")
-    names = known.where(is_interested("response")).selectExpr("member_id", "explode(group_topics.topic_name) AS topic")
+    ties = materialize(_ties(rsvps.where("member_id IS NOT NULL")))
+    circles = ties.selectExpr("topic", *_PEERS).dropna().union(ties.selectExpr("topic", *_EVERYONE))
+    liked = materialize(circles.groupBy(*_CIRCLE, "topic").agg(F.count("*").alias("members")))
+    candidates = (
+        _places_to_fetch(ties, liked, length)
+        .join(numbered(liked, _CIRCLE, [F.desc("members"), "topic"], "place"), [*_CIRCLE, "place"])
+        .join(ties, ["member_id", "topic"], "anti")
+        .groupBy("member_id", "topic")
+        .agg(F.max("of_peers").alias("of_peers"), F.max_by("place", "of_peers").alias("place"))
+    )
+    best = top_per_group(candidates, ["member_id"], length, score="of_peers", name="place")
+    return best.select("member_id", "rank", "topic")
+
+
+def _ties(rsvps: DataFrame) -> DataFrame:
+    """The topics that each member has said yes to, and the member's ``home`` group, if any."""
+    names = rsvps.where(is_interested("response")).selectExpr("member_id", "explode(group_topics.topic_name) AS topic")
     homes = (
-        known.where("group_id IS NOT NULL")
+        rsvps.where("group_id IS NOT NULL")
         .groupBy("member_id", "group_id")
         .count()
         .groupBy("member_id")
         .agg(F.expr("max_by(group_id, struct(count, group_id)) AS home"))
     )
-    ties = names.dropna().withColumn("topic", trimmed("topic")).distinct()
-    ties = materialize(ties.join(homes, "member_id", "left"))
-
-    liked = ties.selectExpr("topic", _CIRCLES).groupBy(*_CIRCLE, "topic").agg(F.count("*").alias("members"))
-    lists = numbered(liked, _CIRCLE, [F.desc("members"), "topic"], "place")
-    wanted = (
-        spread(ties.groupBy("member_id", "home").count(), "member_id")
-        .selectExpr("member_id", "count", _CIRCLES)
-        .selectExpr("member_id", *_CIRCLE, f"explode(sequence(1L, count + {length})) AS place")
-    )
-    candidates = (
-        wanted.join(lists, [*_CIRCLE, "place"])
-        .join(ties, ["member_id", "topic"], "anti")
-        .groupBy("member_id", "topic")
-        .agg(F.max("closeness").alias("closeness"), F.max_by("place", "closeness").alias("place"))
-    )
-    best = top_per_group(candidates, ["member_id"], length, score="closeness", name="place")
-    return best.select("member_id", "rank", "topic")
+    return names.dropna().withColumn("topic", trimmed("topic")).distinct().join(materialize(homes), "member_id", "left")
+
+
+def _places_to_fetch(ties: DataFrame, liked: DataFrame, length: int) -> DataFrame:
+    """The places of the circles' lists at which each member's recommendations must be.
+
+    A member skips no more entries than they have topics, so that many plus ``length`` are enough.
+    The result is exact, and the work grows with the ties, not with members times topics.
+    """
+    offered = liked.where("of_peers").groupBy(F.col("circle").alias("home")).agg(F.count("*").alias("offered"))
+    members = ties.groupBy("member_id", "home").agg((F.count("*") + length).alias("depth"))
+    members = spread(members.join(materialize(offered), "home", "left"), "member_id")
+    from_peers = members.dropna().selectExpr("member_id", *_PEERS, "least(depth, offered) AS depth")
+    from_everyone = members.where("coalesce(offered, 0) < depth").selectExpr("member_id", *_EVERYONE, "depth")
+    return from_peers.union(from_everyone).withColumn("place", F.expr("explode(sequence(1L, depth))"))

@@ -28,10 +28,15 @@ def stream_trending(
     top_n: int = 20,
     last_days: int = 1,
     decay: float = 1.0,
+    refreshes: int | None = None,
 ) -> DataFrame:
-    """Stream the broker log, print the trending topics at each refresh, and return the last list."""
+    """Stream the broker log, print the trending topics at each refresh, and return the last list.
+
+    On a live broker the job refreshes every minute. A replay does not wait, and cuts the log into
+    as many ``refreshes`` as are asked for, by default as few as its size allows.
+    """
     job = TrendingJob(workspace(spark, "trending"), Settings(top_n, last_days, decay), [print_ranking])
-    return replay_log(job, data_dir, channels).ranking()
+    return replay_log(job, data_dir, channels, refreshes).ranking()
 
 
 def stream_trending_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:

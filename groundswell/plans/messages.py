@@ -28,7 +28,10 @@ def parse_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the captured lines load by load, where one bad line rejects its load but no other."""
+    """Decode the captured lines load by load, where one bad line rejects its load but no other.
+
+    To fail the whole job on bad input instead, decode with ``functions.json.decode_strict``.
+    """
     return feed_quality.strict_loads(FEED_LINES.read(spark, data_dir))
 
 

@@ -35,9 +35,9 @@ def replay_rsvps(job: Job, data_dir: str) -> Job:
     return job
 
 
-def replay_log(job: Job, data_dir: str, channels: str) -> Job:
+def replay_log(job: Job, data_dir: str, channels: str, stretches: int | None = None) -> Job:
     """Play the broker log to a job that subscribes to some channels, and return the job."""
-    with Replay(BROKER_LOG.read(job.checkpoint.spark, data_dir)) as replay:
+    with Replay(BROKER_LOG.read(job.checkpoint.spark, data_dir), stretches) as replay:
         replay.play(job.start(decode_messages(subscribe_to(replay, channels)), AS_INPUT_COMES))
     return job
 

@@ -6,6 +6,11 @@ def trim(text: str) -> str:
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
+def period(time: str, length_ms: int = 60000) -> str:
+    """The number of the period, by default the minute, that holds a time."""
+    return f"floor({time} / {length_ms})::BIGINT"
+
+
 def score(now: str = "now", decay: str = "1", kept: str = "true") -> str:
     """Aggregate the ``kept`` rows of ``bucket`` and ``total`` into a trend."""
     term = f"total * coalesce(1 / nullif(pow(abs({now} - bucket) + 1, {decay}), 0), 1)"
@@ -112,17 +117,14 @@ def window_winners(order: str) -> str:
     """``winners``: for each ``minute`` and RSVP, its first leading mention of the last ten minutes."""
     return f"""
 winners AS (
-    SELECT * FROM (SELECT *, arrival_ms // 60000 + unnest(range(10)) AS minute FROM mentions WHERE pos = 0)
+    SELECT * FROM (SELECT *, {period("arrival_ms")} + unnest(range(10)) AS minute FROM mentions WHERE pos = 0)
     QUALIFY row_number() OVER (PARTITION BY minute, rsvp_id ORDER BY {order}) = 1)"""
 
 
 def ticking_clock(length_ms: int) -> str:
     """``clock``: the last millisecond of every period in which the deliveries arrive."""
-    return f"""
-clock AS (
-    SELECT (unnest(generate_series(min(arrival_ms) // {length_ms}, max(arrival_ms) // {length_ms})) + 1)
-           * {length_ms} - 1 AS as_of
-    FROM rsvps)"""
+    first, last = period("min(arrival_ms)", length_ms), period("max(arrival_ms)", length_ms)
+    return f"clock AS (SELECT (unnest(generate_series({first}, {last})) + 1) * {length_ms} - 1 AS as_of FROM rsvps)"
 
 
 def final_clock(source: str = "rsvps") -> str:

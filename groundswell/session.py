@@ -14,7 +14,7 @@ def open_session(master: str | None = None, **conf: str) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site per column expression slows every micro-batch.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # A micro-batch generates more classes than Spark keeps by default, and would compile them all again.
+            # Generated code is kept for all micro-batches and shared among streams, not compiled again.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
             **conf,

@@ -34,12 +34,15 @@ class HourlyJob(StatefulJob):
     def step(self, batch: MicroBatch) -> None:
         gains = tick_activity(batch.counted_mentions(self.settings.repeat_window_ms), HOUR_MS, self.settings)
         known = state_as_activity(batch.before.table("topics", STATE_SCHEMA))
-        rows = materialize(known.unionByName(gains), batch.scratch)
-        self._close(rows, batch.since_ms // HOUR_MS, batch.as_of // HOUR_MS - 1)
+        rows, hour_before, hour = known.unionByName(gains), batch.since_ms // HOUR_MS, batch.as_of // HOUR_MS
+        if hour > hour_before:
+            rows = materialize(rows, batch.scratch)
+            self._close(rows, hour_before, hour - 1)
         batch.keep("topics", live_state(rows, batch.as_of, self.settings))
 
     def _close(self, rows: DataFrame, first: int, last: int) -> None:
-        first = max([first, *(hour + 1 for hour in self._reports.numbers())]) if first <= last else first
+        """Report those of the hours ``first`` to ``last`` that have not been reported."""
+        first = max([first, *(hour + 1 for hour in self._reports.numbers())])
         if first <= last:
             with self._reports.publishing(last) as draft:
                 self._report(rows, Ticks(HOUR_MS, first, last), draft)

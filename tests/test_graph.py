@@ -79,7 +79,7 @@ def test_one_basket_of_everything_costs_a_few_candidates_per_topic(spark):
 def test_frequent_sets_are_exact_with_wide_baskets(members, baskets):
     counts = Counter(topics for basket in baskets for n in (2, 3, 4) for topics in combinations(sorted(basket), n))
     for needed in (3, 5):
-        found = frequent_sets(members, min_baskets=needed).collect()
+        found = frequent_sets(members, min_baskets=needed, wide=WIDE).collect()
         expected = [(topics, n) for topics, n in counts.items() if n >= needed]
         assert sorted((tuple(topics), n) for topics, n in found) == sorted(expected)
 
