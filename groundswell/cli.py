@@ -1,9 +1,12 @@
 """Find the trending topics in a feed of event RSVPs."""
 
 import argparse
+import signal
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.operators.log_ranking import rank_log
 from groundswell.operators.ranking import top
@@ -41,13 +44,13 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     records = _broker(args).subscribe(spark, args.group, args.channels)
     rsvps = decode_messages(records if args.catch_up else with_heartbeat(records))
     job = job_type(Folder(spark, args.checkpoint), args.settings, sinks, seed)
-    job.start(rsvps, _trigger(args)).awaitTermination()
+    _wait_for(job.start(rsvps, _trigger(args)))
 
 
 def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the lines of JSON-lines files to a broker channel as the files land."""
     lines, checkpoint = stream_lines(spark, args.files), Folder(spark, args.checkpoint)
-    start_relay(lines, _broker(args), args.channel, checkpoint, _trigger(args)).awaitTermination()
+    _wait_for(start_relay(lines, _broker(args), args.channel, checkpoint, _trigger(args)))
 
 
 def rank(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +95,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(spark, args)
 
 
+def _wait_for(query: StreamingQuery) -> None:
+    """Wait until a stream ends or fails. Ctrl-C stops it between two batches, and a second one at once."""
+    interrupted = threading.Event()
+
+    def interrupt(*_: object) -> None:
+        interrupted.set()
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
+
+    usual_handler = signal.signal(signal.SIGINT, interrupt)
+    try:
+        while not query.awaitTermination(1):
+            if interrupted.is_set() and not query.status["isTriggerActive"]:
+                query.stop()
+    finally:
+        signal.signal(signal.SIGINT, usual_handler)
+
+
 def _broker(args: argparse.Namespace) -> Broker:
     return connect(args.brokers, **dict(args.kafka))
 

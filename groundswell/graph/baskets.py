@@ -11,6 +11,9 @@ from groundswell.storage.workspace import materialize
 WIDE_BASKET = 128
 """A basket with more topics than this is *wide*: too large to have its pairs listed."""
 
+# Beyond this many, wide baskets are no longer outliers, and noting them costs more than it saves.
+_MOST_SET_ASIDE = 100
+
 
 def group_baskets(rsvps: DataFrame) -> DataFrame:
     """Every topic that a group has listed in any delivery, whatever the answer."""
@@ -28,15 +31,17 @@ def linked_members(members: DataFrame) -> DataFrame:
     return with_summary(members, "basket", F.expr("count(*) - 1 AS links")).where("links > 0")
 
 
-def wide_baskets(members: DataFrame, wide: int) -> DataFrame:
-    """The baskets that hold more than ``wide`` topics, with their ``width``."""
-    return members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide)
-
+def set_aside_widest(members: DataFrame, wide: int, at_most: int = _MOST_SET_ASIDE) -> tuple[DataFrame, DataFrame]:
+    """Take the widest of the baskets with over ``wide`` topics out, and keep them as notes instead.
 
-def topics_with_notes(members: DataFrame, wide: DataFrame) -> DataFrame:
-    """Per topic, the number of its baskets as ``size``, and a note of which ``wide`` ones it is in."""
-    return (
-        members.join(wide, "basket", "left")
+    Returns the members of all other baskets, and one row per topic with the number of its baskets
+    (``size``) and the list of those that were set aside (``wide``). Together they lose nothing.
+    """
+    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide)
+    aside = F.broadcast(materialize(widths.orderBy(F.desc("width"), "basket").limit(min(at_most, _MOST_SET_ASIDE))))
+    topics = (
+        members.join(aside, "basket", "left")
         .groupBy("topic")
         .agg(F.count("*").alias("size"), F.expr("sort_array(collect_list(nvl2(width, basket, NULL))) AS wide"))
     )
+    return members.join(aside, "basket", "anti"), topics

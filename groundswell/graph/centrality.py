@@ -46,6 +46,11 @@ def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 
 
 def _step(scores: DataFrame, seats: DataFrame, damping: float, size: int) -> DataFrame:
+    """Send scores to the baskets and back.
+
+    Both sums group by a column more than the next join needs. The join then gets a shuffle of its
+    own, without which Spark could not split a wide basket or a very common topic among tasks.
+    """
     momentum = 2 / (1 + math.sqrt(1 - damping**2))
     plain_step = f"{(1 - damping) / size}D + {damping}D * sum(factor * sent)"
     return (

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.graph.baskets import WIDE_BASKET, topics_with_notes, wide_baskets
+from groundswell.graph.baskets import WIDE_BASKET, set_aside_widest
 from groundswell.operators.partitioning import spread
 from groundswell.storage.workspace import materialize
 
@@ -47,11 +47,9 @@ def _single_items(members: DataFrame, needed: int, wide: int) -> DataFrame:
     A frequent set is in ``needed`` baskets, so one fewer can be set aside without losing any. That is
     done with the widest. Each item notes which of those it is in, and sets are counted from the notes.
     """
-    aside = materialize(wide_baskets(members, wide).orderBy(F.desc("width"), "basket").limit(needed - 1))
-    items = materialize(topics_with_notes(members, aside).where(F.col("size") >= needed))
+    others, topics = set_aside_widest(members, wide, needed - 1)
     return (
-        members.join(aside, "basket", "anti")
-        .join(items, "topic")
+        others.join(materialize(topics.where(F.col("size") >= needed)), "topic")
         .selectExpr("basket", "1L AS baskets", "struct(topic, wide) AS ending")
         .withColumn("stem", F.array_repeat("ending", 0))
     )

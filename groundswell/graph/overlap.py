@@ -2,8 +2,8 @@
 
 An ordinary basket holds a handful of topics, and identical ones are merged before their links are
 listed. But one basket can hold nearly every topic: all RSVPs without an id share one, for example.
-Such *wide* baskets are never expanded. Each topic notes which of them it is in, and topics with the
-same note form a *kin*. What wide baskets add to a link depends only on the kins at its two ends.
+The widest baskets are therefore set aside. Each topic notes which of them it is in, and topics with
+the same note form a *kin*. What they add to a link depends only on the kins at its two ends.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.graph.baskets import WIDE_BASKET, topics_with_notes, wide_baskets
+from groundswell.graph.baskets import WIDE_BASKET, set_aside_widest
 from groundswell.operators.partitioning import spread
 from groundswell.operators.ranking import top_per_group
 from groundswell.storage.workspace import materialize
@@ -21,11 +21,10 @@ class Overlaps:
     """The links among the topics of some members. A basket is wide above ``wide`` topics."""
 
     def __init__(self, members: DataFrame, wide: int = WIDE_BASKET):
-        aside = materialize(wide_baskets(members, wide))
+        self._narrow, topics = set_aside_widest(members, wide)
         kin = F.expr("if(size(wide) > 0, sha2(to_json(wide), 256), NULL)")
-        self._any_wide = not aside.isEmpty()
-        self._narrow = members.join(aside, "basket", "anti")
-        self._topics = materialize(topics_with_notes(members, aside).withColumn("kin", kin))
+        self._topics = materialize(topics.withColumn("kin", kin))
+        self._any_wide = not self._topics.where("kin IS NOT NULL").isEmpty()
 
     def best_link_candidates(self, keep: int, prefer: Sequence[str], min_shared: int = 1) -> DataFrame:
         """Links among which each topic's best ``keep`` are sure to be.

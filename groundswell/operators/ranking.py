@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from groundswell.functions.clock import bucket_of
 from groundswell.functions.counts import collect_counts, decay_coefficient, total_attendance, trend
 from groundswell.operators.ordering import numbered
+from groundswell.operators.recent import is_kept
 from groundswell.settings import Settings
 
 # Up to this length Spark cuts each task's candidates down before it shuffles them.
@@ -22,7 +23,7 @@ def with_scores(state: DataFrame, now: Column | int, decay: Column | float) -> D
 def scores_by(mentions: DataFrame, keys: Sequence[str], now: int, settings: Settings) -> DataFrame:
     """Score any grouping of mentions over the kept hours, without an idle timeout."""
     counts = (
-        mentions.where(F.col("bucket") >= now - settings.kept_hours)
+        mentions.where(is_kept(now, settings))
         .groupBy(*keys, "bucket")
         .agg(F.sum("weight").alias("attendance"))
         .groupBy(*keys)

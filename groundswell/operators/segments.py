@@ -7,20 +7,21 @@ from groundswell.functions.geo import distance_km, meridians_near, parallels_nea
 from groundswell.functions.text import folded, trimmed
 from groundswell.operators.mentions import MENTION_KEY, as_answers, mentions_of
 from groundswell.operators.ranking import scores_by, top, top_per_group
+from groundswell.operators.recent import answers_around, is_kept, kept_mentions
 from groundswell.operators.repeats import arrival_order, first_per_key
 from groundswell.settings import Settings
 from groundswell.storage.workspace import materialize
 
 
-def ranking_by_city(mentions: DataFrame, now: int, settings: Settings) -> DataFrame:
+def ranking_by_city(rsvps: DataFrame, now: int, settings: Settings) -> DataFrame:
     """A list for each country and city. Place names are trimmed, and a missing one is ``""``."""
     place = ["group_country", "group_city"]
-    placed = mentions.fillna("", place).withColumns({name: trimmed(name) for name in place})
+    placed = kept_mentions(rsvps, now, settings).fillna("", place).withColumns({name: trimmed(name) for name in place})
     scored = scores_by(placed, [*place, "topic"], now, settings)
     return top_per_group(scored, place, settings.top_n).select(*place, "rank", "topic", "trend")
 
 
-def ranking_nearby(mentions: DataFrame, now: int, settings: Settings, radius_km: float = 100.0) -> DataFrame:
+def ranking_nearby(rsvps: DataFrame, now: int, settings: Settings, radius_km: float = 100.0) -> DataFrame:
     """A list for each whole-degree point, from the groups that lie within ``radius_km`` of it.
 
     Mentions are summed per position first. Each position then names the few points that its circle
@@ -29,7 +30,8 @@ def ranking_nearby(mentions: DataFrame, now: int, settings: Settings, radius_km:
     lat, lon = F.col("group_lat"), F.col("group_lon")
     point = ["grid_lat", "grid_lon"]
     near = (
-        mentions.where(lat.between(-90, 90) & lon.between(-180, 180))
+        kept_mentions(rsvps, now, settings)
+        .where(lat.between(-90, 90) & lon.between(-180, 180))
         .groupBy(lat, lon, "topic", "bucket")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("grid_lat", F.explode(parallels_near(lat, radius_km)))
@@ -57,8 +59,9 @@ def ranking_of_events(rsvps: DataFrame, now: int, settings: Settings) -> DataFra
 
 def scores_of_folded_names(rsvps: DataFrame, now: int, settings: Settings) -> DataFrame:
     """Score topics with case and spacing ignored, and count the ``spellings`` merged into each."""
-    spelled = mentions_of(as_answers(rsvps))
-    counted = first_per_key(spelled.withColumn("topic", folded("topic")), MENTION_KEY)
-    spellings = spelled.select("topic").distinct().groupBy(folded("topic").alias("topic")).count()
+    recent = mentions_of(answers_around(rsvps, is_kept(now, settings)))
+    counted = first_per_key(recent.withColumn("topic", folded("topic")), MENTION_KEY)
+    names = mentions_of(as_answers(rsvps)).select("topic").distinct()
+    spellings = names.groupBy(folded("topic").alias("topic")).count()
     scored = scores_by(counted, ["topic"], now, settings)
     return scored.join(spellings, "topic").selectExpr("topic", "count AS spellings", "trend")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.operators import attendance
 from groundswell.operators.mentions import MENTION_KEY, as_answers, counted_mentions, mentions_of, numbered_mentions
+from groundswell.operators.recent import kept_mentions, mentions_in_play
 from groundswell.operators.repeats import earliest
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import live_totals
@@ -52,14 +53,14 @@ def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_totals(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Total each live topic's kept hours without decay, beside what the idle timeout cost it."""
     rsvps = RSVPS.read(spark, data_dir)
-    return live_totals(counted_mentions(rsvps), arrival_span(rsvps).last_ms, settings)
+    as_of = arrival_span(rsvps).last_ms
+    return live_totals(mentions_in_play(rsvps, as_of, settings), as_of, settings)
 
 
 def trend_drivers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Show whether a topic's attendance of the last day is broad or comes from one group."""
     rsvps = RSVPS.read(spark, data_dir)
-    oldest = arrival_span(rsvps).last_bucket - settings.kept_hours
-    return attendance.group_concentration(counted_mentions(rsvps).where(F.col("bucket") >= oldest))
+    return attendance.group_concentration(kept_mentions(rsvps, arrival_span(rsvps).last_bucket, settings))
 
 
 def net_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from groundswell.functions.clock import HOUR_MS, MINUTE_MS, epoch_day
 from groundswell.operators.attendance import bursts, hourly_attendance
 from groundswell.operators.history import Ticks, movers, rankings, tenure, tick_activity
 from groundswell.operators.mentions import counted_mentions
+from groundswell.operators.recent import mentions_in_play
 from groundswell.operators.sizing import timeout_sweep
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import activity, spells
@@ -39,7 +40,8 @@ def rank_movers(spark: SparkSession, data_dir: str, settings: Settings = Setting
     """Give every live topic its place in the full ranking and how far it moved in the last hour."""
     rsvps = RSVPS.read(spark, data_dir)
     as_of = arrival_span(rsvps).last_ms
-    return movers(counted_mentions(rsvps), as_of, as_of - HOUR_MS, settings)
+    earlier = as_of - HOUR_MS
+    return movers(mentions_in_play(rsvps, earlier, settings), as_of, earlier, settings)
 
 
 def topic_lifetimes(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from groundswell.operators import segments
 from groundswell.operators.log_ranking import rank_log, rank_requests, read_requests
-from groundswell.operators.mentions import counted_mentions
 from groundswell.operators.ranking import explain_ranking, top
+from groundswell.operators.recent import kept_mentions, mentions_in_play
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import state_at
 from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Counting, Settings
@@ -56,7 +56,7 @@ def rankings_by_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_topics(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:
     """Rank the topics of the last day by plain attendance, with no decay and no idle timeout."""
     rsvps = RSVPS.read(spark, data_dir)
-    kept = counted_mentions(rsvps).where(F.col("bucket") >= arrival_span(rsvps).last_bucket - settings.kept_hours)
+    kept = kept_mentions(rsvps, arrival_span(rsvps).last_bucket, settings)
     return top(kept.groupBy("topic").agg(F.sum("weight").alias("attendance")), settings.top_n, "attendance")
 
 
@@ -64,19 +64,19 @@ def trend_breakdown(spark: SparkSession, data_dir: str, settings: Settings = TOP
     """Explain the ranking by what each hour contributes to each listed topic."""
     rsvps = RSVPS.read(spark, data_dir)
     as_of = arrival_span(rsvps).last_ms
-    return explain_ranking(state_at(counted_mentions(rsvps), as_of, settings), as_of, settings)
+    return explain_ranking(state_at(mentions_in_play(rsvps, as_of, settings), as_of, settings), as_of, settings)
 
 
 def trending_by_city(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rank the topics of every city separately."""
     rsvps = RSVPS.read(spark, data_dir)
-    return segments.ranking_by_city(counted_mentions(rsvps), arrival_span(rsvps).last_bucket, settings)
+    return segments.ranking_by_city(rsvps, arrival_span(rsvps).last_bucket, settings)
 
 
 def trending_nearby(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rank the topics within 100 km of every whole-degree point, for a map."""
     rsvps = RSVPS.read(spark, data_dir)
-    return segments.ranking_nearby(counted_mentions(rsvps), arrival_span(rsvps).last_bucket, settings)
+    return segments.ranking_nearby(rsvps, arrival_span(rsvps).last_bucket, settings)
 
 
 def trending_events(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:

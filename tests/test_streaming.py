@@ -268,11 +268,11 @@ def test_kafka_rows_become_records_and_back(spark):
 
 def test_by_the_wall_clock_a_topic_expires_while_the_feed_is_silent(spark, folder):
     inbox, published = Inbox(folder, BROKER_LOG), []
+    job = TrendingJob(folder / "checkpoint", Settings(decay=0, idle_timeout_ms=6000), [published.append])
+    rsvps = decode_messages(with_heartbeat(FolderBroker(str(inbox.path)).subscribe(spark, "test", "live"), tick_ms=1))
     now = time.time_ns() // 10**6
     inbox.drop([record(now, message(delivery(1, 0, event="A", mtime=now)))])
-    job = TrendingJob(folder / "checkpoint", Settings(decay=0, idle_timeout_ms=6000), [published.append])
-    records = with_heartbeat(FolderBroker(str(inbox.path)).subscribe(spark, "test", "live"), tick_ms=1)
-    query = job.start(decode_messages(records), {"processingTime": "1 second"})
+    query = job.start(rsvps, {"processingTime": "1 second"})
     deadline = time.monotonic() + 90
     while not (published and not published[-1].entries) and time.monotonic() < deadline:
         query.awaitTermination(0.2)
