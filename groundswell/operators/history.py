@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from groundswell.operators.ordering import numbered
 from groundswell.operators.partitioning import spread
 from groundswell.operators.ranking import lowest_listed, top_per_group, with_scores
 from groundswell.operators.span import Span
-from groundswell.operators.spells import activity, kept_bucket, live_state, with_spell_end
+from groundswell.operators.spells import TOPIC, activity, kept_bucket, live_state, with_spell_end
 from groundswell.settings import Settings
 from groundswell.storage.workspace import materialize
 
@@ -63,10 +64,12 @@ def snapshots(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
 def rankings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     """``as_of``, ``rank``, ``topic`` and ``trend`` of the published list at every tick."""
     held = _holdings(rows, ticks, settings)
-    if ticks.per_hour > 1:
-        held = _contenders(materialize(held), ticks, settings)
-    listed = top_per_group(_scored(held, ticks, settings), ["as_of"], settings.top_n)
-    return listed.select("as_of", "rank", "topic", "trend")
+    if ticks.per_hour == 1:
+        scored = _scored(held, ticks, settings)
+    else:
+        contending = spread(_contenders(materialize(held), ticks, settings), "topic", "hour")
+        scored = _scored(contending, ticks, settings, ["topic", "hour"])
+    return top_per_group(scored, ["as_of"], settings.top_n).select("as_of", "rank", "topic", "trend")
 
 
 def tenure(listed: DataFrame) -> DataFrame:
@@ -104,18 +107,14 @@ def movers(mentions: DataFrame, as_of: int, earlier: int, settings: Settings) ->
     twice = rows.withColumn("as_of", F.expr(f"explode(array({as_of}L, {earlier}L))")).where("last_ms <= as_of")
     state = live_state(twice, F.col("as_of"), settings, ["as_of", "topic"])
     scored = state.select("as_of", "topic", trend("counts", hour_bucket("as_of"), settings.decay).alias("trend"))
-    return (
-        numbered(materialize(scored), ["as_of"], [F.desc("trend"), "topic"], "rank")
-        .groupBy("topic")
-        .agg(
-            *(
-                F.expr(f"max(if(as_of = {time}, {name}, NULL)) AS {prefix}{name}")
-                for time, prefix in ((as_of, ""), (earlier, "previous_"))
-                for name in ("rank", "trend")
-            )
-        )
-        .withColumn("climb", F.expr("previous_rank - rank"))
+    ranked = numbered(materialize(scored), ["as_of"], [F.desc("trend"), "topic"], "rank")
+    side_by_side = ranked.groupBy("topic").agg(
+        F.expr(f"max(rank) FILTER (WHERE as_of = {as_of}) AS rank"),
+        F.expr(f"max(trend) FILTER (WHERE as_of = {as_of}) AS trend"),
+        F.expr(f"max(rank) FILTER (WHERE as_of = {earlier}) AS previous_rank"),
+        F.expr(f"max(trend) FILTER (WHERE as_of = {earlier}) AS previous_trend"),
     )
+    return side_by_side.withColumn("climb", F.expr("previous_rank - rank"))
 
 
 def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
@@ -149,10 +148,11 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     )
 
 
-def _scored(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
+def _scored(held: DataFrame, ticks: Ticks, settings: Settings, partitioned_by: Sequence[str] = TOPIC) -> DataFrame:
+    """Score holdings at each of their ticks, within the partitions in which they already are."""
     state = (
         held.withColumn("tick", F.explode(F.sequence("from_tick", "to_tick")))
-        .groupBy("tick", "topic")
+        .groupBy("tick", *partitioned_by)
         .agg(collect_counts().alias("counts"))
         .withColumn("as_of", ticks.end_of(F.col("tick")))
     )
@@ -175,7 +175,7 @@ def _contenders(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     bounds = materialize(_score_bounds(pieces, ticks, settings))
     bars = lowest_listed(bounds.where("steady"), ["hour"], settings.top_n, "worst")
     hopeful = materialize(bounds.join(bars, "hour", "left").where("bar IS NULL OR best >= bar"))
-    return spread(pieces.join(hopeful, ["hour", "topic"], "semi"), "topic")
+    return pieces.join(hopeful, ["hour", "topic"], "semi")
 
 
 def _score_bounds(pieces: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:

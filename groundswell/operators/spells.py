@@ -59,24 +59,22 @@ def window_activity(turns: DataFrame, as_of: int, settings: Settings) -> DataFra
 
 def state_as_activity(state: DataFrame) -> DataFrame:
     """Topic state as activity rows, so that new activity can be added to it."""
-    return state.selectExpr(
-        "topic", "last_seen_ms AS first_ms", "last_seen_ms AS last_ms", "inline_outer(counts)"
-    )
+    return state.selectExpr("topic", "last_seen_ms AS first_ms", "last_seen_ms AS last_ms", "inline_outer(counts)")
 
 
-def with_spell_no(rows: DataFrame, timeout_ms: Column | int, keys: Sequence[str] = TOPIC) -> DataFrame:
+def with_spell_no(rows: DataFrame, timeout_ms: int) -> DataFrame:
     """Give each activity row the number of its spell, counted from 1 in time order."""
-    in_order = Window.partitionBy(*keys).orderBy("first_ms")
+    in_order = Window.partitionBy("topic").orderBy("first_ms")
     pause = F.col("first_ms") - F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     paused = rows.withColumn("_reset", pause > timeout_ms)
     return paused.withColumn("spell_no", F.count_if("_reset").over(in_order) + 1).drop("_reset")
 
 
-def spells(rows: DataFrame, timeout_ms: Column | int, keys: Sequence[str] = TOPIC) -> DataFrame:
+def spells(rows: DataFrame, timeout_ms: int) -> DataFrame:
     """Merge activity rows into one per spell."""
     return (
-        with_spell_no(rows, timeout_ms, keys)
-        .groupBy(*keys, "spell_no")
+        with_spell_no(rows, timeout_ms)
+        .groupBy("topic", "spell_no")
         .agg(
             F.min("first_ms").alias("first_ms"),
             F.max("last_ms").alias("last_ms"),

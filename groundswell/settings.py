@@ -32,7 +32,8 @@ class Settings:
         last_days: days of hourly attendance that are kept, besides the current hour.
         decay: exponent by which an hour loses weight with age; 0 ranks by plain attendance.
         idle_timeout_ms: a topic that is silent for longer than this loses its history.
-        repeat_window_ms: on a stream, a mention seen again within this time is a repeat.
+        repeat_window_ms: on a stream, a mention seen again within this time is a repeat. It is also
+            the length of the sliding window in windowed counting, which goes by whole minutes.
     """
 
     top_n: int = 10
