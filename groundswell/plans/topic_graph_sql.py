@@ -22,12 +22,22 @@ reached AS (
     UNION SELECT topic, next FROM reached JOIN links USING (alias))
 SELECT topic, min(alias) AS canonical, count(DISTINCT alias) AS cluster_size FROM reached GROUP BY topic"""
 
+
+def _larger_sets(sets: str) -> str:
+    """Per group, the frequent sets that two of its frequent ``sets`` make if only their last topics differ."""
+    return f"""
+    SELECT a.group_id, list_append(a.topics, b.topics[-1]) AS larger
+    FROM {sets} AS a JOIN {sets} AS b
+      ON a.group_id = b.group_id AND a.topics[:-2] = b.topics[:-2] AND a.topics[-1] < b.topics[-1]
+    QUALIFY 1000 * count(*) OVER (PARTITION BY larger) >= (SELECT greatest(count(DISTINCT group_id), 2000) FROM members)
+    """
+
+
 FREQUENT_TOPIC_SETS = f"""
-WITH RECURSIVE {GROUP_TOPICS},
-subsets AS (
-    SELECT group_id, [topic] AS topics FROM members
-    UNION ALL
-    SELECT group_id, list_append(topics, topic) FROM subsets JOIN members USING (group_id)
-    WHERE len(topics) < 4 AND topic > topics[-1])
-SELECT topics, len(topics)::INTEGER AS set_size, count(*) AS group_count FROM subsets WHERE len(topics) > 1
-GROUP BY topics HAVING group_count >= 2 AND 1000 * group_count >= (SELECT count(DISTINCT group_id) FROM members)"""
+WITH {GROUP_TOPICS},
+ones AS (SELECT group_id, [topic] AS topics FROM members),
+twos (group_id, topics) AS ({_larger_sets("ones")}),
+threes (group_id, topics) AS ({_larger_sets("twos")}),
+fours (group_id, topics) AS ({_larger_sets("threes")})
+SELECT topics, len(topics)::INTEGER AS set_size, count(*) AS group_count
+FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) GROUP BY topics"""
