@@ -69,4 +69,4 @@ def _solve(edges: np.ndarray, seed: int) -> pa.RecordBatch:
 def _follow(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     steps = merges.selectExpr(f"node AS {name}", "label AS target")
-    return rows.join(steps, name, "left").withColumn(name, F.coalesce("target", name)).drop("target")
+    return rows.join(steps, name, "left").withColumn(name, F.coalesce("target", name)).select(rows.columns)

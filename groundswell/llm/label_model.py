@@ -24,8 +24,12 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of true candidates, and each labeler's rate of voting on true and on false ones."""
+    """The share of true candidates, and each labeler's rate of voting on true and on false ones.
 
+    A candidate that nobody ``votes_for`` is taken to be false, which keeps the two classes from swapping.
+    """
+
+    votes_for: np.ndarray
     true_share: float
     rate_if_true: np.ndarray
     rate_if_false: np.ndarray
@@ -34,23 +38,29 @@ class LabelModel:
     def prior(cls, votes_for: np.ndarray) -> "LabelModel":
         """The model before any data, for labelers that vote for (true) or against."""
         rates = np.where(votes_for, _RATE_IF_RIGHT, _RATE_IF_WRONG), np.where(votes_for, _RATE_IF_WRONG, _RATE_IF_RIGHT)
-        return cls(0.5, *rates)
+        return cls(votes_for, 0.5, *rates)
+
+    @property
+    def support(self) -> float:
+        """The probability that independent labelers give a true candidate some vote in its favour."""
+        return 1 - (1 - self.rate_if_true[self.votes_for]).prod()
+
+    @property
+    def reliability(self) -> np.ndarray:
+        """For each labeler, the probability that a vote of its is right."""
+        on_true, on_false = self.true_share * self.rate_if_true, (1 - self.true_share) * self.rate_if_false
+        return np.where(self.votes_for, on_true, on_false) / (on_true + on_false)
 
     def joint(self, voted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each pattern of votes together with a true, and with a false, candidate."""
-        if_true = np.where(voted, self.rate_if_true, 1 - self.rate_if_true).prod(axis=1)
+        if_true = np.where(voted, self.rate_if_true, 1 - self.rate_if_true).prod(axis=1) / self.support
         if_false = np.where(voted, self.rate_if_false, 1 - self.rate_if_false).prod(axis=1)
-        return self.true_share * if_true, (1 - self.true_share) * if_false
+        return self.true_share * if_true * (voted & self.votes_for).any(axis=1), (1 - self.true_share) * if_false
 
-    def belief(self, voted: np.ndarray, votes_for: np.ndarray) -> np.ndarray:
-        """The probability that a candidate is true. One that nobody votes for is not, which anchors the classes."""
+    def belief(self, voted: np.ndarray) -> np.ndarray:
+        """The probability that a candidate with each pattern of votes is true."""
         true, false = self.joint(voted)
-        return np.where((voted & votes_for).any(axis=1), true / (true + false), 0.0)
-
-    def reliability(self, votes_for: np.ndarray) -> np.ndarray:
-        """For each labeler, the probability that a vote of its is right."""
-        on_true, on_false = self.true_share * self.rate_if_true, (1 - self.true_share) * self.rate_if_false
-        return np.where(votes_for, on_true, on_false) / (on_true + on_false)
+        return true / (true + false)
 
 
 def fit_label_model(voted: np.ndarray, counts: np.ndarray, votes_for: np.ndarray) -> LabelModel:
@@ -60,32 +70,35 @@ def fit_label_model(voted: np.ndarray, counts: np.ndarray, votes_for: np.ndarray
     def smoothed(observed, total: float, expected):
         return (observed + _PRIOR_CANDIDATES * expected) / (total + _PRIOR_CANDIDATES)
 
-    belief = model.belief(voted, votes_for)
+    belief = model.belief(voted)
     for _ in range(_MOST_STEPS):
         true, false = counts * belief, counts * (1 - belief)
+        # True candidates are seen only if they have support, which makes votes in favour look more frequent.
+        chances = true.sum() / np.where(votes_for, model.support, 1)
         model = LabelModel(
+            votes_for,
             smoothed(true.sum(), counts.sum(), prior.true_share),
-            smoothed(true @ voted, true.sum(), prior.rate_if_true),
+            smoothed(true @ voted, chances, prior.rate_if_true),
             smoothed(false @ voted, false.sum(), prior.rate_if_false),
         )
-        before, belief = belief, model.belief(voted, votes_for)
+        before, belief = belief, model.belief(voted)
         if np.allclose(before, belief, rtol=0, atol=_TOLERANCE):
             break
     return model
 
 
-def fit_classifier(evidence: np.ndarray, counts: np.ndarray, model: LabelModel, votes_for: np.ndarray) -> np.ndarray:
+def fit_classifier(evidence: np.ndarray, counts: np.ndarray, model: LabelModel) -> np.ndarray:
     """Train a logistic regression on the model's beliefs. Return its intercept, then a weight for each column.
 
     The first columns of ``evidence`` are the labelers. A few candidates drawn from the prior are added,
     so that votes which the corpus never showed still count in their own direction.
     """
-    labelers = len(votes_for)
+    labelers = len(model.votes_for)
     every_pattern = np.array(list(product([False, True], repeat=labelers)))
     unseen = np.pad(every_pattern, [(0, 0), (0, evidence.shape[1] - labelers)])
     evidence = np.concatenate([evidence, unseen])
-    counts = np.concatenate([counts, _PRIOR_CANDIDATES * sum(LabelModel.prior(votes_for).joint(every_pattern))])
-    target = model.belief(evidence[:, :labelers], votes_for)
+    counts = np.concatenate([counts, _PRIOR_CANDIDATES * sum(LabelModel.prior(model.votes_for).joint(every_pattern))])
+    target = model.belief(evidence[:, :labelers])
     design = np.column_stack([np.ones(len(evidence)), evidence])
 
     def loss(weights: np.ndarray) -> float:

@@ -101,7 +101,7 @@ def _train(proposed: DataFrame, kinds: Sequence[Kind]) -> SpanClassifier:
         evidence = np.array([seen for _, seen, _ in own], bool).reshape(len(own), len(votes_for) + len(FEATURES))
         counts = np.array([count for _, _, count in own], float)
         model = fit_label_model(evidence[:, : len(votes_for)], counts, votes_for)
-        weights.append(fit_classifier(evidence, counts, model, votes_for).tolist())
-        for labeler, reliability in zip(kind.labelers, model.reliability(votes_for).tolist()):
+        weights.append(fit_classifier(evidence, counts, model).tolist())
+        for labeler, reliability in zip(kind.labelers, model.reliability.tolist()):
             reliabilities[kind.name, labeler.name] = reliability
     return SpanClassifier(kinds, weights, reliabilities)
