@@ -43,8 +43,11 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
         seed = latest_table(Folder(spark, args.seed), SAVED_STATES.schema)
     records = _broker(args).subscribe(spark, args.group, args.channels)
     rsvps = decode_messages(records if args.catch_up else with_heartbeat(records))
-    job = job_type(Folder(spark, args.checkpoint), args.settings, sinks, seed)
+    predecessor = Folder(spark, args.take_over) if args.take_over else None
+    job = job_type(Folder(spark, args.checkpoint), args.settings, sinks, seed, 1000 * args.every, predecessor)
     _wait_for(job.start(rsvps, _trigger(args)))
+    if args.catch_up:
+        job.publish_now()
 
 
 def relay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,6 +75,12 @@ def save(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"saved {stored.count()} topics")
 
 
+def handover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the whole state of a watch, with its clock and recent RSVPs, for another to take over exactly."""
+    stored = TrendingJob(Folder(spark, args.checkpoint), args.settings).hand_over(Folder(spark, args.output), args.run_id)
+    print(f"saved {stored.count()} topics")
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job over a data folder, and show or store its result."""
     result = ready_made_jobs()[args.job](spark, args.data_dir)
@@ -87,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "top_n" in args:
         try:
-            args.settings = Settings(args.top_n, args.last_days, args.decay)
+            args.settings = args.read_settings(args.top_n, args.last_days, args.decay)
         except ValueError as error:
             parser.error(str(error))
     spark = open_session()
@@ -117,18 +126,27 @@ def _broker(args: argparse.Namespace) -> Broker:
 
 
 def _trigger(args: argparse.Namespace) -> Trigger:
-    return UNTIL_CAUGHT_UP if args.catch_up else {"processingTime": args.every}
+    return UNTIL_CAUGHT_UP if args.catch_up else {"processingTime": f"{args.every} seconds"}
 
 
-def _parser() -> argparse.ArgumentParser:
-    ranking = argparse.ArgumentParser(add_help=False)
-    ranking.add_argument("--top-n", type=int, default=Settings.top_n, help="length of the list")
-    ranking.add_argument("--last-days", type=int, default=Settings.last_days, help="days of history that count")
-    ranking.add_argument("--decay", type=float, default=Settings.decay, help="how fast hours lose weight; 0 for none")
+def _ranking_options(lenient: bool) -> argparse.ArgumentParser:
+    """A lenient command takes the default for a number that it cannot read, so that a typo stops no deployment."""
+    options = argparse.ArgumentParser(add_help=False)
+    options.set_defaults(read_settings=Settings.from_text if lenient else Settings)
+    for name, default, purpose in (
+        ("--top-n", Settings.top_n, "length of the list"),
+        ("--last-days", Settings.last_days, "days of history that count"),
+        ("--decay", Settings.decay, "how fast hours lose weight; 0 for none"),
+    ):
+        options.add_argument(name, type=str if lenient else type(default), default=str(default), help=purpose)
+    return options
+
 
+def _parser() -> argparse.ArgumentParser:
+    ranking, lenient = _ranking_options(lenient=False), _ranking_options(lenient=True)
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--checkpoint", required=True, help="shared folder from which a restart continues")
-    streaming.add_argument("--every", default="1 minute", help="time between micro-batches")
+    streaming.add_argument("--every", type=int, default=60, help="seconds between micro-batches and between lists")
     streaming.add_argument("--catch-up", action="store_true", help="process what is there, by its own clock, and stop")
     streaming.add_argument(
         "--kafka", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="for the Kafka connector"
@@ -146,9 +164,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, help=text)
         return added
 
-    options = add(watch, ranking, streaming, brokers=_BROKERS_HELP, group="consumer group", channels="comma-separated")
+    options = add(watch, lenient, streaming, brokers=_BROKERS_HELP, group="consumer group", channels="comma-separated")
     options.add_argument("--windowed", action="store_true", help="count first topics once per sliding window")
     options.add_argument("--seed", help="folder of saved states to start from")
+    options.add_argument("--take-over", help="folder that the handover command wrote")
     options.add_argument("--publish", help="folder that keeps every ranking")
     options.add_argument("--push", help="URL of a service that is sent every ranking")
 
@@ -162,8 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     options = add(backfill, ranking, files="file, folder or glob", output="folder for the state")
     options.add_argument("--as-of", type=int, required=True, help="epoch milliseconds")
 
-    options = add(save, checkpoint="checkpoint folder of the watch", output="folder for the state")
-    options.add_argument("--run-id", type=int, default=0, help="number that marks the saved rows")
+    folders = {"checkpoint": "checkpoint folder of the watch", "output": "folder for the state"}
+    for options in (add(save, **folders), add(handover, ranking, **folders)):
+        options.add_argument("--run-id", type=int, default=0, help="number that marks the saved rows")
 
     jobs = ready_made_jobs()
     options = add(run)

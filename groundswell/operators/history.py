@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import HOUR_MS, end_of_bucket, hour_bucket, period
+from groundswell.functions.clock import HOUR_MS, bucket_of, end_of_bucket, hour_bucket, period
 from groundswell.functions.counts import collect_counts, decay_coefficient, trend
 from groundswell.operators.ordering import numbered
 from groundswell.operators.partitioning import spread
@@ -31,8 +31,14 @@ class Ticks:
     last: int
 
     def __post_init__(self) -> None:
-        if self.length_ms <= 0 or HOUR_MS % self.length_ms:
-            raise ValueError(f"a tick must divide an hour, got {self.length_ms} ms")
+        self.checked_length(self.length_ms)
+
+    @staticmethod
+    def checked_length(length_ms: int) -> int:
+        """The given length, if a tick can have it."""
+        if length_ms <= 0 or HOUR_MS % length_ms:
+            raise ValueError(f"a tick must divide an hour, got {length_ms} ms")
+        return length_ms
 
     @classmethod
     def covering(cls, span: Span, length_ms: int) -> Ticks:
@@ -64,7 +70,7 @@ def snapshots(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
 def rankings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     """``as_of``, ``rank``, ``topic`` and ``trend`` of the published list at every tick."""
     held = _holdings(rows, ticks, settings)
-    if ticks.per_hour == 1:
+    if ticks.per_hour == 1 or ticks.first == ticks.last:
         scored = _scored(held, ticks, settings)
     else:
         contending = spread(_contenders(materialize(held), ticks, settings), "topic", "hour")
@@ -124,10 +130,11 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     row per spell, with a null bucket, keeps a topic alive even while it has no kept hour.
     """
     same_hour = Window.partitionBy("topic", "idle_ms", "bucket").orderBy("last_ms")
-    too_old_ms = end_of_bucket(F.col("bucket") + settings.kept_hours) + 1
+    last_hour = F.lit(bucket_of(ticks.end_of(ticks.last)))
+    too_old_ms = end_of_bucket(F.least(F.col("bucket") + settings.kept_hours, last_hour)) + 1
     marked = with_spell_end(spread(rows, "topic"), settings.idle_timeout_ms).withColumns(
         {
-            "total": F.sum("attendance").over(same_hour),
+            "total": F.try_sum("attendance").over(same_hour),
             "until_ms": F.least(F.lead("last_ms").over(same_hour), too_old_ms, "idle_ms"),
         }
     )

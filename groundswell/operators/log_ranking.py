@@ -17,14 +17,11 @@ from groundswell.operators.ranking import rank_state, top_per_group
 from groundswell.operators.repeats import first_per_key
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import activity, kept_bucket, live_state, state_at, window_activity
-from groundswell.settings import Counting, Settings
+from groundswell.settings import DECIMAL_TEXT, INTEGER_TEXT, Counting, Settings
 from groundswell.sources.broker import subscribed
 from groundswell.sources.messages import decode_messages
 from groundswell.storage.workspace import materialize
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
 
 def rank_log(
     records: DataFrame,
@@ -57,13 +54,13 @@ def read_requests(typed: DataFrame) -> DataFrame:
 
     def number(name: str, pattern: str, sql_type: str):
         value = F.col(name).try_cast(sql_type)
-        usable = F.col(name).rlike(pattern) & (F.abs(value.cast("double")) < float("inf"))
+        usable = F.col(name).rlike(rf"\A{pattern}\z") & (F.abs(value.cast("double")) < float("inf"))
         return F.when(usable, value).otherwise(getattr(Settings, name))
 
     numbers = {
-        "top_n": number("top_n", _INTEGER, "int"),
-        "last_days": number("last_days", _INTEGER, "int"),
-        "decay": number("decay", _DECIMAL, "double"),
+        "top_n": number("top_n", INTEGER_TEXT, "int"),
+        "last_days": number("last_days", INTEGER_TEXT, "int"),
+        "decay": number("decay", DECIMAL_TEXT, "double"),
     }
     rejection = """CASE WHEN channels IS NULL THEN 'no channels are given'
                         WHEN top_n < 0 THEN 'top_n is negative'

@@ -10,17 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.storage.folders import Folder
 from groundswell.storage.workspace import materialize
 
 
-def sliced(rows: DataFrame, *order: Column | str, scratch: Folder | None = None) -> DataFrame:
+def sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``slice``, which rises with ``order`` and splits the rows about evenly.
 
     Spark samples the ranges anew for each run of a plan, so the result is stored to fix them.
     """
     ranges = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
-    return materialize(ranges, scratch)
+    return materialize(ranges)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -4,10 +4,6 @@ from pyspark.sql import Column, DataFrame
 
 from groundswell.storage.workspace import materialize
 
-# Spark splits files into pieces of at least 4 MiB. Below half a MiB a shuffle costs more than it saves.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**19
-
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition into the configured number of shuffle partitions, or else one per core.
@@ -20,19 +16,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(partitions), *keys)
 
 
-def spread_if_small(table: DataFrame, *keys: str) -> DataFrame:
-    """Spread a stored table over the cores if its files would occupy under half of them.
-
-    The feed compresses so well that a few megabytes can be seconds of decoding. A table of any
-    real size is returned as it is.
-    """
-    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < size < _SMALLEST_SPLIT_BYTES * cores / 2:
-        return table.repartition(cores, *keys)
-    return table
-
-
 def with_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Add to each row some aggregates over all rows of its key. Rows with a null key are dropped.
 

@@ -1,19 +1,15 @@
-"""Narrowing a long history to the RSVPs that still matter.
+"""Narrowing a long history to the hours that still count.
 
-A filter on time is not enough, because an old delivery decides whether a recent one is a repeat. So
-whole RSVPs are kept or left out, before they are expanded into mentions. The costly steps then grow
-with the kept hours, and only the scan and one semi-join with the length of the history.
+The filter comes after repeats are removed, because an old delivery decides whether a recent one is a
+repeat. Picking out recent RSVPs beforehand would shuffle raw deliveries by ``rsvp_id``, and so send all
+those of one id to one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import bucket_of
-from groundswell.operators.mentions import MENTION_KEY, as_answers, mentions_of
-from groundswell.operators.repeats import first_per_key
-from groundswell.operators.span import arrival_span
+from groundswell.operators.mentions import counted_mentions
 from groundswell.settings import Settings
-from groundswell.storage.workspace import materialize
 
 
 def is_kept(now: int, settings: Settings) -> Column:
@@ -21,26 +17,6 @@ def is_kept(now: int, settings: Settings) -> Column:
     return F.col("bucket") >= now - settings.kept_hours
 
 
-def answers_around(rsvps: DataFrame, wanted: Column) -> DataFrame:
-    """All positive answers of the RSVPs that have at least one ``wanted`` positive answer."""
-    answers = as_answers(rsvps).where("interested")
-    return answers.join(materialize(answers.where(wanted).select("rsvp_id").distinct()), "rsvp_id", "semi")
-
-
 def kept_mentions(rsvps: DataFrame, now: int, settings: Settings) -> DataFrame:
     """The counted mentions of the hours that are kept in the hour ``now``."""
-    return _counted(rsvps, is_kept(now, settings))
-
-
-def mentions_in_play(rsvps: DataFrame, as_of: int, settings: Settings) -> DataFrame:
-    """The counted mentions on which the topic state at ``as_of``, or later, can depend.
-
-    A mention of an old hour adds nothing, but may be what keeps a topic alive. So all are taken
-    from the first arrival that is either for a kept hour or within the idle timeout.
-    """
-    bears = is_kept(bucket_of(as_of), settings) | (F.col("arrival_ms") >= as_of - settings.idle_timeout_ms)
-    return _counted(rsvps, F.col("arrival_ms") >= arrival_span(as_answers(rsvps).where(bears)).first_ms)
-
-
-def _counted(rsvps: DataFrame, wanted: Column) -> DataFrame:
-    return first_per_key(mentions_of(answers_around(rsvps, wanted)), MENTION_KEY).where(wanted)
+    return counted_mentions(rsvps).where(is_kept(now, settings))

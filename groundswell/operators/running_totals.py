@@ -17,7 +17,6 @@ from groundswell.functions.clock import HOUR_MS, hour_bucket, period
 from groundswell.operators.ordering import sliced
 from groundswell.operators.spells import with_spell_no
 from groundswell.settings import Settings
-from groundswell.storage.folders import Folder
 from groundswell.storage.workspace import materialize
 
 HELD_SCHEMA = "topic string, arrival_ms bigint, bucket bigint, weight bigint"
@@ -27,9 +26,7 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def running_totals(
-    mentions: DataFrame, held: DataFrame, settings: Settings, scratch: Folder | None = None
-) -> tuple[DataFrame, DataFrame]:
+def running_totals(mentions: DataFrame, held: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Apply counted mentions to what the topics ``held``.
 
     Returns one row of ``delivery_id``, ``topic`` and ``total`` per mention, and what is held now.
@@ -37,8 +34,8 @@ def running_totals(
     # Held rows have no delivery_id and so come first, a stale one being the last of them.
     order = ["arrival_ms", "delivery_id", F.desc("bucket")]
     rows = mentions.select("delivery_id", *held.columns).unionByName(held, allowMissingColumns=True)
-    steps = _within_chunks(sliced(rows, "topic", *order, scratch=scratch), order, settings)
-    hours = materialize(_across_chunks(steps, settings), scratch)
+    steps = _within_chunks(sliced(rows, "topic", *order), order, settings)
+    hours = materialize(_across_chunks(steps, settings))
 
     starts = _with_fresh_before(hours, settings).where("opens").select("topic", "chunk", "fresh_before", "carried")
     updates = (

@@ -7,7 +7,7 @@ from groundswell.functions.geo import distance_km, meridians_near, parallels_nea
 from groundswell.functions.text import folded, trimmed
 from groundswell.operators.mentions import MENTION_KEY, as_answers, mentions_of
 from groundswell.operators.ranking import scores_by, top, top_per_group
-from groundswell.operators.recent import answers_around, is_kept, kept_mentions
+from groundswell.operators.recent import kept_mentions
 from groundswell.operators.repeats import arrival_order, first_per_key
 from groundswell.settings import Settings
 from groundswell.storage.workspace import materialize
@@ -59,9 +59,9 @@ def ranking_of_events(rsvps: DataFrame, now: int, settings: Settings) -> DataFra
 
 def scores_of_folded_names(rsvps: DataFrame, now: int, settings: Settings) -> DataFrame:
     """Score topics with case and spacing ignored, and count the ``spellings`` merged into each."""
-    recent = mentions_of(answers_around(rsvps, is_kept(now, settings)))
-    counted = first_per_key(recent.withColumn("topic", folded("topic")), MENTION_KEY)
-    names = mentions_of(as_answers(rsvps)).select("topic").distinct()
+    mentions = mentions_of(as_answers(rsvps))
+    counted = first_per_key(mentions.withColumn("topic", folded("topic")), MENTION_KEY)
+    names = mentions.select("topic").distinct()
     spellings = names.groupBy(folded("topic").alias("topic")).count()
     scored = scores_by(counted, ["topic"], now, settings)
     return scored.join(spellings, "topic").selectExpr("topic", "count AS spellings", "trend")

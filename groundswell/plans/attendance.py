@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundswell.operators import attendance
 from groundswell.operators.mentions import MENTION_KEY, as_answers, counted_mentions, mentions_of, numbered_mentions
-from groundswell.operators.recent import kept_mentions, mentions_in_play
+from groundswell.operators.recent import kept_mentions
 from groundswell.operators.repeats import earliest
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import live_totals
@@ -54,7 +54,7 @@ def topic_totals(spark: SparkSession, data_dir: str, settings: Settings = Settin
     """Total each live topic's kept hours without decay, beside what the idle timeout cost it."""
     rsvps = RSVPS.read(spark, data_dir)
     as_of = arrival_span(rsvps).last_ms
-    return live_totals(mentions_in_play(rsvps, as_of, settings), as_of, settings)
+    return live_totals(counted_mentions(rsvps), as_of, settings)
 
 
 def trend_drivers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

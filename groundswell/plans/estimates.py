@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.operators import sketches
-from groundswell.plans.replays import replay_rsvps
 from groundswell.sinks.tables import replace_table
 from groundswell.sources.tables import RSVPS
 from groundswell.storage.workspace import output_folder, workspace
+from groundswell.streaming.job import UNTIL_CAUGHT_UP
 from groundswell.streaming.tallies import HeavyTopicsJob
 
 
@@ -28,4 +28,6 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the most mentioned topics on a stream, with a state of fixed size."""
-    return replay_rsvps(HeavyTopicsJob(workspace(spark, "heavy-topics")), data_dir).read()
+    job = HeavyTopicsJob(workspace(spark, "heavy-topics"))
+    job.start(RSVPS.stream(spark, data_dir), UNTIL_CAUGHT_UP).awaitTermination()
+    return job.read()

@@ -9,16 +9,16 @@ from groundswell.functions.clock import HOUR_MS, MINUTE_MS, epoch_day
 from groundswell.operators.attendance import bursts, hourly_attendance
 from groundswell.operators.history import Ticks, movers, rankings, tenure, tick_activity
 from groundswell.operators.mentions import counted_mentions
-from groundswell.operators.recent import mentions_in_play
 from groundswell.operators.sizing import timeout_sweep
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import activity, spells
 from groundswell.settings import TOP_TWENTY, Settings
 from groundswell.sinks.tables import replace_table
 from groundswell.sources.tables import RSVPS
-from groundswell.storage.workspace import output_folder
+from groundswell.storage.workspace import output_folder, releasing
 
 
+@releasing
 def ranking_history(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = TOP_TWENTY
 ) -> DataFrame:
@@ -31,17 +31,18 @@ def ranking_history(
     return replace_table(listed.withColumn("epoch_day", epoch_day("as_of")), folder, "epoch_day").drop("epoch_day")
 
 
+@releasing
 def top_list_tenure(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:
     """Tell how long each topic stayed on the hourly list, and how high it got."""
     return tenure(_rankings_every(HOUR_MS, RSVPS.read(spark, data_dir), settings))
 
 
+@releasing
 def rank_movers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Give every live topic its place in the full ranking and how far it moved in the last hour."""
     rsvps = RSVPS.read(spark, data_dir)
     as_of = arrival_span(rsvps).last_ms
-    earlier = as_of - HOUR_MS
-    return movers(mentions_in_play(rsvps, earlier, settings), as_of, earlier, settings)
+    return movers(counted_mentions(rsvps), as_of, as_of - HOUR_MS, settings)
 
 
 def topic_lifetimes(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -52,6 +53,7 @@ def topic_lifetimes(spark: SparkSession, data_dir: str, settings: Settings = Set
     return found.withColumns({"spell_no": F.col("spell_no").cast("int"), "live": live})
 
 
+@releasing
 def idle_timeout_sweep(
     spark: SparkSession, data_dir: str, timeouts_minutes: Sequence[int] = (10, 30, 70, 180, 1440)
 ) -> DataFrame:

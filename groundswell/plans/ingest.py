@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from groundswell.plans.replays import job_folders, replay_rsvps
 from groundswell.settings import PRODUCTION_CHANNELS
 from groundswell.sources.broker import FolderBroker, connect
-from groundswell.sources.replay import Replay
 from groundswell.sources.tables import BROKER_LOG, FEED_LINES, RSVPS
 from groundswell.storage.workspace import output_folder
-from groundswell.streaming.job import AS_INPUT_COMES, UNTIL_CAUGHT_UP
+from groundswell.streaming.job import UNTIL_CAUGHT_UP
 from groundswell.streaming.tallies import FeedHealthJob, LatestAnswersJob
 from groundswell.streaming.transport import Archive, TextSubscriber, start_relay
 from groundswell.streaming.updates import CleanFeedJob, SlidingWindowJob
@@ -72,10 +71,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rsvp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every RSVP's current answer from repeated, changed and late deliveries."""
     job = LatestAnswersJob(*job_folders(spark, "latest-answers"))
-    answer = ["rsvp_id", "delivery_id", "mtime", "response", "guests", "event_id"]
-    with Replay(RSVPS.read(spark, data_dir).select("arrival_ms", *answer)) as replay:
-        replay.play(job.start(replay.stream(), AS_INPUT_COMES))
-    return job.read().select(*answer, "deliveries")
+    job.start(RSVPS.stream(spark, data_dir), UNTIL_CAUGHT_UP).awaitTermination()
+    return job.read().select("rsvp_id", "delivery_id", "mtime", "response", "guests", "event_id", "deliveries")
 
 
 def stream_dedup_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,25 @@
 """The streaming ranking job in the situations that it meets, rehearsed on the stored tables."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from groundswell.functions.clock import MINUTE_MS
+from groundswell.functions.clock import HOUR_MS, MINUTE_MS, bucket_of
+from groundswell.functions.counts import trend
+from groundswell.operators.shard_order import with_shard_time
 from groundswell.operators.span import arrival_span
-from groundswell.plans.replays import replay_log, replay_rsvps, subscribe_to
+from groundswell.plans.replays import replay_records, replay_rsvps, stored_records
 from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Settings
 from groundswell.sinks.rankings import RankingFolder, print_ranking
-from groundswell.sinks.service import FolderCache, HttpCache, ServicePush
-from groundswell.sources.broker import FolderBroker
-from groundswell.sources.heartbeat import with_heartbeat
+from groundswell.sinks.service import HttpCache, ServicePush
+from groundswell.sources.broker import FolderBroker, subscribed
+from groundswell.sources.heartbeat import rehearsal_clock, with_heartbeat
 from groundswell.sources.messages import decode_messages
-from groundswell.sources.replay import Replay
+from groundswell.sources.replay import Replay, backlog
 from groundswell.sources.tables import BROKER_LOG, FEED_LINES, SAVED_STATES
-from groundswell.storage.workspace import output_folder, workspace
-from groundswell.streaming.job import AS_INPUT_COMES, UNTIL_CAUGHT_UP
+from groundswell.storage.workspace import output_folder, releasing, workspace
+from groundswell.streaming.job import AS_INPUT_COMES, EVERY_MINUTE
 from groundswell.streaming.transport import start_relay
-from groundswell.streaming.trending import TrendingJob, WindowedTrendingJob, empty_topics
+from groundswell.streaming.trending import ShardOrderTrendingJob, TrendingJob, WindowedTrendingJob, empty_topics
 
 
 def stream_trending(
@@ -28,34 +29,87 @@ def stream_trending(
     top_n: int = 20,
     last_days: int = 1,
     decay: float = 1.0,
-    refreshes: int | None = None,
+    refresh_ms: int = MINUTE_MS,
 ) -> DataFrame:
-    """Stream the broker log, print the trending topics at each refresh, and return the last list.
+    """Stream the broker log, print the trending topics of every minute, and return the last list.
 
-    On a live broker the job refreshes every minute. A replay does not wait, and cuts the log into
-    as many ``refreshes`` as are asked for, by default as few as its size allows.
+    Minutes are those of the records' arrival, so a replay does not wait for them.
     """
-    job = TrendingJob(workspace(spark, "trending"), Settings(top_n, last_days, decay), [print_ranking])
-    return replay_log(job, data_dir, channels, refreshes).ranking()
+    settings = Settings(top_n, last_days, decay)
+    job = TrendingJob(workspace(spark, "trending"), settings, [print_ranking], refresh_ms=refresh_ms)
+    replay_records(job, stored_records(spark, data_dir, channels)).publish_now()
+    return job.ranking()
 
 
 def stream_trending_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ranking with windowed counting: one topic per RSVP, added by every window."""
     job = WindowedTrendingJob(workspace(spark, "windowed"), TOP_TWENTY, [print_ranking], empty_topics(spark))
-    return replay_log(job, data_dir, PRODUCTION_CHANNELS).ranking()
+    replay_records(job, stored_records(spark, data_dir)).flush()
+    return job.ranking()
+
+
+def stream_minute_rankings(
+    spark: SparkSession, data_dir: str, top_n: str = "", last_days: str = "", decay: str = "", output: str | None = None
+) -> DataFrame:
+    """Leave the ranking job running on its one-minute timer, and return the list it published for every minute.
+
+    The three numbers are given as they were typed, and one that cannot be read takes its default. The job
+    finds the stored log waiting as a backlog, and is stopped when it has read the last record.
+    """
+    records, published = stored_records(spark, data_dir), RankingFolder(output_folder(spark, output, "rankings"))
+    job = TrendingJob(workspace(spark, "minute-rankings"), Settings.from_text(top_n, last_days, decay), [published])
+    if (span := arrival_span(records)).rows:
+        with backlog(records) as stream:
+            job.run_until(span.last_ms, decode_messages(stream), EVERY_MINUTE)
+        job.flush()
+    return published.history()
+
+
+@releasing
+def stream_trending_out_of_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rank hour by hour while reading each shard in offset order, where a delayed record counts when it is read."""
+    published = RankingFolder(output_folder(spark, output, "rankings"))
+    job = ShardOrderTrendingJob(workspace(spark, "out-of-order"), TOP_TWENTY, [published], refresh_ms=HOUR_MS)
+    records = BROKER_LOG.read(spark, data_dir).where(subscribed(PRODUCTION_CHANNELS)).drop("msg_key")
+    # The time only paces the replay, so that all shards advance together. The job gets the records as stored.
+    with Replay(with_shard_time(records), time="time_ms") as replay:
+        replay.play(job.start(decode_messages(replay.stream().drop("time_ms")), AS_INPUT_COMES))
+    job.flush()
+    return published.history()
 
 
 def stream_trending_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ranking job partway, resume it from its checkpoint, and return all live topics."""
     checkpoint = workspace(spark, "restart")
-    with Replay(BROKER_LOG.read(spark, data_dir)) as replay:
+    with Replay(stored_records(spark, data_dir)) as replay:
         for stretches in (1, None):
             job = TrendingJob(checkpoint, TOP_TWENTY)
-            rsvps = decode_messages(subscribe_to(replay, PRODUCTION_CHANNELS))
-            replay.play(job.start(rsvps, AS_INPUT_COMES), stretches=stretches)
+            replay.play(job.start(decode_messages(replay.stream()), AS_INPUT_COMES), stretches=stretches)
     return job.topics().select("topic", "attendance", "trend")
 
 
+def stream_state_handover(spark: SparkSession, data_dir: str, handover_ms: int | None = None) -> DataFrame:
+    """Let a second ranking job take over from what a first one saved, and return both saved states with scores.
+
+    The handover is at ``handover_ms``, by default an hour before the last record. Whenever it is, the
+    second job ends as a single one would have.
+    """
+    home, records = workspace(spark, "handover"), stored_records(spark, data_dir)
+    end_ms = arrival_span(records).last_ms
+    handover_ms = end_ms - HOUR_MS if handover_ms is None else min(handover_ms, end_ms)
+    is_early = F.col("arrival_ms") <= handover_ms
+
+    def save(job: TrendingJob, run_id: int, as_of: int) -> DataFrame:
+        saved = job.hand_over(home / f"saved-{run_id}", run_id, as_of)
+        score = trend("counts", bucket_of(as_of), job.settings.decay).alias("trend")
+        return saved.select("run_id", "topic", "last_seen_ms", "counts", score)
+
+    first = save(replay_records(TrendingJob(home / "run-1", TOP_TWENTY), records.where(is_early)), 1, handover_ms)
+    successor = TrendingJob(home / "run-2", TOP_TWENTY, [print_ranking], predecessor=home / "saved-1")
+    replay_records(successor, records.where(~is_early)).publish_now()
+    return first.union(save(successor, 2, end_ms))
+
+
 def stream_trending_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the ranking job from the saved states, with seven days of history, not from nothing."""
     seed = SAVED_STATES.read(spark, data_dir)
@@ -64,46 +118,47 @@ def stream_trending_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trending_wall_clock(
-    spark: SparkSession, data_dir: str, minutes_of_silence: tuple[int, ...] = (0, 30, 60)
+    spark: SparkSession, data_dir: str, minutes_of_silence: int = 72, speed: int = 400
 ) -> DataFrame:
     """Run the ranking by the wall clock, and show scores decay and topics expire on a silent feed.
 
-    The first refresh reads the whole log; the others get nothing but the heartbeat. To spare the
-    wait, the clock is set before each to so many minutes after the log's end. Returned are the
-    ``rank``, ``topic`` and ``trend`` of every ``refresh``. A deployment leaves the clock alone and
-    refreshes every minute, as the ``watch`` command does.
+    One query wakes every minute of a clock that starts at the log's end. It works off the log as a backlog,
+    then gets nothing but its heartbeat, and is stopped after ``minutes_of_silence``. To spare the wait the
+    clock runs ``speed`` times too fast; at 1 this is the deployed job. Returned is the list of every minute.
     """
-    home = workspace(spark, "wall-clock")
+    home, records = workspace(spark, "wall-clock"), stored_records(spark, data_dir)
     published = RankingFolder(home / "rankings")
     job = TrendingJob(home / "checkpoint", TOP_TWENTY, [print_ranking, published])
-    records = FolderBroker(BROKER_LOG.pattern(data_dir)).subscribe(spark, "wall-clock", PRODUCTION_CHANNELS)
-    next_minute = arrival_span(BROKER_LOG.read(spark, data_dir)).last_ms // MINUTE_MS + 1
-    for minutes in minutes_of_silence:
-        timed = with_heartbeat(records, behind_ms=time.time_ns() // 10**6 - (next_minute + minutes) * MINUTE_MS)
-        job.start(decode_messages(timed), UNTIL_CAUGHT_UP).awaitTermination()
-    return published.history().select("refresh", "rank", "topic", "trend")
+    last_ms = arrival_span(records).last_ms
+    end_ms = last_ms + minutes_of_silence * MINUTE_MS
+    with backlog(records) as stream:
+        rsvps = decode_messages(with_heartbeat(stream, rehearsal_clock(last_ms, speed)))
+        job.run_until(end_ms, rsvps, {"processingTime": f"{MINUTE_MS // speed} milliseconds"})
+    return published.history().where(F.col("as_of") < end_ms)
 
 
 def ranking_service_push(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Push every refreshed ranking to a cache, with safe retries, and return what was delivered.
+    """Push the ranking of every minute to a cache, with safe retries, and return what was delivered.
 
     Rankings go to the service at ``url``, if one is given, and then to a folder that mirrors it.
     """
     home = workspace(spark, "service-push")
-    mirror = FolderCache(home / "cache")
+    mirror = RankingFolder(home / "cache")
     caches = [HttpCache(url), mirror] if url else [mirror]
     job = TrendingJob(home / "checkpoint", TOP_TWENTY, [ServicePush(cache) for cache in caches])
-    replay_log(job, data_dir, PRODUCTION_CHANNELS)
-    return mirror.read()
+    replay_records(job, stored_records(spark, data_dir)).flush()
+    return mirror.history()
 
 
 def feed_to_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole chain: relay the lines to a broker, rank them from there, and publish each list."""
+    """Run the whole chain: relay the lines to a broker, rank them from there, and publish each minute's list."""
     home = workspace(spark, "chain")
-    broker = FolderBroker((home / "broker").path)
+    # The replay bounds each step, and a step is in arrival order only if it is taken whole.
+    broker = FolderBroker((home / "broker").path, limits_intake=False)
     published = RankingFolder(output_folder(spark, output, "rankings"))
+    job = TrendingJob(home / "ranking", sinks=[published])
     with Replay(FEED_LINES.read(spark, data_dir).select("arrival_ms", "line_text")) as replay:
         relay = start_relay(replay.stream(), broker, "live", home / "relay", AS_INPUT_COMES)
-        rsvps = decode_messages(broker.subscribe(spark, "ranking", "live"))
-        replay.play(relay, TrendingJob(home / "ranking", sinks=[published]).start(rsvps, AS_INPUT_COMES))
+        replay.play(relay, job.start(decode_messages(broker.subscribe(spark, "ranking", "live")), AS_INPUT_COMES))
+    job.publish_now()
     return published.latest()

@@ -9,7 +9,9 @@ from groundswell.plans.sql_parts import (
     SAVED_HOURS,
     final_clock,
     live_topics,
+    mentions,
     place,
+    ticking_clock,
     window_winners,
 )
 
@@ -23,6 +25,30 @@ FINAL_TOPICS = f"WITH {DECODED_PRODUCTION_LOG}, {_STREAMED_TOPICS} SELECT topic,
 RANKING_OF_RELAYED_LINES = f"""
 WITH {DECODED_LINES}, {_STREAMED_TOPICS} SELECT {place()}, topic, trend FROM topics QUALIFY rank <= 10"""
 
+MINUTE_RANKINGS = f"""
+WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {COUNTED_AFTER_PAUSE}, {ticking_clock(60000, "decoded")},
+{live_topics()}
+SELECT as_of, {place(within="as_of")}, topic, trend FROM topics QUALIFY rank <= 10"""
+
+HOURLY_RANKINGS_IN_SHARD_ORDER = f"""
+WITH {DECODED_PRODUCTION_LOG},
+timed AS (
+    SELECT * REPLACE (max(arrival_ms) OVER (PARTITION BY channel, shard ORDER BY msg_offset) AS arrival_ms)
+    FROM decoded),
+{mentions("timed", "arrival_ms, channel, shard, msg_offset")}, {COUNTED_AFTER_PAUSE},
+{ticking_clock(3600000, "timed")}, {live_topics()}
+SELECT as_of, {place(within="as_of")}, topic, trend FROM topics QUALIFY rank <= 20"""
+
+STATES_AROUND_HANDOVER = f"""
+WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {COUNTED_AFTER_PAUSE},
+clock AS (SELECT max(arrival_ms) - unnest([3600000, 0]) AS as_of, unnest([1, 2])::BIGINT AS run_id FROM decoded),
+{live_topics()},
+listed AS (
+    SELECT as_of, topic, list({{'bucket': bucket, 'attendance': total}} ORDER BY bucket) FILTER (kept) AS counts
+    FROM hours GROUP BY ALL)
+SELECT run_id, topic, last_seen_ms, coalesce(counts, []) AS counts, trend
+FROM topics JOIN listed USING (as_of, topic) JOIN clock USING (as_of)"""
+
 WINDOWED_RANKING = f"""
 WITH {DECODED_PRODUCTION_LOG}, {MESSAGE_MENTIONS}, {window_winners("arrival_ms, mtime, guests, topic")},
 clock AS (SELECT min(arrival_ms) // 60000 * 60000 AS start_ms, max(arrival_ms) // 60000 * 60000 AS as_of FROM decoded),

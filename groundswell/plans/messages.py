@@ -9,7 +9,7 @@ from groundswell.operators.json_paths import path_census
 from groundswell.sources.lines import write_lines
 from groundswell.sources.messages import DEFAULTS, decode_messages, encode_message
 from groundswell.sources.tables import BROKER_LOG, FEED_LINES, RSVPS
-from groundswell.storage.workspace import output_folder
+from groundswell.storage.workspace import output_folder, releasing
 
 # Fields that the ranking ignores, each with its path and the type that it must have.
 EXTRA_FIELDS = {
@@ -27,6 +27,7 @@ def parse_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("channel", "shard", "msg_offset", "malformed", *DEFAULTS)
 
 
+@releasing
 def json_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the captured lines load by load, where one bad line rejects its load but no other.
 
@@ -59,16 +60,19 @@ def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.audit_files(FEED_LINES.read(spark, data_dir))
 
 
+@releasing
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when a relay fell silent, and whether the others covered for it."""
     return feed_quality.outages(FEED_LINES.read(spark, data_dir))
 
 
+@releasing
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the repeat window: how often RSVPs come again, after how long, and whether changed."""
     return feed_quality.redeliveries(RSVPS.read(spark, data_dir))
 
 
+@releasing
 def broker_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, before a replay, that the stored broker log is complete and in time order."""
     return feed_quality.audit_offsets(BROKER_LOG.read(spark, data_dir))

@@ -17,8 +17,10 @@ from groundswell.operators.mentions import counted_mentions
 from groundswell.operators.span import arrival_span
 from groundswell.settings import TOP_TWENTY
 from groundswell.sources.tables import RSVPS
+from groundswell.storage.workspace import releasing
 
 
+@releasing
 def fit_decay_factor(
     spark: SparkSession, data_dir: str, decays_in_tenths: Sequence[int] = (0, 5, 10, 20, 30)
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def fit_decay_factor(
     return backtest_decays(hourly, arrival_span(rsvps), decays_in_tenths, TOP_TWENTY)
 
 
+@releasing
 def forecast_topic_attendance(spark: SparkSession, data_dir: str, hours: int = 12) -> DataFrame:
     """Forecast each topic's attendance, an hour ahead, over the feed's last complete hours."""
     rsvps = RSVPS.read(spark, data_dir)
@@ -35,23 +38,27 @@ def forecast_topic_attendance(spark: SparkSession, data_dir: str, hours: int = 1
     return forecast_attendance(hourly_attendance(counted_mentions(rsvps)), now - hours, now - 1)
 
 
+@releasing
 def predict_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how likely each RSVP of the last day is a yes, having learned from the days before."""
     rsvps = RSVPS.read(spark, data_dir)
     return predict_interest(rsvps, arrival_span(rsvps).last_ms - DAY_MS)
 
 
+@releasing
 def recommend_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten new topics to each member from all but the last day, which can so test them."""
     rsvps = RSVPS.read(spark, data_dir)
     return recommend(rsvps.where(F.col("arrival_ms") <= arrival_span(rsvps).last_ms - DAY_MS))
 
 
+@releasing
 def cluster_topic_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group topics by their time of day, to tell a daily habit from a real trend."""
     return cluster_rhythms(counted_mentions(RSVPS.read(spark, data_dir)))
 
 
+@releasing
 def tag_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a topic from each event's title, so that groups without topics can count toward one."""
     return suggest_topics(RSVPS.read(spark, data_dir))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from groundswell.operators import segments
 from groundswell.operators.log_ranking import rank_log, rank_requests, read_requests
+from groundswell.operators.mentions import counted_mentions
 from groundswell.operators.ranking import explain_ranking, top
-from groundswell.operators.recent import kept_mentions, mentions_in_play
+from groundswell.operators.recent import kept_mentions
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import state_at
 from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Counting, Settings
 from groundswell.sources.tables import BROKER_LOG, JOB_ARGUMENTS, RSVPS
+from groundswell.storage.workspace import releasing
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +47,7 @@ def trending_windowed(spark: SparkSession, data_dir: str, settings: Settings = T
     return rank_log(BROKER_LOG.read(spark, data_dir), PRODUCTION_CHANNELS, settings, counting=Counting.WINDOWED)
 
 
+@releasing
 def rankings_by_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored request the ranking that it asks for, and log those that are rejected."""
     requests = read_requests(JOB_ARGUMENTS.read(spark, data_dir))
@@ -64,21 +67,24 @@ def trend_breakdown(spark: SparkSession, data_dir: str, settings: Settings = TOP
     """Explain the ranking by what each hour contributes to each listed topic."""
     rsvps = RSVPS.read(spark, data_dir)
     as_of = arrival_span(rsvps).last_ms
-    return explain_ranking(state_at(mentions_in_play(rsvps, as_of, settings), as_of, settings), as_of, settings)
+    return explain_ranking(state_at(counted_mentions(rsvps), as_of, settings), as_of, settings)
 
 
+@releasing
 def trending_by_city(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rank the topics of every city separately."""
     rsvps = RSVPS.read(spark, data_dir)
     return segments.ranking_by_city(rsvps, arrival_span(rsvps).last_bucket, settings)
 
 
+@releasing
 def trending_nearby(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rank the topics within 100 km of every whole-degree point, for a map."""
     rsvps = RSVPS.read(spark, data_dir)
     return segments.ranking_nearby(rsvps, arrival_span(rsvps).last_bucket, settings)
 
 
+@releasing
 def trending_events(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:
     """Rank events by their ids, so that shared or changed titles do not blur them."""
     rsvps = RSVPS.read(spark, data_dir)

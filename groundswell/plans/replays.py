@@ -4,7 +4,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundswell.sources.broker import FolderBroker
+from groundswell.settings import PRODUCTION_CHANNELS
+from groundswell.sources.broker import subscribed
 from groundswell.sources.messages import decode_messages
 from groundswell.sources.replay import Replay
 from groundswell.sources.tables import BROKER_LOG, RSVPS
@@ -35,13 +36,13 @@ def replay_rsvps(job: Job, data_dir: str) -> Job:
     return job
 
 
-def replay_log(job: Job, data_dir: str, channels: str, stretches: int | None = None) -> Job:
-    """Play the broker log to a job that subscribes to some channels, and return the job."""
-    with Replay(BROKER_LOG.read(job.checkpoint.spark, data_dir), stretches) as replay:
-        replay.play(job.start(decode_messages(subscribe_to(replay, channels)), AS_INPUT_COMES))
-    return job
+def stored_records(spark: SparkSession, data_dir: str, channels: str = PRODUCTION_CHANNELS) -> DataFrame:
+    """What a subscriber to some channels of the stored broker log needs of their records."""
+    return BROKER_LOG.read(spark, data_dir).where(subscribed(channels)).select("arrival_ms", "msg_value")
 
 
-def subscribe_to(replay: Replay, channels: str) -> DataFrame:
-    """The records of some channels, with a replay of the broker log standing in for the broker."""
-    return FolderBroker(replay.inbox.path).subscribe(replay.inbox.spark, "replay", channels)
+def replay_records(job: Job, records: DataFrame, stretches: int | None = None) -> Job:
+    """Play broker records to a job that decodes them, and return the job."""
+    with Replay(records, stretches) as replay:
+        replay.play(job.start(decode_messages(replay.stream()), AS_INPUT_COMES))
+    return job

@@ -121,10 +121,10 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY minute, rsvp_id ORDER BY {order}) = 1)"""
 
 
-def ticking_clock(length_ms: int) -> str:
-    """``clock``: the last millisecond of every period in which the deliveries arrive."""
+def ticking_clock(length_ms: int, source: str = "rsvps") -> str:
+    """``clock``: the last millisecond of every period in which the rows of the source arrive."""
     first, last = period("min(arrival_ms)", length_ms), period("max(arrival_ms)", length_ms)
-    return f"clock AS (SELECT (unnest(generate_series({first}, {last})) + 1) * {length_ms} - 1 AS as_of FROM rsvps)"
+    return f"clock AS (SELECT (unnest(generate_series({first}, {last})) + 1) * {length_ms} - 1 AS as_of FROM {source})"
 
 
 def final_clock(source: str = "rsvps") -> str:

@@ -13,7 +13,7 @@ from groundswell.sinks.rankings import print_block
 from groundswell.sinks.tables import AttendanceTable, replace_table
 from groundswell.sources.lines import read_lines, write_lines
 from groundswell.sources.tables import FEED_LINES, RSVPS, SAVED_STATES
-from groundswell.storage.workspace import materialize, output_folder, workspace
+from groundswell.storage.workspace import materialize, output_folder, releasing, workspace
 
 DECAYS = {"trend_0": 0.0, "trend_half": 0.5, "trend_1": 1.0, "trend_2": 2.0}
 
@@ -26,6 +26,7 @@ def trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.tidy(states).select("run_id", "topic", *scores)
 
 
+@releasing
 def format_ranking(spark: SparkSession, data_dir: str, settings: Settings = TOP_TWENTY) -> DataFrame:
     """Turn each run's saved state into the text that the console shows, and print it."""
     texts = materialize(saved.ranking_texts(saved.tidy(SAVED_STATES.read(spark, data_dir)), settings))

@@ -9,29 +9,35 @@ from groundswell.graph.components import alias_clusters
 from groundswell.graph.itemsets import frequent_sets
 from groundswell.graph.overlap import Overlaps, most_similar
 from groundswell.sources.tables import RSVPS
+from groundswell.storage.workspace import releasing
 
 
+@releasing
 def related_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic, find the five that the same RSVPs mention most, relative to their sizes."""
     return most_similar(Overlaps(rsvp_baskets(RSVPS.read(spark, data_dir))))
 
 
+@releasing
 def topic_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that stand for one topic, across translations and renamings."""
     return alias_clusters(RSVPS.read(spark, data_dir))
 
 
+@releasing
 def topic_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each topic is among those that groups list together."""
     members = group_baskets(RSVPS.read(spark, data_dir))
     return Overlaps(members).neighbour_counts().join(page_rank(members), "topic")
 
 
+@releasing
 def topic_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the topics that are listed together into themes."""
     return communities(group_baskets(RSVPS.read(spark, data_dir)))
 
 
+@releasing
 def frequent_topic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bundles of two to four topics that many groups list, and that so trend together."""
     found = frequent_sets(group_baskets(RSVPS.read(spark, data_dir)))

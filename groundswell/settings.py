@@ -1,6 +1,7 @@
 """The parameters that decide what a ranking counts and how much of it is shown."""
 
 import math
+import re
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -9,6 +10,10 @@ from groundswell.functions.clock import MINUTE_MS
 NEVER = 2**61
 """An idle timeout that no pause can reach."""
 
+# How a typed whole number and a typed decimal number must look.
+INTEGER_TEXT = r"[+-]?[0-9]+"
+DECIMAL_TEXT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
 
 class Counting(StrEnum):
     """What a positive RSVP adds to a batch ranking."""
@@ -52,6 +57,16 @@ class Settings:
         if not math.isfinite(self.decay):
             raise ValueError(f"decay must be finite, got {self.decay}")
 
+    @classmethod
+    def from_text(cls, top_n: str | None, last_days: str | None, decay: str | None) -> "Settings":
+        """Read numbers as they were typed. What is no 32-bit integer, or no finite decimal, takes its default."""
+
+        def whole(text: str | None, default: int) -> int:
+            return int(text) if re.fullmatch(INTEGER_TEXT, text or "") and abs(float(text)) < 2**31 else default
+
+        is_decimal = re.fullmatch(DECIMAL_TEXT, decay or "") and math.isfinite(float(decay))
+        return cls(whole(top_n, cls.top_n), whole(last_days, cls.last_days), float(decay) if is_decimal else cls.decay)
+
     @property
     def kept_hours(self) -> int:
         """Age of the oldest hour that still counts."""

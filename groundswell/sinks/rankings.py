@@ -1,7 +1,7 @@
 """A refreshed ranking, and the sinks that show and keep it.
 
 A sink is any callable that takes a ``Ranking``. After a failure it can be handed the same ranking
-again, which it can tell by ``refresh``.
+again, which it can tell by ``as_of``.
 """
 
 import json
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from groundswell.storage.folders import Folder
-from groundswell.storage.versions import Versions
 
 ENTRY_SCHEMA = "rank int, topic string, trend bigint"
 
@@ -23,10 +22,19 @@ _RULE = "-------------------------------------------"
 class Ranking:
     """The list of one refresh. Each entry has ``rank``, ``topic`` and ``trend``, best first."""
 
-    refresh: int
     as_of: int
     entries: list[dict]
 
+    @property
+    def key(self) -> str:
+        """A name that sorts by time."""
+        return f"{self.as_of:015d}"
+
+    @property
+    def document(self) -> str:
+        """The ranking as one line of JSON."""
+        return json.dumps({"as_of": self.as_of, "entries": self.entries})
+
 
 RankingSink = Callable[[Ranking], None]
 
@@ -42,28 +50,32 @@ def print_ranking(ranking: Ranking) -> None:
 
 
 class RankingFolder:
-    """A sink that keeps every ranking as JSON lines in ``as_of=<time>/refresh=<number>``."""
+    """A sink that keeps every ranking as ``<its time>.json``, once and for good.
+
+    The folder can also be served as it is, or stand in for a caching service.
+    """
 
     def __init__(self, folder: Folder):
-        self._times = Versions(folder.create(), "as_of")
+        self._folder = folder.create()
 
     def __call__(self, ranking: Ranking) -> None:
-        if ranking.refresh not in self._refreshes(ranking.as_of):
-            with self._refreshes(ranking.as_of).publishing(ranking.refresh) as draft:
-                draft.write_text("ranking.json", "".join(f"{json.dumps(entry)}\n" for entry in ranking.entries))
+        self.put(ranking.key, ranking.document)
+
+    def put(self, key: str, document: str) -> None:
+        """Store one ranking under its key. Readers never see part of it."""
+        self._folder.publish_text(f"{key}.json", document)
 
     def latest(self) -> DataFrame:
-        """The entries of the ranking that was published last."""
-        newest_first = (self._refreshes(as_of).latest() for as_of in reversed(self._times.numbers()))
-        return self._read(next(filter(None, newest_first), self._times.folder), ENTRY_SCHEMA)
+        """The entries of the ranking with the latest time."""
+        names = (name for name in self._folder.names() if name.endswith(".json"))
+        newest = max(names, key=lambda name: int(name.removesuffix(".json")), default="")
+        return self._read(self._folder / newest).drop("as_of")
 
     def history(self) -> DataFrame:
-        """The entries of all rankings, with ``as_of`` and ``refresh``."""
-        return self._read(self._times.folder, f"{ENTRY_SCHEMA}, as_of bigint, refresh bigint")
-
-    def _refreshes(self, as_of: int) -> Versions:
-        return Versions(self._times[as_of], "refresh")
+        """The entries of all rankings, each with its ``as_of``."""
+        return self._read(self._folder)
 
     @staticmethod
-    def _read(folder: Folder, schema: str) -> DataFrame:
-        return folder.spark.read.json(folder.path, schema)
+    def _read(place: Folder) -> DataFrame:
+        documents = place.spark.read.json(place.path, f"as_of bigint, entries array<struct<{ENTRY_SCHEMA}>>")
+        return documents.selectExpr("as_of", "inline(entries)")

@@ -4,19 +4,15 @@ Each ranking is put under a key of its own, so sending it twice stores it once.
 order of the refreshes, so a service that shows its largest key is never set back by a late retry.
 """
 
-import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from http.client import HTTPException
 from time import sleep
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
-
-from groundswell.sinks.rankings import ENTRY_SCHEMA, Ranking
-from groundswell.storage.folders import Folder
+from groundswell.sinks.rankings import Ranking
 
 log = logging.getLogger(__name__)
 
@@ -45,25 +41,6 @@ class HttpCache:
         urlopen(request, timeout=self.timeout_seconds).close()
 
 
-@dataclass(frozen=True)
-class FolderCache:
-    """A folder of ``<key>/ranking.json``, for a static web server or a rehearsal."""
-
-    folder: Folder
-
-    def put(self, key: str, document: str) -> None:
-        """Store one document."""
-        if not (self.folder / key).exists():
-            with self.folder.publishing(key) as draft:
-                draft.write_text("ranking.json", document)
-
-    def read(self) -> DataFrame:
-        """The entries of all cached rankings, with ``refresh`` and ``as_of``."""
-        schema = f"refresh bigint, as_of bigint, entries array<struct<{ENTRY_SCHEMA}>>"
-        documents = self.folder.spark.read.json(self.folder.create().path, schema, recursiveFileLookup=True)
-        return documents.selectExpr("refresh", "as_of", "inline(entries)")
-
-
 @dataclass(frozen=True)
 class ServicePush:
     """A sink that sends each ranking to a cache, waiting twice as long after each failure.
@@ -77,7 +54,7 @@ class ServicePush:
     first_wait_seconds: float = 0.5
 
     def __call__(self, ranking: Ranking) -> None:
-        key, document = f"{ranking.as_of:015d}-{ranking.refresh:010d}", json.dumps(asdict(ranking))
+        key, document = ranking.key, ranking.document
         for failures in range(self.attempts - 1):
             try:
                 return self.cache.put(key, document)

@@ -1,19 +1,24 @@
 """Stored tables that batch jobs keep up to date."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundswell.functions.clock import DAY_MS, bucket_of, period
-from groundswell.operators.mentions import MENTION_KEY, counted_mentions
+from groundswell.operators.mentions import MENTION_KEY, as_answers, counted_mentions
 from groundswell.storage.folders import Folder
 from groundswell.storage.versions import Versions
+from groundswell.storage.workspace import materialize, temporary_tables
+
+_ID_WORDS = 2**22
 
 
 def replace_table(rows: DataFrame, folder: Folder, *divided_by: str) -> DataFrame:
     """Publish rows as the folder's newest version, which replaces the others, and read them back.
 
-    Until the write is complete, ``latest_table`` goes on returning the old content.
+    Until the write is complete, readers go on seeing the old content. Afterwards they see only the new.
     """
     with Versions(folder).superseding() as draft:
         balanced = rows.hint("rebalance", *divided_by) if divided_by else rows
@@ -27,57 +32,87 @@ def latest_table(folder: Folder, schema: StructType | str) -> DataFrame:
 
 
 class AttendanceTable:
-    """Attendance per topic and hour, into which each day's arrivals are merged.
+    """Attendance per topic and hour, into which arrivals are merged a day at a time.
 
-    ``hours/version=<n>`` is the table after its ``n``-th day. ``counted/day=<d>`` records which
-    mentions a day added, so that a later day does not count their repeats.
+    A day may come in parts, again, or after later ones: the table always equals a single merge of all that
+    it was given. ``hours/version=<n>`` is the table after its ``n``-th increment. ``counted/increment=<n>``
+    is a ledger of the mentions that this added, so that no other increment counts their repeats.
     """
 
-    _HOURS = "topic string, bucket bigint, attendance bigint"
-    _COUNTED = "rsvp_id bigint, topic string, bucket bigint, attendance bigint"
+    _HOURS = "topic string, bucket bigint, attendance bigint, entries bigint"
+    _COUNTED = """rsvp_id bigint, topic string,
+        credit struct<arrival_ms: bigint, delivery_id: bigint, bucket: bigint, weight: bigint>"""
+    _ADDED = f"{_COUNTED}, replaced struct<bucket: bigint, weight: bigint>"
+    _NOTES = "_notes.json"
 
     def __init__(self, folder: Folder, kept_hours: int = 7 * 24):
         self._hours = Versions(folder / "hours")
-        self._counted = Versions(folder / "counted", "day")
+        self._counted = Versions(folder / "counted", "increment")
         self._kept_hours = kept_hours
 
     def create(self, states: DataFrame) -> None:
         """Start from the counts of saved states, unless the table exists."""
         if not self._hours.numbers():
-            self._publish(0, states.select("topic", F.inline("counts")).dropna())
+            self._publish(0, states.selectExpr("topic", "inline(counts)", "1L AS entries").dropna())
 
     def merge(self, rsvps: DataFrame) -> None:
-        """Merge whole UTC arrival days in, oldest first. Days that are already in are skipped."""
-        days = rsvps.groupBy(period("arrival_ms", DAY_MS)).agg(F.max("arrival_ms")).collect()
-        for day, last_ms in sorted(days):
-            self._merge_day(day, rsvps.where(F.col("arrival_ms").between(day * DAY_MS, last_ms)), last_ms)
+        """Merge deliveries in by UTC arrival day, oldest first. A day that is just as it was before is skipped."""
+        if not self._hours.numbers():
+            raise ValueError("the table must be created first")
+        self._apply_pending()
+        content = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("delivery_id", "arrival_ms")))
+        days = rsvps.groupBy(period("arrival_ms", DAY_MS)).agg(F.max("arrival_ms"), content).collect()
+        for day, last_ms, digest in sorted(days):
+            notes = self._notes()
+            if notes["days"].get(str(day)) != digest:
+                notes = {"days": notes["days"] | {str(day): digest}, "as_of": max(last_ms, notes.get("as_of", last_ms))}
+                with temporary_tables():
+                    self._record(rsvps.where(F.col("arrival_ms").between(day * DAY_MS, last_ms)), notes)
+                self._apply_pending()
 
     def read(self) -> DataFrame:
         """The latest complete version."""
-        return self._hours.latest().read(self._HOURS)
-
-    def _merge_day(self, day: int, rsvps: DataFrame, as_of: int) -> None:
-        days = self._counted.numbers()
-        if day not in days:
-            if days and day < days[-1]:
-                raise ValueError(f"day {day} cannot be merged after day {days[-1]}")
-            if len(days) not in self._hours:
-                raise ValueError("the table must be created, and an interrupted day merged again, first")
-            self._record(day, rsvps, first_day=not days)
-            days.append(day)
-        version = days.index(day) + 1
-        if version > self._hours.numbers()[-1]:
-            rows = self.read().unionByName(self._counted[day].read(self._HOURS))
-            self._publish(version, rows.where(F.col("bucket") >= bucket_of(as_of) - self._kept_hours))
-
-    def _record(self, day: int, rsvps: DataFrame, first_day: bool) -> None:
-        new = counted_mentions(rsvps).selectExpr(*MENTION_KEY, "bucket", "weight AS attendance")
-        if not first_day:
-            new = new.join(self._counted.folder.read(self._COUNTED), list(MENTION_KEY), "anti")
-        with self._counted.publishing(day) as draft:
-            new.write.parquet(draft.path)
+        return self._hours.latest().read(self._HOURS).drop("entries")
+
+    def _notes(self) -> dict:
+        """The latest arrival so far, and a digest of each day's deliveries as they were last merged."""
+        latest = self._counted.latest()
+        return json.loads(latest.read_text(self._NOTES)) if latest else {"days": {}}
+
+    def _record(self, rsvps: DataFrame, notes: dict) -> None:
+        """Enter the mentions that are new, or that arrived before the one that was counted and replace it."""
+        credit = F.struct("arrival_ms", "delivery_id", "bucket", "weight").alias("credit")
+        ledger = _with_ids_like(self._counted.folder.create().read(self._COUNTED), as_answers(rsvps))
+        known = ledger.groupBy(*MENTION_KEY).agg(F.min("credit").alias("replaced"))
+        mentions = counted_mentions(rsvps).select(*MENTION_KEY, credit).join(known, list(MENTION_KEY), "left")
+        with self._counted.publishing(self._hours.numbers()[-1] + 1) as draft:
+            draft.write(mentions.where("replaced IS NULL OR credit < replaced"))
+            draft.write_text(self._NOTES, json.dumps(notes))
+
+    def _apply_pending(self) -> None:
+        """Bring the table up to the ledger, which may be ahead after an interruption."""
+        version = self._hours.numbers()[-1] + 1
+        if version in self._counted:
+            changes = """inline(array(
+                (credit.bucket, credit.weight AS attendance, 1L AS entries),
+                (replaced.bucket, -replaced.weight AS attendance, -1L AS entries)))"""
+            rows = self._counted[version].read(self._ADDED).selectExpr("topic", changes)
+            is_kept = F.col("bucket") >= bucket_of(self._notes()["as_of"]) - self._kept_hours
+            self._publish(version, self._hours.latest().read(self._HOURS).union(rows).where(is_kept))
 
     def _publish(self, version: int, rows: DataFrame) -> None:
+        sums = (F.sum(name).alias(name) for name in ("attendance", "entries"))
         with self._hours.publishing(version) as draft:
-            rows.groupBy("topic", "bucket").agg(F.sum("attendance").alias("attendance")).write.parquet(draft.path)
+            draft.write(rows.groupBy("topic", "bucket").agg(*sums).where("entries > 0"))
         self._hours.retire(below=version - 1)
+
+
+def _with_ids_like(ledger: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ledger's rows for the RSVPs of some answers, and few others, picked out without a shuffle.
+
+    The ids are hashed into a bitmap. What is broadcast is its words that are not zero, at most ``_ID_WORDS``.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(rsvp_id), 6), {_ID_WORDS}) AS word")
+    bit = "shiftleft(1L, int(xxhash64(rsvp_id) & 63))"
+    bitmap = answers.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return ledger.select("*", word).join(F.broadcast(materialize(bitmap)), "word").where(f"bits & {bit} != 0")

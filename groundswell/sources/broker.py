@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from groundswell.functions.text import utf8_text
+from groundswell.sources.intake import byte_limit, record_limit
 from groundswell.sources.tables import BROKER_LOG
 
 
@@ -37,8 +38,9 @@ class KafkaBroker:
     extra: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, group: str, channels: str) -> DataFrame:
-        """Stream the records of the listed channels."""
-        return self.from_kafka(spark.readStream.format("kafka").load(**self.options(group, channels)))
+        """Stream the records of the listed channels, a bounded number at a time."""
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", record_limit(spark))
+        return self.from_kafka(reader.load(**self.options(group, channels)))
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
         """A writer that sends each record to the channel it names."""
@@ -74,13 +76,19 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A folder of record files. It stores the columns it is given and assigns no positions."""
+    """A folder of record files. It stores the columns it is given and assigns no positions.
+
+    Subscribers get the oldest files first, and if it ``limits_intake`` only a bounded amount at a time.
+    """
 
     path: str
+    limits_intake: bool = True
 
     def subscribe(self, spark: SparkSession, group: str, channels: str) -> DataFrame:
         """Stream the records of the listed channels. Every group sees all of them."""
         reader = spark.readStream.schema(BROKER_LOG.schema).option("recursiveFileLookup", True)
+        if self.limits_intake:
+            reader = reader.option("maxBytesPerTrigger", byte_limit(spark))
         return reader.parquet(self.path).where(subscribed(channels))
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:

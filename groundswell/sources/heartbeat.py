@@ -4,18 +4,29 @@ A streaming job's clock is the latest arrival it has seen, and Spark starts no m
 input. One heartbeat per trigger supplies both, and being empty it counts for no topic.
 """
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.functions.clock import MINUTE_MS, period
+
+def wall_clock() -> Column:
+    """The time of the trigger. Spark logs it, so a batch that is done again reads the same."""
+    return F.unix_millis(F.current_timestamp())
+
+
+def rehearsal_clock(start_ms: int, speed: int) -> Column:
+    """A wall clock that shows ``start_ms`` now and runs ``speed`` times as fast as the real one."""
+    return start_ms + (wall_clock() - time.time_ns() // 10**6) * speed
 
 
-def with_heartbeat(records: DataFrame, tick_ms: int = MINUTE_MS, behind_ms: int = 0) -> DataFrame:
-    """Add to a stream one record per trigger that holds only the wall clock as ``arrival_ms``.
+def with_heartbeat(records: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Add to a stream one record per trigger that holds only the clock's time, as ``wall_ms``.
 
-    The clock is read in whole ticks; ``behind_ms`` sets it back, for carrying on from a recording.
-    Spark logs each trigger's time, so a batch that is done again gets the same heartbeat.
+    No record can have arrived after that time. One that says so loses its ``arrival_ms``: a job then counts
+    it at its own clock's time, and a producer with a wrong clock cannot age the whole state.
     """
+    now = wall_clock() if clock is None else clock
     beats = records.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    now = period(F.unix_millis(F.current_timestamp()) - behind_ms, tick_ms) * tick_ms
-    return records.unionByName(beats.select(now.alias("arrival_ms")), allowMissingColumns=True)
+    believed = records.withColumn("arrival_ms", F.when(F.col("arrival_ms") <= now, F.col("arrival_ms")))
+    return believed.unionByName(beats.select(now.alias("wall_ms")), allowMissingColumns=True)

@@ -1,25 +1,34 @@
-"""JSON-lines files: UTF-8 text with one message per line."""
+"""JSON-lines files: UTF-8 text with one message per line.
+
+Only a line feed ends a line. A carriage return is white space in JSON, and may stand between any two fields.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundswell.sources.intake import byte_limit
 from groundswell.storage.folders import Folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a path as ``file_name`` and ``line_text``, empty and broken ones included."""
-    return _named(spark.read.text(path))
+    return _named(spark.read.text(path, lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of files as they land in a folder, with the time of reading as ``arrival_ms``."""
-    lines = _named(spark.readStream.text(path))
+    lines = _named(spark.readStream.option("maxBytesPerTrigger", byte_limit(spark)).text(path, lineSep="\n"))
     return lines.withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
 
 
 def write_lines(rows: DataFrame, source: str, folder: Folder) -> None:
-    """Write one text column into a new folder, one row per line."""
-    rows.select(source).write.text(folder.path)
+    """Write one text column into a new folder, one row per line that decodes as the row does.
+
+    A line feed becomes a carriage return, which JSON treats alike. A leading U+FEFF gets a space in front,
+    since a reader would take it for a byte order mark if the line happened to be the first of its file.
+    """
+    line = F.replace(F.col(source), F.lit("\n"), F.lit("\r"))
+    rows.select(F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)).write.text(folder.path)
 
 
 def _named(text: DataFrame) -> DataFrame:

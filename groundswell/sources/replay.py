@@ -7,35 +7,36 @@ into a watched folder. Each stretch becomes a micro-batch of as many files as it
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.clock import quotient
 from groundswell.operators.span import arrival_span
+from groundswell.sources import intake
 from groundswell.storage.versions import Versions
 from groundswell.storage.workspace import workspace
 
-_ROWS_PER_CORE_AND_STRETCH = 1_000_000
-
 
 class Replay:
-    """A table with ``arrival_ms``, ready to be played. Leaving the ``with`` block drops the copy.
+    """A table, ready to be played in the order of a ``time`` column. Leaving the ``with`` block drops the copy.
 
-    Catching up is fastest in large batches, so by default there are as few ``stretches`` as the
-    cluster can comfortably hold one of, but at least two.
+    The number of ``stretches`` changes no job's output. Catching up is fastest in large batches, so by
+    default there are as few as the intake limit allows, but at least two.
     """
 
-    def __init__(self, table: DataFrame, stretches: int | None = None):
-        span = arrival_span(table)
-        capacity = _ROWS_PER_CORE_AND_STRETCH * table.sparkSession.sparkContext.defaultParallelism
-        stretches = stretches or 2 + span.rows // capacity
+    def __init__(self, table: DataFrame, stretches: int | None = None, time: str = "arrival_ms"):
+        span = arrival_span(table, time)
+        stretches = stretches or 2 + span.rows // intake.record_limit(table.sparkSession)
         self._schema = table.schema
         self._home = workspace(table.sparkSession, "replay")
         self.inbox = (self._home / "inbox").create()
         self._waiting = Versions(self._home / "waiting", "stretch")
         length = (span.last_ms - span.first_ms) // stretches + 1
-        cut = table.withColumn("stretch", quotient(F.col("arrival_ms") - span.first_ms, length))
+        cut = table.withColumn("stretch", quotient(F.col(time) - span.first_ms, length))
         cut.write.partitionBy("stretch").parquet(self._waiting.folder.path)
 
     def __enter__(self) -> Replay:
@@ -64,3 +65,20 @@ class Replay:
         finally:
             for query in queries:
                 query.stop()
+
+
+@contextmanager
+def backlog(table: DataFrame) -> Iterator[DataFrame]:
+    """Yield a stream on which a whole table waits in arrival order, for a job that goes at its own pace.
+
+    Each file holds a range of arrival times and is dated after those before it, so the source hands them
+    out in that order, as many at a time as the intake limit allows.
+    """
+    spark = table.sparkSession
+    with workspace(spark, "backlog") as folder:
+        table.repartitionByRange("arrival_ms").write.parquet(folder.path)
+        newest_first = sorted(folder.names(), key=lambda name: (len(name), name), reverse=True)
+        for age, name in enumerate(newest_first):
+            (folder / name).set_modified(folder.modified_ms() - 1000 * age)
+        reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", intake.byte_limit(spark))
+        yield reader.parquet(folder.path)

@@ -5,26 +5,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from groundswell.functions.counts import COUNTS_TYPE
-from groundswell.operators.partitioning import spread_if_small
+from groundswell.sources.intake import byte_limit
 
 TOPICS_TYPE = "array<struct<urlkey: string, topic_name: string>>"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder called ``<name>.parquet``, whose rows ``row_key`` tells apart."""
+    """A Parquet file or folder called ``<name>.parquet``."""
 
     name: str
-    row_key: tuple[str, ...]
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the whole table."""
-        return spread_if_small(spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet"), *self.row_key)
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Stream the table's files where they lie, in no particular order."""
-        return spark.readStream.schema(self.schema).parquet(self.pattern(data_dir))
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", byte_limit(spark))
+        return reader.parquet(self.pattern(data_dir))
 
     def pattern(self, data_dir: str) -> str:
         """A glob for the table. A stream accepts a single file only in this form."""
@@ -33,7 +33,6 @@ class Table:
 
 RSVPS = Table(
     "rsvps",
-    ("delivery_id",),
     f"""delivery_id bigint, arrival_ms bigint, rsvp_id bigint, mtime bigint, response string,
     guests bigint, member_id bigint, event_id string, event_name string,
     event_time bigint, group_id bigint, group_city string, group_country string,
@@ -43,7 +42,6 @@ RSVPS = Table(
 
 BROKER_LOG = Table(
     "rsvp_messages",
-    ("msg_offset",),
     """channel string, shard bigint, msg_offset bigint, arrival_ms bigint,
     msg_key binary, msg_value binary""",
 )
@@ -51,21 +49,18 @@ BROKER_LOG = Table(
 
 FEED_LINES = Table(
     "feed_lines",
-    ("line_id",),
     "line_id bigint, file_name string, relay string, arrival_ms bigint, line_text string",
 )
 """One row per line that a relay read from the feed."""
 
 SAVED_STATES = Table(
     "saved_states",
-    ("run_id", "topic"),
     f"topic string, run_id bigint, last_seen_ms bigint, counts {COUNTS_TYPE}",
 )
 """One row per topic in the state that an earlier run left."""
 
 JOB_ARGUMENTS = Table(
     "job_arguments",
-    ("request_id",),
     "request_id bigint, channels string, top_n string, last_days string, decay string",
 )
 """One row per request for a ranking, with its arguments as they were typed."""

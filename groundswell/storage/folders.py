@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,6 +37,20 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _mounted(self) -> Path | None:
+        """Where the folder is in this machine's own file system, if it is.
+
+        Thousands of small files are handled there directly, as Hadoop may start a process for each.
+        """
+        address = self._files.makeQualified(self._location).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its scheme and authority, for readers that do not know Spark's default file system."""
@@ -54,12 +69,22 @@ class Folder:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists():
             return []
+        if self._mounted:
+            return [path.name for path in self._mounted.iterdir() if path.suffix != ".crc"]
         return [status.getPath().getName() for status in self._files.listStatus(self._location)]
 
     def size(self) -> int:
         """Bytes stored at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def modified_ms(self) -> int:
+        """When what is at this path was last changed."""
+        return self._files.getFileStatus(self._location).getModificationTime()
+
+    def set_modified(self, time_ms: int) -> None:
+        """Date what is at this path."""
+        self._files.setTimes(self._location, time_ms, -1)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist."""
         if target.exists():
@@ -87,6 +112,16 @@ class Folder:
         with closing(self._files.create((self / name)._location, False)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file that readers see whole or not at all, unless there is one of that name."""
+        hidden = f"_draft-{uuid.uuid4().hex}"
+        if self._mounted and not (self._mounted / name).exists():
+            (self._mounted / hidden).write_bytes(text.encode())
+            (self._mounted / hidden).rename(self._mounted / name)
+        elif not self._mounted and not (self / name).exists():
+            self.write_text(hidden, text)
+            (self / hidden).move_to(self / name)
+
     def new_child(self, prefix: str) -> OwnFolder:
         """A subfolder whose name has never been used. It is made by the first write into it."""
         return OwnFolder(self.spark, self / f"{prefix}-{uuid.uuid4().hex}")

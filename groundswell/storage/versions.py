@@ -4,13 +4,17 @@ Work that is done again after a failure arrives under the number it had before a
 is what turns Spark's at-least-once ``foreachBatch`` into exactly-once output.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from groundswell.storage.folders import Folder, OwnFolder
 
+# The versions that this process has published, by folder and label. It never removes any other.
+_published: defaultdict[tuple[str, str], set[int]] = defaultdict(set)
+
 
 class Versions:
     """The subfolders ``<label>=<number>`` of a folder."""
@@ -18,7 +22,7 @@ class Versions:
     def __init__(self, folder: Folder, label: str = "version"):
         self.folder = folder
         self._prefix = f"{label}="
-        self._published: dict[int, OwnFolder] = {}
+        self._published = _published[folder.path, label]
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"{self._prefix}{number}"
@@ -41,16 +45,26 @@ class Versions:
         """Yield a folder to fill, which becomes version ``number`` if the block succeeds."""
         with self.folder.publishing(f"{self._prefix}{number}") as draft:
             yield draft
-        self._published[number] = OwnFolder(self.folder.spark, self[number])
+        self._published.add(number)
+
+    @contextmanager
+    def superseding(self) -> Iterator[Folder]:
+        """Publish under the next free number, so that the new content replaces all earlier versions.
 
-    def superseding(self) -> AbstractContextManager[Folder]:
-        """Publish under the next free number, so that the new content replaces the latest."""
-        return self.publishing(max(self.numbers(), default=-1) + 1)
+        Those then move into ``_superseded``, where readers of the folder do not look.
+        """
+        earlier = self.numbers()
+        with self.publishing(max(earlier, default=-1) + 1) as draft:
+            yield draft
+        for number in earlier:
+            self[number].move_to(self.folder / "_superseded" / self[number].name)
+            self._published.discard(number)
 
     def retire(self, below: int) -> None:
-        """Remove the versions below a number that this object published. Others are left alone."""
+        """Remove the versions below a number that this process published. Others are left alone."""
         for number in [number for number in self._published if number < below]:
-            self._published.pop(number).remove()
+            self._published.remove(number)
+            OwnFolder(self.folder.spark, self[number]).remove()
 
 
 class AppendLog:

@@ -2,12 +2,18 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.column import Column
 
 from groundswell.storage.folders import Folder, OwnFolder
 
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary tables")
+
 
 def workspace(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that every executor can reach and that outlives any of them."""
@@ -22,10 +28,38 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
 def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Compute rows once and store them, which cuts lineage and tells Spark their real size.
 
-    They go into the workspace, or under ``scratch`` if the caller wants to clear them away later.
+    They go under ``scratch`` if it is given. Otherwise they go into the workspace, where they last as long
+    as the ``temporary_tables`` block or ``releasing`` function around the call lets them.
     """
-    home = scratch.new_child("table") if scratch else workspace(rows.sparkSession, "table")
-    return home.write(rows)
+    return (scratch.new_child("table") if scratch else _new_table(rows.sparkSession)).write(rows)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[list[OwnFolder]]:
+    """Remove, at the end of the block, the tables that it materialized and that are still in the yielded list."""
+    token = _temporary.set(made := [])
+    try:
+        yield made
+    finally:
+        _temporary.reset(token)
+        for table in made:
+            table.remove()
+
+
+def releasing[**Arguments](job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function leave behind only those of its materialized tables that its result reads."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with temporary_tables() as made:
+            result = job(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+            needed = [table for table in made if table.name in read]
+            made[:] = [table for table in made if table.name not in read]
+        _temporary.get([]).extend(needed)
+        return result
+
+    return run
 
 
 class Iterate:
@@ -37,13 +71,18 @@ class Iterate:
     def advance(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
         """Store the next value. Return it with aggregates that were taken while it was written."""
         observation = Observation()
-        previous, self._stored = self._stored, workspace(rows.sparkSession, "iterate")
+        previous, self._stored = self._stored, _new_table(rows.sparkSession)
         stored = self._stored.write(rows.observe(observation, *measures) if measures else rows)
         if previous:
             previous.remove()
         return stored, observation.get if measures else {}
 
 
+def _new_table(spark: SparkSession) -> OwnFolder:
+    _temporary.get([]).append(table := workspace(spark, "table"))
+    return table
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -36,7 +36,7 @@ class HourlyJob(StatefulJob):
         known = state_as_activity(batch.before.table("topics", STATE_SCHEMA))
         rows, hour_before, hour = known.unionByName(gains), batch.since_ms // HOUR_MS, batch.as_of // HOUR_MS
         if hour > hour_before:
-            rows = materialize(rows, batch.scratch)
+            rows = materialize(rows)
             self._close(rows, hour_before, hour - 1)
         batch.keep("topics", live_state(rows, batch.as_of, self.settings))
 

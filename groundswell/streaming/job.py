@@ -8,6 +8,9 @@ tables, a micro-batch runs the same pre-aggregating operators as the batch jobs.
 A job's clock is the latest arrival that it has seen. If input comes in arrival order, results do
 not depend on how it is cut into batches. A row from before the clock is never dropped: it is taken
 to arrive at the clock's time.
+
+A heartbeat moves the clock on to the wall clock, but only once the job has caught up: in a batch whose
+newest record is fresh, or that has none. A backlog is so worked off by its own times.
 """
 
 import json
@@ -30,7 +33,7 @@ from groundswell.operators.repeats import (
 from groundswell.settings import Settings
 from groundswell.storage.folders import Folder
 from groundswell.storage.versions import Versions
-from groundswell.storage.workspace import workspace
+from groundswell.storage.workspace import temporary_tables
 
 Trigger = Mapping[str, str | bool]
 """The arguments of ``DataStreamWriter.trigger``."""
@@ -40,12 +43,15 @@ AS_INPUT_COMES: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _NOTES = "notes.json"
+_FRESH_MS = MINUTE_MS
+_POLL_SECONDS = 0.05
 
 # What one pass tells about a micro-batch. The busy ids come from a sketch and only choose between
 # two exact plans; an id that is not among them has few rows, or about a thousandth of them at most.
 _OUTLINE = (
     "min(arrival_ms) AS first_ms",
     "max(arrival_ms) AS last_ms",
+    "max(wall_ms) AS wall_ms",
     "filter(approx_top_k(rsvp_id, 1000) FILTER (WHERE interested), id -> id.count > 1000).item AS busy_ids",
 )
 
@@ -61,7 +67,7 @@ class State:
     @property
     def is_initial(self) -> bool:
         """Whether the job has seen no input yet."""
-        return self._folder is None
+        return not self.notes
 
     @property
     def as_of(self) -> int:
@@ -70,32 +76,44 @@ class State:
 
     def table(self, name: str, schema: str) -> DataFrame:
         """One of the tables; empty before any input."""
-        if self._folder:
+        if not self.is_initial:
             return (self._folder / name).read(schema)
         return self._spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
 
+    def copy_to(self, folder: Folder, as_of: int, **replaced: DataFrame) -> None:
+        """Write the state, with another clock and some tables replaced, into a new folder. The notes come last."""
+        others = [] if self.is_initial else [name for name in self._folder.names() if name not in (_NOTES, *replaced)]
+        tables = {name: self._spark.read.parquet((self._folder / name).path) for name in others}
+        for name, rows in (tables | replaced).items():
+            (folder / name).write(rows)
+        folder.write_text(_NOTES, json.dumps({} if self.is_initial else self.notes | {"as_of": as_of}))
+
 
 class MicroBatch:
     """One step of a job: its input, the state ``before`` it, and the state that it builds.
 
+    Tables that are materialized during a step are removed when it ends.
+
     Attributes:
         number: the same whenever the step is done again.
         answers: the new rows, as ``as_answers`` prepares them.
         since_ms: the clock before the step, or the first arrival if there was no step before.
         as_of: the clock after the step.
         notes: numbers to keep for the next step.
-        scratch: a folder for intermediate tables that is removed when the step ends.
     """
 
-    def __init__(self, number: int, rows: DataFrame, outline: Row, before: State, draft: Folder, scratch: Folder):
+    def __init__(self, number: int, rows: DataFrame, outline: Row, before: State, draft: Folder):
         self.number = number
         self.before = before
-        self.scratch = scratch
-        self.since_ms = outline.first_ms if before.is_initial else before.as_of
-        self.as_of = max(self.since_ms, outline.last_ms)
+        times = [] if outline.last_ms is None else [outline.first_ms, outline.last_ms]
+        if outline.wall_ms is not None and (not times or outline.wall_ms - outline.last_ms <= _FRESH_MS):
+            times.append(outline.wall_ms)
+        self.since_ms = min(times) if before.is_initial else before.as_of
+        self.as_of = max(self.since_ms, *times)
         self.notes = {**before.notes, "as_of": self.as_of}
-        if outline.first_ms < self.since_ms:
-            rows = rows.withColumn("arrival_ms", F.greatest("arrival_ms", F.lit(self.since_ms)))
+        if outline.wall_ms is not None or min(times) < self.since_ms:
+            arrival = F.coalesce("arrival_ms", F.lit(self.as_of))
+            rows = rows.withColumn("arrival_ms", F.greatest(arrival, F.lit(self.since_ms)))
         self.answers = with_credit(rows)
         self._busy = F.col("rsvp_id").isin(outline.busy_ids) if outline.busy_ids else F.lit(False)
         self._draft = draft
@@ -130,12 +148,17 @@ class MicroBatch:
 
 
 class StatefulJob(ABC):
-    """A job over a stream of RSVPs, with its read positions and state under one folder."""
+    """A job over a stream of RSVPs, with its read positions and state under one folder.
+
+    A new job starts from nothing, or from a copy of the state of a ``predecessor``. It then skips the
+    records up to that state's clock, so it may be given a stream that begins earlier.
+    """
 
-    def __init__(self, checkpoint: Folder, settings: Settings = Settings()):
+    def __init__(self, checkpoint: Folder, settings: Settings = Settings(), predecessor: Folder | None = None):
         self.checkpoint = checkpoint
         self.settings = settings
         self._states = Versions(checkpoint / "state", "batch")
+        self._predecessor = predecessor
 
     @abstractmethod
     def step(self, batch: MicroBatch) -> None:
@@ -147,13 +170,29 @@ class StatefulJob(ABC):
 
     def start(self, rsvps: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
         """Start or resume on a stream that has ``arrival_ms`` and the six RSVP fields."""
-        needed = [*arrival_order(rsvps), "rsvp_id", "mtime", "guests", "interested", "names"]
+        if not (inherited := State(self.checkpoint.spark, self._predecessor)).is_initial:
+            rsvps = rsvps.where(f"arrival_ms IS NULL OR arrival_ms > {inherited.as_of}")
+        if "wall_ms" not in rsvps.columns:
+            rsvps = rsvps.withColumn("wall_ms", F.lit(None).cast("bigint"))
+        needed = [*arrival_order(rsvps), "wall_ms", "rsvp_id", "mtime", "guests", "interested", "names"]
         writer = as_answers(rsvps).select(*dict.fromkeys(needed)).writeStream.foreachBatch(self._run)
         return writer.trigger(**trigger).start(checkpointLocation=(self.checkpoint / "progress").path)
 
+    def run_until(self, time_ms: int, rsvps: DataFrame, trigger: Trigger = EVERY_MINUTE) -> None:
+        """Leave the job running on its trigger, and stop it when its clock has reached a time."""
+        query = self.start(rsvps, trigger)
+        try:
+            while (state := self.state()).is_initial or state.as_of < time_ms:
+                reported = query.lastProgress
+                while query.lastProgress == reported:
+                    if query.awaitTermination(_POLL_SECONDS):
+                        return
+        finally:
+            query.stop()
+
     def state(self) -> State:
         """The latest committed state, which batch jobs may read while the stream runs."""
-        return State(self.checkpoint.spark, self._states.latest())
+        return State(self.checkpoint.spark, self._states.latest() or self._predecessor)
 
     def _run(self, rows: DataFrame, number: int) -> None:
         committed = max(self._states.numbers(), default=-1)
@@ -162,10 +201,10 @@ class StatefulJob(ABC):
         rows.persist()
         try:
             (outline,) = rows.selectExpr(*_OUTLINE).collect()
-            if outline.last_ms is None:
+            if outline.last_ms is None and outline.wall_ms is None:
                 return
-            with workspace(rows.sparkSession, "step") as scratch, self._states.publishing(number) as draft:
-                batch = MicroBatch(number, rows, outline, self.state(), draft, scratch)
+            with temporary_tables(), self._states.publishing(number) as draft:
+                batch = MicroBatch(number, rows, outline, self.state(), draft)
                 self.step(batch)
                 draft.write_text(_NOTES, json.dumps(batch.notes))
         finally:

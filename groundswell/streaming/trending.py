@@ -1,14 +1,19 @@
 """The main job: keep every live topic's hourly attendance and publish the ranking at each refresh."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from groundswell.functions.clock import MINUTE_MS, bucket_of, start_of_minute
 from groundswell.functions.counts import COUNTS_TYPE
+from groundswell.operators.history import Ticks, rankings, tick_activity
 from groundswell.operators.ranking import rank_state, with_scores
-from groundswell.operators.saved import tidy
+from groundswell.operators.saved import as_saved_state, tidy
+from groundswell.operators.shard_order import POSITION, with_shard_time
 from groundswell.operators.spells import (
     STATE_SCHEMA,
     activity,
@@ -20,12 +25,15 @@ from groundswell.operators.spells import (
 from groundswell.settings import Settings
 from groundswell.sinks.rankings import Ranking, RankingSink
 from groundswell.storage.folders import Folder
-from groundswell.storage.workspace import materialize
-from groundswell.streaming.job import MicroBatch, StatefulJob
+from groundswell.storage.workspace import materialize, temporary_tables
+from groundswell.streaming.job import EVERY_MINUTE, MicroBatch, State, StatefulJob, Trigger
 
 # The topics that the windowed count starts with, so that a new job shows something at once.
 PLACEHOLDER_TOPICS = ("hello", "world")
 
+# Sinks run where the job was submitted. They are handed at most this many entries between two Spark jobs.
+_ENTRIES_AT_ONCE = 500_000
+
 
 def empty_topics(spark: SparkSession, names: Sequence[str] = PLACEHOLDER_TOPICS) -> DataFrame:
     """A seed of topics without attendance. They score 0 until they are mentioned or expire."""
@@ -34,14 +42,18 @@ def empty_topics(spark: SparkSession, names: Sequence[str] = PLACEHOLDER_TOPICS)
 
 
 class TrendingJob(StatefulJob):
-    """Count each topic of each positive RSVP, and rescore all live topics after every micro-batch.
+    """Count each topic of each positive RSVP, and rank all live topics at the end of every minute.
 
-    The state is bounded by the repeat window, the retention and the idle timeout.
+    A list is published as soon as the job's clock has left its minute. A batch that spans many minutes
+    scores them all in one pass, so the series of lists is the same however the input is cut. The state is
+    bounded by the repeat window, the retention and the idle timeout.
 
     Args:
-        sinks: each is handed every refreshed ranking.
+        sinks: each is handed every refreshed ranking, oldest first.
         seed: rows of ``topic`` and ``counts`` to start from, such as saved states. They are loaded
             once, count as an arrival at the time of the first input, and then age like any other.
+        refresh_ms: the time between two lists. It must divide an hour.
+        predecessor: what another job wrote with ``hand_over``. This one carries on as that one would have.
     """
 
     def __init__(
@@ -50,10 +62,13 @@ class TrendingJob(StatefulJob):
         settings: Settings = Settings(),
         sinks: Sequence[RankingSink] = (),
         seed: DataFrame | None = None,
+        refresh_ms: int = MINUTE_MS,
+        predecessor: Folder | None = None,
     ):
-        super().__init__(checkpoint, settings)
+        super().__init__(checkpoint, settings, predecessor)
         self._sinks = sinks
         self._seed = seed
+        self._refresh_ms = Ticks.checked_length(refresh_ms)
 
     def topics(self) -> DataFrame:
         """The live topics with ``last_seen_ms``, ``counts``, ``attendance`` and ``trend``."""
@@ -61,26 +76,53 @@ class TrendingJob(StatefulJob):
         return with_scores(state.table("topics", STATE_SCHEMA), bucket_of(state.as_of), self.settings.decay)
 
     def ranking(self) -> DataFrame:
-        """The latest ranking."""
+        """The ranking at the job's clock."""
         state = self.state()
         return rank_state(state.table("topics", STATE_SCHEMA), state.as_of, self.settings)
 
+    def flush(self) -> None:
+        """Publish the list of the minute that is still open. Call this when the input has ended."""
+        state = self.state()
+        if not state.is_initial:
+            tick = state.as_of // self._refresh_ms
+            self._refresh(state_as_activity(state.table("topics", STATE_SCHEMA)), Ticks(self._refresh_ms, tick, tick))
+
+    def publish_now(self) -> None:
+        """Publish the ranking at the job's clock, without waiting for the minute to end."""
+        state = self.state()
+        if not state.is_initial:
+            self._publish(Ranking(state.as_of, [entry.asDict() for entry in self.ranking().collect()]))
+
+    def hand_over(self, folder: Folder, run_id: int, as_of: int | None = None) -> DataFrame:
+        """Save into a new folder all that a successor needs, and return the live topics as they were saved.
+
+        They are in ``topics``, in the layout of saved states. ``as_of`` may set the clock forward to a time
+        up to which the job has seen all input.
+        """
+        state = self.state()
+        as_of = state.as_of if as_of is None else max(as_of, state.as_of)
+        known = state_as_activity(state.table("topics", STATE_SCHEMA))
+        saved = as_saved_state(live_state(known, self._idle_clock(as_of), self.settings), run_id)
+        state.copy_to(folder, as_of, topics=saved)
+        return State(folder.spark, folder).table("topics", saved.schema.toDDL())
+
     def step(self, batch: MicroBatch) -> None:
         known = batch.before.table("topics", STATE_SCHEMA)
         if batch.before.is_initial and self._seed is not None:
             known = tidy(self._seed).withColumn("last_seen_ms", F.lit(self._idle_clock(batch.since_ms)))
-        rows = state_as_activity(known).unionByName(self._gains(batch))
-        live = live_state(rows, self._idle_clock(batch.as_of), self.settings)
-        topics = batch.keep("topics", live)
-        if self._sinks:
-            entries = rank_state(topics, batch.as_of, self.settings).collect()
-            ranking = Ranking(batch.number, batch.as_of, [entry.asDict() for entry in entries])
-            for sink in self._sinks:
-                sink(ranking)
-
-    def _gains(self, batch: MicroBatch) -> DataFrame:
-        """The activity rows that a micro-batch adds."""
+        due = Ticks(self._refresh_ms, batch.since_ms // self._refresh_ms, batch.as_of // self._refresh_ms - 1)
+        refreshes = bool(self._sinks) and due.first <= due.last
+        rows = state_as_activity(known).unionByName(self._gains(batch, refreshes))
+        if refreshes:
+            rows = materialize(rows)
+            self._refresh(rows, due)
+        batch.keep("topics", live_state(rows, self._idle_clock(batch.as_of), self.settings))
+
+    def _gains(self, batch: MicroBatch, by_tick: bool) -> DataFrame:
+        """The activity rows that a micro-batch adds, if need be each within one refresh period."""
         counted = batch.counted_mentions(self.settings.repeat_window_ms)
+        if by_tick:
+            return tick_activity(counted, self._refresh_ms, self.settings)
         rows = activity(counted, self.settings.idle_timeout_ms, kept_bucket(batch.as_of, self.settings))
         return rows.drop("mentions")
 
@@ -88,6 +130,39 @@ class TrendingJob(StatefulJob):
         """A time at the precision with which idleness is judged."""
         return ms
 
+    def _refresh(self, rows: DataFrame, ticks: Ticks) -> None:
+        """Publish the list at each of some ticks, given the activity up to their end."""
+        stride = max(1, _ENTRIES_AT_ONCE // max(1, self.settings.top_n))
+        for first in range(ticks.first, ticks.last + 1, stride):
+            run, lists = replace(ticks, first=first, last=min(first + stride - 1, ticks.last)), defaultdict(list)
+            with temporary_tables():
+                listed = rankings(rows, run, self.settings).toArrow()
+            for entry in listed.sort_by("rank").to_pylist():
+                lists[entry.pop("as_of")].append(entry)
+            for as_of in map(run.end_of, range(run.first, run.last + 1)):
+                self._publish(Ranking(as_of, lists[as_of]))
+
+    def _publish(self, ranking: Ranking) -> None:
+        for sink in self._sinks:
+            sink(ranking)
+
+
+class ShardOrderTrendingJob(TrendingJob):
+    """Rank a log in which ``arrival_ms`` does not always rise with a record's offset.
+
+    Each shard is read in offset order, and a record takes effect at the latest time that its shard has shown
+    by then. None is dropped, each is credited to its answer's own hour, and no published list is revised.
+    """
+
+    def start(self, rsvps: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+        """Start or resume on a stream of decoded records, which must have their position in the log."""
+        return super().start(rsvps.withColumn("delivery_id", F.struct(*POSITION)), trigger)
+
+    def step(self, batch: MicroBatch) -> None:
+        timed = with_shard_time(batch.answers.select("*", "delivery_id.*"))
+        batch.answers = timed.drop("arrival_ms", *POSITION).withColumnRenamed("time_ms", "arrival_ms")
+        super().step(batch)
+
 
 class WindowedTrendingJob(TrendingJob):
     """Count only an RSVP's first topic, but again in every minute for which the window holds it.
@@ -98,19 +173,27 @@ class WindowedTrendingJob(TrendingJob):
 
     _OWED = "topic string, bucket bigint, from_minute bigint, to_minute bigint, weight bigint"
 
-    def _gains(self, batch: MicroBatch) -> DataFrame:
+    def _gains(self, batch: MicroBatch, by_tick: bool) -> DataFrame:
         """The gains of the minutes so far. Those of the minutes to come are kept as ``owed``."""
         minute = batch.as_of // MINUTE_MS
         owed = materialize(
             batch.window_turns(self.settings.repeat_window_ms)
             .unionByName(batch.before.table("owed", self._OWED), allowMissingColumns=True)
             .groupBy("topic", "bucket", "from_minute", "to_minute")
-            .agg(F.try_sum("weight").alias("weight")),
-            batch.scratch,
+            .agg(F.try_sum("weight").alias("weight"))
         )
         later = owed.where(f"to_minute > {minute}")
         batch.keep("owed", later.withColumn("from_minute", F.expr(f"greatest(from_minute, {minute + 1})")))
-        return window_activity(owed, batch.as_of, self.settings)
+        if not by_tick:
+            return window_activity(owed, batch.as_of, self.settings)
+        each = owed.withColumn("minute", F.explode(F.sequence("from_minute", "to_minute"))).where(f"minute <= {minute}")
+        gains = each.groupBy("topic", "bucket", (F.col("minute") * MINUTE_MS).alias("first_ms"))
+        return gains.agg(F.try_sum("weight").alias("attendance")).withColumn("last_ms", F.col("first_ms"))
 
     def _idle_clock(self, ms: int) -> int:
         return start_of_minute(ms)
+
+    def _refresh(self, rows: DataFrame, ticks: Ticks) -> None:
+        """Lists are taken at the end of a minute, so gains are moved there to be idle for whole minutes."""
+        ends = {name: F.col(name) + (MINUTE_MS - 1) for name in ("first_ms", "last_ms")}
+        super()._refresh(rows.withColumns(ends), ticks)

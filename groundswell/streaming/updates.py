@@ -73,7 +73,7 @@ class IdleExpiryJob(AppendingJob):
         timeout_ms = self.settings.idle_timeout_ms
         gains = activity(batch.counted_mentions(self.settings.repeat_window_ms), timeout_ms)
         rows = gains.unionByName(batch.before.table("open", self._OPEN))
-        known = materialize(spells(rows, timeout_ms), batch.scratch)
+        known = materialize(spells(rows, timeout_ms))
         expired = F.col("last_ms") < batch.as_of - timeout_ms
         batch.keep("open", known.where(~expired).drop("spell_no"))
         return known.where(expired).selectExpr(
@@ -89,6 +89,6 @@ class RunningTotalsJob(AppendingJob):
     def _advance(self, batch: MicroBatch) -> DataFrame:
         counted = batch.counted_mentions(self.settings.repeat_window_ms)
         held = batch.before.table("held", HELD_SCHEMA)
-        updates, held = running_totals(counted, held, self.settings, batch.scratch)
+        updates, held = running_totals(counted, held, self.settings)
         batch.keep("held", held.where(F.col("arrival_ms") >= batch.as_of - self.settings.idle_timeout_ms))
         return updates

@@ -1,7 +1,7 @@
 """The counting rules written out row by row in plain Python, to check the Spark jobs against."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from tests.feeds import HOUR, MINUTE
@@ -69,6 +69,59 @@ def running_totals(rows: list[dict], kept_hours: int = 24, timeout_ms: int = 70
         yield row["delivery_id"], topic, sum(hours[topic].values())
 
 
+def topics_at(counted: Iterable[Mention], times: Iterable[int], timeout_ms: int = 70 * MINUTE) -> Iterator[dict]:
+    """At each of some rising times, every live topic's attendance by hour, old hours included."""
+    waiting, hours, updated = deque(counted), {}, {}
+    for now in times:
+        while waiting and waiting[0].row["arrival_ms"] <= now:
+            topic, _, weight, bucket, row = waiting.popleft()
+            if topic not in hours or row["arrival_ms"] - updated[topic] > timeout_ms:
+                hours[topic] = Counter()
+            hours[topic][bucket] += weight
+            updated[topic] = row["arrival_ms"]
+        hours = {topic: counts for topic, counts in hours.items() if now - updated[topic] <= timeout_ms}
+        yield hours
+
+
+def kept(counts: dict, as_of: int) -> dict:
+    return {bucket: counts[bucket] for bucket in sorted(counts) if bucket >= hour_of(as_of) - 24}
+
+
+def trend(counts: dict, as_of: int, decay: float = 1) -> int:
+    score = 0.0
+    for bucket in sorted(counts):
+        score += counts[bucket] * (1 / (abs(hour_of(as_of) - bucket) + 1) ** decay)
+    return int(score)
+
+
+def ranked(scores: dict, top_n: int | None = 20) -> list[tuple]:
+    best = sorted(scores, key=lambda name: (-scores[name], name))[:top_n]
+    return [(rank, name, scores[name]) for rank, name in enumerate(best, 1)]
+
+
+def rankings_at(counted: Iterable[Mention], times: list[int], top_n: int | None = 20) -> dict[int, list[tuple]]:
+    return {
+        now: ranked({topic: trend(kept(counts, now), now) for topic, counts in live.items()}, top_n)
+        for now, live in zip(times, topics_at(counted, times))
+    }
+
+
+def period_ends(rows: list[dict], length_ms: int = MINUTE) -> list[int]:
+    periods = [row["arrival_ms"] // length_ms for row in rows]
+    return [(period + 1) * length_ms - 1 for period in range(min(periods), max(periods) + 1)]
+
+
+def counted_by_windows(rows: list[dict]) -> Iterator[Mention]:
+    """What each RSVP's first topic gains at the end of every minute whose last ten minutes hold the RSVP."""
+    leads = defaultdict(list)
+    for row in filter(says_yes, in_arrival_order(rows)):
+        leads[row["arrival_ms"] // MINUTE].append(next(mentions([row])))
+    for end in period_ends(rows):
+        held = (lead for minute in range(end // MINUTE - 9, end // MINUTE + 1) for lead in leads[minute])
+        for lead in {lead.rsvp_id: lead for lead in reversed(list(held))}.values():
+            yield lead._replace(row={"arrival_ms": end})
+
+
 def group_topics(rows: list[dict]) -> list[set[str]]:
     groups = defaultdict(set)
     for row in rows:

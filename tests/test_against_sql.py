@@ -31,6 +31,9 @@ STATEMENTS = {
     live_rankings.stream_trending_as_coded: live_rankings_sql.WINDOWED_RANKING,
     live_rankings.stream_trending_restart: live_rankings_sql.FINAL_TOPICS,
     live_rankings.stream_trending_warm_start: live_rankings_sql.WARM_START_RANKING,
+    live_rankings.stream_minute_rankings: live_rankings_sql.MINUTE_RANKINGS,
+    live_rankings.stream_state_handover: live_rankings_sql.STATES_AROUND_HANDOVER,
+    live_rankings.stream_trending_out_of_order: live_rankings_sql.HOURLY_RANKINGS_IN_SHARD_ORDER,
     live_rankings.feed_to_ranking: live_rankings_sql.RANKING_OF_RELAYED_LINES,
     rankings.trending_topics: rankings_sql.TRENDING_TOPICS,
     rankings.trending_first_topics: rankings_sql.TRENDING_FIRST_TOPICS,

@@ -69,6 +69,8 @@ def test_landed_files_are_relayed_ranked_saved_and_used_as_a_seed(spark, tmp_pat
     assert capsys.readouterr().out.endswith("E\nA\n\n")
     command("save", tmp_path / "first", tmp_path / "saved")
     assert watch("second", "--seed", tmp_path / "saved") == [(1, "E", 4), (2, "A", 2)]
+    command("handover", tmp_path / "second", tmp_path / "whole", "--last-days", 99999)
+    assert watch("third", "--take-over", tmp_path / "whole", "--top-n", "ten") == [(1, "E", 4), (2, "A", 2)]
 
 
 def test_the_batch_commands_show_their_results(spark, tmp_path, capsys):

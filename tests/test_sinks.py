@@ -6,14 +6,15 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from groundswell import Folder
 from groundswell.plans.states import format_ranking
 from groundswell.sinks import service
 from groundswell.sinks.rankings import Ranking, RankingFolder
-from groundswell.sinks.service import FolderCache, HttpCache, ServicePush
+from groundswell.sinks.service import HttpCache, ServicePush
 
 
-def ranking(refresh: int, as_of: int, *topics: str) -> Ranking:
-    return Ranking(refresh, as_of, [{"rank": rank, "topic": name, "trend": 9} for rank, name in enumerate(topics, 1)])
+def ranking(as_of: int, *topics: str) -> Ranking:
+    return Ranking(as_of, [{"rank": rank, "topic": name, "trend": 9} for rank, name in enumerate(topics, 1)])
 
 
 def status(code: int) -> HTTPError:
@@ -38,39 +39,42 @@ def network(monkeypatch):
     return Network
 
 
-def test_a_folder_keeps_each_ranking_once_and_knows_the_latest(folder):
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_a_folder_keeps_each_ranking_once_and_knows_the_latest(folder, monkeypatch, through_hadoop):
+    if through_hadoop:
+        monkeypatch.setattr(Folder, "_mounted", None)
     published = RankingFolder(folder)
     assert published.latest().collect() == []
-    for refresh in (ranking(0, 900, "a"), ranking(1, 1000, "b"), ranking(1, 1000, "b"), ranking(2, 1000, "é\n🎲", "")):
+    for refresh in (ranking(-5, "a"), ranking(900, "b"), ranking(900, "revised"), ranking(1000, "é\n🎲", "")):
         published(refresh)
     assert published.latest().collect() == [(1, "é\n🎲", 9), (2, "", 9)]
-    published(ranking(3, 2000))
+    published(ranking(2000))
     assert published.latest().collect() == []
-    assert sorted(row[-2:] for row in published.history().collect()) == [(900, 0), (1000, 1), (1000, 2), (1000, 2)]
+    assert [row[::2] for row in sorted(published.history().collect())] == [(-5, "a"), (900, "b"), (1000, "é\n🎲"), (1000, "")]
 
 
 def test_a_push_is_retried_under_the_same_key_with_growing_waits(network):
     network.errors += [URLError("refused"), status(503), status(429)]
-    ServicePush(HttpCache("https://cache.example/rankings/"))(ranking(7, 1000, "a"))
+    ServicePush(HttpCache("https://cache.example/rankings/"))(ranking(1000, "a"))
     assert network.waits == [0.5, 1.0, 2.0]
     sent = [(request.method, request.full_url) for request in network.requests]
-    assert sent == 4 * [("PUT", "https://cache.example/rankings/000000000001000-0000000007")]
-    assert Ranking(**json.loads(network.requests[-1].data)) == ranking(7, 1000, "a")
+    assert sent == 4 * [("PUT", "https://cache.example/rankings/000000000001000")]
+    assert Ranking(**json.loads(network.requests[-1].data)) == ranking(1000, "a")
 
 
 @pytest.mark.parametrize(("code", "attempts"), [(403, 1), (500, 5)])
 def test_a_push_that_cannot_succeed_fails_loudly(network, code, attempts):
     network.errors += 9 * [status(code)]
     with pytest.raises(HTTPError):
-        ServicePush(HttpCache("https://cache.example"))(ranking(0, 0))
+        ServicePush(HttpCache("https://cache.example"))(ranking(0))
     assert len(network.requests) == attempts
 
 
 def test_a_ranking_that_is_pushed_twice_is_cached_once(folder):
-    push = ServicePush(FolderCache(folder))
-    push(ranking(0, 1000, "a"))
-    push(ranking(0, 1000, "a"))
-    assert FolderCache(folder).read().collect() == [(0, 1000, 1, "a", 9)]
+    push = ServicePush(RankingFolder(folder))
+    push(ranking(1000, "a"))
+    push(ranking(1000, "a"))
+    assert RankingFolder(folder).history().collect() == [(1000, 1, "a", 9)]
 
 
 def test_saved_rankings_are_printed_under_their_times(spark, small_dir, capsys):

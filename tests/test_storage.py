@@ -1,17 +1,22 @@
 """Stored output: whole or absent, safe to write again, and never removed unless it is our own."""
 
+import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from groundswell import Folder
 from groundswell.plans.history import ranking_history
+from groundswell.plans.messages import feed_audit
 from groundswell.plans.states import feed_backfill, state_retention
 from groundswell.sinks.tables import AttendanceTable, latest_table
 from groundswell.sources.tables import SAVED_STATES
 from groundswell.storage.versions import AppendLog, UpsertTable, Versions
-from groundswell.storage.workspace import workspace
-from tests.feeds import START_BUCKET, as_table, delivery, write_tables
+from groundswell.storage.workspace import materialize, releasing, temporary_tables, workspace
+from tests import model
+from tests.feeds import START_BUCKET, as_table, at, delivery, message, write_tables
 
 
 def test_a_failed_write_leaves_nothing_behind(folder):
@@ -29,13 +34,26 @@ def test_published_output_is_never_overwritten(folder):
     assert (folder / "table").read_text("part") == "first"
 
 
-def test_only_versions_of_the_same_run_are_retired(folder):
-    earlier_run, this_run = Versions(folder), Versions(folder)
-    for versions in (earlier_run, this_run, this_run):
-        with versions.superseding():
+def test_only_versions_that_this_process_made_are_retired(folder):
+    (folder / "version=0").create()
+    for number in (1, 2):
+        with Versions(folder).publishing(number):
             pass
-    this_run.retire(below=2)
-    assert this_run.numbers() == [0, 2]
+    Versions(folder).retire(below=2)
+    assert Versions(folder).numbers() == [0, 2]
+
+
+def test_a_releasing_function_leaves_only_what_its_result_reads(spark):
+    @releasing
+    def doubled():
+        return materialize(materialize(spark.range(3)).selectExpr("2 * id"))
+
+    root = Folder(spark, workspace(spark, "any").path.rpartition("/")[0])
+    before = set(root.names())
+    with temporary_tables():
+        assert sorted(doubled().collect()) == [(0,), (2,), (4,)]
+        assert len(set(root.names()) - before) == 1
+    assert set(root.names()) == before
 
 
 def test_a_batch_is_appended_once(spark, folder):
@@ -77,12 +95,26 @@ def test_the_attendance_table_survives_repeated_and_interrupted_merges(spark, fo
         patch.setattr(table, "_publish", crash)
         table.merge(day(2, 1).union(day(2, 2)))
     assert sorted(table.read().collect()) == [("A", START_BUCKET - 30, 5), ("A", START_BUCKET, 6)]
-    with pytest.raises(ValueError, match="interrupted"):
-        table.merge(day(3, 3))
-    table.merge(day(2, 1).union(day(2, 2)))
-    assert sorted(table.read().collect()) == [("A", START_BUCKET, 6), ("A", START_BUCKET + 48, 1)]
-    with pytest.raises(ValueError, match="after"):
-        table.merge(day(1, 4))
+    table.merge(day(1, 3))
+    assert sorted(table.read().collect()) == [("A", START_BUCKET + hour, n) for hour, n in ((0, 6), (24, 1), (48, 1))]
+
+
+def test_the_attendance_table_equals_one_merge_however_the_days_come(spark, folder):
+    rng = random.Random(0)
+    rows = [delivery(rng.randrange(60), rng.randrange(-9, 40) * 60, event=rng.choice("AB"), guests=n) for n in range(150)]
+    table = AttendanceTable(folder / "table")
+    table.create(spark.createDataFrame(as_table("saved_states", [])))
+    half_a_day = [row for row in rows if at(0) <= row["arrival_ms"] < at(720)]
+    for part in (half_a_day, rows):
+        table.merge(spark.createDataFrame(as_table("rsvps", part)))
+    expected = Counter()
+    for mention in model.counted_once(rows):
+        expected[mention.topic, mention.bucket] += mention.weight
+    assert {row[:2]: row.attendance for row in table.read().collect()} == expected
+
+    versions = Versions(folder / "table/hours").numbers()
+    table.merge(spark.createDataFrame(as_table("rsvps", rows)))
+    assert Versions(folder / "table/hours").numbers() == versions == [3, 4]
 
 
 def test_a_rerun_replaces_the_ranking_history(spark, tmp_path):
@@ -90,17 +122,28 @@ def test_a_rerun_replaces_the_ranking_history(spark, tmp_path):
     ranking_history(spark, write_tables(tmp_path / "old", rsvps=[delivery(1, -1), delivery(2, 0)]), output)
     assert len(list((tmp_path / "history").glob("version=0/epoch_day=*"))) == 2
     rerun = ranking_history(spark, write_tables(tmp_path / "new", rsvps=[delivery(1, 0, event="new")]), output)
-    assert [row.topic for row in rerun.collect()] == ["new"]
+    assert [row.topic for row in rerun.collect()] == [row.topic for row in spark.read.parquet(output).collect()] == ["new"]
 
 
 def test_a_backfill_stores_saved_states_and_a_rerun_replaces_them(spark, folder, awkward_dir, small_dir):
     feed_backfill(spark, awkward_dir, folder.path)
     scores = feed_backfill(spark, small_dir, folder.path)
-    stored = spark.read.parquet(Versions(folder).latest().path)
+    stored = spark.read.parquet(folder.path).drop("version")
     assert stored.dtypes == SAVED_STATES.read(spark, small_dir).dtypes
     assert stored.count() == scores.count() > 0
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["forward", "backward"])
+def test_a_backfill_counts_the_lines_that_the_audit_counts_in_any_order(spark, tmp_path, step):
+    plain = [message(delivery(number, 0, event=name)) for number, name in enumerate(["marked", "returned", "plain"])]
+    # Made-up lines: one behind a byte order mark, and one with a carriage return between two fields.
+    texts = ["\ufeff" + plain[0], plain[1].replace(", ", ",\r"), plain[2]][::step]
+    common = {"file_name": "a.jsonl", "relay": "a", "arrival_ms": at(0)}
+    data_dir = write_tables(tmp_path, feed_lines=[{"line_id": n, "line_text": t, **common} for n, t in enumerate(texts)])
+    assert sorted(row.topic for row in feed_backfill(spark, data_dir).collect()) == ["plain", "returned"]
+    assert feed_audit(spark, data_dir).first()[-1] == 2
+
+
 def test_pruning_the_pruned_state_drops_nothing(spark, folder, awkward_dir):
     first = state_retention(spark, awkward_dir, (folder / "pruned").path).where("NOT expired")
     latest_table(folder / "pruned", SAVED_STATES.schema).write.parquet((folder / "saved_states.parquet").path)

@@ -1,26 +1,19 @@
-"""Streaming jobs under other batch cuts, stops, failures, disorder and silence."""
+"""Streaming jobs under other batch cuts, stops, failures and disorder."""
 
-import json
 import random
-import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row
 
 from groundswell import Settings
-from groundswell.plans import ingest_sql, live_rankings_sql, live_state_sql
+from groundswell.plans import ingest_sql, live_state_sql
 from groundswell.plans.ingest import broker_subscribe
-from groundswell.plans.live_rankings import ranking_service_push, stream_trending_wall_clock
 from groundswell.plans.live_state import stream_running_totals
-from groundswell.plans.replays import subscribe_to
 from groundswell.settings import TOP_TWENTY
 from groundswell.sinks.rankings import print_ranking
-from groundswell.sinks.service import HttpCache
-from groundswell.sources.broker import FolderBroker, KafkaBroker, connect
-from groundswell.sources.heartbeat import with_heartbeat
+from groundswell.sources.broker import KafkaBroker, connect
 from groundswell.sources.messages import decode_messages
-from groundswell.sources.replay import Replay
 from groundswell.sources.tables import BROKER_LOG
 from groundswell.streaming.hourly import HourlyJob, RankingChangesJob, SnapshotJob
 from groundswell.streaming.job import AS_INPUT_COMES, UNTIL_CAUGHT_UP
@@ -30,19 +23,7 @@ from groundswell.streaming.trending import TrendingJob, WindowedTrendingJob, emp
 from groundswell.streaming.updates import CleanFeedJob, IdleExpiryJob, RunningTotalsJob, SlidingWindowJob
 from tests import model
 from tests.compare import assert_same_table, run_sql
-from tests.feeds import (
-    EVENING,
-    MINUTE,
-    START_BUCKET,
-    as_table,
-    at,
-    delivery,
-    message,
-    read_rows,
-    record,
-    records_of,
-    write_tables,
-)
+from tests.feeds import EVENING, MINUTE, START_BUCKET, as_table, at, delivery, read_rows, record, records_of
 from tests.streams import Inbox, fail_after_output, lose_last_commit
 
 
@@ -81,21 +62,6 @@ def test_output_is_exact_across_stops_and_a_crash(folder, awkward_dir, job_type,
     assert_same_table(job.read().toArrow(), run_sql(statement, awkward_dir))
 
 
-@pytest.mark.parametrize(
-    ("job_type", "statement"),
-    [(TrendingJob, live_rankings_sql.FINAL_RANKING), (WindowedTrendingJob, live_rankings_sql.WINDOWED_RANKING)],
-    ids=["standard", "windowed"],
-)
-def test_the_ranking_does_not_depend_on_the_cut(spark, folder, awkward_dir, job_type, statement):
-    published = []
-    job = job_type(folder, TOP_TWENTY, [published.append], empty_topics(spark))
-    with Replay(BROKER_LOG.read(spark, awkward_dir), stretches=6) as replay:
-        replay.play(job.start(decode_messages(subscribe_to(replay, "live,mirror")), AS_INPUT_COMES))
-    assert [ranking.refresh for ranking in published] == list(range(6))
-    assert published[-1].entries == run_sql(statement, awkward_dir).sort_by("rank").to_pylist()
-    assert sorted((folder / "state").names()) == ["batch=4", "batch=5"]
-
-
 def test_windowed_counting_owes_its_gains_across_batches(spark, folder):
     inbox, job = Inbox(folder), WindowedTrendingJob(folder / "checkpoint", seed=empty_topics(spark))
     inbox.feed(job, EVENING[:1])
@@ -119,7 +85,8 @@ def test_a_resumed_job_reads_nothing_twice_and_still_knows_its_repeats(folder, c
     job = TrendingJob(checkpoint, sinks=[print_ranking])
     inbox.feed(job, [delivery(1, 10, ["A"], "E", guests=2), delivery(2, 10, event="E")])
     assert job.ranking().collect() == [(1, "E", 4), (2, "A", 3)]
-    assert capsys.readouterr().out.split("\n") == ["-" * 43, f"Time: {at(10)} ms", "-" * 43, "E", "A", "", ""]
+    blocks = (f"{'-' * 43}\nTime: {at(minute) - 1} ms\n{'-' * 43}\nA\nE\n\n" for minute in range(1, 11))
+    assert capsys.readouterr().out == "".join(blocks)
 
 
 def test_state_holds_only_recent_ids_kept_hours_and_live_topics(folder):
@@ -264,47 +231,3 @@ def test_kafka_rows_become_records_and_back(spark):
     assert records.dtypes == spark.createDataFrame([], BROKER_LOG.schema).dtypes
     assert records.collect() == [("live", 3, 9, 1234, None, b"{}")]
     assert KafkaBroker.to_kafka(records).collect() == [Row(topic="live", key=None, value=b"{}")]
-
-
-def test_by_the_wall_clock_a_topic_expires_while_the_feed_is_silent(spark, folder):
-    inbox, published = Inbox(folder, BROKER_LOG), []
-    job = TrendingJob(folder / "checkpoint", Settings(decay=0, idle_timeout_ms=6000), [published.append])
-    rsvps = decode_messages(with_heartbeat(FolderBroker(str(inbox.path)).subscribe(spark, "test", "live"), tick_ms=1))
-    now = time.time_ns() // 10**6
-    inbox.drop([record(now, message(delivery(1, 0, event="A", mtime=now)))])
-    query = job.start(rsvps, {"processingTime": "1 second"})
-    deadline = time.monotonic() + 90
-    while not (published and not published[-1].entries) and time.monotonic() < deadline:
-        query.awaitTermination(0.2)
-    query.stop()
-    assert published[0].entries == [{"rank": 1, "topic": "A", "trend": 1}]
-    assert not published[-1].entries
-    assert all(bool(ranking.entries) == (ranking.as_of <= now + 6000) for ranking in published)
-
-
-def ranking_in_sql(records, as_of, folder):
-    """The ranking at a time, from the records until then and an empty one that marks the time."""
-    seen = [row for row in records if row["arrival_ms"] <= as_of] + [record(as_of, None)]
-    return run_sql(live_rankings_sql.FINAL_RANKING, write_tables(folder / str(as_of), rsvp_messages=seen))
-
-
-def test_the_wall_clock_rehearsal_ranks_as_of_each_silent_minute(spark, small_dir, tmp_path):
-    records, silences = read_rows(small_dir, "rsvp_messages"), (0, 30, 70)
-    next_minute = max(row["arrival_ms"] for row in records) // MINUTE + 1
-    listed = stream_trending_wall_clock(spark, small_dir, silences)
-    assert {row.refresh for row in listed.collect()} == {0, 1}
-    for refresh, minutes in enumerate(silences):
-        expected = ranking_in_sql(records, (next_minute + minutes) * MINUTE, tmp_path)
-        assert_same_table(listed.where(f"refresh = {refresh}").drop("refresh").toArrow(), expected)
-
-
-def test_every_refresh_is_pushed_as_it_stood_at_its_time(spark, awkward_dir, tmp_path, monkeypatch):
-    sent = []
-    monkeypatch.setattr(HttpCache, "put", lambda _, key, document: sent.append(json.loads(document)))
-    mirrored = ranking_service_push(spark, awkward_dir, "https://cache.example").collect()
-    assert [ranking["refresh"] for ranking in sent] == [0, 1]
-    for ranking in sent:
-        expected = ranking_in_sql(read_rows(awkward_dir, "rsvp_messages"), ranking["as_of"], tmp_path)
-        assert ranking["entries"] == expected.sort_by("rank").to_pylist()
-    entries = [(r["refresh"], r["as_of"], *entry.values()) for r in sent for entry in r["entries"]]
-    assert entries and sorted(mirrored) == entries
