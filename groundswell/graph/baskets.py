@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from groundswell.functions.text import trimmed
 from groundswell.operators.mentions import as_answers, mentions_of
+from groundswell.operators.ordering import numbered
 from groundswell.operators.partitioning import with_summary
 from groundswell.storage.workspace import materialize
 
 WIDE_BASKET = 128
 """A basket with more topics than this is *wide*: too large to have its pairs listed."""
 
-# Beyond this many, wide baskets are no longer outliers, and noting them costs more than it saves.
-_MOST_SET_ASIDE = 100
-
 
 def group_baskets(rsvps: DataFrame) -> DataFrame:
     """Every topic that a group has listed in any delivery, whatever the answer."""
@@ -31,17 +29,31 @@ def linked_members(members: DataFrame) -> DataFrame:
     return with_summary(members, "basket", F.expr("count(*) - 1 AS links")).where("links > 0")
 
 
-def set_aside_widest(members: DataFrame, wide: int, at_most: int = _MOST_SET_ASIDE) -> tuple[DataFrame, DataFrame]:
-    """Take the widest of the baskets with over ``wide`` topics out, and keep them as notes instead.
+def merged_members(members: DataFrame) -> DataFrame:
+    """``linked_members``, with one basket standing for all ``copies`` that hold the same topics.
+
+    Baskets are compared by a 128-bit digest that is summed up topic by topic, so none is gathered whole.
+    """
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "topic")).alias(half) for half in ("low", "high"))
+    baskets = members.groupBy("basket").agg(F.expr("count(*) - 1 AS links"), *digest).where("links > 0")
+    kinds = baskets.groupBy("links", "low", "high").agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    return members.join(materialize(kinds.drop("low", "high")), "basket")
+
+
+def set_aside_wide(members: DataFrame, wide: int, at_most: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Take the baskets with over ``wide`` topics out, or so many of the widest, and keep them as notes instead.
 
     Returns the members of all other baskets, and one row per topic with the number of its baskets
     (``size``) and the list of those that were set aside (``wide``). Together they lose nothing.
     """
-    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide)
-    aside = F.broadcast(materialize(widths.orderBy(F.desc("width"), "basket").limit(min(at_most, _MOST_SET_ASIDE))))
+    aside = materialize(members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > wide))
+    if at_most is not None and aside.count() > at_most:
+        ranked = numbered(aside, [], [F.desc("width"), "basket"], "place")
+        aside = materialize(ranked.where(F.col("place") <= at_most).drop("place"))
     topics = (
         members.join(aside, "basket", "left")
         .groupBy("topic")
         .agg(F.count("*").alias("size"), F.expr("sort_array(collect_list(nvl2(width, basket, NULL))) AS wide"))
     )
-    return members.join(aside, "basket", "anti"), topics
+    # Stored, so that no later grouping by basket keeps Spark from splitting a wide one in this join.
+    return members if aside.isEmpty() else materialize(members.join(aside, "basket", "anti")), topics

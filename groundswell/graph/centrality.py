@@ -1,7 +1,8 @@
 """Weighted PageRank over the links between topics, computed without listing the links.
 
 What a topic receives from a basket is the sum of what all its members send, less the topic's own
-share. One step is therefore two sums over the members, however wide the baskets are.
+share. One step is therefore two sums over the members, however wide the baskets are. Baskets that
+hold the same topics take part as one.
 """
 
 import math
@@ -9,40 +10,41 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.graph.baskets import linked_members
+from groundswell.graph.baskets import merged_members
 from groundswell.storage.workspace import Iterate, materialize
 
 _STEPS_PER_WRITE = 4
 
 
-def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 400) -> DataFrame:
     """The ``score`` of each linked topic, iterated until none moves by ``tolerance`` of itself.
 
     Links have no direction, which permits a momentum term (Golub and Varga, 1961). It cuts the
-    number of steps to less than a third.
+    number of steps to less than a third. Scores that still move after ``max_steps`` raise ``ArithmeticError``.
     """
-    linked = linked_members(members)
+    linked = merged_members(members)
     topics = materialize(
         linked.groupBy("topic")
-        .agg(F.sum("links").alias("degree"), F.count("*").alias("baskets"))
+        .agg(F.expr("sum(links * copies) AS degree"), F.sum("copies").alias("baskets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     size = max(topics.count(), 1)
     # Each topic also sits alone in an "own" basket, through which a step sees its present scores.
     seats = materialize(
         linked.join(topics, "topic")
-        .selectExpr("node", "degree", "basket", "links", "false AS own", "1L AS factor")
+        .selectExpr("node", "degree", "basket", "links", "false AS own", "copies AS factor")
         .union(topics.selectExpr("node", "degree", "node", "0L", "true", "-baskets"))
     )
 
-    iterate, moved = Iterate(), math.inf
+    iterate = Iterate()
     scores = topics.select("node", F.lit(1 / size).alias("score"), F.lit(1 / size).alias("previous"))
-    while moved > tolerance:
+    for _ in range(0, max_steps, _STEPS_PER_WRITE):
         for _ in range(_STEPS_PER_WRITE):
             scores = _step(scores, seats, damping, size)
         scores, measured = iterate.advance(scores, F.expr("max(abs(1 - try_divide(previous, score))) AS moved"))
-        moved = measured["moved"] or 0.0
-    return topics.join(scores, "node").select("topic", "score")
+        if (measured["moved"] or 0.0) <= tolerance:
+            return topics.join(scores, "node").select("topic", "score")
+    raise ArithmeticError(f"the scores did not settle within {max_steps} steps")
 
 
 def _step(scores: DataFrame, seats: DataFrame, damping: float, size: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from groundswell.graph.baskets import WIDE_BASKET, linked_members
 from groundswell.graph.components import connected_components, name_clusters
+from groundswell.graph.kins import Preference
 from groundswell.graph.overlap import Overlaps
-from groundswell.operators.ranking import top_per_group
 from groundswell.storage.workspace import materialize
 
 
@@ -17,8 +17,7 @@ def communities(members: DataFrame, tolerance: float = 0.004, wide: int = WIDE_B
     Every topic first joins its most heavily linked neighbour. The resulting clusters are then
     merged, best gain first, until no merger raises modularity by more than ``tolerance``.
     """
-    links = Overlaps(members, wide).best_link_candidates(1, ["topic"])
-    heaviest = materialize(top_per_group(links, ["topic"], 1, score="shared", name="other"))
+    heaviest = materialize(Overlaps(members, wide).best_links(Preference(keep=1)))
     clusters = connected_components(heaviest.select("topic"), heaviest)
     seats = linked_members(members).join(clusters, "topic").groupBy("basket", "label", "links").count()
     mergers = _mergers(materialize(seats), tolerance)

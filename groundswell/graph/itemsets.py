@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.graph.baskets import WIDE_BASKET, set_aside_widest
+from groundswell.graph.baskets import WIDE_BASKET, set_aside_wide
 from groundswell.operators.partitioning import spread
 from groundswell.storage.workspace import materialize
 
-_WIDE_BASKETS_OF_SET = "size(aggregate(stem, ending.wide, (common, item) -> array_intersect(common, item.wide)))"
+_ENDINGS_AT_ONCE = 16
 
 
 def frequent_sets(
@@ -28,37 +28,35 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of two to ``max_size`` topics that enough baskets hold: ``topics`` and ``baskets``."""
     needed = max(min_baskets, math.ceil(min_share * members.select("basket").distinct().count()))
-    held, found = _single_items(members, needed, wide), []
+    # A frequent set is in so many baskets, so it is still found if one fewer are set aside.
+    others, topics = set_aside_wide(members, wide, needed - 1)
+    items = materialize(topics.where(F.col("size") >= needed).selectExpr("topic AS ending", "wide"))
+    held = others.selectExpr("basket", "1L AS baskets", "array_repeat(topic, 0) AS stem", "topic AS ending")
+    held, found = held.join(items, "ending", "semi"), []
+    stems = items.selectExpr("array(ending) AS stem", "wide AS stem_wide")
     for size in range(2, max_size + 1):
         held = _grow(held)
-        counted = held.groupBy("stem", "ending").agg(F.sum("baskets").alias("baskets"))
-        counted = counted.withColumn("baskets", F.expr(f"baskets + {_WIDE_BASKETS_OF_SET}"))
-        frequent = counted.where(F.col("baskets") >= needed)
+        frequent = _counted(held, stems, items).where(F.col("baskets") >= needed)
         if size < max_size:
             frequent = materialize(frequent)
             held = held.join(frequent, ["stem", "ending"], "semi")
-        found.append(frequent.selectExpr("array_append(stem.topic, ending.topic) AS topics", "baskets"))
+            stems = frequent.selectExpr("array_append(stem, ending) AS stem", "wide AS stem_wide")
+        found.append(frequent.selectExpr("array_append(stem, ending) AS topics", "baskets"))
     return reduce(DataFrame.union, found)
 
 
-def _single_items(members: DataFrame, needed: int, wide: int) -> DataFrame:
-    """The frequent topics of the baskets from which sets are grown.
-
-    A frequent set is in ``needed`` baskets, so one fewer can be set aside without losing any. That is
-    done with the widest. Each item notes which of those it is in, and sets are counted from the notes.
-    """
-    others, topics = set_aside_widest(members, wide, needed - 1)
-    return (
-        others.join(materialize(topics.where(F.col("size") >= needed)), "topic")
-        .selectExpr("basket", "1L AS baskets", "struct(topic, wide) AS ending")
-        .withColumn("stem", F.array_repeat("ending", 0))
-    )
+def _counted(held: DataFrame, stems: DataFrame, items: DataFrame) -> DataFrame:
+    """Count each set's baskets: those that hold it here, and the ``wide`` ones that both its parts have noted."""
+    sets = held.groupBy("stem", "ending").agg(F.sum("baskets").alias("baskets")).join(stems, "stem")
+    noted = sets.join(items, "ending").withColumn("wide", F.array_intersect("wide", "stem_wide"))
+    return noted.selectExpr("stem", "ending", "wide", "baskets + size(wide) AS baskets")
 
 
 def _grow(held: DataFrame) -> DataFrame:
     """Join the sets of a basket that differ only in their ending into sets that are one larger.
 
-    Baskets that offer the same endings for a stem grow alike from there on, and go on as one.
+    Baskets that offer the same endings for a stem grow alike from there on, and go on as one. Endings are
+    frequent topics, whose number does not grow with the data, and a task pairs only a few of them with the rest.
     """
     families = materialize(
         held.groupBy("basket", "baskets", "stem")
@@ -67,7 +65,10 @@ def _grow(held: DataFrame) -> DataFrame:
         .groupBy("stem", "endings")
         .agg(F.min("basket").alias("basket"), F.sum("baskets").alias("baskets"))
     )
-    branches = families.selectExpr("*", "posexplode(endings)").selectExpr(
-        "basket", "baskets", "array_append(stem, col) AS stem", "slice(endings, pos + 2, size(endings)) AS later"
+    starts = F.explode(F.expr(f"sequence(1, size(endings) - 1, {_ENDINGS_AT_ONCE})"))
+    parts = families.withColumn("start", starts).withColumn("endings", F.expr("slice(endings, start, size(endings))"))
+    branches = spread(parts, "basket", "stem", "start").selectExpr(
+        "*", f"posexplode(slice(endings, 1, {_ENDINGS_AT_ONCE}))"
     )
-    return spread(branches, "basket", "stem").selectExpr("basket", "baskets", "stem", "explode(later) AS ending")
+    later = "explode(slice(endings, pos + 2, size(endings))) AS ending"
+    return branches.selectExpr("basket", "baskets", "array_append(stem, col) AS stem", later)

@@ -1,46 +1,52 @@
-"""Exact co-occurrence counts that stay affordable when a basket is huge.
+"""Exact co-occurrence counts that stay affordable when baskets are huge.
 
 An ordinary basket holds a handful of topics, and identical ones are merged before their links are
 listed. But one basket can hold nearly every topic: all RSVPs without an id share one, for example.
-The widest baskets are therefore set aside. Each topic notes which of them it is in, and topics with
-the same note form a *kin*. What they add to a link depends only on the kins at its two ends.
+All wide baskets are therefore set aside. Each topic notes which of them it is in, and ``kins`` works
+out from those notes what they add.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.graph.baskets import WIDE_BASKET, set_aside_widest
+from groundswell.graph.baskets import WIDE_BASKET, set_aside_wide
+from groundswell.graph.kins import Preference, kin_partners
 from groundswell.operators.partitioning import spread
 from groundswell.operators.ranking import top_per_group
 from groundswell.storage.workspace import materialize
 
 
 class Overlaps:
-    """The links among the topics of some members. A basket is wide above ``wide`` topics."""
+    """The links among the topics of some members.
+
+    A basket is wide above ``wide`` topics. A task compares ``block_size`` topics of those with as many others.
+    """
 
-    def __init__(self, members: DataFrame, wide: int = WIDE_BASKET):
-        self._narrow, topics = set_aside_widest(members, wide)
-        kin = F.expr("if(size(wide) > 0, sha2(to_json(wide), 256), NULL)")
+    def __init__(self, members: DataFrame, wide: int = WIDE_BASKET, block_size: int = 1024):
+        self._narrow, topics = set_aside_wide(members, wide)
+        kin = F.expr("if(size(wide) > 0, sha2(to_json(struct(size, wide)), 256), NULL)")
         self._topics = materialize(topics.withColumn("kin", kin))
         self._any_wide = not self._topics.where("kin IS NOT NULL").isEmpty()
+        self._block_size = block_size
+
+    def best_links(self, preference: Preference) -> DataFrame:
+        """Each ``topic``'s preferred partners: their ``rank``, name (``other``), ``shared`` baskets and ``score``."""
+        best = _best(self.best_link_candidates(preference), "topic", preference.keep, preference)
+        return best.select("topic", "rank", "other", "shared", "score")
 
-    def best_link_candidates(self, keep: int, prefer: Sequence[str], min_shared: int = 1) -> DataFrame:
-        """Links among which each topic's best ``keep`` are sure to be.
+    def best_link_candidates(self, preference: Preference) -> DataFrame:
+        """Links among which each topic's best are sure to be.
 
-        Rows are ``topic``, ``other``, the number of baskets of each (``size``, ``other_size``) and
-        the number ``shared``. "Best" must favour a larger ``shared``, and otherwise a partner that
-        sorts first by the ``prefer`` columns. Of the partners that are reached through wide baskets
-        alone, only the preferred ones of each kin can then win, and only those are listed.
+        Rows are ``topic``, ``other``, the number of baskets of each (``size``, ``other_size``) and the
+        number ``shared``. They are the links that narrow baskets make, and the few best by wide baskets alone.
         """
         columns = ["topic", "other", "size", "other_size"]
-        links = self._narrow_links().where(F.col("shared") >= min_shared).select(*columns, "shared")
+        links = self._narrow_links().where(F.col("shared") >= preference.min_shared).select(*columns, "shared")
         if not self._any_wide:
             return links
-        place = F.row_number().over(Window.partitionBy("kin").orderBy(*prefer))
-        preferred = self._topics.withColumn("place", place).where(F.col("place") <= keep + 1)
-        partners = self._kin_links(min_shared).join(_as_other(preferred), "other_kin")
+        listed = F.inline(F.arrays_zip("others", "other_sizes", "shared")).alias("other", "other_size", "shared")
+        offers = kin_partners(self._topics, preference, self._block_size).select("kin", "size", listed)
+        partners = materialize(_best(offers, "kin", preference.keep + 1, preference).drop("size"))
         distant = self._topics.join(partners, "kin").where("topic != other").select(*columns, "shared")
         # A link that is found both ways has its full count among the narrow ones.
         return links.union(distant).groupBy(*columns).agg(F.max("shared").alias("shared"))
@@ -49,8 +55,8 @@ class Overlaps:
         """The number of ``neighbours`` of each topic that has any."""
         counts = self._narrow_links().where("shared_wide = 0").selectExpr("topic", "1L AS neighbours")
         if self._any_wide:
-            kin_sizes = self._topics.groupBy(F.col("kin").alias("other_kin")).count()
-            reach = self._kin_links(1).join(kin_sizes, "other_kin").groupBy("kin").agg(F.sum("count").alias("reach"))
+            found = kin_partners(self._topics, Preference(keep=0), self._block_size)
+            reach = materialize(found.groupBy("kin").agg(F.sum("reach").alias("reach")))
             counts = counts.union(self._topics.join(reach, "kin").selectExpr("topic", "reach - 1"))
         return counts.groupBy("topic").agg(F.sum("neighbours").alias("neighbours"))
 
@@ -67,31 +73,18 @@ class Overlaps:
         )
         return (
             links.join(self._topics, "topic")
-            .join(_as_other(self._topics), "other")
+            .join(self._topics.selectExpr("topic AS other", "size AS other_size", "wide AS other_wide"), "other")
             .withColumn("shared_wide", F.size(F.array_intersect("wide", "other_wide")))
             .withColumn("shared", F.expr("shared_narrow + shared_wide"))
         )
 
-    def _kin_links(self, min_shared: int) -> DataFrame:
-        """The kins, a kin and itself included, that have at least so many wide baskets in common."""
-        kins = self._topics.where(F.size("wide") >= min_shared)
-        seats = kins.select("kin", F.explode("wide").alias("basket")).distinct()
-        return (
-            seats.join(seats.withColumnRenamed("kin", "other_kin"), "basket")
-            .groupBy("kin", "other_kin")
-            .agg(F.count("*").alias("shared"))
-            .where(F.col("shared") >= min_shared)
-        )
-
 
 def most_similar(overlaps: Overlaps, keep: int = 5, min_shared: int = 2) -> DataFrame:
     """Each topic's ``keep`` closest others by Jaccard ``similarity`` of their baskets."""
-    links = overlaps.best_link_candidates(keep, ["size", "topic"], min_shared).selectExpr(
-        "topic", "other AS related", "shared", "shared / (size + other_size - shared) AS similarity"
-    )
-    closest = top_per_group(links, ["topic"], keep, score="similarity", name="related")
-    return closest.select("topic", "rank", "related", "shared", "similarity")
+    closest = overlaps.best_links(Preference(keep, by_similarity=True, min_shared=min_shared))
+    return closest.withColumnsRenamed({"other": "related", "score": "similarity"})
 
 
-def _as_other(topics: DataFrame) -> DataFrame:
-    return topics.selectExpr("topic AS other", *(f"{name} AS other_{name}" for name in ("size", "wide", "kin")))
+def _best(links: DataFrame, key: str, keep: int, preference: Preference) -> DataFrame:
+    scored = links.withColumn("score", preference.score(F.col("shared"), F.col("size"), F.col("other_size")))
+    return top_per_group(scored, [key], keep, score="score", name="other")

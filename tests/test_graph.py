@@ -7,9 +7,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from groundswell.graph.centrality import page_rank
 from groundswell.graph.communities import communities
 from groundswell.graph.components import connected_components
 from groundswell.graph.itemsets import frequent_sets
+from groundswell.graph.kins import Preference
 from groundswell.graph.overlap import Overlaps, most_similar
 from groundswell.plans.topic_graph import topic_centrality, topic_communities
 from tests import model
@@ -27,9 +29,13 @@ def baskets():
 
 
 @pytest.fixture
-def members(spark, folder, baskets):
+def members(folder, baskets):
+    return stored(folder, baskets)
+
+
+def stored(folder, baskets):
     rows = [(number, topic) for number, basket in enumerate(baskets) for topic in basket]
-    return (folder / "members").write(spark.createDataFrame(rows, "basket bigint, topic string"))
+    return (folder / "members").write(folder.spark.createDataFrame(rows, "basket bigint, topic string"))
 
 
 def grouped(pairs) -> dict[str, frozenset]:
@@ -58,22 +64,30 @@ def assert_sound_communities(rows, links):
     assert sum(surplus(c, c) for c in found.values()) >= sum(surplus(c, c) for c in plain) - 1e-12
 
 
-def test_similar_topics_are_exact_although_wide_baskets_are_not_expanded(members, baskets):
+@pytest.mark.parametrize("wide_baskets", [0, 20, 150])
+def test_similar_topics_and_neighbours_are_exact_with_many_wide_baskets(folder, baskets, wide_baskets):
+    rng, names = random.Random(wide_baskets), [f"t{number}" for number in range(300)]
+    starts = rng.choices(range(260), k=wide_baskets)
+    baskets = baskets + [set(rng.sample(names[start : start + 40], rng.randint(7, 30))) for start in starts]
+    overlaps, links = Overlaps(stored(folder, baskets), WIDE, block_size=32), model.link_weights(baskets)
+
     sizes, expected = Counter(topic for basket in baskets for topic in basket), []
-    for topic, weights in model.link_weights(baskets).items():
+    for topic, weights in links.items():
         scored = [(-n / (sizes[topic] + sizes[other] - n), other, n) for other, n in weights.items() if n >= 2]
         expected += [(topic, rank, other, n, -score) for rank, (score, other, n) in enumerate(sorted(scored)[:5], 1)]
-    assert sorted(most_similar(Overlaps(members, WIDE)).collect()) == sorted(expected)
+    assert sorted(most_similar(overlaps).collect()) == sorted(expected)
+    assert dict(overlaps.neighbour_counts().collect()) == {topic: len(weights) for topic, weights in links.items()}
 
 
-def test_neighbours_are_counted_through_wide_baskets(members, baskets):
-    expected = {topic: len(weights) for topic, weights in model.link_weights(baskets).items()}
-    assert dict(Overlaps(members, WIDE).neighbour_counts().collect()) == expected
+@pytest.mark.parametrize("wide", ["array(-1L)", "filter(sequence(-20L, -1L), basket -> hash(id, basket) % 2 = 0)"])
+def test_wide_baskets_cost_a_few_candidates_per_topic(spark, wide):
+    members = spark.range(5000).selectExpr(f"explode(array_append({wide}, id div 2)) AS basket", "string(id) AS topic")
+    assert Overlaps(members).best_link_candidates(Preference(5, by_similarity=True)).count() <= 7 * 5000
 
 
-def test_one_basket_of_everything_costs_a_few_candidates_per_topic(spark):
-    members = spark.range(5000).selectExpr("explode(array(-1L, id div 2)) AS basket", "string(id) AS topic")
-    assert Overlaps(members).best_link_candidates(5, ["size", "topic"]).count() <= 7 * 5000
+def test_scores_that_do_not_settle_are_an_error(members):
+    with pytest.raises(ArithmeticError, match="4 steps"):
+        page_rank(members, max_steps=4)
 
 
 def test_frequent_sets_are_exact_with_wide_baskets(members, baskets):
