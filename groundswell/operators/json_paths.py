@@ -1,85 +1,106 @@
 """A census of the JSON paths in raw messages, for spotting changes in the feed's schema."""
 
 import json
+import re
 import sys
-from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.functions.json import object_tree
+
 # This module's code travels with the job, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COLUMNS = {
-    "path": "string",
-    "json_type": "string",
-    "occurrences": "bigint",
-    "line_count": "bigint",
-    "first_arrival_ms": "bigint",
-}
+_FOUND = "array<struct<path: string, json_type: string>>"
+
+# A value with what it holds if it is an object or an array.
+_OPENED = """named_struct('path', {path}, 'value', {value},
+    'members', try_cast({value} AS map<string, variant>), 'elements', try_cast({value} AS array<variant>))"""
+
+_JSON_TYPE = """CASE WHEN node.members IS NOT NULL THEN 'object' WHEN node.elements IS NOT NULL THEN 'array'
+    ELSE decode(schema_of_variant(node.value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
+    END"""
+
+_CHILDREN = f"""coalesce(
+    transform(map_entries(node.members), m -> {_OPENED.format(path="concat(node.path, '.', m.key)", value="m.value")}),
+    transform(node.elements, e -> {_OPENED.format(path="concat(node.path, '[]')", value="e")}),
+    array())"""
+
+# Descends level by level. A text has no more levels than opening brackets, and the parser accepts 1,000.
+_WALK = f"""aggregate(
+    sequence(0, least(regexp_count(line_text, r'[{{\\[]'), 1000)),
+    named_struct('level', array({_OPENED.format(path="'$'", value="tree")}), 'found', cast(array() AS {_FOUND})),
+    (walk, depth) -> if(size(walk.level) = 0, walk, named_struct(
+        'level', flatten(transform(walk.level, node -> {_CHILDREN})),
+        'found', concat(walk.found, transform(walk.level, node -> struct(node.path, {_JSON_TYPE} AS json_type))))),
+    walk -> walk.found)"""
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_TOKEN = re.compile(
+    r"""[ \t\r\n]*(?:(?P<object>\{)|(?P<array>\[)|(?P<boolean>true|false)|(?P<null>null)
+    |(?P<string>"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+    |(?P<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|(?P<mark>[^ \t\r\n]))""",
+    re.VERBOSE,
+)
 
 
 def path_census(lines: DataFrame) -> DataFrame:
     """Count the values at every path, by type, over the lines that are JSON objects.
 
-    A path starts with ``$`` and grows by ``.key`` in an object and ``[]`` in an array. Spark's
-    functions cannot descend to an unknown depth, so tasks walk their lines in Python, tallying each
-    Arrow batch before anything is shuffled.
+    A path starts with ``$`` and grows by ``.key`` in an object and ``[]`` in an array. Lines are parsed
+    and walked in the JVM. Only those that look like objects but that its parser refuses, such as for their
+    depth or a very long number, are sent to Python.
     """
+    parsed = lines.select("line_text", "arrival_ms", F.explode(F.array(object_tree("line_text"))).alias("tree"))
+    walked = parsed.where("tree IS NOT NULL").selectExpr("arrival_ms", f"{_WALK} AS found")
+    refused = parsed.where(F.isnull("tree") & F.col("line_text").rlike(r"(?s)\A\s*\{.*\}\s*\z"))
+    found = walked.union(refused.select("arrival_ms", F.arrow_udf(_scan_lines, _FOUND)("line_text")))
+    # After sorting, a value that differs from the one before it is the first of its kind in its line.
+    ordered = found.select("arrival_ms", F.explode(F.array(F.sort_array("found"))).alias("found"))
+    values = "inline(transform(found, (one, i) -> struct(one, NOT one <=> get(found, i - 1) AS is_first)))"
     return (
-        lines.select("line_text", "arrival_ms")
-        .mapInArrow(_tally, ", ".join(map(" ".join, _COLUMNS.items())))
-        .groupBy("path", "json_type")
+        ordered.selectExpr("arrival_ms", values)
+        .groupBy("one.path", "one.json_type")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("line_count").alias("line_count"),
-            F.min("first_arrival_ms").alias("first_arrival_ms"),
+            F.count("*").alias("occurrences"),
+            F.count_if("is_first").alias("line_count"),
+            F.min("arrival_ms").alias("first_arrival_ms"),
         )
     )
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, line_counts, first_ms = Counter(), Counter(), {}
-        newest_first = batch.sort_by([("arrival_ms", "descending")]).to_pydict()
-        for text, arrival_ms in zip(newest_first["line_text"], newest_first["arrival_ms"]):
-            found = _typed_paths(text)
-            arrivals = dict.fromkeys(found, arrival_ms)
-            occurrences.update(found)
-            line_counts.update(arrivals.keys())
-            first_ms.update(arrivals)
-        rows = [
-            (_storable(path), _TYPE_NAMES[kind], count, line_counts[path, kind], first_ms[path, kind])
-            for (path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), list(_COLUMNS))
-
-
-def _typed_paths(text: str) -> list[tuple[str, type]]:
-    """The path and type of every value in a JSON object; nothing for any other text."""
-    try:
-        root = json.loads(text, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-    values = [("$", root)] if type(root) is dict else []
-    for path, value in values:
-        if type(value) is dict:
-            values.extend((f"{path}.{key}", member) for key, member in value.items())
-        elif type(value) is list:
-            values.extend((f"{path}[]", element) for element in value)
-    return [(path, type(value)) for path, value in values]
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
-
-
-def _storable(path: str) -> str:
-    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold."""
-    return path.encode(errors="replace").decode()
+def _scan_lines(texts: pa.Array) -> pa.Array:
+    found = [_scan(text) if text else [] for text in texts.to_pylist()]
+    return pa.array(found, pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string()})))
+
+
+def _scan(text: str) -> list[tuple[str, str]]:
+    """The path and type of every value in a JSON object of any depth; nothing for any other text."""
+    found, containers, path, allowed = [], [], "$", {"value"}
+    for token in _TOKEN.finditer(text):
+        kind, word = token.lastgroup, token[token.lastgroup]
+        if kind == "string" and "key" in allowed:
+            # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+            path, allowed = f"{containers[-1][0]}.{json.loads(word).encode(errors='replace').decode()}", {":"}
+            continue
+        if (word if kind == "mark" else "value") not in allowed:
+            return []
+        if kind != "mark":
+            found.append((path, kind))
+        if kind in ("object", "array"):
+            containers.append((path, "}" if kind == "object" else "]"))
+        elif word in ("}", "]"):
+            containers.pop()
+
+        if not containers:
+            allowed = set()
+        elif word == ":":
+            allowed = {"value"}
+        elif word in ("{", "[", ","):
+            home, closer = containers[-1]
+            path, allowed = f"{home}[]", {"key" if closer == "}" else "value", *([] if word == "," else [closer])}
+        else:
+            allowed = {",", containers[-1][1]}
+    return [] if containers else found

@@ -103,12 +103,15 @@ def _once(value: Column) -> Column:
 
 
 def _plain(name: str) -> str:
-    return f"try_cast(_text.{name} AS bigint)"
+    """A cast alone would also take digits that are padded with spaces or control characters."""
+    return rf"if(_text.{name} RLIKE r'\A[+-]?[0-9]+\z', try_cast(_text.{name} AS bigint), NULL)"
 
 
 def _integer(name: str) -> str:
-    has_fraction = f"schema_of_variant(_typed.{name}) RLIKE '^(DECIMAL|DOUBLE)'"
-    return f"coalesce({_plain(name)}, if({has_fraction}, try_cast(_typed.{name} AS bigint), NULL))"
+    """A cast alone would also take the double 2**63, which is one too large."""
+    kind = f"schema_of_variant(_typed.{name})"
+    fits = f"{kind} LIKE 'DECIMAL%' OR {kind} = 'DOUBLE' AND try_cast(_typed.{name} AS double) < {2**63}D"
+    return f"coalesce({_plain(name)}, if({fits}, try_cast(_typed.{name} AS bigint), NULL))"
 
 
 def _lost(name: str, converted: str) -> str:

@@ -53,6 +53,9 @@ MALFORMED = [
             '"guests":"many"',
             '"guests":""',
             '"guests":true',
+            r'"guests":"\u00012"',
+            '"guests":"2 "',
+            '"guests":9.223372036854775808e18',
             '"guests":[1]',
             '"guests":1e999',
             '"rsvp_id":9223372036854775808',
@@ -153,6 +156,21 @@ def test_the_census_reaches_any_depth_and_skips_what_is_no_object(spark):
     assert census["$.a", "null"] == census["$.", "boolean"] == (1, 1, 9)
 
 
+def test_the_census_counts_lines_that_are_beyond_the_fast_parser(spark):
+    deep = '{"a":' + "[" * 3000 + '{"b\\n":[true, null], "":{}}' + "]" * 3000 + "}"
+    broken = [deep.replace("true,", "true"), deep[:-1] + ",}", deep + "}", '{"a":' + "[" * 3000 + "}"]
+    lines = [(text, 1) for text in [deep, '{"n": -' + "7" * 1200 + '.5e-1, "s": "x"}', *broken]]
+    rows = path_census(spark.createDataFrame(lines, "line_text string, arrival_ms bigint")).collect()
+    census, bottom = {row[:2]: row.occurrences for row in rows}, "$.a" + "[]" * 3000
+    assert census == {
+        ("$", "object"): 2,
+        **{("$.a" + "[]" * depth, "array"): 1 for depth in range(3000)},
+        **{(bottom + rest, kind): 1 for rest, kind in [("", "object"), (".", "object"), (".b\n", "array")]},
+        **{(f"{bottom}.b\n[]", kind): 1 for kind in ("boolean", "null")},
+        **{("$.n", "number"): 1, ("$.s", "string"): 1},
+    }
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text("\x00\t\x1f !aé\x7f\xa0🎲", max_size=5), min_size=50, max_size=100))
 def test_trimming_removes_exactly_the_controls_and_spaces(spark, names):
