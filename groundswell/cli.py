@@ -77,7 +77,8 @@ def save(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def handover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the whole state of a watch, with its clock and recent RSVPs, for another to take over exactly."""
-    stored = TrendingJob(Folder(spark, args.checkpoint), args.settings).hand_over(Folder(spark, args.output), args.run_id)
+    job = TrendingJob(Folder(spark, args.checkpoint), args.settings)
+    stored = job.hand_over(Folder(spark, args.output), args.run_id)
     print(f"saved {stored.count()} topics")
 
 

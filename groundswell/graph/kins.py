@@ -71,8 +71,9 @@ def kin_partners(topics: DataFrame, preference: Preference, block_size: int) ->
 def _delegates(topics: DataFrame, per_kin: int, block_size: int) -> DataFrame:
     """The first names of each kin, in blocks of like memberships. The very first has the kin's size as ``weight``."""
     place = F.row_number().over(Window.partitionBy("kin").orderBy("topic"))
-    first = topics.withColumn("place", place).where(F.col("place") <= per_kin).join(topics.groupBy("kin").count(), "kin")
-    weighted = materialize(first.selectExpr("topic", "kin", "size", "wide", "if(place = 1, count, 0) AS weight"))
+    first = topics.withColumn("place", place).where(F.col("place") <= per_kin)
+    counted = first.join(topics.groupBy("kin").count(), "kin")
+    weighted = materialize(counted.selectExpr("topic", "kin", "size", "wide", "if(place = 1, count, 0) AS weight"))
     ordered = numbered(weighted, [], ["wide", "topic"], "block")
     return materialize(ordered.withColumn("block", quotient("block", block_size)))
 

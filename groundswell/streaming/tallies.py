@@ -1,6 +1,6 @@
 """Jobs that keep a table of running figures and correct it as rows come in, however late."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,11 +70,10 @@ class HeavyTopicsJob(StatefulJob):
         return heavy.withColumn("total_mentions", F.lit(total).cast("bigint"))
 
     def step(self, batch: MicroBatch) -> None:
-        seen = Observation()
-        mentions = mentions_of(batch.answers).select("topic").observe(seen, F.count("*").alias("mentions"))
         counters = batch.before.table("counters", self._COUNTERS)
-        batch.keep("counters", add_to_counters(counters, mentions, int(4 / self._share)))
-        batch.notes["mentions"] = batch.notes.get("mentions", 0) + seen.get.get("mentions", 0)
+        batch.keep("counters", add_to_counters(counters, mentions_of(batch.answers), int(4 / self._share)))
+        (mentions,) = batch.answers.where("interested").selectExpr("sum(size(array_compact(names)))").first()
+        batch.notes["mentions"] = batch.notes.get("mentions", 0) + (mentions or 0)
 
 
 class LatestAnswersJob:

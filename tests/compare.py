@@ -6,13 +6,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("rsvps", "rsvp_messages", "feed_lines", "saved_states", "job_arguments")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 

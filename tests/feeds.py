@@ -92,6 +92,10 @@ def record(arrival_ms: int, value: str | bytes | None, channel: str = "live", **
     return {**position, "msg_key": None, "msg_value": data, **fields}
 
 
+def line(arrival_ms: int, text: str) -> dict:
+    return {"line_id": next(_ids), "file_name": "a.jsonl", "relay": "a", "arrival_ms": arrival_ms, "line_text": text}
+
+
 def records_of(deliveries: list[dict]) -> list[dict]:
     return [record(row["arrival_ms"], message(row)) for row in deliveries]
 

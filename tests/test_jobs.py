@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from groundswell import Folder
 from groundswell.cli import main
@@ -12,6 +13,8 @@ from groundswell.sinks.rankings import RankingFolder
 from tests.feeds import EVENING, at, delivery, message, records_of, write_tables
 
 ROWS_WITHOUT_INPUT = {"idle_timeout_sweep": 5, "fit_decay_factor": 5}
+LAST_DAY_REPORTS = """popular_topics rank_movers topic_totals trend_breakdown trend_drivers trending_by_city
+    trending_folded_names trending_nearby""".split()
 
 
 def plan_of(rows, capsys) -> str:
@@ -24,11 +27,42 @@ def command(*words) -> None:
     main(["--log-level", "ERROR", *map(str, words)])
 
 
+@pytest.fixture
+def stored(monkeypatch) -> dict[str, str]:
+    """The physical plan of everything that is written as Parquet, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("name", ready_made_jobs())
-def test_a_job_copes_with_empty_tables_and_joins_only_on_keys(spark, empty_dir, capsys, name):
+def test_a_job_copes_with_empty_tables_joins_only_on_keys_and_tidies_up(spark, empty_dir, capsys, stored, name):
     result = ready_made_jobs()[name](spark, empty_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result, capsys))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result, capsys) + "".join(stored.values()))
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    tables = [Folder(spark, path) for path in stored if "/table-" in path]
+    assert all(table.name in "".join(result.inputFiles()) for table in tables if table.exists())
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("name", LAST_DAY_REPORTS)
+def test_a_last_day_report_never_gathers_the_deliveries_of_one_id(spark, small_dir, capsys, stored, name):
+    ready_made_jobs()[name](spark, small_dir).explain()
+    plans = capsys.readouterr().out + "".join(stored.values())
+    thinned = r"Exchange hashpartitioning\(rsvp_id#\d+L, topic#.*\n.*WindowGroupLimit .*Partial"
+    assert len(re.findall(thinned, plans)) == plans.count("hashpartitioning(rsvp_id") == 1
 
 
 def test_the_ranking_filters_at_the_scan_parses_once_and_sorts_only_its_list(spark, small_dir, capsys):

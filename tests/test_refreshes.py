@@ -22,7 +22,7 @@ from groundswell.sources.tables import BROKER_LOG
 from groundswell.streaming.job import UNTIL_CAUGHT_UP
 from groundswell.streaming.trending import TrendingJob, WindowedTrendingJob
 from tests import model
-from tests.feeds import HOUR, MINUTE, at, delivery, message, read_rows, record, records_of, write_tables
+from tests.feeds import HOUR, MINUTE, at, delivery, line, message, read_rows, record, records_of, write_tables
 from tests.streams import Inbox, fail_after_output
 
 
@@ -39,8 +39,7 @@ def rows(awkward_dir):
 
 @pytest.fixture(scope="module")
 def data_dir(rows, tmp_path_factory):
-    common = {"file_name": "a.jsonl", "relay": "a"}
-    lines = [{"line_id": n, "arrival_ms": row["arrival_ms"], "line_text": message(row), **common} for n, row in enumerate(rows)]
+    lines = [line(row["arrival_ms"], message(row)) for row in rows]
     return write_tables(tmp_path_factory.mktemp("messages"), rsvp_messages=records_of(rows), feed_lines=lines)
 
 
@@ -112,8 +111,8 @@ def test_by_the_wall_clock_a_backlog_keeps_its_times_and_silence_is_ranked_too(s
 
 
 def test_by_the_wall_clock_a_topic_expires_while_the_feed_is_silent(spark, folder):
-    inbox, published = Inbox(folder, BROKER_LOG), []
-    job = TrendingJob(folder / "checkpoint", Settings(decay=0, idle_timeout_ms=6000), [published.append], refresh_ms=1000)
+    inbox, settings, published = Inbox(folder, BROKER_LOG), Settings(decay=0, idle_timeout_ms=6000), []
+    job = TrendingJob(folder / "checkpoint", settings, [published.append], refresh_ms=1000)
     rsvps = decode_messages(with_heartbeat(FolderBroker(str(inbox.path)).subscribe(spark, "test", "live")))
     now = time.time_ns() // 10**6
     inbox.drop([record(now, message(delivery(1, 0, event="A", mtime=now)))])
@@ -159,7 +158,7 @@ def test_absurd_times_and_guests_do_not_stop_the_refreshes(folder):
 
 
 def test_a_successor_knows_the_repeats_and_idle_times_from_before_the_handover(spark, tmp_path, printed):
-    rows = [delivery(1, 0, event="old"), delivery(2, 58, event="A"), delivery(2, 62, event="A"), delivery(3, 71, event="A")]
+    rows = [delivery(1, 0, event="old"), *(delivery(*when, event="A") for when in ((2, 58), (2, 62), (3, 71)))]
     data_dir = write_tables(tmp_path, rsvp_messages=records_of(rows))
     for handover, saved in ((at(60), [(1, "A", at(58)), (1, "old", at(0))]), (at(-1), [])):
         states = sorted(live_rankings.stream_state_handover(spark, data_dir, handover).collect())

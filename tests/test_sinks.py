@@ -50,7 +50,8 @@ def test_a_folder_keeps_each_ranking_once_and_knows_the_latest(folder, monkeypat
     assert published.latest().collect() == [(1, "é\n🎲", 9), (2, "", 9)]
     published(ranking(2000))
     assert published.latest().collect() == []
-    assert [row[::2] for row in sorted(published.history().collect())] == [(-5, "a"), (900, "b"), (1000, "é\n🎲"), (1000, "")]
+    history = sorted(published.history().select("as_of", "topic").collect())
+    assert history == [(-5, "a"), (900, "b"), (1000, "é\n🎲"), (1000, "")]
 
 
 def test_a_push_is_retried_under_the_same_key_with_growing_waits(network):

@@ -16,7 +16,7 @@ from groundswell.sources.tables import SAVED_STATES
 from groundswell.storage.versions import AppendLog, UpsertTable, Versions
 from groundswell.storage.workspace import materialize, releasing, temporary_tables, workspace
 from tests import model
-from tests.feeds import START_BUCKET, as_table, at, delivery, message, write_tables
+from tests.feeds import START_BUCKET, as_table, at, delivery, line, message, write_tables
 
 
 def test_a_failed_write_leaves_nothing_behind(folder):
@@ -101,7 +101,8 @@ def test_the_attendance_table_survives_repeated_and_interrupted_merges(spark, fo
 
 def test_the_attendance_table_equals_one_merge_however_the_days_come(spark, folder):
     rng = random.Random(0)
-    rows = [delivery(rng.randrange(60), rng.randrange(-9, 40) * 60, event=rng.choice("AB"), guests=n) for n in range(150)]
+    hours = rng.choices(range(-9, 40), k=150)
+    rows = [delivery(rng.randrange(60), hour * 60, event=rng.choice("AB"), guests=n) for n, hour in enumerate(hours)]
     table = AttendanceTable(folder / "table")
     table.create(spark.createDataFrame(as_table("saved_states", [])))
     half_a_day = [row for row in rows if at(0) <= row["arrival_ms"] < at(720)]
@@ -122,7 +123,8 @@ def test_a_rerun_replaces_the_ranking_history(spark, tmp_path):
     ranking_history(spark, write_tables(tmp_path / "old", rsvps=[delivery(1, -1), delivery(2, 0)]), output)
     assert len(list((tmp_path / "history").glob("version=0/epoch_day=*"))) == 2
     rerun = ranking_history(spark, write_tables(tmp_path / "new", rsvps=[delivery(1, 0, event="new")]), output)
-    assert [row.topic for row in rerun.collect()] == [row.topic for row in spark.read.parquet(output).collect()] == ["new"]
+    assert [row.topic for row in rerun.collect()] == ["new"]
+    assert [row.topic for row in spark.read.parquet(output).collect()] == ["new"]
 
 
 def test_a_backfill_stores_saved_states_and_a_rerun_replaces_them(spark, folder, awkward_dir, small_dir):
@@ -138,8 +140,7 @@ def test_a_backfill_counts_the_lines_that_the_audit_counts_in_any_order(spark, t
     plain = [message(delivery(number, 0, event=name)) for number, name in enumerate(["marked", "returned", "plain"])]
     # Made-up lines: one behind a byte order mark, and one with a carriage return between two fields.
     texts = ["\ufeff" + plain[0], plain[1].replace(", ", ",\r"), plain[2]][::step]
-    common = {"file_name": "a.jsonl", "relay": "a", "arrival_ms": at(0)}
-    data_dir = write_tables(tmp_path, feed_lines=[{"line_id": n, "line_text": t, **common} for n, t in enumerate(texts)])
+    data_dir = write_tables(tmp_path, feed_lines=[line(at(0), text) for text in texts])
     assert sorted(row.topic for row in feed_backfill(spark, data_dir).collect()) == ["plain", "returned"]
     assert feed_audit(spark, data_dir).first()[-1] == 2
 
