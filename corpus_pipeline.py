@@ -12,7 +12,7 @@ from groundswell.llm.jaccard_join import drop_near_copies
 from groundswell.llm.jobs import packed_pieces, read_documents, read_labels, training_mix
 from groundswell.llm.quality import drop_poor_documents, learn_quality_rules
 from groundswell.llm.staging import store
-from groundswell.storage.workspace import workspace
+from groundswell.storage.workspace import temporary_tables, workspace
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         folder = workspace(spark, name)
-        docs = store(stage(spark, docs, sf_dir), folder)
+        with temporary_tables():
+            docs = store(stage(spark, docs, sf_dir), folder)
         if previous:
             previous.remove()
         previous = folder

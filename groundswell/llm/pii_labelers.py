@@ -178,7 +178,8 @@ KINDS = (
     *BASE_KINDS,
     Kind(
         "tel",
-        r"(?=[(0-9])(?<![\w+.)-])(?<![0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        r"(?=[(0-9])(?<![\w+.)-])(?<![0-9)] )"
+        r"(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
         (
             regex("layout", r"^(?:\([0-9]+\)|[2-9][0-9]{2}([.-])[2-9][0-9]{2}\1)"),
             gazetteer("toll-free", r"^\(?{}\b", "800 833 844 855 866 877 888", votes_for=False),

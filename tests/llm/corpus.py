@@ -6,7 +6,6 @@ import string
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -63,11 +62,6 @@ def read_texts(data_dir: str) -> list[tuple[int, str]]:
     return [(row["doc_id"], row["text"]) for row in read_table(data_dir).to_pylist()]
 
 
-def run_sql(sql: str, documents: pa.Table) -> pa.Table:
-    with duckdb.connect() as database:
-        return pa.table(database.register("documents", documents).sql(sql))
-
-
 def bag(rows) -> Counter:
     return Counter(map(tuple, rows))
 

@@ -45,8 +45,8 @@ def test_components_are_whole_when_no_task_may_see_the_graph(spark, folder):
     chain = rng.sample(range(-1000, 1000), 400)
     edges = [*pairwise(chain), *((leaf, 2**63 - 1) for leaf in range(2000, 2200)), (5000, 5001), (6000, 6000)]
     rng.shuffle(edges)
-    found = defaultdict(set)
-    for node, label in connected_components(spark.createDataFrame(edges, "node long, other long"), folder, 80).collect():
+    found, graph = defaultdict(set), spark.createDataFrame(edges, "node long, other long")
+    for node, label in connected_components(graph, folder, 80).collect():
         found[label].add(node)
     nodes = {node for edge in edges for node in edge}
     assert set(map(frozenset, found.values())) == model.components(nodes, edges) - {frozenset([6000])}

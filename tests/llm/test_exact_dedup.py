@@ -12,8 +12,8 @@ from groundswell.llm.digest_index import Bucket, DigestIndex
 from groundswell.llm.exact_dedup import digest_records, drop_exact_copies, exact_groups
 from groundswell.llm.jobs import exact_copy_groups
 from groundswell.llm.jobs_sql import EXACT_COPY_GROUPS
-from tests.compare import assert_same_table
-from tests.llm.corpus import ODD_ROWS, assert_kept, bag, frame, read_table, run_sql, words
+from tests.compare import assert_same_table, run_sql
+from tests.llm.corpus import ODD_ROWS, assert_kept, bag, frame, words
 
 ROWS = [
     *ODD_ROWS,
@@ -76,7 +76,8 @@ def test_groups_equal_brute_force(spark, compare_texts):
         for bare, group in groups_of(ROWS).items()
         for place, (doc_id, _) in enumerate(group)
     ]
-    assert bag(exact_groups(frame(spark, ROWS), compare_texts, bucket_size=64).drop("text_key").collect()) == bag(expected)
+    found = exact_groups(frame(spark, ROWS), compare_texts, bucket_size=64)
+    assert bag(found.drop("text_key").collect()) == bag(expected)
 
 
 @pytest.mark.parametrize("broadcast_entries", [0, 1000])
@@ -99,4 +100,5 @@ def test_a_saved_index_grows_shrinks_and_answers(spark, folder):
 
 
 def test_the_job_equals_its_statement(spark, medium_dir):
-    assert_same_table(exact_copy_groups(spark, medium_dir).toArrow(), run_sql(EXACT_COPY_GROUPS, read_table(medium_dir)))
+    expected = run_sql(EXACT_COPY_GROUPS, medium_dir)
+    assert_same_table(exact_copy_groups(spark, medium_dir).toArrow(), expected)

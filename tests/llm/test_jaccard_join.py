@@ -10,8 +10,8 @@ from groundswell.llm.jobs import near_copy_groups
 from groundswell.llm.jobs_sql import NEAR_COPY_GROUPS
 from groundswell.llm.tiles import Similarity, plan_tiles
 from tests import model
-from tests.compare import assert_same_table
-from tests.llm.corpus import ODD_ROWS, are_similar, bag, edited, frame, prose, read_table, run_sql, shingles
+from tests.compare import assert_same_table, run_sql
+from tests.llm.corpus import ODD_ROWS, are_similar, bag, edited, frame, prose, shingles
 
 
 def brute_force(rows) -> list[tuple]:
@@ -63,6 +63,6 @@ def test_a_threshold_must_be_a_share():
 
 
 def test_the_job_equals_its_statement(spark, small_dir):
-    expected = run_sql(NEAR_COPY_GROUPS, read_table(small_dir))
+    expected = run_sql(NEAR_COPY_GROUPS, small_dir)
     assert False in expected["kept"].to_pylist()
     assert_same_table(near_copy_groups(spark, small_dir).toArrow(), expected)

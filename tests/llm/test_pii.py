@@ -57,7 +57,8 @@ def test_reliabilities_are_recovered_without_labels_and_beat_a_majority():
 
 def test_base_spans_equal_the_plain_patterns(spark):
     rng = random.Random(0)
-    parts = [*"..@+-_ ()a🎲\n", "255", "256", "007", "1", "x@y.z", "4111 1111", "1111-1111", "+1 ", "5550100", "1.2.3"]
+    parts = [*"..@+-_ ()a🎲\n", "255", "256", "007", "1", "x@y.z"]
+    parts += ["4111 1111", "1111-1111", "+1 ", "5550100", "1.2.3"]
     edges = [
         "a@b.c_d@e.f",
         "1.2.3.4.5.6.7.8 999.1.2.3.4 0000000001.2.3.04",
@@ -81,9 +82,10 @@ def test_base_spans_equal_the_plain_patterns(spark):
 def planted(rng: random.Random) -> tuple[str, str]:
     """A sentence, and the same with its personal data masked. About half hold only something that looks like it."""
     surname, number = prose(rng.random(), 1).capitalize(), f"{rng.randint(201, 699)}-555-01{rng.randint(10, 99)}"
+    name = f"{rng.choice(GIVEN_NAMES.split())} {surname}"
     lead, value, kind = rng.choice(
         [
-            (rng.choice(["dear", "ask dr.", "ask dr.", "we met"]), f"{rng.choice(GIVEN_NAMES.split())} {surname}", "name"),
+            (rng.choice(["dear", "ask dr.", "ask dr.", "we met"]), name, "name"),
             (rng.choice(["call", "or try"]), number, "tel"),
             (rng.choice(["ssn", "filed under"]), f"123-{rng.randint(10, 99)}-4567", "ssn"),
             (rng.choice(["lives at", "lives at", "meet at"]), f"{rng.randint(1, 99)} {surname} Street", "address"),

@@ -83,14 +83,16 @@ def test_learning_copes_with_odd_labels_and_a_small_bound(spark):
     (rule,) = learn_quality_rules(frame(spark, [*rows, *ODD_ROWS]), labels, max_examples=60)
     # Midway between clean texts, which have no symbols, and the others, where they are a sixth.
     assert rule.conditions == (Condition("symbol_share", True, pytest.approx(0.08, abs=0.005)),)
-    assert learn_quality_rules(frame(spark, []), labels) == learn_quality_rules(frame(spark, rows), labels.limit(0)) == []
+    assert learn_quality_rules(frame(spark, []), labels) == []
+    assert learn_quality_rules(frame(spark, rows), labels.limit(0)) == []
     assert judge_quality(frame(spark, []), [rule]).collect() == []
 
 
 def test_learned_rules_hold_on_labels_that_they_have_not_seen(spark, medium_dir):
     docs, labels = read_documents(spark, medium_dir), read_labels(spark, medium_dir)
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 != 0"))
-    judged = judge_quality(docs, rules).join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed").collect()
+    held_out = labels.where("doc_id % 3 = 0")
+    judged = judge_quality(docs, rules).join(held_out, "doc_id").where("NOT base_failed").collect()
     assert np.mean([row.kept for row in judged if row.quality == 1]) >= 0.98
     assert np.mean([row.kept == row.quality for row in judged]) > np.mean([row.quality for row in judged]) + 0.03
 

@@ -52,7 +52,9 @@ def test_a_pattern_asks_for_the_trigrams_that_it_cannot_do_without(pattern, quer
     assert trigram_query(pattern) == query
 
 
-@pytest.mark.parametrize("pattern", [RULES[0].pattern, "ab{0,3}c(de|f?g)hi", "(?i)x(y|Z){2}é+abc", r"a\.b[_-]?cd(?=ef)ef"])
+@pytest.mark.parametrize(
+    "pattern", [RULES[0].pattern, "ab{0,3}c(de|f?g)hi", "(?i)x(y|Z){2}é+abc", r"a\.b[_-]?cd(?=ef)ef"]
+)
 @settings(deadline=None, max_examples=50)
 @given(data=st.data())
 def test_every_matching_text_meets_the_query(pattern, data):
@@ -61,8 +63,10 @@ def test_every_matching_text_meets_the_query(pattern, data):
 
 def test_base_spans_equal_a_full_scan(spark):
     rng = random.Random(0)
-    parts = [*"\"'=: \n🎲é", "token", "PassWord", "api_key", "APIKEY", "ſecret", "abc", "AKIA", "Z" * 8, "0a" * 6, "a" * 11]
-    edges = ["secret=token: abcdefgh", "token=12345", "token=123456", "AKIA" + "7" * 15, "f" * 23, "token=abcdef " * 5000]
+    parts = [*"\"'=: \n🎲é", "token", "PassWord", "api_key", "APIKEY", "ſecret"]
+    parts += ["abc", "AKIA", "Z" * 8, "0a" * 6, "a" * 11]
+    edges = ["secret=token: abcdefgh", "token=12345", "token=123456", "AKIA" + "7" * 15, "f" * 23]
+    edges += ["token=abcdef " * 5000]
     rows = [*ODD_ROWS, *enumerate([*edges, *("".join(rng.choices(parts, k=60)) for _ in range(400))], -200)]
     rows += [(None, "passwd: nameless"), (7, "token = 'third-of-two'")]
     found = find_secrets(frame(spark, rows))
@@ -91,9 +95,9 @@ def test_a_full_index_serves_later_rules_and_rules_documents_out(spark):
     docs, rule = frame(spark, [(1, "PIN-1234"), (2, "pin-x"), (3, "in- pin"), (64, "pi 1234")]), r"(?i)pin-[0-9]{4}"
     index = TrigramIndex.build(docs)
     marked = index.with_candidacy(docs, [trigram_query(rule), ANYTHING], "may")
-    assert sorted(marked.select("doc_id", "may").collect()) == [*((n, [True, True]) for n in (1, 2, 3)), (64, [False, True])]
+    assert dict(marked.select("doc_id", "may").collect()) == {n: [n != 64, True] for n in (1, 2, 3, 64)}
     found = find_secrets(docs, [SecretRule("pin", rule)], index)
-    assert [spans for (spans,) in found.orderBy("doc_id").select(listed(found.spans)).collect()] == ["pin:0:8", "", "", ""]
+    assert dict(found.select("doc_id", listed(found.spans)).collect()) == {1: "pin:0:8", 2: "", 3: "", 64: ""}
     assert find_secrets(frame(spark, []), RULES[1:3]).collect() == []
 
 

@@ -29,7 +29,11 @@ def test_shards_fill_in_proportion_to_their_weights(records):
 
 @pytest.mark.parametrize(
     ("after", "side", "shard", "share"),
-    [(5, "to_shard", 4, 1 / 5), ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4), ({0: 1, 1: 3, 2: 1, 3: 1}, "to_shard", 1, 1 / 4)],
+    [
+        (5, "to_shard", 4, 1 / 5),
+        ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4),
+        ({0: 1, 1: 3, 2: 1, 3: 1}, "to_shard", 1, 1 / 4),
+    ],
     ids=["added", "removed", "heavier"],
 )
 def test_a_change_moves_only_the_records_that_it_must(records, after, side, shard, share):

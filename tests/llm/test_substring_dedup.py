@@ -55,7 +55,8 @@ def test_bands_are_tuned_to_the_recall_and_reach_it():
     banding = Banding.tuned(0.8, recall=0.999)
     assert banding == Banding(bands=14, rows=4)
     pool = np.random.default_rng(0).integers(0, 2**64, (5000, 100), np.uint64)
-    keys = [banding.keys(Ragged.of_sizes(part.ravel(), np.full(5000, 90))).values for part in (pool[:, :90], pool[:, 10:])]
+    alike = pool[:, :90], pool[:, 10:]
+    keys = [banding.keys(Ragged.of_sizes(part.ravel(), np.full(5000, 90))).values for part in alike]
     assert (keys[0] == keys[1]).reshape(5000, -1).any(axis=1).mean() > 0.997
     with pytest.raises(ValueError, match="recall"):
         Banding.tuned(0.01)
@@ -63,8 +64,9 @@ def test_bands_are_tuned_to_the_recall_and_reach_it():
 
 def test_removals_equal_brute_force(spark):
     rng, passage, story = random.Random(0), prose("passage", 70).split(), prose("story", 200).split()
+    pasted = [" ".join(passage[:size]) for size in (70, 70, 51, 50, 49)]
     texts = [
-        *(f"{prose(n, 90)} {' '.join(passage[:size])} {prose(-n, 9)}" for n, size in enumerate((70, 70, 51, 50, 49), 1)),
+        *(f"{prose(n, 90)} {part} {prose(-n, 9)}" for n, part in enumerate(pasted, 1)),
         *(f"é🎲 {prose(n, 5)}\n{edited(prose('family', 100), n, n % 3)}\n{prose(-n, 60)}" for n in range(10, 50)),
         *(" ".join(story[start : start + 100]) for start in range(0, 100, 9)),
         "\n".join(passage).upper(),
