@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,8 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundswell.llm.cuckoo import CuckooFilter
 from groundswell.llm.staging import store_counted
+from groundswell.llm.words import gathered
 from groundswell.storage.folders import Folder
 
+_COMBINED_BYTES = 2**24
 _HOLDER = ("n_chars", "doc_id", "row")
 _ENTRY = pa.struct({"digest": pa.int64(), "content": pa.binary(), **dict.fromkeys([*_HOLDER, "copies"], pa.int64())})
 _BUCKET = pa.schema({"bucket": pa.int64(), "slots": pa.binary(), "entries": pa.list_(_ENTRY)})
@@ -153,8 +154,7 @@ def _rank(entry: dict) -> tuple:
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the copies within a task before the shuffle, so that no bucket receives a whole large group."""
     first = pc.ScalarAggregateOptions(skip_nulls=False)
-    for some in batched(batches, 32):
-        table = pa.Table.from_batches(some)
+    for table in gathered(batches, _COMBINED_BYTES):
         ranked = table.sort_by([("n_chars", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
         groups = ranked.group_by(["digest", "content"], use_threads=False)
         merged = groups.aggregate([*((name, "first", first) for name in _HOLDER), ("copies", "sum")])

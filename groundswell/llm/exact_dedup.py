@@ -5,33 +5,53 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.digest_index import DigestIndex
 from groundswell.llm.documents import BLANKS, doc_id, retain, text_key, whole_text
-from groundswell.llm.staging import store_counted
+from groundswell.llm.staging import lookup_table, store, store_counted
+from groundswell.storage.workspace import releasing
 
 
-def digest_records(docs: DataFrame, compare_texts: bool = False) -> DataFrame:
+def digest_records(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """Each document as a record for ``DigestIndex``, along with its ``text_key`` and ``sha256``.
 
-    The content against which hits are verified is the SHA-256 of the text without white space, so that no
-    text is shuffled. With ``compare_texts`` it is that text itself.
+    Its content is the text without white space, or unless ``with_text`` only the SHA-256 of that.
     """
     bare = F.regexp_replace(whole_text(), f"[{BLANKS}]+", "").cast("binary").alias("bare")
     texts = docs.select(doc_id(), text_key(), F.length(whole_text()).cast("long").alias("n_chars"), bare)
     hashed = texts.withColumn("sha256", F.unhex(F.sha2("bare", 256)))
-    content = F.col("bare" if compare_texts else "sha256")
+    content = F.col("bare" if with_text else "sha256")
     fields = {"digest": F.xxhash64("sha256"), "content": content, "row": F.monotonically_increasing_id()}
     return hashed.withColumns(fields).drop("bare")
 
 
-def exact_groups(docs: DataFrame, compare_texts: bool = False, bucket_size: int = 1024) -> DataFrame:
+@releasing
+def exact_groups(docs: DataFrame, compare_texts: bool = True, bucket_size: int = 1024) -> DataFrame:
     """Return, for each row of ``docs``, which row stays of those with an equal text.
 
     It is the one with the most code points, then the smallest id, a null id last, then the one read first.
     So of repeated rows exactly one is kept. Null, empty and blank texts form one group. The columns are
     ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the text without white space)
     and ``text_key``.
+
+    All documents pass through the index as digests. Only those that hit are sent again with their texts, to
+    be verified against each other in their buckets. Without ``compare_texts`` equal SHA-256 is trusted.
     """
-    records, count = store_counted(digest_records(docs, compare_texts))
-    index = DigestIndex.empty(docs.sparkSession, bucket_size).insert(records, count)
+    by_digest = _grouped(digest_records(docs), bucket_size)
+    if not compare_texts:
+        return by_digest
+    by_digest = store(by_digest)
+    hits = lookup_table(by_digest.where("group_size > 1").select("text_key").distinct())
+    suspects = docs.select(doc_id(), text_key(), whole_text()).join(hits, "text_key", "semi")
+    return by_digest.where("group_size = 1").union(_grouped(digest_records(suspects, with_text=True), bucket_size))
+
+
+@releasing
+def drop_exact_copies(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
+    """Keep one document of each group of ``exact_groups``, with all its columns."""
+    return retain(docs, exact_groups(docs, compare_texts).where("group_size > 1"))
+
+
+def _grouped(records: DataFrame, bucket_size: int) -> DataFrame:
+    records, count = store_counted(records)
+    index = DigestIndex.empty(records.sparkSession, bucket_size).insert(records, count)
     groups = index.entries().where("copies > 1").select("content", F.struct("doc_id", "row", "copies").alias("best"))
     best = F.coalesce("best", F.struct("doc_id", "row", F.lit(1).cast("long").alias("copies")))
     return records.join(groups, "content", "left").select(
@@ -42,8 +62,3 @@ def exact_groups(docs: DataFrame, compare_texts: bool = False, bucket_size: int
         F.lower(F.hex("sha256")).alias("text_sha256"),
         "text_key",
     )
-
-
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of ``exact_groups``, with all its columns."""
-    return retain(docs, exact_groups(docs).where("group_size > 1"))

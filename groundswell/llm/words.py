@@ -28,6 +28,18 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[run] for batch in batches for run in runs_of(batch["text"]))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
+    """Join consecutive batches until they hold so many bytes. The last table may hold fewer."""
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        if (size := size + batch.nbytes) >= least_bytes:
+            yield pa.Table.from_batches(run)
+            run, size = [], 0
+    if run:
+        yield pa.Table.from_batches(run)
+
+
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's words, as positions in the array of distinct words that is returned with them."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
