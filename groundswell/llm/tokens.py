@@ -1,8 +1,9 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
+import re
+import struct
 from collections.abc import Callable
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,9 @@ from groundswell.llm.ragged import Ragged
 ID_TYPE = "<u4"
 """Wherever a column holds token ids, it is binary: little-endian unsigned 32-bit integers."""
 
-_PROBE = "It's a test,  of Two\n\nlines.\r\n\tÉté à 12 345... (x)   y . end.\n"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
+_PROBE = f"It's a {_LETTERS} JavaScript iPhone test,  of Two\n\nlines.\r\n\tÉté à 12 345... (x)   y . end.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,9 +30,10 @@ class Encoder:
     """Gives the ids that a tokenizer gives without special tokens, but encodes each distinct word once.
 
     Texts are cut where white space follows a word and where a comma or full stop follows a letter, which
-    are places that word-level and byte-level tokenizers never merge across. A tokenizer for which that
-    changes a probe text or one of its added tokens gets whole texts instead. At most about ``cache_size``
-    pieces are remembered, and only short ones.
+    are places that word-level and byte-level tokenizers never merge across. A word of Latin-1 letters is
+    prepared letter by letter and goes straight to the tokenizer's model, which is most of the saving on
+    rare words. A tokenizer for which any of this changes a probe text or one of its added tokens gets whole
+    texts instead. At most about ``cache_size`` pieces are remembered, and only short ones.
     """
 
     def __init__(self, definition: str, cache_size: int = 600_000):
@@ -40,19 +44,26 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
         self._cache_size = cache_size
+        self._model = self._tokenizer.model
+        space = self._prepared(" a").removesuffix("a")
+        letters = {letter: self._prepared(f" {letter}").removeprefix(space) for letter in _LETTERS}
+        self._spelling = str.maketrans({" ": space, **letters})
+
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + "".join(f"a {token} b  {token}{token}." for token in added)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        self._by_word = self._encode(pa.array([probe]), by_word=True).values.tolist() == whole
+        self._by_word = True
+        if self._encode(pa.array([probe])).values.tolist() != whole:
+            self._by_word, self._cache = False, {}
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``. Null is an empty text."""
-        ids = self._encode(texts, self._by_word)
+        ids = self._encode(texts)
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
 
-    def _encode(self, texts: pa.Array, by_word: bool) -> Ragged:
+    def _encode(self, texts: pa.Array) -> Ragged:
         content = Ragged.from_binary(texts, np.uint8)
-        is_cut = _word_cuts(content.values) if by_word else np.zeros(len(content.values) + 1, bool)
+        is_cut = _word_cuts(content.values) if self._by_word else np.zeros(len(content.values) + 1, bool)
         is_cut[content.bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(content.values, cuts).to_binary().dictionary_encode()
@@ -64,16 +75,24 @@ class Encoder:
         if len(self._cache) > self._cache_size:
             self._cache = {piece: self._cache[piece] for piece in pieces if piece in self._cache}
         known = list(map(self._cache.get, pieces))
-        for places in batched((place for place, ids in enumerate(known) if ids is None), 2048):
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            rows = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed = Ragged.of_sizes(np.fromiter(chain.from_iterable(rows), ID_TYPE), np.fromiter(map(len, rows), int))
-            for place, ids in zip(places, packed.to_binary().to_numpy(zero_copy_only=False)):
-                known[place] = ids
-                if len(pieces[place]) <= 64:
-                    self._cache[pieces[place]] = ids
+        for place in [place for place, ids in enumerate(known) if ids is None]:
+            ids = self._tokenize(pieces[place].decode(errors="replace"))
+            known[place] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(pieces[place]) <= 64:
+                self._cache[pieces[place]] = known[place]
         return known
 
+    def _tokenize(self, piece: str) -> list[int]:
+        if self._by_word and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Ship a tokenizer file to the executors. Tasks call the result to get their worker's one encoder."""
