@@ -35,8 +35,11 @@ def scores_by(mentions: DataFrame, keys: Sequence[str], now: int, settings: Sett
 def top(rows: DataFrame, n: int, score: str = "trend", name: str = "topic") -> DataFrame:
     """The ``n`` rows with the highest score, with their ``rank`` from 1 in front.
 
-    Each task keeps its own best ``n`` and only those are merged; nothing else is sorted.
+    Each task keeps its own best ``n`` and only those are merged; nothing else is sorted. A list too long
+    for one task to merge is ranked in slices instead.
     """
+    if n > _SHORT_LIST:
+        return top_per_group(rows, [], n, score, name).select("rank", *rows.columns).orderBy("rank")
     entry = F.struct(F.bitwise_not(score), name, F.struct(*rows.columns).alias("row"))
     best = rows.orderBy(F.desc(score), name).limit(n)
     listed = best.agg(F.posexplode(F.sort_array(F.collect_list(entry))))
