@@ -31,8 +31,10 @@ def repeated_passages(texts: DataFrame, min_words: int, scratch: Folder) -> Data
     anchors = store(texts.mapInArrow(partial(_distinct_anchors, min_words=min_words), _HASHES), scratch)
     extent = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     colliding = anchors.join(store(extent.where("last > first").select("hash"), scratch), "hash")
-    per_doc = colliding.groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
-    suspects = store(texts.join(lookup_table(per_doc, scratch, F.size("anchors")), "doc_id"), scratch)
+    per_doc = store(colliding.groupBy("doc_id").agg(F.collect_set("hash").alias("anchors")), scratch)
+    # Ids alone are far fewer than anchors, and may pick out the texts before any is shuffled.
+    picked = texts.join(lookup_table(per_doc.select("doc_id"), scratch), "doc_id", "semi")
+    suspects = store(picked.join(per_doc, "doc_id"), scratch)
 
     # Telling each document what it has first takes no join, so a window of very many documents is no burden.
     suspected = suspects.mapInArrow(partial(_suspected_windows, min_words=min_words), _HASHES)
