@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from groundswell import Folder, open_session
 from tests.feeds import awkward_tables, write_tables
@@ -58,3 +59,16 @@ def many_slices(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def stored(monkeypatch) -> dict[str, str]:
+    """The physical plan of everything that is written as Parquet, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -30,10 +30,10 @@ def baskets():
 
 @pytest.fixture
 def members(folder, baskets):
-    return stored(folder, baskets)
+    return as_members(folder, baskets)
 
 
-def stored(folder, baskets):
+def as_members(folder, baskets):
     rows = [(number, topic) for number, basket in enumerate(baskets) for topic in basket]
     return (folder / "members").write(folder.spark.createDataFrame(rows, "basket bigint, topic string"))
 
@@ -69,7 +69,7 @@ def test_similar_topics_and_neighbours_are_exact_with_many_wide_baskets(folder,
     rng, names = random.Random(wide_baskets), [f"t{number}" for number in range(300)]
     starts = rng.choices(range(260), k=wide_baskets)
     baskets = baskets + [set(rng.sample(names[start : start + 40], rng.randint(7, 30))) for start in starts]
-    overlaps, links = Overlaps(stored(folder, baskets), WIDE, block_size=32), model.link_weights(baskets)
+    overlaps, links = Overlaps(as_members(folder, baskets), WIDE, block_size=32), model.link_weights(baskets)
 
     sizes, expected = Counter(topic for basket in baskets for topic in basket), []
     for topic, weights in links.items():

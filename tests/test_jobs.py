@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from groundswell import Folder
 from groundswell.cli import main
@@ -27,19 +26,6 @@ def command(*words) -> None:
     main(["--log-level", "ERROR", *map(str, words)])
 
 
-@pytest.fixture
-def stored(monkeypatch) -> dict[str, str]:
-    """The physical plan of everything that is written as Parquet, by its path."""
-    plans, write = {}, DataFrameWriter.parquet
-
-    def note_and_write(writer, path):
-        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return plans
-
-
 @pytest.fixture
 def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
