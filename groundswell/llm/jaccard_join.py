@@ -29,7 +29,7 @@ from groundswell.llm.staging import store, store_counted
 from groundswell.llm.tiles import Similarity, multiply_tiles, plan_tiles
 from groundswell.llm.words import chunks, shingle_sets, word_hashes
 from groundswell.storage.folders import Folder
-from groundswell.storage.workspace import workspace
+from groundswell.storage.workspace import releasing, workspace
 
 _MEMBERS = "doc_id long, text_key long, n_words long, n_shingles long, set_id binary"
 _CELLS = "stripe long, bucket long, columns binary, holders binary"
@@ -80,6 +80,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), strip
     )
 
 
+@releasing
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one document of each group of ``jaccard_groups``, with all its columns."""
     return retain(docs, jaccard_groups(docs, similarity))

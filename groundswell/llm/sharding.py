@@ -25,11 +25,11 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("there must be a shard, and every weight must be positive and finite")
-    bids = (
-        F.struct((-F.log(uniform(F.xxhash64(key), F.lit(shard))) / weight).alias("bid"), F.lit(shard).alias("shard"))
-        for shard, weight in weights.items()
-    )
-    return F.array_min(F.array(*bids))["shard"]
+
+    def bid(shard: Column, weight: Column) -> Column:
+        return F.struct((-F.log(uniform(F.xxhash64(key), shard)) / weight).alias("bid"), shard.alias("shard"))
+
+    return F.array_min(F.zip_with(F.lit(list(weights)), F.lit(list(weights.values())), bid))["shard"]
 
 
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
