@@ -6,7 +6,9 @@ of that matrix cannot matter, and is discarded by bounds that lose no link:
 1. Documents with equal sets become one row.
 2. A column that only one row holds adds to no overlap.
 3. A row of ``n`` entries needs an overlap of ``threshold * n``, so it goes if it has fewer shared columns.
-4. With columns ordered rarest first, two similar rows share one of their first ``(1 - threshold) * n + 1``.
+4. Rows of equal size that have the same shared columns, like the fillings of one template, have the same
+   partners. They are one *shape*, and one of them takes part for all.
+5. With columns ordered rarest first, two similar rows share one of their first ``(1 - threshold) * n + 1``.
    Those decide which blocks are multiplied, so a line that many documents have brings none together.
 
 N-grams are compared by 64-bit hashes.
@@ -26,14 +28,14 @@ from groundswell.llm.components import connected_components
 from groundswell.llm.documents import doc_id, retain, text_key, whole_text
 from groundswell.llm.ragged import Ragged
 from groundswell.llm.staging import store, store_counted
-from groundswell.llm.tiles import Similarity, multiply_tiles, plan_tiles
+from groundswell.llm.tiles import Similarity, colliding_sets, multiply_tiles, plan_tiles
 from groundswell.llm.words import chunks, shingle_sets, word_hashes
 from groundswell.storage.folders import Folder
 from groundswell.storage.workspace import releasing, workspace
 
 _MEMBERS = "doc_id long, text_key long, n_words long, n_shingles long, set_id binary"
 _CELLS = "stripe long, bucket long, columns binary, holders binary"
-_REDUCED_ROWS = "set_id binary, size long, members binary, rarest array<bigint>"
+_REDUCED_ROWS = "set_id binary, shape binary, size long, members binary, rarest array<bigint>"
 
 
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), stripe_words: int = 500_000) -> DataFrame:
@@ -61,11 +63,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), strip
         texts = retain(docs.select(doc_id(), whole_text()), firsts, scratch)
 
         reduced = _reduced_rows(texts, max(1, math.ceil(words / stripe_words)), similarity)
-        rows = store(reduced.withColumn("node", F.monotonically_increasing_id()), scratch)
-        routes = plan_tiles(rows.select("node", "size", F.explode("rarest").alias("key")), similarity, scratch)
-        nodes = store(rows.select("node", "set_id").join(classes.drop("words"), "set_id"), scratch)
-        sets = rows.join(nodes.select("node", "weight"), "node")
-        linked = _link_classes(nodes, store(multiply_tiles(sets, routes, similarity), scratch), scratch)
+        linked = _link_rows(reduced, classes, similarity, scratch)
         only_copied = copied.join(linked, "set_id", "anti").selectExpr("set_id", "first", "weight - 1 AS n_links")
         groups = store(linked.unionByName(only_copied))
 
@@ -107,12 +105,27 @@ def _reduced_rows(texts: DataFrame, stripes: int, similarity: Similarity) -> Dat
     return by_stripe.cogroup(answers.groupBy("stripe")).applyInArrow(reduce, _REDUCED_ROWS)
 
 
-def _link_classes(nodes: DataFrame, links: DataFrame, scratch: Folder) -> DataFrame:
-    """For each set with a link, the ``first`` document of its component and each holder's ``n_links``."""
+def _link_rows(reduced: DataFrame, classes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+    """For each set that may have a link, the ``first`` document of its component and each holder's ``n_links``."""
+    part, whole = similarity.ratio
+    # Two rows of one shape overlap in just their shared columns, of eight bytes each.
+    coheres = F.octet_length("members").cast("long") * (part + whole) >= 8 * part * 2 * F.col("size")
+    rows = store(reduced.withColumns({"node": F.monotonically_increasing_id(), "coheres": coheres}), scratch)
+    sets = store(rows.select("set_id", "node", "shape", "coheres").join(classes.drop("words"), "set_id"), scratch)
+    summary = F.min("node").alias("node"), F.min("first").alias("first"), F.sum("weight").alias("weight")
+    shapes = store(sets.groupBy("shape", "coheres").agg(*summary), scratch)
+
+    entrants = store(rows.drop("set_id", "shape").join(shapes.select("node", "weight"), "node"), scratch)
+    nodes = colliding_sets(entrants.select("node", "size", F.explode("rarest").alias("key")), scratch)
+    links = store(multiply_tiles(entrants, plan_tiles(nodes, similarity, scratch), similarity), scratch)
+
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = store(nodes.join(degrees, "node").join(connected_components(links, scratch), "node"), scratch)
+    reached = shapes.join(degrees.join(connected_components(links, scratch), "node"), "node", "left")
+    labelled = store(reached.where("coheres OR links > 0").withColumn("label", F.coalesce("label", "node")), scratch)
     firsts = store(labelled.groupBy("label").agg(F.min("first").alias("first")), scratch)
-    return labelled.drop("first").join(firsts, "label").selectExpr("set_id", "first", "links + weight - 1 AS n_links")
+    found = labelled.selectExpr("shape", "label", "links", "weight AS shape_weight").join(firsts, "label")
+    n_links = "coalesce(links, 0) + if(coheres, shape_weight, weight) - 1 AS n_links"
+    return sets.drop("first").join(found, "shape").selectExpr("set_id", "first", n_links)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -170,12 +183,14 @@ def _reduce_stripe(sets: Ragged, shared: pa.Table, bits: int, ratio: tuple[int,
     part, whole = ratio
     to_spare = members.sizes - (sets.sizes * part + whole - 1) // whole
     rows = np.flatnonzero(to_spare >= 0)
+    kept, sizes = members.take(rows), sets.sizes[rows]
     rarest = [members[row][np.argsort(holders[row], kind="stable")[: to_spare[row] + 1]].view(np.int64) for row in rows]
     return pa.table(
         {
             "set_id": _set_ids(sets.take(rows)),
-            "size": sets.sizes[rows],
-            "members": members.take(rows).to_binary(),
+            "shape": pa.array(map(xxhash.xxh3_128_digest, kept, sizes.tolist()), pa.binary()),
+            "size": sizes,
+            "members": kept.to_binary(),
             "rarest": pa.array(rarest, pa.list_(pa.int64())),
         }
     )

@@ -15,10 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.components import connected_components
 from groundswell.llm.ragged import Ragged
 from groundswell.llm.staging import lookup_table, store
-from groundswell.llm.tiles import Similarity, multiply_tiles, plan_tiles
+from groundswell.llm.tiles import Similarity, colliding_sets, similar_components
 from groundswell.llm.words import chunks, scramble, shingle_sets, split_lines, word_hashes
 from groundswell.storage.folders import Folder
 
@@ -82,16 +81,16 @@ def repeated_paragraphs(
     paragraphs = store(texts.mapInArrow(sign, _SIGNED), scratch)
     summary = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")
     nodes = store(paragraphs.groupBy("node", "size").agg(*summary), scratch)
-    routes = plan_tiles(nodes.select("node", "size", F.explode("bands").alias("key")), similarity, scratch)
+    colliding = colliding_sets(nodes.select("node", "size", F.explode("bands").alias("key")), scratch)
 
     # Shingles are several times the size of their text, so they are made again only for nodes that collide.
-    colliding = nodes.join(routes.where("block = other"), "node", "semi")
-    wanted = colliding.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("node").alias("wanted"))
-    holders = texts.join(lookup_table(wanted, scratch, F.size("wanted")), "doc_id")
-    sets = holders.mapInArrow(fetch, "node long, size long, members binary").dropDuplicates(["node"])
-    links = multiply_tiles(sets.withColumn("weight", F.lit(1)), routes, similarity)
+    by_holder = nodes.join(colliding, "node", "semi").groupBy(F.col("first").alias("doc_id"))
+    wanted = lookup_table(by_holder.agg(F.collect_list("node").alias("wanted")), scratch, F.size("wanted"))
+    fetched = texts.join(wanted, "doc_id").mapInArrow(fetch, "node long, size long, members binary")
+    sets = store(fetched.dropDuplicates(["node"]).withColumn("weight", F.lit(1)), scratch)
 
-    keepers = _keepers(nodes.select("node", "first", "last"), connected_components(links, scratch), scratch)
+    labels = similar_components(colliding, sets, similarity, scratch)
+    keepers = _keepers(nodes.select("node", "first", "last"), labels, scratch)
     return paragraphs.join(keepers, "node").where("doc_id > keeper").select("doc_id", "text_key", "start", "end")
 
 

@@ -10,16 +10,16 @@ a few matrix products on different executors instead of millions of shuffled pai
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundswell.llm.components import smallest_connected
+from groundswell.llm.components import connected_components, smallest_connected
 from groundswell.llm.ragged import Ragged
 from groundswell.llm.staging import store
 from groundswell.operators.partitioning import spread
@@ -57,20 +57,34 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
 
-def plan_tiles(postings: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
-    """Route sets to tiles, given ``postings`` (node, size, key): rows of (node, block, other).
+def colliding_sets(postings: DataFrame, scratch: Folder) -> DataFrame:
+    """The sets that share a key with another, given ``postings`` (node, size, key).
 
-    Any two sets that share a key, and whose sizes allow them to be similar, meet in exactly one tile.
-    A set's block follows from its most widely held key, which keeps a family of near copies together.
+    Each has its shared ``keys``, the most widely held of them as ``anchor``, and that one's ``holders``.
+    Blocks follow the anchors, which keeps a family of near copies together.
     """
     held = store(postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), scratch)
-    anchor = F.max(F.struct("holders", "key"))["key"].alias("anchor")
-    nodes = postings.join(held, "key").groupBy("node", "size").agg(anchor, F.collect_list("key").alias("keys"))
-    placed = _with_block(store(nodes, scratch), similarity, scratch)
-    keyed = placed.select("node", "size", "block", F.explode("keys").alias("key"))
+    widest = F.max(F.struct("holders", F.col("key").alias("anchor"))).alias("widest")
+    nodes = postings.join(held, "key").groupBy("node", "size").agg(widest, F.collect_list("key").alias("keys"))
+    return store(nodes.select("node", "size", "keys", "widest.*", F.lit(None).cast("long").alias("family")), scratch)
 
-    extents = keyed.groupBy("key", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    reach = extents.groupBy("key").agg(F.collect_list(F.struct("block", "least", "most")).alias("reach"))
+
+def plan_tiles(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+    """Route ``colliding_sets`` to tiles: rows of (node, block, other).
+
+    Any two that share a key, and whose sizes allow them to be similar, meet in exactly one tile, unless
+    they have been given the same ``family``.
+    """
+    placed = _with_block(nodes.withColumn("anchor", F.coalesce("family", "anchor")), similarity, scratch)
+    keyed = placed.select("node", "size", "family", "block", F.explode("keys").alias("key"))
+    reach = (
+        keyed.groupBy("key", "family", "block")
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        .withColumn("blocks", F.count("*").over(Window.partitionBy("key")))
+        .where("blocks > 1")
+        .groupBy("key", F.col("family").alias("other_family"))
+        .agg(F.collect_list(F.struct("block", "least", "most")).alias("reach"))
+    )
     part, whole = similarity.ratio
 
     def may_match(other: Column) -> Column:
@@ -79,12 +93,31 @@ def plan_tiles(postings: DataFrame, similarity: Similarity, scratch: Folder) ->
         return comparable & (other["block"] != F.col("block"))
 
     across = (
-        keyed.join(store(reach.where(F.size("reach") > 1), scratch), "key")
+        keyed.join(store(reach, scratch), "key")
+        .where("coalesce(family != other_family, true)")
         .groupBy("node", "block")
         .agg(F.flatten(F.collect_set(F.filter("reach", may_match)["block"])).alias("others"))
         .select("node", "block", F.explode(F.array_distinct("others")).alias("other"))
     )
-    return store(across.union(placed.select("node", "block", "block")), scratch)
+    return store(across.union(placed.where("family IS NULL").select("node", "block", "block")), scratch)
+
+
+def similar_components(nodes: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+    """The ``connected_components`` of the links among ``colliding_sets``, whose content is in stored ``sets``.
+
+    Sets that are known to be connected need not be compared. Those with a key too crowded for one block
+    are therefore first compared with only the neighbouring blocks of their keys, at a linear cost. A large
+    family that comes out of this then meets the outsiders, but no longer itself.
+    """
+    crowded, known = nodes.where(F.col("holders") > similarity.block_rows), []
+    if not crowded.isEmpty():
+        chained = multiply_tiles(sets, _plan_chain(crowded, similarity, scratch), similarity)
+        labels = connected_components(chained, scratch)
+        large = store(labels.groupBy("label").count().where(F.col("count") > similarity.block_rows), scratch)
+        families = labels.join(large, "label").selectExpr("node", "label AS family")
+        nodes, known = store(nodes.drop("family").join(families, "node", "left"), scratch), [labels]
+    links = multiply_tiles(sets, plan_tiles(nodes, similarity, scratch), similarity).select("node", "other")
+    return connected_components(reduce(DataFrame.union, known, links), scratch)
 
 
 def multiply_tiles(sets: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,6 +162,16 @@ def _with_block(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> Da
     return nodes.join(crowded, "anchor", "left").withColumn("block", F.xxhash64("anchor", salt))
 
 
+def _plan_chain(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+    """Route each set to its own block, and for each of its keys to the blocks before and after that."""
+    keyed = _with_block(nodes, similarity, scratch).select("node", "block", F.explode("keys").alias("key"))
+    in_order = Window.partitionBy("key").orderBy("block")
+    beside = F.array_compact(F.array(F.lag("block").over(in_order), "block", F.lead("block").over(in_order)))
+    steps = store(keyed.select("key", "block").distinct().withColumn("others", beside), scratch)
+    routes = keyed.join(steps, ["key", "block"]).select("node", "block", F.explode("others").alias("other"))
+    return store(routes.distinct(), scratch)
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], ratio: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     found = (_link_tile(list(tile), ratio) for _, tile in groupby(rows, itemgetter(0, 1)))

@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from groundswell.llm import jaccard_join, tiles
 from groundswell.llm.jaccard_join import jaccard_groups
 from groundswell.llm.jobs import near_copy_groups
 from groundswell.llm.jobs_sql import NEAR_COPY_GROUPS
-from groundswell.llm.tiles import Similarity, plan_tiles
+from groundswell.llm.tiles import Similarity, colliding_sets, plan_tiles, similar_components
 from tests import model
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import ODD_ROWS, are_similar, bag, edited, frame, prose, shingles
@@ -35,6 +36,8 @@ def hard_corpus() -> list[tuple]:
         *(edited(prose("family", 120), seed, seed % 4) for seed in range(90)),
         *(f"{prose(seed, seed % 9)}\n{footer}" for seed in range(40)),
         *(f"{prose(seed)}\n{footer}" for seed in range(40, 70)),
+        *(f"{prose('template', 60)} {prose(seed, seed % 10)}" for seed in range(100, 140)),
+        *(f"{prose('loose template', 60)} {prose(seed, 8)}" for seed in range(5)),
         *["Two Words", "two\twords", "two words more", "ÉTÉ", "éTÉ", "a " * 5, "a " * 50, "a " * 4],
     ]
     nameless = [(None, edited(prose("family", 120), 1, 1)), (None, prose("twice") + " more")]
@@ -52,9 +55,37 @@ def test_links_and_components_equal_brute_force(spark, similarity, stripe_words)
 
 def test_a_crowded_key_is_split_into_bounded_blocks_that_all_meet(spark, folder):
     postings = spark.range(2000).selectExpr("id AS node", "10L AS size", "explode(array(-1L, id)) AS key")
-    tiles = plan_tiles(postings, Similarity(block_rows=250), folder).groupBy("block", "other").count().collect()
-    assert len(tiles) == 8 * 8
-    assert max(tile["count"] for tile in tiles) < 320
+    routes = plan_tiles(colliding_sets(postings, folder), Similarity(block_rows=250), folder)
+    sides = routes.groupBy("block", "other").count().collect()
+    assert len(sides) == 8 * 8
+    assert max(side["count"] for side in sides) < 320
+
+
+@pytest.fixture
+def routed(monkeypatch) -> list[int]:
+    """How many rows each product was given."""
+    counts, multiply = [], tiles.multiply_tiles
+    for module in (tiles, jaccard_join):
+        monkeypatch.setattr(module, "multiply_tiles", lambda *args: counts.append(args[1].count()) or multiply(*args))
+    return counts
+
+
+def test_the_fillings_of_a_template_are_linked_without_being_compared(spark, routed):
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"concat('{prose('template')} ', id) AS text")
+    assert jaccard_groups(docs).select("component_id", "n_links").distinct().collect() == [(0, 5999)]
+    assert routed == [0]
+
+
+def test_a_connected_family_meets_outsiders_but_not_all_of_itself(spark, folder, routed):
+    # Sets of ten elements. Nodes 0 and 1 are like no other, though they have the same key.
+    common = "if(id < 2, transform(sequence(1, 9), n -> 100 * id + n + 10), sequence(1, 9))"
+    members = f"unhex(array_join(transform(array_append({common}, 1000 + id), n -> lpad(hex(n), 16, '0')), ''))"
+    sets = spark.range(3000).selectExpr("id AS node", "10L AS size", "1 AS weight", f"{members} AS members")
+    nodes = colliding_sets(sets.selectExpr("node", "size", "7L AS key"), folder)
+    labels = similar_components(nodes, sets, Similarity(block_rows=30), folder).collect()
+    assert sorted(node for node, _ in labels) == list(range(2, 3000))
+    assert len({label for _, label in labels}) == 1
+    assert sum(routed) < 5 * 3000
 
 
 def test_a_threshold_must_be_a_share():
