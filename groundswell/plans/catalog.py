@@ -11,11 +11,12 @@ from groundswell import plans
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function in this package whose first two parameters are ``spark`` and ``data_dir``."""
+    """Every function defined in this package whose first two parameters are ``spark`` and ``data_dir``."""
     modules = (import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

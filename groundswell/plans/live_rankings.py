@@ -7,11 +7,11 @@ from groundswell.functions.clock import HOUR_MS, MINUTE_MS, bucket_of
 from groundswell.functions.counts import trend
 from groundswell.operators.shard_order import with_shard_time
 from groundswell.operators.span import arrival_span
-from groundswell.plans.replays import replay_records, replay_rsvps, stored_records
+from groundswell.plans.replays import replay_records, replay_rsvps
 from groundswell.settings import PRODUCTION_CHANNELS, TOP_TWENTY, Settings
 from groundswell.sinks.rankings import RankingFolder, print_ranking
 from groundswell.sinks.service import HttpCache, ServicePush
-from groundswell.sources.broker import FolderBroker, subscribed
+from groundswell.sources.broker import FolderBroker, stored_records, subscribed
 from groundswell.sources.heartbeat import rehearsal_clock, with_heartbeat
 from groundswell.sources.messages import decode_messages
 from groundswell.sources.replay import Replay, backlog

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from groundswell import Settings
 from groundswell.plans import live_rankings
-from groundswell.plans.replays import replay_records, stored_records
+from groundswell.plans.replays import replay_records
 from groundswell.settings import TOP_TWENTY
 from groundswell.sinks.rankings import RankingFolder
 from groundswell.sinks.service import HttpCache
 from groundswell.sources import intake
-from groundswell.sources.broker import FolderBroker
+from groundswell.sources.broker import FolderBroker, stored_records
 from groundswell.sources.heartbeat import with_heartbeat
 from groundswell.sources.messages import decode_messages
 from groundswell.sources.tables import BROKER_LOG
