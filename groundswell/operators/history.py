@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,7 @@ from groundswell.operators.ordering import numbered
 from groundswell.operators.partitioning import spread
 from groundswell.operators.ranking import lowest_listed, top_per_group, with_scores
 from groundswell.operators.span import Span
-from groundswell.operators.spells import TOPIC, activity, kept_bucket, live_state, with_spell_end
+from groundswell.operators.spells import activity, kept_bucket, live_state, with_spell_end
 from groundswell.settings import Settings
 from groundswell.storage.workspace import materialize
 
@@ -74,7 +73,7 @@ def rankings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
         scored = _scored(held, ticks, settings)
     else:
         contending = spread(_contenders(materialize(held), ticks, settings), "topic", "hour")
-        scored = _scored(contending, ticks, settings, ["topic", "hour"])
+        scored = _scored_within_hours(contending, ticks, settings)
     return top_per_group(scored, ["as_of"], settings.top_n).select("as_of", "rank", "topic", "trend")
 
 
@@ -155,11 +154,11 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     )
 
 
-def _scored(held: DataFrame, ticks: Ticks, settings: Settings, partitioned_by: Sequence[str] = TOPIC) -> DataFrame:
+def _scored(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     """Score holdings at each of their ticks, within the partitions in which they already are."""
     state = (
         held.withColumn("tick", F.explode(F.sequence("from_tick", "to_tick")))
-        .groupBy("tick", *partitioned_by)
+        .groupBy("tick", "topic")
         .agg(collect_counts().alias("counts"))
         .withColumn("as_of", ticks.end_of(F.col("tick")))
     )
@@ -167,6 +166,25 @@ def _scored(held: DataFrame, ticks: Ticks, settings: Settings, partitioned_by: S
     return scored.select("as_of", "topic", "attendance", "trend")
 
 
+def _scored_within_hours(pieces: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
+    """Score holdings that are cut at the hours. A topic's hour is gathered once, and each tick picks from it."""
+    piece = F.struct("bucket", "attendance", "from_tick", "to_tick")
+    alive = "flatten(transform(filter(pieces, p -> p.bucket IS NULL), p -> sequence(p.from_tick, p.to_tick)))"
+    held = F.expr("filter(pieces, p -> p.from_tick <= tick AND tick <= p.to_tick)")
+    return (
+        pieces.groupBy("topic", "hour")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .selectExpr(
+            "topic",
+            f"array_distinct({alive}) AS alive",
+            "filter(pieces, p -> p.bucket IS NOT NULL AND p.attendance IS NOT NULL) AS pieces",
+        )
+        .withColumn("tick", F.explode_outer("alive"))
+        .withColumn("as_of", ticks.end_of(F.col("tick")))
+        .select("as_of", "topic", trend(held, hour_bucket("as_of"), settings.decay).alias("trend"))
+    )
+
+
 def _contenders(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     """Cut holdings at the hours, and keep a topic's hour only if it can make the list in it.
 

@@ -50,7 +50,7 @@ def test_a_folder_keeps_each_ranking_once_and_knows_the_latest(folder, monkeypat
     assert published.latest().collect() == [(1, "é\n🎲", 9), (2, "", 9)]
     published(ranking(2000))
     assert published.latest().collect() == []
-    history = sorted(published.history().select("as_of", "topic").collect())
+    history = published.history().orderBy("as_of", "rank").select("as_of", "topic").collect()
     assert history == [(-5, "a"), (900, "b"), (1000, "é\n🎲"), (1000, "")]
 
 
