@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import store, store_counted
 from groundswell.llm.words import scramble
 from groundswell.storage.folders import Folder
@@ -31,9 +32,15 @@ def connected_components(edges: DataFrame, scratch: Folder, edges_at_once: int =
         merges.append(store(offers.groupBy("node").agg(F.min_by("label", "draw").alias("label")), scratch))
         if size <= edges_at_once:
             break
-        merged = _follow(_follow(edges, "node", merges[-1]), "other", merges[-1])
+        merged = _follow(_follow(edges, "node", merges[-1], scratch), "other", merges[-1], scratch)
         edges = merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
-    return reduce(lambda later, earlier: store(_follow(earlier, "label", later), scratch), reversed(merges))
+    return reduce(lambda later, earlier: _follow(earlier, "label", later, scratch), reversed(merges))
+
+
+def with_least(labelled: DataFrame, value: str, name: str, scratch: Folder) -> DataFrame:
+    """Add to stored rows, as ``name``, the least ``value`` among those with the same ``label``."""
+    least = labelled.groupBy("label").agg(F.min(value).alias(name), F.count("*").alias("labelled"))
+    return salted_join(labelled, least, "label", "labelled", scratch=scratch).drop("labelled")
 
 
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -66,7 +73,8 @@ def _solve(edges: np.ndarray, seed: int) -> pa.RecordBatch:
     return pa.record_batch({"node": ends[first], "label": ends[first[best]], "draw": draws[best]})
 
 
-def _follow(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    steps = merges.selectExpr(f"node AS {name}", "label AS target")
-    return rows.join(steps, name, "left").withColumn(name, F.coalesce("target", name)).select(rows.columns)
+def _follow(rows: DataFrame, name: str, merges: DataFrame, scratch: Folder) -> DataFrame:
+    """Store the rows with the nodes in a column replaced by their labels, where they have one."""
+    steps = rows.groupBy(name).count().join(merges.selectExpr(f"node AS {name}", "label AS target"), name)
+    followed = salted_join(rows, steps, name, "count", "left", scratch)
+    return store(followed.withColumn(name, F.coalesce("target", name)).select(rows.columns), scratch)

@@ -25,6 +25,11 @@ def text_key() -> Column:
     return F.xxhash64(whole_text()).alias("text_key")
 
 
+def identity() -> Column:
+    """A document's id and ``text_key`` as one join key. It is never null, and differs between copies with ids."""
+    return F.struct(doc_id(), text_key()).alias("identity")
+
+
 def uniform(*keys: Column) -> Column:
     """A number strictly between 0 and 1 that looks random but is decided by the keys."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(2**52)
@@ -43,12 +48,12 @@ def retain(docs: DataFrame, verdicts: DataFrame, scratch: Folder | None = None)
 
     There is one verdict for each row. Of rows that agree in both id and text, one stays if any is kept.
     """
-    identity = F.struct("doc_id", "text_key").alias("identity")
-    tally = verdicts.groupBy(identity).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    by_identity = verdicts.groupBy(F.struct("doc_id", "text_key").alias("identity"))
+    tally = by_identity.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = lookup_table(tally.where("NOT kept OR rows > 1"), scratch)
 
     name = spare_name(docs, "identity")
-    keyed = docs.withColumn(name, F.struct(doc_id(), text_key()))
+    keyed = docs.withColumn(name, identity())
     staying = keyed.join(affected.select(F.col("identity").alias(name)), name, "anti")
     repeated = affected.where("kept").select(F.col("identity").alias(name))
     if not repeated.isEmpty():

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.digest_index import DigestIndex
-from groundswell.llm.documents import BLANKS, doc_id, retain, text_key, whole_text
+from groundswell.llm.documents import BLANKS, doc_id, identity, retain, text_key, whole_text
+from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import lookup_table, store, store_counted
 from groundswell.storage.workspace import releasing
 
@@ -38,8 +39,8 @@ def exact_groups(docs: DataFrame, compare_texts: bool = True, bucket_size: int =
     if not compare_texts:
         return by_digest
     by_digest = store(by_digest)
-    hits = lookup_table(by_digest.where("group_size > 1").select("text_key").distinct())
-    suspects = docs.select(doc_id(), text_key(), whole_text()).join(hits, "text_key", "semi")
+    hits = by_digest.where("group_size > 1").select(F.struct("doc_id", "text_key").alias("identity")).distinct()
+    suspects = docs.select(doc_id(), identity(), whole_text()).join(lookup_table(hits), "identity", "semi")
     return by_digest.where("group_size = 1").union(_grouped(digest_records(suspects, with_text=True), bucket_size))
 
 
@@ -52,12 +53,12 @@ def drop_exact_copies(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
 def _grouped(records: DataFrame, bucket_size: int) -> DataFrame:
     records, count = store_counted(records)
     index = DigestIndex.empty(records.sparkSession, bucket_size).insert(records, count)
-    groups = index.entries().where("copies > 1").select("content", F.struct("doc_id", "row", "copies").alias("best"))
-    best = F.coalesce("best", F.struct("doc_id", "row", F.lit(1).cast("long").alias("copies")))
-    return records.join(groups, "content", "left").select(
+    groups = index.entries().where("copies > 1").select("content", "copies", F.struct("doc_id", "row").alias("best"))
+    best = F.coalesce("best", F.struct("doc_id", "row"))
+    return salted_join(records, groups, "content", "copies", "left").select(
         "doc_id",
         best["doc_id"].alias("keep_id"),
-        best["copies"].alias("group_size"),
+        F.coalesce("copies", F.lit(1)).alias("group_size"),
         (best["row"] == F.col("row")).alias("kept"),
         F.lower(F.hex("sha256")).alias("text_sha256"),
         "text_key",

@@ -24,9 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundswell.llm.components import connected_components
+from groundswell.llm.components import connected_components, with_least
 from groundswell.llm.documents import doc_id, retain, text_key, whole_text
 from groundswell.llm.ragged import Ragged
+from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import store, store_counted
 from groundswell.llm.tiles import Similarity, colliding_sets, multiply_tiles, plan_tiles
 from groundswell.llm.words import chunks, shingle_sets, word_hashes
@@ -51,24 +52,27 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), strip
     only where the whole component has none.
     """
     describe = partial(_describe, width=similarity.shingle_words)
-    members = store(docs.select(doc_id(), text_key(), whole_text()).mapInArrow(describe, _MEMBERS))
+    described = docs.select(doc_id(), text_key(), whole_text()).mapInArrow(describe, _MEMBERS)
+    # The number lets even repeated rows be dealt to different tasks.
+    members = store(described.withColumn("row", F.monotonically_increasing_id()))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
 
     with workspace(docs.sparkSession, "jaccard") as scratch:
-        by_set = members.where("n_shingles > 0").groupBy("set_id")
+        worded = members.where("n_shingles > 0")
+        by_set = worded.groupBy("set_id")
         summary = by_set.agg(F.min(rank).alias("first"), F.count("*").alias("weight"), F.max("n_words").alias("words"))
         classes, words = store_counted(summary, scratch, F.col("words"))
         copied = classes.where("weight > 1")
-        firsts = members.join(copied, "set_id").withColumn("kept", rank == F.col("first"))
-        texts = retain(docs.select(doc_id(), whole_text()), firsts, scratch)
+        copies = salted_join(worded, copied, "set_id", "weight", scratch=scratch)
+        texts = retain(docs.select(doc_id(), whole_text()), copies.withColumn("kept", rank == F.col("first")), scratch)
 
         reduced = _reduced_rows(texts, max(1, math.ceil(words / stripe_words)), similarity)
         linked = _link_rows(reduced, classes, similarity, scratch)
-        only_copied = copied.join(linked, "set_id", "anti").selectExpr("set_id", "first", "weight - 1 AS n_links")
-        groups = store(linked.unionByName(only_copied))
+        only_copied = copied.join(linked, "set_id", "anti").withColumn("n_links", F.col("weight") - 1).drop("words")
+        grouped = salted_join(worded, linked.unionByName(only_copied), "set_id", "weight", "left")
 
     first = F.coalesce("first", rank)
-    return members.join(groups, "set_id", "left").select(
+    return grouped.unionByName(members.where("n_shingles = 0"), allowMissingColumns=True).select(
         "doc_id",
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -106,7 +110,7 @@ def _reduced_rows(texts: DataFrame, stripes: int, similarity: Similarity) -> Dat
 
 
 def _link_rows(reduced: DataFrame, classes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
-    """For each set that may have a link, the ``first`` document of its component and each holder's ``n_links``."""
+    """Each set that may have a link, with its ``weight``, its component's ``first`` document and ``n_links``."""
     part, whole = similarity.ratio
     # Two rows of one shape overlap in just their shared columns, of eight bytes each.
     coheres = F.octet_length("members").cast("long") * (part + whole) >= 8 * part * 2 * F.col("size")
@@ -122,10 +126,11 @@ def _link_rows(reduced: DataFrame, classes: DataFrame, similarity: Similarity, s
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     reached = shapes.join(degrees.join(connected_components(links, scratch), "node"), "node", "left")
     labelled = store(reached.where("coheres OR links > 0").withColumn("label", F.coalesce("label", "node")), scratch)
-    firsts = store(labelled.groupBy("label").agg(F.min("first").alias("first")), scratch)
-    found = labelled.selectExpr("shape", "label", "links", "weight AS shape_weight").join(firsts, "label")
+    led = with_least(labelled, "first", "leader", scratch)
+    found = led.selectExpr("shape", "leader", "links", "weight AS shape_weight")
+    placed = salted_join(sets, found, "shape", "shape_weight", scratch=scratch)
     n_links = "coalesce(links, 0) + if(coheres, shape_weight, weight) - 1 AS n_links"
-    return sets.drop("first").join(found, "shape").selectExpr("set_id", "first", n_links)
+    return store(placed.selectExpr("set_id", "leader AS first", "weight", n_links), scratch)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

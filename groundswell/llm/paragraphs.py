@@ -15,7 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundswell.llm.components import with_least
 from groundswell.llm.ragged import Ragged
+from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import lookup_table, store
 from groundswell.llm.tiles import Similarity, colliding_sets, similar_components
 from groundswell.llm.words import chunks, scramble, shingle_sets, split_lines, word_hashes
@@ -80,7 +82,7 @@ def repeated_paragraphs(
 
     paragraphs = store(texts.mapInArrow(sign, _SIGNED), scratch)
     summary = F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")
-    nodes = store(paragraphs.groupBy("node", "size").agg(*summary), scratch)
+    nodes = store(paragraphs.groupBy("node", "size").agg(*summary, F.count("*").alias("copies")), scratch)
     colliding = colliding_sets(nodes.select("node", "size", F.explode("bands").alias("key")), scratch)
 
     # Shingles are several times the size of their text, so they are made again only for nodes that collide.
@@ -90,8 +92,9 @@ def repeated_paragraphs(
     sets = store(fetched.dropDuplicates(["node"]).withColumn("weight", F.lit(1)), scratch)
 
     labels = similar_components(colliding, sets, similarity, scratch)
-    keepers = _keepers(nodes.select("node", "first", "last"), labels, scratch)
-    return paragraphs.join(keepers, "node").where("doc_id > keeper").select("doc_id", "text_key", "start", "end")
+    keepers = _keepers(nodes.select("node", "first", "last", "copies"), labels, scratch)
+    claimed = salted_join(paragraphs.drop("bands"), keepers, "node", "copies", scratch=scratch)
+    return claimed.where("doc_id > keeper").select("doc_id", "text_key", "start", "end")
 
 
 class _Paragraphs:
@@ -111,7 +114,6 @@ class _Paragraphs:
 def _keepers(nodes: DataFrame, labels: DataFrame, scratch: Folder) -> DataFrame:
     """For each node that some document must give up, the ``keeper``: the first document of its component."""
     linked = store(nodes.join(labels, "node"), scratch)
-    firsts = store(linked.groupBy("label").agg(F.min("first").alias("keeper")), scratch)
-    clustered = linked.join(firsts, "label").select("node", "keeper")
-    only_copied = nodes.where("last > first").join(labels, "node", "anti").select("node", "first")
-    return store(clustered.union(only_copied), scratch)
+    clustered = with_least(linked, "first", "keeper", scratch).select("node", "copies", "keeper")
+    only_copied = nodes.where("last > first").join(labels, "node", "anti").select("node", "copies", "first")
+    return clustered.union(only_copied)

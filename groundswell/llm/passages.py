@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundswell.llm.ragged import Ragged
+from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import lookup_table, store
 from groundswell.llm.words import chunks, covered, windows, word_hashes
 from groundswell.storage.folders import Folder
@@ -29,8 +30,8 @@ def repeated_passages(texts: DataFrame, min_words: int, scratch: Folder) -> Data
     Each is returned as ``doc_id``, ``text_key``, and its ``start`` and ``end`` counted in words.
     """
     anchors = store(texts.mapInArrow(partial(_distinct_anchors, min_words=min_words), _HASHES), scratch)
-    extent = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    colliding = anchors.join(store(extent.where("last > first").select("hash"), scratch), "hash")
+    held = anchors.groupBy("hash").agg(F.count("*").alias("holders"), F.expr("max(doc_id) > min(doc_id) AS shared"))
+    colliding = salted_join(anchors, held.where("shared").drop("shared"), "hash", "holders", scratch=scratch)
     per_doc = store(colliding.groupBy("doc_id").agg(F.collect_set("hash").alias("anchors")), scratch)
     # Ids alone are far fewer than anchors, and may pick out the texts before any is shuffled.
     picked = texts.join(lookup_table(per_doc.select("doc_id"), scratch), "doc_id", "semi")

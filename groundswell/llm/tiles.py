@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.components import connected_components, smallest_connected
 from groundswell.llm.ragged import Ragged
+from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import store
 from groundswell.operators.partitioning import spread
 from groundswell.storage.folders import Folder
@@ -63,9 +64,10 @@ def colliding_sets(postings: DataFrame, scratch: Folder) -> DataFrame:
     Each has its shared ``keys``, the most widely held of them as ``anchor``, and that one's ``holders``.
     Blocks follow the anchors, which keeps a family of near copies together.
     """
-    held = store(postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), scratch)
+    held = postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = salted_join(postings, held, "key", "holders", scratch=scratch)
     widest = F.max(F.struct("holders", F.col("key").alias("anchor"))).alias("widest")
-    nodes = postings.join(held, "key").groupBy("node", "size").agg(widest, F.collect_list("key").alias("keys"))
+    nodes = shared.groupBy("node", "size").agg(widest, F.collect_list("key").alias("keys"))
     return store(nodes.select("node", "size", "keys", "widest.*", F.lit(None).cast("long").alias("family")), scratch)
 
 
@@ -77,12 +79,13 @@ def plan_tiles(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> Dat
     """
     placed = _with_block(nodes.withColumn("anchor", F.coalesce("family", "anchor")), similarity, scratch)
     keyed = placed.select("node", "size", "family", "block", F.explode("keys").alias("key"))
+    same_key = Window.partitionBy("key")
     reach = (
         keyed.groupBy("key", "family", "block")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
-        .withColumn("blocks", F.count("*").over(Window.partitionBy("key")))
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("sets"))
+        .withColumns({"blocks": F.count("*").over(same_key), "holders": F.sum("sets").over(same_key)})
         .where("blocks > 1")
-        .groupBy("key", F.col("family").alias("other_family"))
+        .groupBy("key", "holders", F.col("family").alias("other_family"))
         .agg(F.collect_list(F.struct("block", "least", "most")).alias("reach"))
     )
     part, whole = similarity.ratio
@@ -93,7 +96,7 @@ def plan_tiles(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> Dat
         return comparable & (other["block"] != F.col("block"))
 
     across = (
-        keyed.join(store(reach, scratch), "key")
+        salted_join(keyed, reach, "key", "holders", scratch=scratch)
         .where("coalesce(family != other_family, true)")
         .groupBy("node", "block")
         .agg(F.flatten(F.collect_set(F.filter("reach", may_match)["block"])).alias("others"))
@@ -155,11 +158,12 @@ def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
 
 
 def _with_block(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
-    """Salt each anchor with as many values as keep its blocks within bounds."""
+    """Store each set with its block: its anchor, salted with as many values as keep the blocks within bounds."""
     load = F.greatest(F.count("*") / similarity.block_rows, F.sum("size") / similarity.block_entries)
-    crowded = store(nodes.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1"), scratch)
+    crowded = nodes.groupBy("anchor").agg(F.ceil(load).alias("parts"), F.count("*").alias("sets")).where("parts > 1")
+    parted = salted_join(nodes, crowded, "anchor", "sets", "left", scratch)
     salt = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return nodes.join(crowded, "anchor", "left").withColumn("block", F.xxhash64("anchor", salt))
+    return store(parted.select("node", "size", "keys", "family", F.xxhash64("anchor", salt).alias("block")), scratch)
 
 
 def _plan_chain(nodes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns, inside or in their results.
 CLASHING = """base bit block candidacy copy counts hits identity key kept node Plan rank row set_id size slice
@@ -66,6 +67,11 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def largest_partition(rows) -> int:
+    """How many rows the busiest task returns. All columns are computed, so that no join is left out."""
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
 def assert_kept(result, docs, rows) -> None:
     """The result has just these (doc_id, text) rows, and all columns of ``docs`` untouched."""
     assert result.dtypes == docs.dtypes

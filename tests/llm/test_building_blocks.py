@@ -15,10 +15,11 @@ from groundswell.llm import staging
 from groundswell.llm.components import connected_components
 from groundswell.llm.prefix_sums import with_sums_before
 from groundswell.llm.ragged import Ragged
+from groundswell.llm.salting import salted_join
 from groundswell.llm.tiles import overlaps
 from groundswell.llm.words import shingle_sets, word_hashes
 from tests import model
-from tests.llm.corpus import shingles
+from tests.llm.corpus import bag, largest_partition, shingles
 
 
 @settings(deadline=None)
@@ -62,6 +63,18 @@ def test_prefix_sums_carry_across_slices_and_null_is_a_key(spark):
         assert row.slice == "kept"
 
 
+@pytest.mark.usefixtures("shuffled_joins")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_large_key(spark, folder, how):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 != 1 THEN id % 5000 END AS key"
+    rows = spark.range(30_000).selectExpr("id", key, "'own' AS salt", "'own' AS Slices")
+    groups = rows.where("key IS NULL OR key < 4000").groupBy("key").count().withColumn("hashed", F.lit("own"))
+    joined, plain = salted_join(rows, groups, "key", "count", how, folder), rows.join(groups, "key", how)
+    assert joined.columns == plain.columns
+    assert bag(joined.collect()) == bag(plain.collect())
+    assert largest_partition(joined) < 6000 < 10_000 < largest_partition(plain)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, folder, monkeypatch, capsys):
     monkeypatch.setattr(staging, "BROADCAST_ENTRIES", 10)
     for size, is_broadcast in ((10, True), (11, False)):

@@ -8,6 +8,7 @@ import pytest
 
 from groundswell import Folder
 from groundswell.llm import jobs
+from tests.llm.corpus import largest_partition
 
 WITHOUT_PYTHON = [jobs.shard_layout, jobs.secret_findings, jobs.mix_decisions, jobs.personal_data_findings]
 OTHERS = [
@@ -35,3 +36,13 @@ def test_a_job_returns_a_row_for_each_joins_only_on_keys_and_tidies_up(spark, tm
     assert bool(re.search("EvalPython|InPandas|InArrow|ExistingRDD", plans)) == (job in OTHERS)
     tables = [Folder(spark, path) for path in stored if "/table-" in path]
     assert all(table.name in "".join(result.inputFiles()) for table in tables if table.exists())
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+@pytest.mark.parametrize(("job", "kept"), [(jobs.exact_copy_groups, 10_002), (jobs.near_copy_groups, 20_001)])
+def test_no_task_judges_all_copies_of_a_text_or_all_null_texts(spark, folder, job, kept):
+    text = "decode(id % 3, 0, 'a third of all rows', 1, concat('text ', id)) AS text"
+    (folder / "documents.parquet").write(spark.range(30_000).selectExpr("id AS doc_id", text))
+    result = job(spark, folder.path)
+    assert largest_partition(result) < 6000
+    assert result.where("kept").count() == kept
