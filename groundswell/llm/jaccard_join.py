@@ -29,7 +29,7 @@ from groundswell.llm.documents import doc_id, retain, text_key, whole_text
 from groundswell.llm.ragged import Ragged
 from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import store, store_counted
-from groundswell.llm.tiles import Similarity, colliding_sets, multiply_tiles, plan_tiles
+from groundswell.llm.tiles import Similarity, colliding_sets, multiply_tiles, plan_tiles, similar_components
 from groundswell.llm.words import chunks, shingle_sets, word_hashes
 from groundswell.storage.folders import Folder
 from groundswell.storage.workspace import releasing, workspace
@@ -39,7 +39,9 @@ _CELLS = "stripe long, bucket long, columns binary, holders binary"
 _REDUCED_ROWS = "set_id binary, shape binary, size long, members binary, rarest array<bigint>"
 
 
-def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), stripe_words: int = 500_000) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), stripe_words: int = 500_000, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose shingle sets are similar, and return one row for each row of ``docs``.
 
     Words are compared with A to Z in lower case, and a text shorter than a shingle is one shingle. A task
@@ -47,6 +49,9 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), strip
     ``component_id`` (the smallest id reachable by links), ``n_links`` (rows linked directly, copies
     included), ``kept`` (true for that smallest id) and ``text_key``.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, but a large family of near
+    copies is no longer compared with itself once it is known to be connected.
+
     A null or wordless text has no shingles and is linked with nothing. A repeated row is linked with its
     twin, and both get the same verdict. A null id ranks after all others, and is the ``component_id``
     only where the whole component has none.
@@ -67,12 +72,12 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), strip
         texts = retain(docs.select(doc_id(), whole_text()), copies.withColumn("kept", rank == F.col("first")), scratch)
 
         reduced = _reduced_rows(texts, max(1, math.ceil(words / stripe_words)), similarity)
-        linked = _link_rows(reduced, classes, similarity, scratch)
+        linked = _link_rows(reduced, classes, similarity, count_links, scratch)
         only_copied = copied.join(linked, "set_id", "anti").withColumn("n_links", F.col("weight") - 1).drop("words")
         grouped = salted_join(worded, linked.unionByName(only_copied), "set_id", "weight", "left")
 
     first = F.coalesce("first", rank)
-    return grouped.unionByName(members.where("n_shingles = 0"), allowMissingColumns=True).select(
+    verdicts = grouped.unionByName(members.where("n_shingles = 0"), allowMissingColumns=True).select(
         "doc_id",
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -80,12 +85,13 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), strip
         (rank == first).alias("kept"),
         "text_key",
     )
+    return verdicts if count_links else verdicts.drop("n_links")
 
 
 @releasing
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one document of each group of ``jaccard_groups``, with all its columns."""
-    return retain(docs, jaccard_groups(docs, similarity))
+    return retain(docs, jaccard_groups(docs, similarity, count_links=False))
 
 
 def _reduced_rows(texts: DataFrame, stripes: int, similarity: Similarity) -> DataFrame:
@@ -109,7 +115,9 @@ def _reduced_rows(texts: DataFrame, stripes: int, similarity: Similarity) -> Dat
     return by_stripe.cogroup(answers.groupBy("stripe")).applyInArrow(reduce, _REDUCED_ROWS)
 
 
-def _link_rows(reduced: DataFrame, classes: DataFrame, similarity: Similarity, scratch: Folder) -> DataFrame:
+def _link_rows(
+    reduced: DataFrame, classes: DataFrame, similarity: Similarity, count_links: bool, scratch: Folder
+) -> DataFrame:
     """Each set that may have a link, with its ``weight``, its component's ``first`` document and ``n_links``."""
     part, whole = similarity.ratio
     # Two rows of one shape overlap in just their shared columns, of eight bytes each.
@@ -121,11 +129,15 @@ def _link_rows(reduced: DataFrame, classes: DataFrame, similarity: Similarity, s
 
     entrants = store(rows.drop("set_id", "shape").join(shapes.select("node", "weight"), "node"), scratch)
     nodes = colliding_sets(entrants.select("node", "size", F.explode("rarest").alias("key")), scratch)
-    links = store(multiply_tiles(entrants, plan_tiles(nodes, similarity, scratch), similarity), scratch)
-
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    reached = shapes.join(degrees.join(connected_components(links, scratch), "node"), "node", "left")
-    labelled = store(reached.where("coheres OR links > 0").withColumn("label", F.coalesce("label", "node")), scratch)
+    if count_links:
+        links = store(multiply_tiles(entrants, plan_tiles(nodes, similarity, scratch), similarity), scratch)
+        degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+        tied = degrees.join(connected_components(links, scratch), "node")
+    else:
+        tied = similar_components(nodes, entrants, similarity, scratch).withColumn("links", F.lit(0))
+
+    reached = shapes.join(tied, "node", "left").where("coheres OR label IS NOT NULL")
+    labelled = store(reached.withColumn("label", F.coalesce("label", "node")), scratch)
     led = with_least(labelled, "first", "leader", scratch)
     found = led.selectExpr("shape", "leader", "links", "weight AS shape_weight")
     placed = salted_join(sets, found, "shape", "shape_weight", scratch=scratch)

@@ -76,6 +76,13 @@ def test_the_fillings_of_a_template_are_linked_without_being_compared(spark, rou
     assert routed == [0]
 
 
+def test_components_equal_brute_force_when_connected_families_are_not_compared(spark, routed):
+    rows = hard_corpus()
+    found = jaccard_groups(frame(spark, rows), Similarity(block_rows=8), count_links=False).drop("text_key").collect()
+    assert bag(found) == bag((*grouped, kept) for *grouped, _, kept in brute_force(rows))
+    assert len(routed) == 2
+
+
 def test_a_connected_family_meets_outsiders_but_not_all_of_itself(spark, folder, routed):
     # Sets of ten elements. Nodes 0 and 1 are like no other, though they have the same key.
     common = "if(id < 2, transform(sequence(1, 9), n -> 100 * id + n + 10), sequence(1, 9))"
