@@ -17,6 +17,9 @@ from groundswell.operators.spells import activity, kept_bucket, live_state, with
 from groundswell.settings import Settings
 from groundswell.storage.workspace import materialize
 
+# A table of two numbers for each hour is broadcast up to this many hours.
+_BROADCAST_HOURS = 100_000
+
 
 @dataclass(frozen=True)
 class Ticks:
@@ -72,8 +75,8 @@ def rankings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     if ticks.per_hour == 1 or ticks.first == ticks.last:
         scored = _scored(held, ticks, settings)
     else:
-        contending = spread(_contenders(materialize(held), ticks, settings), "topic", "hour")
-        scored = _scored_within_hours(contending, ticks, settings)
+        contending = _contenders(materialize(_topic_hours(held, ticks, settings)), ticks, settings)
+        scored = _scored_within_hours(spread(contending, "topic", "hour"), ticks, settings)
     return top_per_group(scored, ["as_of"], settings.top_n).select("as_of", "rank", "topic", "trend")
 
 
@@ -166,65 +169,61 @@ def _scored(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     return scored.select("as_of", "topic", "attendance", "trend")
 
 
-def _scored_within_hours(pieces: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
-    """Score holdings that are cut at the hours. A topic's hour is gathered once, and each tick picks from it."""
-    piece = F.struct("bucket", "attendance", "from_tick", "to_tick")
-    alive = "flatten(transform(filter(pieces, p -> p.bucket IS NULL), p -> sequence(p.from_tick, p.to_tick)))"
-    held = F.expr("filter(pieces, p -> p.from_tick <= tick AND tick <= p.to_tick)")
-    return (
-        pieces.groupBy("topic", "hour")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .selectExpr(
-            "topic",
-            f"array_distinct({alive}) AS alive",
-            "filter(pieces, p -> p.bucket IS NOT NULL AND p.attendance IS NOT NULL) AS pieces",
-        )
-        .withColumn("tick", F.explode_outer("alive"))
-        .withColumn("as_of", ticks.end_of(F.col("tick")))
-        .select("as_of", "topic", trend(held, hour_bucket("as_of"), settings.decay).alias("trend"))
-    )
-
-
-def _contenders(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
-    """Cut holdings at the hours, and keep a topic's hour only if it can make the list in it.
+def _topic_hours(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
+    """Cut holdings at the hours and gather them by ``topic`` and ``hour``, within the partitions where they are.
 
-    A topic whose best case is below the worst cases of a full list of topics that live through the
-    hour is never listed, and need not be scored tick by tick.
-    """
-    n = ticks.per_hour
-    pieces = (
-        held.withColumn("hour", F.explode(F.sequence(period("from_tick", n), period("to_tick", n))))
-        .withColumn("from_tick", F.expr(f"greatest(from_tick, hour * {n})"))
-        .withColumn("to_tick", F.expr(f"least(to_tick, hour * {n} + {n - 1})"))
-    )
-    bounds = materialize(_score_bounds(pieces, ticks, settings))
-    bars = lowest_listed(bounds.where("steady"), ["hour"], settings.top_n, "worst")
-    hopeful = materialize(bounds.join(bars, "hour", "left").where("bar IS NULL OR best >= bar"))
-    return pieces.join(hopeful, ["hour", "topic"], "semi")
-
-
-def _score_bounds(pieces: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
-    """Per topic and hour, its ``worst`` and ``best`` score, and whether it is ``steady``: always alive.
-
-    Coefficients are fixed within an hour, so a score stays between those of each bucket's least and
-    greatest holding. One point of leeway on each side covers rounding.
+    A row has the ``pieces``, the topic's ``worst`` and ``best`` score in that hour, and whether it is
+    ``steady``: always alive. Coefficients are fixed within an hour, so a score stays between those of each
+    bucket's least and greatest holding. One point of leeway on each side covers rounding.
     """
     n = ticks.per_hour
     ticks_in_hour = f"least({ticks.last}, hour * {n} + {n - 1}) - greatest({ticks.first}, hour * {n}) + 1"
     now = hour_bucket((F.col("hour") + 1) * HOUR_MS - 1)
     return (
-        pieces.groupBy("hour", "topic", "bucket")
+        held.withColumn("hour", F.explode(F.sequence(period("from_tick", n), period("to_tick", n))))
+        .withColumn("from_tick", F.expr(f"greatest(from_tick, hour * {n})"))
+        .withColumn("to_tick", F.expr(f"least(to_tick, hour * {n} + {n - 1})"))
+        .groupBy("topic", "hour", "bucket")
         .agg(
             F.expr(f"sum(to_tick - from_tick + 1) = {ticks_in_hour} AS throughout"),
-            F.min("attendance").alias("low"),
-            F.max("attendance").alias("high"),
+            F.expr("coalesce(min(attendance), 0) AS low"),
+            F.expr("coalesce(max(attendance), 0) AS high"),
+            F.expr("collect_list(struct(bucket, attendance, from_tick, to_tick)) AS pieces"),
         )
         .withColumn("coefficient", decay_coefficient("bucket", now, settings.decay))
-        .fillna(0, ["low", "high"])
-        .groupBy("hour", "topic")
+        .groupBy("topic", "hour")
         .agg(
             F.expr("bool_or(bucket IS NULL AND throughout) AS steady"),
             F.expr("rint(sum(if(throughout, low, least(low, 0)) * coefficient)) - 1 AS worst"),
             F.expr("rint(sum(if(throughout, high, greatest(high, 0)) * coefficient)) + 1 AS best"),
+            F.expr("sort_array(flatten(collect_list(pieces))) AS pieces"),
         )
     )
+
+
+def _contenders(hours: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
+    """Keep a topic's hour only if it can make the list in it.
+
+    A topic whose best case is below the worst cases of a full list of topics that live through the
+    hour is never listed, and need not be scored tick by tick.
+    """
+    bars = lowest_listed(hours.where("steady"), ["hour"], settings.top_n, "worst")
+    are_few = (ticks.last - ticks.first) // ticks.per_hour < _BROADCAST_HOURS
+    barred = hours.join(F.broadcast(bars) if are_few else materialize(bars), "hour", "left")
+    return barred.where("bar IS NULL OR best >= bar")
+
+
+def _scored_within_hours(hours: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
+    """Score ``_topic_hours`` at each tick at which the topic is alive, from the pieces that hold then."""
+    alive = "flatten(transform(filter(pieces, p -> p.bucket IS NULL), p -> sequence(p.from_tick, p.to_tick)))"
+    held = F.expr("filter(pieces, p -> p.from_tick <= tick AND tick <= p.to_tick)")
+    return (
+        hours.selectExpr(
+            "topic",
+            f"array_distinct({alive}) AS alive",
+            "filter(pieces, p -> p.bucket IS NOT NULL AND p.attendance IS NOT NULL) AS pieces",
+        )
+        .withColumn("tick", F.explode_outer("alive"))
+        .withColumn("as_of", ticks.end_of(F.col("tick")))
+        .select("as_of", "topic", trend(held, hour_bucket("as_of"), settings.decay).alias("trend"))
+    )
