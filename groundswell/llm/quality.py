@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from groundswell.llm.decision_list import Rule, first_match, learn_rules
 from groundswell.llm.documents import doc_id, spare_name, uniform, whole_text
+from groundswell.llm.staging import use_small_batches
 from groundswell.llm.text_statistics import text_counts
 
 MIN_WORDS = 10
@@ -44,6 +45,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     of an id's labels the lowest counts. An id is one example however often it is repeated. Documents that
     the fixed rules reject teach nothing. Without examples of both kinds there are no rules.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
     draw = uniform(F.col("doc_id"))
     # The coarse filter keeps what the exact limit has to merge small.
@@ -66,6 +68,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fifth of its words in repeated windows. A document is kept if neither that nor a rule rejects it.
     Each row is judged by its text alone, so null and repeated ids make no difference.
     """
+    use_small_batches(docs.sparkSession)
     counts = F.col("counts")
     counted = docs.select(doc_id(), text_counts(whole_text()).alias("counts"))
     verdict = _fails_base(counts).alias("base_failed"), _is_kept(counts, rules).alias("kept")
@@ -74,6 +77,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def drop_poor_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
+    use_small_batches(docs.sparkSession)
     name = spare_name(docs, "counts")
     return docs.withColumn(name, text_counts(whole_text())).where(_is_kept(F.col(name), rules)).drop(name)
 

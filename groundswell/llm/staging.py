@@ -13,10 +13,22 @@ BROADCAST_ENTRIES = 500_000
 """The most fixed-width entries that a lookup table may hold and still be broadcast."""
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python two megabytes at a time from now on, unless the session names a size of its own.
+
+    A batch is held several times outside the heap, in buffers that are slow to be given back. The setting
+    stays, because a result may be computed long after its operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def store(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Write rows to the shared workspace, let Spark release the shuffles behind them, and read them back."""
+    use_small_batches(rows.sparkSession)
     with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, scratch)
 

@@ -24,8 +24,13 @@ def runs_of(texts: pa.Array) -> Iterator[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text`` column."""
-    return (batch[run] for batch in batches for run in runs_of(batch["text"]))
+    """Cut a task's batches by the size of their ``text`` column.
+
+    Its worker lives on through later stages, so free memory is given back to the system at the end.
+    """
+    yield from (batch[run] for batch in batches for run in runs_of(batch["text"]))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:

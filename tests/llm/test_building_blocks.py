@@ -75,6 +75,19 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_a_large_key(spark, folder,
     assert largest_partition(joined) < 6000 < 10_000 < largest_partition(plain)
 
 
+@pytest.mark.parametrize(("own_size", "megabytes"), [("8m", 8), (None, 2)])
+def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark, folder, own_size, megabytes):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    if own_size:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_size)
+    texts = session.range(200, numPartitions=1).selectExpr("repeat(id % 10, 100000) AS text")
+    (largest,) = staging.store(texts.mapInArrow(measure, "size long"), folder).agg(F.max("size")).first()
+    assert round(largest / 2**20) == megabytes
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, folder, monkeypatch, capsys):
     monkeypatch.setattr(staging, "BROADCAST_ENTRIES", 10)
     for size, is_broadcast in ((10, True), (11, False)):
