@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,6 +17,8 @@ from groundswell.llm.ragged import Ragged
 ID_TYPE = "<u4"
 """Wherever a column holds token ids, it is binary: little-endian unsigned 32-bit integers."""
 
+_KNOWN = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_LONGEST_REMEMBERED = 64
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
 _PROBE = f"It's a {_LETTERS} JavaScript iPhone test,  of Two\n\nlines.\r\n\tÉté à 12 345... (x)   y . end.\n"
@@ -33,7 +36,10 @@ class Encoder:
     are places that word-level and byte-level tokenizers never merge across. A word of Latin-1 letters is
     prepared letter by letter and goes straight to the tokenizer's model, which is most of the saving on
     rare words. A tokenizer for which any of this changes a probe text or one of its added tokens gets whole
-    texts instead. At most about ``cache_size`` pieces are remembered, and only short ones.
+    texts instead.
+
+    At most about ``cache_size`` pieces are remembered, and only short ones. They are held in Arrow columns:
+    as Python objects they take several times the memory, and a worker never gives that back.
     """
 
     def __init__(self, definition: str, cache_size: int = 600_000):
@@ -42,7 +48,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _KNOWN.empty_table()
         self._cache_size = cache_size
         self._model = self._tokenizer.model
         space = self._prepared(" a").removesuffix("a")
@@ -54,7 +60,7 @@ class Encoder:
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word = True
         if self._encode(pa.array([probe])).values.tolist() != whole:
-            self._by_word, self._cache = False, {}
+            self._by_word, self._cache = False, _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``. Null is an empty text."""
@@ -67,20 +73,21 @@ class Encoder:
         is_cut[content.bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        known = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_binary(pa.array(known, pa.large_binary()).take(pieces.indices), ID_TYPE)
+        ids = Ragged.from_binary(self._ids_of(pieces.dictionary.cast(pa.large_binary())).take(pieces.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, content.bounds)])
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._cache) > self._cache_size:
-            self._cache = {piece: self._cache[piece] for piece in pieces if piece in self._cache}
-        known = list(map(self._cache.get, pieces))
-        for place in [place for place, ids in enumerate(known) if ids is None]:
-            ids = self._tokenize(pieces[place].decode(errors="replace"))
-            known[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(pieces[place]) <= 64:
-                self._cache[pieces[place]] = known[place]
-        return known
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces. A full cache starts again from those in use."""
+        seen = self._cache.filter(pc.is_in(self._cache["piece"], pieces))
+        unseen = pieces.filter(pc.invert(pc.is_in(pieces, seen["piece"])))
+        encoded = (self._tokenize(piece.decode(errors="replace")) for piece in unseen.to_numpy(zero_copy_only=False))
+        new = pa.table([unseen, [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]], schema=_KNOWN)
+
+        kept = seen if len(self._cache) > self._cache_size else self._cache
+        short = new.filter(pc.less_equal(pc.binary_length(unseen), _LONGEST_REMEMBERED))
+        self._cache = pa.concat_tables([kept, short]).combine_chunks()
+        known = pa.concat_tables([seen, new])
+        return known["ids"].combine_chunks().take(pc.index_in(pieces, known["piece"]))
 
     def _tokenize(self, piece: str) -> list[int]:
         if self._by_word and _PLAIN_WORD.fullmatch(piece):
