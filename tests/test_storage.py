@@ -43,17 +43,20 @@ def test_only_versions_that_this_process_made_are_retired(folder):
     assert Versions(folder).numbers() == [0, 2]
 
 
-def test_a_releasing_function_leaves_only_what_its_result_reads(spark):
+def test_a_releasing_function_leaves_only_what_its_result_reads(spark, stored):
     @releasing
     def doubled():
         return materialize(materialize(spark.range(3)).selectExpr("2 * id"))
 
+    def still_there() -> list[bool]:
+        # Other sessions may write to the same workspace, so only the tables of this one are looked for.
+        return [path.rpartition("/")[2] in root.names() for path in stored]
+
     root = Folder(spark, workspace(spark, "any").path.rpartition("/")[0])
-    before = set(root.names())
     with temporary_tables():
         assert sorted(doubled().collect()) == [(0,), (2,), (4,)]
-        assert len(set(root.names()) - before) == 1
-    assert set(root.names()) == before
+        assert still_there() == [False, True]
+    assert still_there() == [False, False]
 
 
 def test_a_batch_is_appended_once(spark, folder):
