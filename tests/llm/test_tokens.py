@@ -67,6 +67,24 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert [row.tolist() for row in found] == [ids_of(text, name, 2) for text in texts]
 
 
+def test_short_words_are_encoded_once_until_the_cache_is_full(monkeypatch):
+    small, asked = Encoder(tokenizer(BYTE_BPE).to_str(), cache_size=100), []
+    tokenize = small._tokenize
+    monkeypatch.setattr(small, "_tokenize", lambda piece: asked.append(piece) or tokenize(piece))
+
+    def encoded_anew(text: str) -> list[str]:
+        asked.clear()
+        assert small.encode(pa.array([text]), end_id=2).values.tolist() == ids_of(text, BYTE_BPE, 2)
+        return asked
+
+    long = " " + "z" * 100
+    assert encoded_anew(f" red green red{long}") == [" red", " green", long]
+    assert encoded_anew(f" green blue{long}") == [" blue", long]
+    assert len(encoded_anew("".join(f" w{number}" for number in range(200)))) == 200
+    assert encoded_anew(" red") == []
+    assert encoded_anew(" red green") == [" green"]
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     greedy = Tokenizer(models.WordLevel({"a b": 0, "?": 1}, unk_token="?"))
     assert Encoder(greedy.to_str()).encode(pa.array(["a b"]), end_id=9).values.tolist() == [0, 9]
