@@ -20,7 +20,7 @@ from groundswell.llm.ragged import Ragged
 from groundswell.llm.salting import salted_join
 from groundswell.llm.staging import lookup_table, store
 from groundswell.llm.tiles import Similarity, colliding_sets, similar_components
-from groundswell.llm.words import chunks, scramble, shingle_sets, split_lines, word_hashes
+from groundswell.llm.words import chunks, scramble, split_lines, windows, word_hashes
 from groundswell.storage.folders import Folder
 
 _SIGNED = "doc_id long, text_key long, start long, end long, node long, size long, bands array<bigint>"
@@ -57,14 +57,18 @@ class Banding:
 
 
 def repeated_paragraphs(
-    texts: DataFrame, min_words: int, similarity: Similarity, banding: Banding, scratch: Folder
+    texts: DataFrame, paragraph_words: int, similarity: Similarity, banding: Banding, scratch: Folder
 ) -> DataFrame:
     """The paragraphs of ``texts`` (doc_id, text_key, text) whose component begins in an earlier document.
 
-    A paragraph is a line of at least ``min_words``. Each is returned as ``doc_id``, ``text_key``, and
-    its ``start`` and ``end`` counted in words.
+    Every word lies in one paragraph: a line of at least ``paragraph_words``, or a whole run of shorter lines.
+    A run that has fewer words even so matches only beside the same ``paragraph_words`` words: those before
+    it, or after it if it opens the text. That spares a common heading or footer. A run that is the whole
+    text is compared as it is, however short.
+
+    Each is returned as ``doc_id``, ``text_key``, and its ``start`` and ``end`` counted in words.
     """
-    cut = partial(_Paragraphs, min_words=min_words, shingle_words=similarity.shingle_words)
+    cut = partial(_Paragraphs, paragraph_words=paragraph_words, shingle_words=similarity.shingle_words)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -98,17 +102,31 @@ def repeated_paragraphs(
 
 
 class _Paragraphs:
-    """The long lines of some texts: the text that owns each, its place there, its shingles and its node."""
+    """The paragraphs of some texts: the text that owns each, its place there, its shingles and its node."""
 
-    def __init__(self, texts: pa.Array, min_words: int, shingle_words: int):
+    def __init__(self, texts: pa.Array, paragraph_words: int, shingle_words: int):
         places, lines = split_lines(texts)
         words = word_hashes(lines)
-        long = np.flatnonzero(words.sizes >= min_words)
-        self.owners = places.owners[long]
-        self.starts = words.bounds[long] - words.bounds[places.bounds[self.owners]]
-        self.ends = self.starts + words.sizes[long]
-        self.sets = shingle_sets(words.take(long), shingle_words)
-        self.nodes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.sets), np.uint64, len(long)).view(np.int64)
+        filled = np.flatnonzero(words.sizes)
+        owners, is_long = places.owners[filled], words.sizes[filled] >= paragraph_words
+        opens = is_long | np.roll(is_long, 1) | (np.diff(owners, prepend=-1) > 0)
+        paragraphs = Ragged(words.values, np.append(words.bounds[filled[opens]], len(words.values)))
+        self.owners = owners[opens]
+        self.starts = paragraphs.bounds[:-1] - words.bounds[places.bounds[self.owners]]
+        self.ends = self.starts + paragraphs.sizes
+        shingles = windows(paragraphs, shingle_words, keep_short=True)
+        contexts = self._contexts(paragraphs, paragraph_words)
+        self.sets = shingles.holding(shingles.values ^ contexts[shingles.owners]).distinct()
+        self.nodes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.sets), np.uint64, len(self.sets)).view(np.int64)
+
+    def _contexts(self, paragraphs: Ragged, width: int) -> np.ndarray:
+        """A hash of the ``width`` words beside each shorter paragraph that has a neighbour, and zero for the others."""
+        is_tied = (paragraphs.sizes < width) & (np.bincount(self.owners)[self.owners] > 1)
+        firsts = np.where(self.starts > 0, paragraphs.bounds[:-1] - width, paragraphs.bounds[1:])
+        beside = Ragged.ranges(firsts, is_tied * width)
+        contexts = np.zeros(len(paragraphs), np.uint64)
+        contexts[is_tied] = windows(beside.holding(paragraphs.values[beside.values]), width).values
+        return contexts
 
 
 def _keepers(nodes: DataFrame, labels: DataFrame, scratch: Folder) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cutting out of each document the long stretches that an earlier document already has."""
+"""Cutting out of each document the stretches that an earlier document already has."""
 
 import re
 from collections.abc import Iterator
@@ -34,10 +34,13 @@ def remove_repeats(
     similarity: Similarity = Similarity(),
     recall: float = 0.999,
     embedded: bool = True,
+    paragraph_words: int = 20,
 ) -> DataFrame:
     """Remove paragraphs that nearly repeat, and passages that exactly repeat, a document with a smaller id.
 
-    Both must have ``min_words``, compared with A to Z in lower case. Similar paragraphs are found with at
+    A passage must have ``min_words``. A paragraph is a line of at least ``paragraph_words``, or a run of
+    shorter lines. A run with fewer words than that goes only if as many words beside it repeat too, or if it
+    is the whole text. Words are compared with A to Z in lower case. Similar paragraphs are found with at
     least the given ``recall`` and form clusters, of which only the first document keeps its members.
     Without ``embedded``, passages that are not whole paragraphs are left alone.
 
@@ -45,18 +48,20 @@ def remove_repeats(
     ``n_removed_paragraphs``, and the ``removed`` stretches in code points of the original text. The white
     space after a stretch goes with it, unless it holds a line break that the remaining words need.
 
-    Null, empty and short texts stay as they are, and so does what repeats only within one document. Rows
+    Null and wordless texts stay as they are, and so does what repeats only within one document. Rows
     that share an id are parts of one document. Rows with a null id stay whole and cost no other anything.
     """
     if min_words < 1:
         raise ValueError(f"min_words must be positive, got {min_words}")
+    if paragraph_words < 1:
+        raise ValueError(f"paragraph_words must be positive, got {paragraph_words}")
     spark, banding = docs.sparkSession, Banding.tuned(similarity.threshold, recall)
     texts = docs.select(doc_id(), text_key(), F.col("text").cast("string"))
     named = texts.dropna(subset=["doc_id", "text"])
 
     with workspace(spark, "repeats") as results:
         with workspace(spark, "paragraphs") as scratch:
-            paragraphs = repeated_paragraphs(named, min_words, similarity, banding, scratch)
+            paragraphs = repeated_paragraphs(named, paragraph_words, similarity, banding, scratch)
             found = store(paragraphs.withColumn("is_paragraph", F.lit(True)), results)
         if embedded:
             with workspace(spark, "passages") as scratch:

@@ -1,7 +1,7 @@
 """Removing repeats, against a comparison of all paragraphs and all windows."""
 
 import random
-from itertools import combinations
+from itertools import batched, combinations, groupby
 
 import numpy as np
 import pytest
@@ -15,18 +15,24 @@ from tests import model
 from tests.llm.corpus import ODD_ROWS, are_similar, bag, edited, frame, lower_words, prose, read_texts, shingles, words
 
 
+def paragraphs_of(text: str, least: int = 20):
+    """The places of each paragraph's words, and its shingles, each with the words that must stand beside it."""
+    found, start = lower_words(text), 0
+    sizes = [len(words(line)) for line in text.split("\n") if words(line)]
+    for is_long, run in groupby(sizes, lambda size: size >= least):
+        for size in run if is_long else [sum(run)]:
+            end = start + size
+            beside = () if size >= least else tuple(found[start - least : start] if start else found[end : end + least])
+            yield range(start, end), frozenset((beside, shingle) for shingle in shingles(" ".join(found[start:end])))
+            start = end
+
+
 def brute_force(rows, least: int = 50) -> list[tuple]:
     """Each row's id, remaining words, and numbers of removed words and paragraphs."""
     named = [(number, doc_id, text) for number, (doc_id, text) in enumerate(rows) if doc_id is not None and text]
     gone, lost_paragraphs = [set() for _ in rows], [0] * len(rows)
 
-    paragraphs = []
-    for number, doc_id, text in named:
-        start = 0
-        for line in text.split("\n"):
-            if least <= (size := len(words(line))) < 10_000:
-                paragraphs.append((doc_id, number, range(start, start + size), shingles(line)))
-            start += size
+    paragraphs = [(doc_id, number, *paragraph) for number, doc_id, text in named for paragraph in paragraphs_of(text)]
     links = [(a, b) for a, b in combinations(paragraphs, 2) if not a[3].isdisjoint(b[3]) and are_similar(a[3], b[3])]
     for cluster in model.components(paragraphs, links):
         for doc_id, number, places, _ in cluster:
@@ -88,6 +94,29 @@ def test_a_removed_paragraph_takes_its_line_break_along(spark):
     assert [found[0].text, found[2].text] == [rows[0][1], rows[2][1]]
 
 
+def test_a_near_copy_made_only_of_short_paragraphs_is_removed(spark):
+    lines = [prose(size, size) for size in (20, 27, 35, 48)]
+    rows = [(1, "\n".join(lines)), (2, "\n\n".join(f"{line} more" for line in lines))]
+    found = sorted(row[:4] for row in remove_repeats(frame(spark, rows)).collect())
+    assert found == [(*rows[0], 0, 0), (2, "", 134, 4)]
+
+
+def test_neighbouring_short_lines_are_compared_together_wherever_they_break(spark):
+    verse = prose("verse", 42).split()
+    first, second = ("\n".join(map(" ".join, batched(verse, width))) for width in (6, 9))
+    rows = [(1, first), (2, f"{prose(2)}\nrefrain\n{second}")]
+    found = sorted(row[:4] for row in remove_repeats(frame(spark, rows)).collect())
+    assert found == [(1, first, 0, 0), (2, f"{prose(2)}\n", 43, 1)]
+
+
+def test_short_copies_go_whole_but_a_common_line_stays_beside_other_text(spark):
+    # The letters are made up for this test.
+    note, letter = prose("note", 7), "Dear reader\n{}\nKind regards".format
+    texts = [note, note, letter(prose(1, 25)), letter(prose(1, 25)), letter(prose(2, 25)), f"{prose(3)}\n{note}"]
+    found = sorted(remove_repeats(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.text for row in found] == [note, "", texts[2], "", *texts[4:]]
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 
