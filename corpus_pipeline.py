@@ -36,7 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones too, in sequences. A null text is the end id alone."""
+    """Place the tokens of every row, repeated ones too, in sequences. A null text is the end id alone.
+
+    Each piece is a row with its token ``ids`` and its place. ``assemble_sequences`` joins them by sequence.
+    """
     return packed_pieces(docs)
 
 

@@ -56,7 +56,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
-    return packed_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(_training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +108,15 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece in the training sequences, with a checksum of its token ids."""
+    """Every piece with its token ids, their checksum and its place, ready for ``assemble_sequences``."""
+    return pack_pieces(_training_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def _training_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its token ids and their checksum."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from groundswell.llm.jobs import packing_layout, read_documents
+from groundswell.llm.packing import assemble_sequences
 from groundswell.llm.staging import store
-from tests.llm.corpus import ODD_ROWS, assert_kept, frame, prose, read_texts, words
+from groundswell.llm.tokens import ID_TYPE, tokenizer_file
+from tests.llm.corpus import ODD_ROWS, assert_kept, bag, frame, prose, read_texts, words
 
 
 @pytest.fixture
@@ -38,6 +43,20 @@ def test_each_stage_removes_its_own_kind_of_document(spark, labelled_dir):
     assert Counter(row.doc_id for row in pack(spark, mixed, labelled_dir).where("piece = 0").collect()) == taken
 
 
+def test_the_last_stage_holds_every_token_of_its_sequences(spark, tmp_path):
+    texts, data_dir = [prose(0, 3000), prose(1), prose(2), None], str(tmp_path)
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    packed = store(corpus_pipeline.pack_sequences(spark, read_documents(spark, data_dir), data_dir))
+
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
+    found = [[] for _ in texts]
+    for piece in packed.orderBy("start").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert bag(packing_layout(spark, data_dir).collect()) == bag(packed.drop("ids").collect())
+
+
 def test_an_empty_table_passes_through_every_stage(spark, labelled_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, []), labelled_dir).collect() == []
@@ -48,3 +67,4 @@ def test_the_chain_packs_distinct_documents_into_full_sequences(spark, small_dir
     packed = {piece.doc_id for piece in pieces}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > len(texts) / 2
     assert len({piece.sequence_id for piece in pieces}) <= sum(piece.length for piece in pieces) / 4096 + 2
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
