@@ -15,6 +15,9 @@ from groundswell.storage.workspace import Iterate, materialize
 
 _STEPS_PER_WRITE = 4
 
+# Up to this many seats, a step's broadcasts are under a megabyte and quicker than its shuffles.
+_BROADCAST_SEATS = 20_000
+
 
 def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 400) -> DataFrame:
     """The ``score`` of each linked topic, iterated until none moves by ``tolerance`` of itself.
@@ -31,34 +34,45 @@ def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
     size = max(topics.count(), 1)
     # Each topic also sits alone in an "own" basket, through which a step sees its present scores.
     seats = materialize(
-        linked.join(topics, "topic")
+        linked.join(topics.hint("shuffle_hash"), "topic")
         .selectExpr("node", "degree", "basket", "links", "false AS own", "copies AS factor")
         .union(topics.selectExpr("node", "degree", "node", "0L", "true", "-baskets"))
     )
 
-    iterate = Iterate()
+    iterate, is_small = Iterate(), seats.count() <= _BROADCAST_SEATS
     scores = topics.select("node", F.lit(1 / size).alias("score"), F.lit(1 / size).alias("previous"))
     for _ in range(0, max_steps, _STEPS_PER_WRITE):
         for _ in range(_STEPS_PER_WRITE):
-            scores = _step(scores, seats, damping, size)
+            scores = _step(scores, seats, damping, size, is_small)
         scores, measured = iterate.advance(scores, F.expr("max(abs(1 - try_divide(previous, score))) AS moved"))
         if (measured["moved"] or 0.0) <= tolerance:
-            return topics.join(scores, "node").select("topic", "score")
+            return topics.join(scores.hint("shuffle_hash"), "node").select("topic", "score")
     raise ArithmeticError(f"the scores did not settle within {max_steps} steps")
 
 
-def _step(scores: DataFrame, seats: DataFrame, damping: float, size: int) -> DataFrame:
+def _step(scores: DataFrame, seats: DataFrame, damping: float, size: int, is_small: bool) -> DataFrame:
     """Send scores to the baskets and back.
 
     Both sums group by a column more than the next join needs. The join then gets a shuffle of its
     own, without which Spark could not split a wide basket or a very common topic among tasks.
+
+    Unless the graph ``is_small``, both joins go partition by partition and hash the side that has one row
+    per key. Left alone, Spark broadcasts tables of many megabytes, through the driver and anew at every step.
     """
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows if is_small else rows.hint("shuffle_hash")
+
     momentum = 2 / (1 + math.sqrt(1 - damping**2))
     plain_step = f"{(1 - damping) / size}D + {damping}D * sum(factor * sent)"
-    return (
-        scores.join(seats, "node")
+    baskets = (
+        hashed(scores)
+        .join(seats, "node")
         .groupBy("basket", "own", "links")
         .agg(F.expr("sum(score / degree) AS sent"), F.expr("sum(previous) AS before"))
+    )
+    return (
+        hashed(baskets)
         .join(seats, ["basket", "own"])
         .groupBy("node", "degree")
         .agg(

@@ -90,6 +90,19 @@ def test_scores_that_do_not_settle_are_an_error(members):
         page_rank(members, max_steps=4)
 
 
+def test_scores_are_not_broadcast_from_step_to_step(members, stored, capsys):
+    alone = dict(page_rank(members, tolerance=0.05).collect())
+    stored.clear()
+    copies = members.selectExpr("*", "explode(sequence(100, 199)) AS n")
+    scores = page_rank(copies.selectExpr("1000 * basket + n AS basket", "concat(n, topic) AS topic"), tolerance=0.05)
+    scores.explain()
+    steps = [plan for plan in stored.values() if "AS moved" in plan]
+    assert len(steps) > 1
+    assert not any("Broadcast" in plan for plan in [*steps, capsys.readouterr().out])
+    expected = {f"{n}{topic}": score / 100 for topic, score in alone.items() for n in range(100, 200)}
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-9)
+
+
 def test_frequent_sets_are_exact_with_wide_baskets(members, baskets):
     counts = Counter(topics for basket in baskets for n in (2, 3, 4) for topics in combinations(sorted(basket), n))
     for needed in (3, 5):
