@@ -111,12 +111,16 @@ def trailing_hours(hourly: DataFrame, reach: int, first: int | None, last: int)
     """Repeat each hour for every ``now`` from ``first`` (if any) to ``last`` that it matters to.
 
     That is where its ``age`` is from 0 to ``reach``, and where it is the hour to come, at age -1.
-    The result is partitioned by topic, so grouping it by topic and ``now`` needs no shuffle.
+    The result is partitioned by topic, so grouping it by topic and ``now`` needs no shuffle. A task
+    holds all its groups at once, so the repeats are counted first to size the partitions. That reads
+    ``hourly`` a second time, which is cheap if it is stored.
     """
     since = "bucket - 1" if first is None else f"greatest(bucket - 1, {first})"
     until = f"least(bucket + {reach}, {last})"
+    due = hourly.where(f"{since} <= {until}")
+    repeats = due.selectExpr(f"coalesce(sum({until} - ({since}) + 1), 0)").first()[0]
     return (
-        spread(hourly.where(f"{since} <= {until}"), "topic")
+        spread(due, "topic", expected_rows=repeats)
         .withColumn("now", F.expr(f"explode(sequence({since}, {until}))"))
         .withColumn("age", F.expr("now - bucket"))
     )

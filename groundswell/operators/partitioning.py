@@ -1,19 +1,25 @@
 """Keeping all cores evenly busy where Spark's own choice of partitions would not."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
 from groundswell.storage.workspace import materialize
 
+# A task can group or sort this many short rows in a few hundred megabytes.
+_ROWS_PER_TASK = 1_000_000
+
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, expected_rows: int = 0) -> DataFrame:
     """Hash-partition into the configured number of shuffle partitions, or else one per core.
 
     Left alone, Spark merges partitions by their size in the shuffle, which is too few when the next
-    step turns each row into many.
+    step turns each row into many. Given the ``expected_rows`` that they turn into, there are as many more
+    partitions as keep a task's share of those from growing with the input.
     """
     spark = rows.sparkSession
     partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(partitions), *keys)
+    return rows.repartition(max(int(partitions), math.ceil(expected_rows / _ROWS_PER_TASK)), *keys)
 
 
 def with_summary(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

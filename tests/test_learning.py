@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from groundswell.operators.attendance import trailing_hours
 from groundswell.plans import models
 from tests import model
 from tests.feeds import HOUR, delivery, read_rows, write_tables
@@ -53,6 +55,15 @@ def test_the_forecast_ignores_the_hours_from_its_own_on(spark, awkward_dir, tmp_
     assert first_hour(write_tables(tmp_path, rsvps=altered)) == pytest.approx(first_hour(awkward_dir))
 
 
+@pytest.mark.parametrize("topics", [20_000, 40_000])
+def test_a_task_gets_no_more_trailing_hours_from_a_larger_feed(spark, topics):
+    hourly = spark.range(24 * topics).selectExpr("string(id div 24) AS topic", "id % 24 AS bucket")
+    per_task = trailing_hours(hourly, 23, None, 100).groupBy(F.spark_partition_id()).count()
+    shares = [row["count"] for row in per_task.collect()]
+    assert sum(shares) == 24 * 25 * topics
+    assert max(shares) < 1_200_000
+
+
 def test_responses_are_predicted_better_than_by_their_share(spark, feed):
     data_dir, rows, learnable = feed
     cut, examples = last_arrival(rows) - 24 * HOUR, first_rows(rows, "rsvp_id")
