@@ -1,4 +1,7 @@
-"""Topic state and rankings at many points in time, computed in one pass instead of one per point."""
+"""Topic state and rankings at many points in time, computed in one pass instead of one per point.
+
+Activity rows are counted beforehand to size the partitions, so they should be stored if they are costly to make.
+"""
 
 from __future__ import annotations
 
@@ -134,7 +137,8 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     same_hour = Window.partitionBy("topic", "idle_ms", "bucket").orderBy("last_ms")
     last_hour = F.lit(bucket_of(ticks.end_of(ticks.last)))
     too_old_ms = end_of_bucket(F.least(F.col("bucket") + settings.kept_hours, last_hour)) + 1
-    marked = with_spell_end(spread(rows, "topic"), settings.idle_timeout_ms).withColumns(
+    by_topic = spread(rows, "topic", expected_rows=_expected_pieces(rows, ticks, settings))
+    marked = with_spell_end(by_topic, settings.idle_timeout_ms).withColumns(
         {
             "total": F.try_sum("attendance").over(same_hour),
             "until_ms": F.least(F.lead("last_ms").over(same_hour), too_old_ms, "idle_ms"),
@@ -157,6 +161,18 @@ def _holdings(rows: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     )
 
 
+def _expected_pieces(rows: DataFrame, ticks: Ticks, settings: Settings) -> int:
+    """About how many pieces the holdings can make when they are cut at the hours; 0 for a lone tick, which cuts none.
+
+    Each activity row begins one, and a topic's bucket adds one for each hour through which it is kept. Gathering
+    them takes several sorts in a row, all of which go to disk if a task has more pieces than fit its memory.
+    """
+    if ticks.first == ticks.last:
+        return 0
+    hours = min(ticks.last // ticks.per_hour - ticks.first // ticks.per_hour, settings.kept_hours) + 1
+    return rows.selectExpr(f"count(*) + {hours} * approx_count_distinct(xxhash64(topic, bucket))").first()[0]
+
+
 def _scored(held: DataFrame, ticks: Ticks, settings: Settings) -> DataFrame:
     """Score holdings at each of their ticks, within the partitions in which they already are."""
     state = (

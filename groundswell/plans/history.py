@@ -15,7 +15,7 @@ from groundswell.operators.spells import activity, spells
 from groundswell.settings import TOP_TWENTY, Settings
 from groundswell.sinks.tables import replace_table
 from groundswell.sources.tables import RSVPS
-from groundswell.storage.workspace import output_folder, releasing
+from groundswell.storage.workspace import materialize, output_folder, releasing
 
 
 @releasing
@@ -74,5 +74,5 @@ def topic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rankings_every(tick_ms: int, rsvps: DataFrame, settings: Settings) -> DataFrame:
-    rows = tick_activity(counted_mentions(rsvps), tick_ms, settings)
+    rows = materialize(tick_activity(counted_mentions(rsvps), tick_ms, settings))
     return rankings(rows, Ticks.covering(arrival_span(rsvps), tick_ms), settings)

@@ -2,12 +2,14 @@
 
 import logging
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from groundswell import NEVER, Counting, Settings
 from groundswell.functions.counts import COUNTS_TYPE, trend
+from groundswell.operators import partitioning
 from groundswell.operators.history import Ticks, rankings, tick_activity
 from groundswell.operators.log_ranking import rank_log
 from groundswell.operators.mentions import counted_mentions
@@ -15,9 +17,10 @@ from groundswell.operators.ordering import numbered, with_earlier_max
 from groundswell.operators.ranking import rank_state
 from groundswell.operators.span import arrival_span
 from groundswell.operators.spells import state_at
+from groundswell.plans.history import ranking_history
 from groundswell.plans.rankings import rankings_by_arguments, trending_topics
 from groundswell.sources.tables import RSVPS
-from tests.feeds import EVENING, HOUR, MINUTE, as_table, at, delivery, records_of
+from tests.feeds import EVENING, HOUR, MINUTE, as_table, at, delivery, records_of, write_tables
 
 
 def ranking(spark, deliveries, as_of=None, counting=Counting.EVERY_TOPIC, **settings) -> list[tuple[str, int]]:
@@ -118,6 +121,21 @@ def test_the_history_agrees_with_ranking_each_minute_on_its_own(spark, awkward_d
         assert sorted(row[1:] for row in history if row.as_of == as_of) == alone
 
 
+def test_a_larger_feed_has_its_history_gathered_by_more_tasks(spark, tmp_path, stored, monkeypatch):
+    def tasks_for(topics: int) -> int:
+        names = [f"t{number:03}" for number in range(topics)]
+        feed = [delivery(hour, 60 * hour, names, names[0]) for hour in range(2)]
+        stored.clear()
+        listed = ranking_history(spark, write_tables(tmp_path / str(topics), rsvps=feed), settings=Settings(2, decay=0))
+        assert sorted(listed.collect()) == [
+            (at(minute + 1) - 1, rank, names[rank - 1], 1 + minute // 60) for minute in range(61) for rank in (1, 2)
+        ]
+        return int(re.search(r"hashpartitioning\(topic#\d+, (\d+)\)", "".join(stored.values()))[1])
+
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 100)
+    assert tasks_for(600) >= 2.5 * tasks_for(200)
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_ordered_calculations_carry_across_slices(spark):
     rows = spark.range(500).selectExpr("if(id % 3 = 0, id % 50, 7) AS key", "id", "id * 37 % 101 AS value")
